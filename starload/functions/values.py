@@ -10,7 +10,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 HOURS_PER_DAY = 24
-DAYS_PER_YEAR = 365.25
 
 
 def is_finite(value: Column) -> Column:
@@ -46,6 +45,11 @@ def quantile_place(count: Column, percent: int) -> Column:
     return F.call_function("div", count.cast("bigint") * percent + 99, F.lit(100))
 
 
+def band(value: Column, bounds: Sequence[float]) -> Column:
+    """How many of the ascending `bounds` the value reaches."""
+    return sum((value >= bound).cast("int") for bound in bounds)
+
+
 def first_match(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null."""
     return F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()])

@@ -40,6 +40,23 @@ def outage_next_door(series: Sequence[str], step: int) -> Column:
     return F.when(adjacent, F.lead("outage", step).over(window))
 
 
+def next_known(value: Column, series: Sequence[str]) -> Column:
+    """The first non-null `value` on this day or a later one."""
+    # Looking back along the reversed order is linear; a frame that runs to the end is quadratic.
+    backwards = Window.partitionBy(*series).orderBy(F.desc("period"))
+    return F.last(value, ignorenulls=True).over(backwards)
+
+
+def days_since(event: Column, series: Sequence[str]) -> Column:
+    """The days since `event` last held, today included; null if it never has."""
+    return F.datediff("period", F.max(F.when(event, F.col("period"))).over(by_day(series)))
+
+
+def days_until(event: Column, series: Sequence[str]) -> Column:
+    """The days until `event` next holds, today included; null if it never does."""
+    return F.datediff(next_known(F.when(event, F.col("period")), series), "period")
+
+
 def stretch_id(series: Sequence[str]) -> Column:
     """A number that the rows of one series share exactly if no day is missing between them."""
     return day_number() - F.row_number().over(by_day(series))

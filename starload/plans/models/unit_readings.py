@@ -1,0 +1,139 @@
+"""What the unit fact does not say: the figures that it lacks, and the causes of its outages."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from starload.datasets import PLANT_FACT, UNIT, UNIT_FACT
+from starload.functions.values import finite, first_match, lost_mwh
+from starload.operators.merging import stack
+from starload.operators.series import (
+    by_day,
+    episode_days,
+    known_readings,
+    next_known,
+    outage_next_door,
+    summarise_episodes,
+)
+from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
+
+HIDDEN_DAY_OF_MONTH = 15
+
+# The doubt about a blank between equal neighbours: slight, but enough to share out a remainder.
+_LEAST_DOUBT_MW = 0.01
+
+# A unit counts as shut down when this share of its capacity is out.
+SHUTDOWN_SHARE = 0.9
+
+# Shutdowns at least this long are refuellings, in the usual months and outside them.
+REFUELLING_MONTHS = (3, 4, 5, 9, 10, 11)
+REFUELLING_DAYS_IN_SEASON = 14
+REFUELLING_DAYS_OFF_SEASON = 25
+
+# The units of one plant are of a similar size; none has less than this share of the median one.
+_SMALLEST_SIBLING_SHARE = 0.6
+
+
+def impute_unit_outage(
+    spark: SparkSession, data_dir: str, hidden_day: int | None = HIDDEN_DAY_OF_MONTH
+) -> DataFrame:
+    """Estimate every unknown unit outage, and as a test also those on one day of each month.
+
+    A blank starts on the straight line between the unit's nearest known readings. Whatever then
+    keeps the plant's units from adding up to the plant's own figure is shared among that day's
+    blanks, in proportion to how far each one's neighbours disagree.
+    """
+    landed, plant_day = Landed(spark, data_dir), list(PLANT_FACT.key)
+    actual, seen, doubt = F.col("actual_outage"), F.col("seen"), F.col("doubt")
+    units = (
+        landed.read(UNIT_FACT)
+        .withColumn("actual_outage", finite(F.col("outage")))
+        .withColumn("seen", F.when(~F.dayofmonth("period").eqNullSafe(hidden_day), actual))
+    )
+    blanks = materialize(_interpolate_blanks(units), "blanks")
+
+    plants = known_readings(landed.read(PLANT_FACT))
+    parts = [
+        plants.select(*plant_day, F.col("outage").alias("plant")),
+        units.select(*plant_day, seen.alias("explained")),
+        blanks.select(*plant_day, F.col("on_the_line").alias("explained"), doubt),
+    ]
+    remainder_per_doubt = (F.max("plant") - F.sum("explained")) / F.sum(doubt)
+    shares = stack(parts).groupBy(*plant_day).agg(remainder_per_doubt.alias("share")).dropna()
+
+    corrected = finite(F.col("on_the_line") + doubt * F.col("share"))
+    estimate = F.greatest(F.round(F.coalesce(corrected, "on_the_line"), 6), F.lit(0.0))
+    return blanks.join(shares, plant_day, "left").select(
+        *UNIT, "period", estimate.alias("estimated_outage"), actual
+    )
+
+
+def _interpolate_blanks(units: DataFrame) -> DataFrame:
+    reading = F.when(F.col("seen").isNotNull(), F.struct("period", "seen"))
+    left, right = F.col("left"), F.col("right")
+    step = right["seen"] - left["seen"]
+    progress = F.datediff("period", left["period"]) / F.datediff(right["period"], left["period"])
+    on_the_line = F.coalesce(finite(left["seen"] + step * progress), left["seen"], right["seen"])
+    neighbours = {
+        "left": F.last(reading, ignorenulls=True).over(by_day(UNIT)),
+        "right": next_known(reading, UNIT),
+    }
+    return (
+        units.withColumns(neighbours)
+        .where(F.col("seen").isNull())
+        .select(
+            *UNIT_FACT.key,
+            "actual_outage",
+            F.greatest(on_the_line, F.lit(0.0)).alias("on_the_line"),
+            (F.zeroifnull(F.abs(step)) + _LEAST_DOUBT_MW).alias("doubt"),
+        )
+    )
+
+
+def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Label each episode 'refuelling', 'forced_trip' or 'derate', and show the evidence.
+
+    Causes and capacities are not reported, so this goes by shape. A unit's capacity is the highest
+    outage that it has held for two days, or what its sister units suggest if that is more. An
+    episode that never shuts the unit down is a derate; a long shutdown, which takes fewer days in
+    spring and autumn, is a refuelling; any other shutdown is a forced trip.
+    """
+    outage, capacity = F.col("outage"), F.col("capacity_mw")
+    yesterday = outage_next_door(UNIT, -1)
+    whole_unit = Window.partitionBy(*UNIT)
+    held = F.coalesce(F.max("held").over(whole_unit), F.max(outage).over(whole_unit))
+    days = (
+        episode_days(Landed(spark, data_dir).read(UNIT_FACT))
+        .withColumn("held", F.when(yesterday.isNotNull(), F.least(outage, yesterday)))
+        .withColumn("own_level", held)
+    )
+    sisters = (
+        days.select(*UNIT, "own_level")
+        .distinct()
+        .groupBy("facility_id")
+        .agg(F.percentile_approx("own_level", 0.5).alias("sister_level"))
+    )
+    days = days.join(sisters, "facility_id").withColumn(
+        "capacity_mw", F.greatest("own_level", _SMALLEST_SIBLING_SHARE * F.col("sister_level"))
+    )
+    is_shut_down = outage >= SHUTDOWN_SHARE * capacity
+    episodes = summarise_episodes(
+        days,
+        F.max(outage).alias("peak_outage"),
+        lost_mwh(F.sum(outage)).alias("lost_mwh"),
+        F.max(capacity).alias("capacity_mw"),
+        F.count_if(is_shut_down).cast("int").alias("shutdown_days"),
+        F.min(F.when(is_shut_down, F.col("period"))).alias("shutdown_start"),
+    )
+    in_season = F.month("shutdown_start").isin(*REFUELLING_MONTHS)
+    long_enough = F.when(in_season, REFUELLING_DAYS_IN_SEASON).otherwise(REFUELLING_DAYS_OFF_SEASON)
+    cause = first_match(
+        {
+            "derate": F.col("shutdown_days") == 0,
+            "refuelling": F.col("shutdown_days") >= long_enough,
+            "forced_trip": F.lit(True),
+        }
+    )
+    return episodes.withColumn("cause", cause)

@@ -1,8 +1,6 @@
--- Every text value, null or not, of every record of the three feeds.
+-- Every non-null text value of every record of the three feeds.
 SELECT feed, seq, column_name, value
 FROM (SELECT DISTINCT * FROM @raw_feed_rows)
-UNPIVOT INCLUDE NULLS (
+UNPIVOT (
     value FOR column_name IN (period, facility, facility_name, generator, outage, outage_units)
 )
-WHERE NOT (feed = 'national_feed' AND column_name LIKE 'facility%')
-  AND NOT (feed <> 'generator_feed' AND column_name = 'generator')
