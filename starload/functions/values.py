@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import json
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -36,6 +38,12 @@ def date_literal(day: date) -> Column:
     return F.lit(day.isoformat()).cast("date")
 
 
+def period_among(days: Collection[date]) -> Column:
+    """Whether the row's `period` is one of `days`, as a filter that reaches the scan."""
+    listed = ", ".join(f"DATE '{day.isoformat()}'" for day in days)
+    return F.expr(f"period IN ({listed})") if days else F.lit(False)
+
+
 def month_start(moment: Column) -> Column:
     return F.trunc(moment.cast("date"), "month")
 
@@ -50,6 +58,10 @@ def band(value: Column, bounds: Sequence[float]) -> Column:
     return sum((value >= bound).cast("int") for bound in bounds)
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    return reduce(or_, conditions, F.lit(False))
+
+
 def first_match(conditions: Mapping[str, Column]) -> Column:
     """The name of the first condition that holds, or null."""
     return F.coalesce(*[F.when(holds, name) for name, holds in conditions.items()])

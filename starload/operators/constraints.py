@@ -4,15 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
-from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.datasets import MAX_LENGTHS, TableSpec
 from starload.functions.text import exceeds, stored_length
-from starload.functions.values import first_match
+from starload.functions.values import any_of, first_match
 
 
 @dataclass(frozen=True)
@@ -31,15 +29,11 @@ class ConstraintError(Exception):
     """A load was refused. `audits` holds the findings for every table that it offered."""
 
     def __init__(self, audits: Mapping[TableSpec, Audit]):
-        broken = {spec.name: found.violations for spec, found in audits.items() if found.violations}
+        broken = {spec.name: each.violations for spec, each in audits.items() if each.violations}
         super().__init__(f"load refused, rows violate constraints: {broken}")
         self.audits = audits
 
 
-def any_of(conditions: Sequence[Column]) -> Column:
-    return reduce(or_, conditions, F.lit(False))
-
-
 def key_problem(key: Sequence[str], rows_with_key: Column) -> Column:
     """'null_key' or 'duplicate' for a key that cannot be a primary key, else null."""
     null_key = any_of([F.col(name).isNull() for name in key])
@@ -70,27 +64,31 @@ def over_long_values(rows: DataFrame, limits: Mapping[str, int], *keep: str) ->
 
 def audit(rows: DataFrame, spec: TableSpec, plants: DataFrame | None) -> Audit:
     """Check all constraints of `spec` in one pass. A row counts once, under its first violation."""
-    judged = _judge_keys(rows, spec, plants)
+    judged = _judge_keys(rows, spec)
+    if plants is not None and "facility_id" in spec.columns:
+        # Only a tally per plant is joined to the dimension, not the readings themselves.
+        tally = judged.groupBy("facility_id", "violation").agg(F.sum("rows").alias("rows"))
+        known = plants.select("facility_id", F.lit(True).alias("known"))
+        violation = F.coalesce("violation", F.when(F.col("known").isNull(), "unknown_plant"))
+        judged = tally.join(known, "facility_id", "left").withColumn("violation", violation)
     counts = dict(judged.groupBy("violation").sum("rows").collect())
     violations = {kind: count for kind, count in counts.items() if kind}
     return Audit(sum(counts.values()), violations)
 
 
-def conforming(rows: DataFrame, spec: TableSpec, plants: DataFrame | None) -> DataFrame:
-    """The rows that break no constraint of `spec`."""
-    judged = _judge_keys(rows, spec, plants)
-    return judged.where(F.col("violation").isNull()).select(*spec.columns)
+def conforming(rows: DataFrame, spec: TableSpec, plants: DataFrame) -> DataFrame:
+    """The rows that break no constraint of the fact `spec`."""
+    sound = _judge_keys(rows, spec).where(F.col("violation").isNull())
+    if "facility_id" in spec.columns:
+        sound = sound.join(plants, "facility_id", "left_semi")
+    return sound.select(*spec.columns)
 
 
-def _judge_keys(rows: DataFrame, spec: TableSpec, plants: DataFrame | None) -> DataFrame:
-    """One row per key with its number of `rows` and its `violation`, if any."""
+def _judge_keys(rows: DataFrame, spec: TableSpec) -> DataFrame:
+    """One row per key with its number of `rows` and its `violation` of key or lengths, if any."""
     values = [F.first(name).alias(name) for name in spec.columns if name not in spec.key]
     keys = rows.groupBy(*spec.key).agg(F.count("*").alias("rows"), *values)
     limited = [name for name in spec.columns if name in MAX_LENGTHS]
-    checks = {"too_long": any_of([exceeds(F.col(name), MAX_LENGTHS[name]) for name in limited])}
-    if plants is not None and "facility_id" in spec.columns:
-        known = plants.select("facility_id", F.lit(True).alias("known"))
-        keys = keys.join(known, "facility_id", "left")
-        checks["unknown_plant"] = F.col("known").isNull()
-    violation = F.coalesce(key_problem(spec.key, F.col("rows")), first_match(checks))
+    too_long = any_of([exceeds(F.col(name), MAX_LENGTHS[name]) for name in limited])
+    violation = F.coalesce(key_problem(spec.key, F.col("rows")), F.when(too_long, "too_long"))
     return keys.withColumn("violation", violation)

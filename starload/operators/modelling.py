@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from starload.datasets import GOLD_NAMES, PLANTS, RECORD_KEYS, DatasetSpec
 from starload.functions.casts import parse_outage, parse_period
+from starload.functions.values import any_of
 from starload.operators.merging import latest
-from starload.operators.validation import record_fault
+from starload.operators.validation import record_faults
 
 
 def conform(records: DataFrame) -> DataFrame:
@@ -18,13 +19,14 @@ def conform(records: DataFrame) -> DataFrame:
 
     Fields that the input lacks are null. Other columns, such as `seq`, pass through.
     """
-    absent = {name: F.lit(None).cast("string") for name in RECORD_KEYS if name not in records.columns}
-    return records.withColumns(absent).withColumn("outage", parse_outage(F.col("outage")))
+    absent = [name for name in RECORD_KEYS if name not in records.columns]
+    filled = records.withColumns(dict.fromkeys(absent, F.lit(None).cast("string")))
+    return filled.withColumn("outage", parse_outage(F.col("outage")))
 
 
 def loadable(silver: DataFrame, dataset: DatasetSpec) -> DataFrame:
     """The silver rows that the gold tables can take."""
-    return silver.where(record_fault(dataset).isNull())
+    return silver.where(~any_of(list(record_faults(dataset).values())))
 
 
 def typed(silver: DataFrame) -> DataFrame:
@@ -37,10 +39,13 @@ def keyed(silver: DataFrame, dataset: DatasetSpec) -> DataFrame:
     dated = silver.where(parse_period(F.col("period")).isNotNull())
     for name in dataset.id_fields:
         dated = dated.where(F.col(name).isNotNull())
-    return dated.withColumn("period", F.col("period").try_cast("date")).withColumnsRenamed(GOLD_NAMES)
+    dated = dated.withColumn("period", F.col("period").try_cast("date"))
+    return dated.withColumnsRenamed(GOLD_NAMES)
 
 
-def build_fact(silver: DataFrame, dataset: DatasetSpec, key: Sequence[str] | None = None) -> DataFrame:
+def build_fact(
+    silver: DataFrame, dataset: DatasetSpec, key: Sequence[str] | None = None
+) -> DataFrame:
     """The dataset's fact rows, each with the `seq` of the record that won its key.
 
     A `key` shorter than the primary key keeps one row for each of its values.

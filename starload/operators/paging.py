@@ -70,44 +70,52 @@ def last_answers(pages: DataFrame) -> DataFrame:
 def judge_pages(outlines: DataFrame, rules: PagingRules = DEFAULT_RULES) -> DataFrame:
     """Apply the stop rules to page outlines, which may carry a `rejection` column.
 
-    Returns the last answer to each request, with `records_before` it in its run, the run's
-    `stop_reason`, `stop_offset` and `discarded`, and whether the page is `kept`.
+    Returns the last answer to each request, with the `pages_before` and `records_before` it in its
+    run, and the `reason`, if any, for which the run stops once it gets to that page.
     """
     pages = with_running(
         last_answers(outlines).withColumn("block", id_block(F.col("page_offset"))),
         within=["run_id"],
         order=["page_offset"],
+        pages_before=sum_before(F.lit(1)),
         records_before=sum_before(F.col("page_records")),
     )
     rejection = F.col("rejection") if "rejection" in outlines.columns else F.lit(None)
-    stops = (
-        pages.withColumn("reason", _stop_reason(rules, rejection))
-        .where(F.col("reason").isNotNull())
-        .groupBy("run_id")
-        .agg(
-            F.min_by("reason", "page_offset").alias("stop_reason"),
-            F.min("page_offset").alias("stop_offset"),
-        )
-    )
-    usable = COMPLETE_REASONS + (CUT_SHORT_REASONS if rules.keep_partial else ())
-    reached = F.coalesce(F.col("page_offset") <= F.col("stop_offset"), F.lit(True))
-    return (
-        pages.join(stops, "run_id", "left")
-        .fillna({"stop_reason": UNFINISHED})
-        .withColumn("discarded", ~F.col("stop_reason").isin(*usable))
-        .withColumn("kept", ~F.col("discarded") & reached & (F.col("page_records") > 0))
-        .drop("block")
-    )
+    return pages.withColumn("reason", _stop_reason(rules, rejection)).drop("block")
 
 
-def summarise_runs(judged: DataFrame, *more: Column) -> DataFrame:
+def summarise_runs(judged: DataFrame, rules: PagingRules, *more: Column) -> DataFrame:
     """One row per run of `judge_pages`: how it ended, what it keeps, and any `more` aggregates."""
-    return judged.groupBy("run_id", "stop_reason", "stop_offset", "discarded").agg(
-        F.count_if("kept").alias("pages_kept"),
-        F.sum(F.when(F.col("kept"), F.col("page_records")).otherwise(0)).alias("records_kept"),
-        F.count_if(F.col("page_offset") > F.col("stop_offset")).alias("pages_ignored"),
-        *more,
+    size = F.col("page_records")
+    read_so_far = F.struct(
+        "page_offset",
+        "reason",
+        (F.col("pages_before") + 1).alias("pages"),
+        (F.col("pages_before") + (size > 0).cast("int")).alias("filled_pages"),
+        (F.col("records_before") + size).alias("records"),
+    )
+    first_stop = F.min(F.when(F.col("reason").isNotNull(), read_so_far))
+    runs = judged.groupBy("run_id").agg(
+        F.coalesce(first_stop, F.max(read_so_far)).alias("end"), F.count("*").alias("pages"), *more
     )
+    end = F.col("end")
+    stop_reason = F.coalesce(end["reason"], F.lit(UNFINISHED))
+    usable = stop_reason.isin(*COMPLETE_REASONS, *(CUT_SHORT_REASONS if rules.keep_partial else ()))
+    verdict = {
+        "stop_reason": stop_reason,
+        "stop_offset": F.when(end["reason"].isNotNull(), end["page_offset"]),
+        "discarded": ~usable,
+        "pages_kept": F.when(usable, end["filled_pages"]).otherwise(0),
+        "records_kept": F.when(usable, end["records"]).otherwise(0),
+        "pages_ignored": F.col("pages") - end["pages"],
+    }
+    return runs.withColumns(verdict).drop("end")
+
+
+def kept_pages(judged: DataFrame, runs: DataFrame) -> DataFrame:
+    """The pages of `judge_pages` that hold the `records_kept` of the given runs."""
+    pages = judged.join(runs.select("run_id", "records_kept"), "run_id")
+    return pages.where(F.col("records_before") < F.col("records_kept"))
 
 
 def _stop_reason(rules: PagingRules, rejection: Column) -> Column:
@@ -123,5 +131,6 @@ def _stop_reason(rules: PagingRules, rejection: Column) -> Column:
         "short": size < F.col("page_length"),
     }
     if rules.max_rows is not None:
-        endings["cap"] = F.col("page_offset") >= rules.max_rows - F.col("page_length").cast("bigint")
+        last_offset = rules.max_rows - F.col("page_length").cast("bigint")
+        endings["cap"] = F.col("page_offset") >= last_offset
     return F.coalesce(first_match(failures), rejection, first_match(endings))

@@ -10,9 +10,6 @@ from pyspark.sql import functions as F
 
 DEFAULT_SEED = 1
 
-# Lots are counted in 65,536 ranges, by their leading 16 bits.
-_RANGE_SHIFT = 48
-
 
 def sample_size(count: Column, rate: float) -> Column:
     """`rate` of `count`, rounded down, but at least one if there is any."""
@@ -39,10 +36,11 @@ def stratified_sample(
 
     Rows with equal `record_id` must be copies, and count once. No stratum is sorted: counting the
     lots per range shows which ranges are drawn whole, and only the one range in which the sample
-    ends is ranked.
+    ends is ranked. Both the number of ranges and their size are about the root of the row count.
     """
     lot = F.xxhash64(F.lit(seed), record_id)
-    ranged = rows.withColumn("lot_range", F.shiftright(lot, _RANGE_SHIFT))
+    range_bits = rows.count().bit_length() // 2 + 1
+    ranged = rows.withColumn("lot_range", F.shiftright(lot, 64 - range_bits))
 
     whole = Window.partitionBy(stratum)
     earlier = F.sum("count").over(whole.orderBy("lot_range")) - F.col("count")

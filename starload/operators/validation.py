@@ -8,48 +8,79 @@ from pyspark.sql import functions as F
 from starload.datasets import DATASETS, DatasetSpec
 from starload.functions.casts import parse_period
 from starload.functions.text import exceeds
-from starload.functions.values import first_match
-from starload.operators.constraints import any_of
-from starload.sources.pages import TRACKED_KEYS
+from starload.functions.values import any_of, first_match
+from starload.operators.sampling import draw_positions
+from starload.sources.pages import record_texts
 
+_CHECKED_KEYS = sorted({key for dataset in DATASETS for key in dataset.required_keys})
 
-def _lacks(record: Column, key: str, dataset_name: Column) -> Column:
-    """Whether `key` is absent though required. An unknown dataset is held to every key."""
-    exempt = [dataset.name for dataset in DATASETS if key not in dataset.required_keys]
-    return ~record[f"has_{key}"] & ~dataset_name.isin(exempt)
 
+def incomplete_records() -> Column:
+    """For a row of `parse_pages`: its records that lack a required key; null or empty if none does.
 
-def lacks_keys(record: Column, dataset_name: Column) -> Column:
-    """Whether a parsed record lacks a key that its dataset requires. A null value is present."""
-    return any_of([_lacks(record, key, dataset_name) for key in TRACKED_KEYS])
+    Each entry has the `record_no` and its `missing_keys`, alphabetically and joined by commas. A key
+    that holds null is present. Parsing makes the two look alike, so a page in which a required field
+    came out null is read once more for its keys.
+    """
+    records = F.col("records")
+    required = {key: _is_required(key) for key in _CHECKED_KEYS}
 
+    def in_doubt(record: Column) -> Column:
+        return any_of([record[key].isNull() & needed for key, needed in required.items()])
 
-def missing_keys(record: Column, dataset_name: Column) -> Column:
-    """The required keys that a parsed record lacks, alphabetically and joined by commas."""
-    lacking = [F.when(_lacks(record, key, dataset_name), key) for key in TRACKED_KEYS]
-    return F.concat_ws(",", *lacking)
+    def examine(text: Column, place: Column) -> Column:
+        keys = F.when(records[place].isNotNull(), F.json_object_keys(text))
+        lacking = [
+            F.when(needed & ~F.array_contains(keys, key).eqNullSafe(True), key)
+            for key, needed in required.items()
+        ]
+        missing = F.when(in_doubt(records[place]), F.concat_ws(",", *lacking))
+        return F.struct(place.alias("record_no"), missing.alias("missing_keys"))
 
+    examined = F.transform(record_texts(F.col("body")), examine)
+    incomplete = F.filter(examined, lambda entry: entry["missing_keys"] != "")
+    return F.when(F.exists(records, in_doubt), incomplete)
 
-def record_fault(dataset: DatasetSpec, record: Column | None = None) -> Column:
-    """Why a record cannot enter the gold tables: 'bad_period', 'null_key', 'too_long' or null.
+
+def failed_key_checks(sample_rate: float = 1.0) -> Column:
+    """For a row of `parse_pages`: how many records in a sample of it lack a required key."""
+    failing = incomplete_records()["record_no"]
+    if sample_rate != 1:
+        drawn = draw_positions(F.col("response_id"), F.col("page_records"), sample_rate)
+        failing = F.array_intersect(failing, drawn)
+    return F.coalesce(F.array_size(failing), F.lit(0)).cast("bigint")
+
+
+def _is_required(key: str) -> Column:
+    """Whether the row's dataset requires `key`. An unknown dataset is held to every key."""
+    exempt = [dataset.name for dataset in DATASETS if key not in dataset.required_keys]
+    return ~F.col("dataset").isin(exempt)
+
+
+def record_faults(dataset: DatasetSpec, record: Column | None = None) -> dict[str, Column]:
+    """What can keep a record out of the gold tables, each with a test that is never null.
 
     The fields are taken from the struct `record`, or else from the row's own columns.
     """
     field = F.col if record is None else record.getField
     limits = dataset.max_lengths.items()
-    return first_match(
-        {
-            "bad_period": parse_period(field("period")).isNull(),
-            "null_key": any_of([field(name).isNull() for name in dataset.id_fields]),
-            "too_long": any_of([exceeds(field(name), limit) for name, limit in limits]),
-        }
-    )
+    too_long = any_of([exceeds(field(name), limit) for name, limit in limits])
+    return {
+        "bad_period": parse_period(field("period")).isNull(),
+        "null_key": any_of([field(name).isNull() for name in dataset.id_fields]),
+        "too_long": F.coalesce(too_long, F.lit(False)),
+    }
+
+
+def record_fault(dataset: DatasetSpec, record: Column | None = None) -> Column:
+    """The first of the `record_faults` that a record has, or null."""
+    return first_match(record_faults(dataset, record))
 
 
-def page_fault(records: Column, dataset_name: Column) -> Column:
-    """The first kind of `record_fault` found among a page's records, or null."""
+def page_fault() -> Column:
+    """For a row of `parse_pages`: the first kind of `record_fault` among its records, or null."""
 
     def worst(dataset: DatasetSpec) -> Column:
-        return F.array_min(F.transform(records, lambda record: record_fault(dataset, record)))
+        return F.array_min(F.transform("records", lambda record: record_fault(dataset, record)))
 
-    return F.coalesce(*[F.when(dataset_name == each.name, worst(each)) for each in DATASETS])
+    return F.coalesce(*[F.when(F.col("dataset") == each.name, worst(each)) for each in DATASETS])

@@ -9,8 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import DATA_REQUESTS, GENERATOR, PLANTS, UNIT, UNIT_FACT, TableSpec
 from starload.functions.casts import parse_outage, parse_period
-from starload.functions.values import month_start
-from starload.operators.constraints import any_of
+from starload.functions.values import any_of, month_start
 from starload.operators.merging import stack
 from starload.operators.modelling import keyed
 from starload.operators.sampling import stratified_sample

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, DATASET_NAMES, DEFAULT_DATASET, REFRESH_RUNS
 from starload.functions.values import first_match
-from starload.operators.merging import latest, stack
+from starload.operators.merging import stack
 from starload.operators.paging import (
     DEFAULT_RULES,
     OUTLINE_COLUMNS,
@@ -41,7 +41,8 @@ def triggered_runs(landed: Landed) -> DataFrame:
     barred = first_match(
         {"unknown_dataset": ~dataset.isin(*DATASET_NAMES), "no_key": ~F.col("has_key")}
     )
-    return landed.read(REFRESH_RUNS).select("run_id", dataset.alias("dataset"), barred.alias("barred"))
+    runs = landed.read(REFRESH_RUNS)
+    return runs.select("run_id", dataset.alias("dataset"), barred.alias("barred"))
 
 
 def fetch_runs(
@@ -54,7 +55,7 @@ def fetch_runs(
 
     The first page of a run announces its total, which tells what to request next, in parallel. Each
     wave is stored before it is used, so a lost executor does not cause earlier waves to be fetched
-    again. Returns all answers, and the verdict of `judge_pages` on them.
+    again. Returns all answers, and `summarise_runs` of them with each run's `retries`.
     """
     if page_length < 1:
         raise ValueError(f"the page length must be at least 1, not {page_length}")
@@ -69,27 +70,32 @@ def fetch_runs(
         look_ahead = _FIRST_LOOK_AHEAD << min(len(waves), 10)
         waves.append(materialize(outline_pages(service.fetch(wanted)), "answers"))
         answers = stack(waves)
-        outlines = answers.select(*OUTLINE_COLUMNS, "dataset", "attempt")
-        judged = materialize(judge_pages(outlines, rules), "judged-pages")
-        still_open = judged.where(F.col("stop_reason") == UNFINISHED)
+        progress = materialize(_progress(answers, rules), "run-progress")
+        still_open = progress.where(F.col("stop_reason") == UNFINISHED)
         if still_open.isEmpty():
-            return answers.select(*API_PAGES.columns), judged
-        wanted = _next_requests(still_open, rules, look_ahead)
+            return answers.select(*API_PAGES.columns), progress.drop("last_page")
+        wanted = _next_requests(still_open.select("run_id", "last_page.*"), rules, look_ahead)
 
 
-def _next_requests(still_open: DataFrame, rules: PagingRules, look_ahead: int) -> DataFrame:
+def _progress(answers: DataFrame, rules: PagingRules) -> DataFrame:
+    judged = judge_pages(answers.select(*OUTLINE_COLUMNS, "dataset", "attempt"), rules)
+    received = rules.start_offset + F.col("records_before") + F.col("page_records")
+    page = F.struct("page_offset", "page_length", "dataset", "total", received.alias("received"))
+    retries = F.count_if(F.col("attempt") > 1)
+    return summarise_runs(judged, rules, retries.alias("retries"), F.max(page).alias("last_page"))
+
+
+def _next_requests(last_pages: DataFrame, rules: PagingRules, look_ahead: int) -> DataFrame:
     """The pages that each open run needs to reach the total that its last page announced."""
     offset, length = F.col("page_offset"), F.col("page_length")
 
     def pages_for(records: Column) -> Column:
         return F.ceil(records / length)
 
-    received = rules.start_offset + F.col("records_before") + F.col("page_records")
-    pages = F.least(pages_for(F.col("total") - received), F.lit(look_ahead))
+    pages = F.least(pages_for(F.col("total") - F.col("received")), F.lit(look_ahead))
     if rules.max_rows is not None:
         pages = F.least(pages, pages_for(rules.max_rows - offset) - 1)
     offsets = F.sequence(offset + length, offset + pages * length, length)
-    last_pages = latest(still_open, ["run_id"], ["page_offset"])
     return last_pages.select("run_id", "dataset", F.explode(offsets).alias("page_offset"), length)
 
 
@@ -115,16 +121,13 @@ def extract_live_api(
     landed = Landed(spark, data_dir)
     runs = triggered_runs(landed)
     allowed = runs.where(F.col("barred").isNull())
-    answers, judged = fetch_runs(service or configured_service(landed), allowed)
+    answers, fetched = fetch_runs(service or configured_service(landed), allowed)
     Warehouse(spark, target).table("bronze", API_PAGES).overwrite(answers)
-    fetched = summarise_runs(
-        judged, F.count("*").alias("requests"), F.count_if(F.col("attempt") > 1).alias("retries")
-    )
     return runs.join(fetched, "run_id", "left").select(
         "run_id",
         "dataset",
         F.coalesce("barred", "stop_reason").alias("stop_reason"),
-        *[F.zeroifnull(name).alias(name) for name in ("requests", "retries", "records_kept")],
+        *[F.zeroifnull(name).alias(name) for name in ("pages", "retries", "records_kept")],
     )
 
 

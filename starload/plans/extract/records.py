@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from starload.datasets import API_PAGES, TableSpec
 from starload.functions.json_text import is_json_object
 from starload.operators.sampling import draw_positions, sample_size
-from starload.operators.validation import lacks_keys, missing_keys
+from starload.operators.validation import failed_key_checks, incomplete_records
 from starload.sources.landed import Landed
 from starload.sources.page_files import land_page_files, read_page_files
-from starload.sources.pages import OK, parse_pages, record_fields
+from starload.sources.pages import OK, parse_pages
 from starload.storage.scratch import materialize, scratch_folder
 from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
@@ -34,9 +34,8 @@ def unnest_page_files(spark: SparkSession, folder: str, quarantine: Table) -> Da
         F.posexplode_outer("records").alias("record_no", "record"),
         (~F.col("readable")).alias("corrupt"),
     )
-    return records.where(F.col("corrupt") | F.col("record_no").isNotNull()).select(
-        "response_id", "record_no", "corrupt", *record_fields(F.col("record"))
-    )
+    records = records.where(F.col("corrupt") | F.col("record_no").isNotNull())
+    return records.select("response_id", "record_no", "corrupt", "record.*")
 
 
 def unnest_landed_pages(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -49,14 +48,9 @@ def unnest_landed_pages(spark: SparkSession, data_dir: str, target: str | None =
 
 def required_fields_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every raw record that lacks a required key, with the keys that it lacks."""
-    record, dataset = F.col("record"), F.col("dataset")
-    return (
-        parse_pages(Landed(spark, data_dir).pages())
-        .select("response_id", "run_id", dataset, F.posexplode("records").alias("record_no", "record"))
-        .where(lacks_keys(record, dataset))
-        .withColumn("missing_keys", missing_keys(record, dataset))
-        .select("response_id", "record_no", "run_id", "missing_keys")
-    )
+    pages = parse_pages(Landed(spark, data_dir).pages())
+    findings = pages.select("response_id", "run_id", F.inline(incomplete_records()))
+    return findings.select("response_id", "record_no", "run_id", "missing_keys")
 
 
 def page_sample(spark: SparkSession, data_dir: str, rate: float = SPOT_CHECK_RATE) -> DataFrame:
@@ -76,14 +70,10 @@ def page_sample(spark: SparkSession, data_dir: str, rate: float = SPOT_CHECK_RAT
 def spot_check(pages: DataFrame, rate: float = SPOT_CHECK_RATE) -> DataFrame:
     """Judge each readable page by a sample of its records, and each run by all its pages."""
     count = F.col("page_records")
-    failed = F.filter(
-        draw_positions(F.col("response_id"), count, rate),
-        lambda place: lacks_keys(F.col("records")[place], F.col("dataset")),
-    )
     checked = (
         parse_pages(pages)
         .where("readable")
-        .withColumn("failed", F.size(failed).cast("bigint"))
+        .withColumn("failed", failed_key_checks(rate))
         .select(
             "response_id",
             "run_id",
@@ -99,5 +89,5 @@ def spot_check(pages: DataFrame, rate: float = SPOT_CHECK_RATE) -> DataFrame:
 
 
 def sampled_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pass or fail every page and run by spot-checking a tenth of the records for required keys."""
+    """Pass or fail every page and run by checking a tenth of the records for required keys."""
     return spot_check(Landed(spark, data_dir).pages())

@@ -15,10 +15,10 @@ from starload.operators.paging import (
     OUTLINE_COLUMNS,
     PagingRules,
     judge_pages,
+    kept_pages,
     summarise_runs,
 )
-from starload.operators.sampling import draw_positions
-from starload.operators.validation import lacks_keys, page_fault
+from starload.operators.validation import failed_key_checks, page_fault
 from starload.sources.landed import Landed
 from starload.sources.pages import outline_pages, parse_pages, unnest_records
 from starload.storage.scratch import materialize
@@ -41,26 +41,29 @@ TROUBLED_RUNS = TableSpec(
 
 @dataclass(frozen=True)
 class Extract:
-    """Pages parsed once (`parsed`), and the verdict of the paging rules on them (`judged`)."""
+    """Pages parsed once (`parsed`), and what the paging `rules` make of each (`judged`)."""
 
     parsed: DataFrame
     judged: DataFrame
+    rules: PagingRules
 
     def of(self, dataset: DatasetSpec) -> Extract:
         chosen = F.col("dataset") == dataset.name
-        return Extract(self.parsed.where(chosen), self.judged.where(chosen))
+        return Extract(self.parsed.where(chosen), self.judged.where(chosen), self.rules)
 
     def runs(self) -> DataFrame:
         """How each run ended, and the `fault`, if any, that bars a kept record from gold."""
-        fault = F.min(F.when(F.col("kept"), F.col("fault"))).alias("fault")
-        return summarise_runs(self.judged, F.min("dataset").alias("dataset"), fault)
+        faulty = F.when(F.col("fault").isNotNull(), F.struct("records_before", "fault"))
+        more = [F.min("dataset").alias("dataset"), F.min(faulty).alias("fault")]
+        is_kept = F.col("fault.records_before") < F.col("records_kept")
+        runs = summarise_runs(self.judged, self.rules, *more)
+        return runs.withColumn("fault", F.when(is_kept, F.col("fault.fault")))
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
-        """The kept records of all runs or of `runs`. `seq` is a record's place in its run."""
-        kept = self.judged.where("kept").select("run_id", "response_id", "records_before")
-        if runs is not None:
-            kept = kept.join(runs, "run_id", "left_semi")
-        pages = self.parsed.join(kept, ["run_id", "response_id"])
+        """The kept records of all `runs`, or of some. `seq` is a record's place in its run."""
+        kept = kept_pages(self.judged, self.runs() if runs is None else runs)
+        page_key = ["run_id", "response_id"]
+        pages = self.parsed.join(kept.select(*page_key, "records_before"), page_key)
         return (
             unnest_records(pages, "run_id", "page_offset", "dataset", "records_before")
             .withColumn("seq", F.col("records_before") + F.col("record_no"))
@@ -68,35 +71,27 @@ class Extract:
         )
 
 
-def extract(pages: DataFrame, rules: PagingRules = DEFAULT_RULES, sample_rate: float = 1.0) -> Extract:
+def extract(
+    pages: DataFrame, rules: PagingRules = DEFAULT_RULES, sample_rate: float = 1.0
+) -> Extract:
     """Parse raw answers and judge their runs.
 
     A page rejects its run if a checked record lacks a required key or its total is not an integer.
     With a `sample_rate` below 1, only that share of each page's records is checked.
     """
-    records, dataset = F.col("records"), F.col("dataset")
-    checked = records
-    if sample_rate != 1:
-        places = draw_positions(F.col("response_id"), F.col("page_records"), sample_rate)
-        checked = F.transform(places, lambda place: records[place])
     rejection = first_match(
-        {
-            "missing_keys": F.exists(checked, lambda record: lacks_keys(record, dataset)),
-            "bad_total": F.col("bad_total"),
-        }
-    )
-    parsed = parse_pages(pages).select(
-        *OUTLINE_COLUMNS,
-        dataset,
-        records,
-        rejection.alias("rejection"),
-        page_fault(records, dataset).alias("fault"),
+        {"missing_keys": failed_key_checks(sample_rate) > 0, "bad_total": F.col("bad_total")}
     )
+    checks = [rejection.alias("rejection"), page_fault().alias("fault")]
+    parsed = parse_pages(pages).select(*OUTLINE_COLUMNS, "dataset", "records", *checks)
     parsed = materialize(parsed, "parsed-pages")
-    return Extract(parsed, materialize(judge_pages(parsed.drop("records"), rules), "judged-pages"))
+    judged = materialize(judge_pages(parsed.drop("records"), rules), "judged-pages")
+    return Extract(parsed, judged, rules)
 
 
-def extract_bronze_records(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def extract_bronze_records(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """The raw records that the paging and validation rules accept, from every run.
 
     Runs that were discarded or cut short go to the report `troubled_runs`, with the reason.
@@ -111,6 +106,7 @@ def page_cutoff_capped(
     spark: SparkSession, data_dir: str, max_rows: int | None = SAFETY_BRAKE_ROWS
 ) -> DataFrame:
     """Where and why each run stops with the safety brake on, and what it keeps up to there."""
+    rules = PagingRules(max_rows=max_rows)
     outlines = outline_pages(Landed(spark, data_dir).pages()).select(*OUTLINE_COLUMNS)
-    judged = judge_pages(materialize(outlines, "page-outlines"), PagingRules(max_rows=max_rows))
-    return summarise_runs(judged).drop("discarded")
+    judged = judge_pages(materialize(outlines, "page-outlines"), rules)
+    return summarise_runs(judged, rules).drop("pages", "discarded")

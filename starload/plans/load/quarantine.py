@@ -6,12 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import GENERATOR, UNIT_FACT, TableSpec
-from starload.operators.modelling import build_dimension, conform, typed
+from starload.operators.merging import stack
+from starload.operators.modelling import build_dimension, conform, loadable, typed
 from starload.operators.validation import record_fault
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.publishing import replace_facts
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialized
 from starload.storage.warehouse import Warehouse
 
 REJECTED_UNIT_RECORDS = TableSpec(
@@ -31,39 +32,48 @@ REJECTED_UNIT_RECORDS = TableSpec(
 _RAW_KEY = ["period", "facility", "generator"]
 
 
-def triage(feed: DataFrame) -> DataFrame:
-    """Each record of the unit feed once, with the `reason` why it does not load, or null.
-
-    A 'superseded' record also gets the `winner_seq` of the record that loads in its place.
-    """
-    records = feed.select("seq", *_RAW_KEY, "facility_name", "outage")
-    records = records.withColumn("reason", record_fault(GENERATOR))
-    sound = records.where(F.col("reason").isNull())
-    winners = sound.groupBy(*_RAW_KEY).agg(F.max("seq").alias("winner_seq"))
-    beaten = F.col("seq") < F.col("winner_seq")
-    contested = sound.join(winners, _RAW_KEY).withColumns(
-        {"reason": F.when(beaten, "superseded"), "winner_seq": F.when(beaten, F.col("winner_seq"))}
-    )
-    faulty = records.where(F.col("reason").isNotNull())
-    return contested.unionByName(faulty, allowMissingColumns=True).distinct()
-
-
-def load_with_quarantine(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def load_with_quarantine(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Load the sound unit records, quarantine every other one, and return the quarantine.
 
     Nothing is published unless the loaded and the quarantined records add up to the feed's.
     """
     feed = Landed(spark, data_dir).read(GENERATOR.feed)
+    sound = loadable(feed, GENERATOR)
     warehouse = Warehouse(spark, target)
     quarantine = warehouse.table("quarantine", REJECTED_UNIT_RECORDS)
 
-    judged = materialize(triage(feed), "triage")
-    sound, rejected = judged.where(F.col("reason").isNull()), judged.dropna(subset="reason")
-    parts = [feed.select("seq").distinct(), sound, rejected]
-    records, loaded, set_aside = concurrently(spark, lambda rows: rows.count(), parts)
-    if loaded + set_aside != records:
-        raise RuntimeError(f"{loaded} loaded and {set_aside} quarantined of {records} records")
-
-    quarantine.overwrite(rejected)
-    replace_facts(warehouse, {UNIT_FACT: typed(conform(sound))}, build_dimension(sound))
+    with materialized(_winners(sound), "winners") as winners:
+        rejected = quarantine.stage(_rejected(feed, winners))
+        parts = [feed.select("seq").distinct(), winners, quarantine.preview(rejected)]
+        records, loaded, set_aside = concurrently(spark, lambda rows: rows.count(), parts)
+        if loaded + set_aside != records:
+            rejected.discard()
+            raise RuntimeError(f"{loaded} loaded and {set_aside} quarantined of {records} records")
+        quarantine.publish(rejected)
+        replace_facts(warehouse, {UNIT_FACT: typed(winners)}, build_dimension(sound))
     return quarantine.read()
+
+
+def _winners(sound: DataFrame) -> DataFrame:
+    """Per key, the figure and `winner_seq` of its last record, and whether that beat any other."""
+    keys = conform(sound).groupBy(*_RAW_KEY)
+    return keys.agg(
+        F.max_by("outage", "seq").alias("outage"),
+        F.max("seq").alias("winner_seq"),
+        (F.min("seq") < F.max("seq")).alias("contested"),
+    )
+
+
+def _rejected(feed: DataFrame, winners: DataFrame) -> DataFrame:
+    """Each record that does not load, once, with its `reason`."""
+    contested = winners.where("contested").select(*_RAW_KEY, "winner_seq")
+    superseded = (
+        loadable(feed, GENERATOR)
+        .join(contested, _RAW_KEY)
+        .where(F.col("seq") < F.col("winner_seq"))
+        .withColumn("reason", F.lit("superseded"))
+    )
+    faulty = feed.withColumn("reason", record_fault(GENERATOR)).dropna(subset="reason")
+    return stack([superseded, faulty]).select(*REJECTED_UNIT_RECORDS.columns).distinct()

@@ -17,7 +17,7 @@ from starload.datasets import (
     TableSpec,
 )
 from starload.functions.values import first_match
-from starload.operators.merging import stack
+from starload.operators.merging import latest, stack
 from starload.operators.modelling import build_dimension, build_fact, with_plant_names
 from starload.operators.ordering import max_before, sorted_blocks, with_running
 from starload.operators.paging import DEFAULT_RULES, PagingRules
@@ -36,12 +36,14 @@ EMPTY = "empty"
 
 def run_report(dataset: DatasetSpec) -> TableSpec:
     """The report that says what the dataset's last refresh did with each run, and why."""
-    columns = {"run_id": "bigint", "outcome": "string", "reason": "string", "records": "bigint"}
-    return TableSpec(f"runs-{dataset.name}", columns)
+    return TableSpec(
+        f"runs-{dataset.name}",
+        {"run_id": "bigint", "outcome": "string", "reason": "string", "records_kept": "bigint"},
+    )
 
 
 def run_outcomes(extracted: Extract, datasets: Sequence[DatasetSpec]) -> DataFrame:
-    """The `outcome` of each extracted run, its `reason`, and the `records` that it keeps.
+    """The `outcome` of each extracted run, its `reason`, and its `records_kept`.
 
     A run is 'rejected' by the paging rules, 'empty', 'refused' because the gold tables cannot take
     one of its records, or 'loaded'.
@@ -60,7 +62,7 @@ def run_outcomes(extracted: Extract, datasets: Sequence[DatasetSpec]) -> DataFra
         "run_id",
         F.coalesce(outcome, F.lit(LOADED)).alias("outcome"),
         F.coalesce(fault, "stop_reason").alias("reason"),
-        records.alias("records"),
+        records,
     )
 
 
@@ -75,11 +77,13 @@ def refresh_dataset(
     pages: DataFrame,
     rules: PagingRules = DEFAULT_RULES,
     sample_rate: float = 1.0,
+    fact_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Refresh one dataset from the raw answers of any number of runs; return its run report.
 
     The sound runs together replace the silver table and the fact, later runs winning over earlier
-    ones. If there is no sound run, only the report changes.
+    ones. If there is no sound run, only the report changes. A `fact_key` shorter than the primary
+    key keeps one reading for each of its values.
     """
     extracted = extract(pages.where(F.col("dataset") == dataset.name), rules, sample_rate)
     report = warehouse.report(run_report(dataset))
@@ -88,7 +92,7 @@ def refresh_dataset(
     if write_silver(warehouse, dataset, extracted.records(sound)):
         silver = warehouse.silver(dataset).read()
         plants = build_dimension(silver) if dataset.has_plants else None
-        replace_facts(warehouse, {dataset.fact: build_fact(silver, dataset)}, plants)
+        replace_facts(warehouse, {dataset.fact: build_fact(silver, dataset, fact_key)}, plants)
     return report.read()
 
 
@@ -129,7 +133,9 @@ def refresh_national_outages(
     return _refresh_landed(Landed(spark, data_dir), NATIONAL, target)
 
 
-def refresh_run_outcomes(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def refresh_run_outcomes(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Work off the triggered refreshes as if one ran after the other.
 
     Returns each run's outcome and the run whose data is served once it is over. The runs are judged
@@ -143,7 +149,7 @@ def refresh_run_outcomes(spark: SparkSession, data_dir: str, target: str | None
         "run_id",
         "dataset",
         F.coalesce("barred", "outcome", F.lit(EMPTY)).alias("outcome"),
-        F.zeroifnull("records").alias("records"),
+        F.zeroifnull("records_kept").alias("records_kept"),
     )
     history = sorted_blocks(outcomes, ["dataset", "run_id"])
     is_loaded = F.col("outcome") == LOADED
@@ -151,12 +157,14 @@ def refresh_run_outcomes(spark: SparkSession, data_dir: str, target: str | None
 
     loaded_id = F.when(is_loaded, F.col("run_id"))
     history = with_running(history, ["dataset"], ["run_id"], earlier_id=max_before(loaded_id))
-    return history.select(*outcomes.columns, F.coalesce(loaded_id, "earlier_id").alias("live_run_id"))
+    live_run_id = F.coalesce(loaded_id, "earlier_id").alias("live_run_id")
+    report = history.select(*outcomes.columns, live_run_id)
+    return report.withColumnRenamed("records_kept", "records")
 
 
 def _publish_last_runs(warehouse: Warehouse, extracted: Extract, loaded: DataFrame) -> None:
     """Each fact takes its last loaded run, while the dimension gathers plants from all of them."""
-    last_runs = loaded.groupBy("dataset").agg(F.max("run_id").alias("run_id"))
+    last_runs = latest(loaded.select("dataset", "run_id", "records_kept"), ["dataset"], ["run_id"])
 
     def refresh_silver(dataset: DatasetSpec) -> bool:
         return write_silver(warehouse, dataset, extracted.of(dataset).records(last_runs))

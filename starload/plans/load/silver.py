@@ -23,7 +23,7 @@ def write_silver(warehouse: Warehouse, dataset: DatasetSpec, records: DataFrame)
     table = warehouse.silver(dataset)
     draft = table.stage(conform(records))
     if table.preview(draft).isEmpty():
-        table.discard(draft)
+        draft.discard()
         return False
     table.publish(draft)
     return True

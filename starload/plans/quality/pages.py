@@ -9,7 +9,7 @@ from starload.datasets import API_PAGES, RECORD_KEYS
 from starload.functions.json_text import is_json_object, json_type, read_json
 from starload.operators.paging import last_answers
 from starload.sources.landed import Landed
-from starload.sources.pages import JSON_OBJECT, OK, parse_pages, record_skeletons
+from starload.sources.pages import OK, parse_pages, record_skeletons
 from starload.storage.scratch import materialize
 
 _READING_KEY = ("period", "facility", "generator")
@@ -33,7 +33,7 @@ def schema_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
     name, keys = F.col("field_name"), F.map_keys("fields")
     is_last_of_its_name = F.col("place") == F.size(keys) - F.array_position(F.reverse(keys), name)
     return (
-        shapes.withColumn("fields", read_json(shape, JSON_OBJECT))
+        shapes.withColumn("fields", read_json(shape, "map<string, string>"))
         .select("*", F.posexplode_outer("fields").alias("place", "field_name", "value"))
         .where(is_last_of_its_name)
         .groupBy("dataset", name, json_type(F.col("value")).alias("json_type"))
@@ -51,10 +51,8 @@ def page_overlap_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per run: readings that came on several pages, readings that never came, and moving totals."""
     landed = Landed(spark, data_dir)
     counted = last_answers(landed.read(API_PAGES).select("run_id", "page_offset", "response_id"))
-    keys = F.transform(
-        "records", lambda record: F.struct(*[record[name].alias(name) for name in _READING_KEY])
-    )
     pages = parse_pages(landed.pages().join(counted, "response_id", "left_semi")).where("readable")
+    keys = F.arrays_zip(*[F.col("records")[name].alias(name) for name in _READING_KEY])
     pages = pages.select("run_id", "page_offset", "page_records", "total", keys.alias("keys"))
     pages = materialize(pages, "page-keys")
 

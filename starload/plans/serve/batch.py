@@ -8,8 +8,7 @@ from pyspark.sql import functions as F
 from starload.datasets import DATA_REQUESTS, DEFAULT_DATASET, UNIT_FACT
 from starload.functions.casts import parse_period
 from starload.functions.text import non_empty
-from starload.functions.values import first_match
-from starload.operators.constraints import any_of
+from starload.functions.values import any_of, first_match
 from starload.operators.merging import stack
 from starload.operators.ordering import number_rows
 from starload.plans.serve.single import ALL_PLANTS, DEFAULT_LIMIT, MAX_LIMIT

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import DATASETS, FACILITY, PLANT_FACT, DatasetSpec
+from starload.datasets import DATASETS, FACILITY, DatasetSpec
 from starload.functions.text import label, megawatt_text
 from starload.operators.merging import stack
 from starload.operators.ordering import top_rows
-from starload.plans.serve.single import DEFAULT_LIMIT
-from starload.plans.serve.views import dataset_rows, newest_first
+from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, query_dataset
+from starload.plans.serve.views import Star, dataset_rows, first_rows, newest_first
 from starload.sources.landed import Landed
 
 _LABELS = {"plant_name": "plant_label", "generator": "generator_label"}
@@ -22,23 +22,33 @@ def for_display(rows: DataFrame) -> DataFrame:
     return rows.withColumns({**labels, "outage_text": megawatt_text(F.col("outage"))})
 
 
-def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The dashboard's first page for every dataset and day."""
-    landed = Landed(spark, data_dir)
+def dashboard_pages(star: Star) -> DataFrame:
+    """The first 100 rows of every day of every dataset, ready to show."""
 
     def first_pages(dataset: DatasetSpec) -> DataFrame:
-        rows = dataset_rows(landed, dataset.name).withColumn("dataset", F.lit(dataset.name))
-        order = newest_first(dataset.fact)
-        return for_display(top_rows(rows, ["period"], order, DEFAULT_LIMIT, "row_no"))
+        def per_day(rows: DataFrame) -> DataFrame:
+            return top_rows(rows, ["period"], newest_first(dataset.fact), DEFAULT_LIMIT, "row_no")
+
+        pages = for_display(first_rows(star, dataset.name, per_day))
+        return pages.withColumn("dataset", F.lit(dataset.name))
 
     pages = stack(map(first_pages, DATASETS))
     return pages.select("dataset", "period", "row_no", *_LABELS.values(), "outage_text")
 
 
+def monitor_pages(star: Star) -> DataFrame:
+    """The 100 newest readings of each plant, and of all plants (`selected_id` null), to show."""
+    rows = dataset_rows(star, FACILITY.name).withColumn("selected_id", F.col("facility_id"))
+    per_plant = top_rows(rows, ["facility_id"], [F.desc("period")], DEFAULT_LIMIT, "row_no")
+    choices = for_display(stack([per_plant, query_dataset(star, DataRequest(FACILITY.name))]))
+    return choices.select("selected_id", "row_no", "period", "plant_label", "outage_text")
+
+
+def dashboard_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The dashboard's first page for every dataset and day, labelled and formatted."""
+    return dashboard_pages(Landed(spark, data_dir))
+
+
 def monitor_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The monitor's newest readings for each plant, and for all plants (`selected_id` null)."""
-    rows, order = dataset_rows(Landed(spark, data_dir), FACILITY.name), newest_first(PLANT_FACT)
-    per_plant = top_rows(rows, ["facility_id"], order, DEFAULT_LIMIT, "row_no")
-    all_plants = top_rows(rows, [], order, DEFAULT_LIMIT, "row_no")
-    choices = stack([per_plant.withColumn("selected_id", F.col("facility_id")), all_plants])
-    return for_display(choices).select("selected_id", "row_no", "period", "plant_label", "outage_text")
+    """The monitor's table for every choice in its plant selector, labelled and formatted."""
+    return monitor_pages(Landed(spark, data_dir))

@@ -6,12 +6,19 @@ import re
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import DEFAULT_DATASET, GENERATOR, PLANTS, TableSpec
-from starload.operators.ordering import number_rows
-from starload.plans.serve.views import SERVED_TABLES, Star, dataset_rows, newest_first
+from starload.operators.ordering import number_rows, top_rows
+from starload.plans.serve.views import (
+    SERVED_TABLES,
+    Star,
+    dataset_rows,
+    first_rows,
+    newest_first,
+    served_columns,
+)
 from starload.sources.landed import Landed
 
 DEFAULT_LIMIT = 100
@@ -68,17 +75,20 @@ class DataRequest:
 
 def query_dataset(star: Star, request: DataRequest) -> DataFrame:
     """The requested page, newest first, with `row_no` counting its rows from 1."""
-    rows = dataset_rows(star, request.dataset, request.day)
-    if request.plant is not None:
-        rows = rows.where(F.col("facility_id") == request.plant)
-    order = newest_first(request.table)
-    if request.offset + request.limit <= _DEEPEST_TOP_K:
-        page = rows.orderBy(*order).offset(request.offset).limit(request.limit)
-        row_no = F.row_number().over(Window.orderBy(*order))
+    order, end = newest_first(request.table), request.offset + request.limit
+
+    def up_to_end(rows: DataFrame) -> DataFrame:
+        if end <= _DEEPEST_TOP_K:
+            return top_rows(rows, [], order, end, "place")
+        return number_rows(rows, order).withColumn("place", F.col("position") + 1)
+
+    if request.plant is None and end <= _DEEPEST_TOP_K:
+        placed = first_rows(star, request.dataset, up_to_end, request.day, newest=end)
     else:
-        row_no = F.col("position") - request.offset + 1
-        page = number_rows(rows, order).where(row_no.between(1, request.limit))
-    return page.select(row_no.cast("int").alias("row_no"), *rows.columns)
+        placed = up_to_end(dataset_rows(star, request.dataset, request.day, request.plant))
+    row_no = F.col("place") - request.offset
+    page = placed.where(row_no.between(1, request.limit))
+    return served_columns(page, row_no.cast("int").alias("row_no"))
 
 
 def plants_by_name(star: Star) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from datetime import date
 from typing import Protocol
 
@@ -9,7 +10,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, FACILITY, GENERATOR, NATIONAL, PLANTS, TableSpec
+from starload.operators.constraints import orphans
+from starload.session import scan_waves
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
 
 SERVED_TABLES = {**{dataset.name: dataset.fact for dataset in DATASETS}, PLANTS.name: PLANTS}
 SERVED_COLUMNS = ("period", "facility_id", "plant_name", "generator", "outage")
@@ -22,14 +26,54 @@ class Star(Protocol):
 
     def read_day(self, spec: TableSpec, day: date) -> DataFrame: ...
 
+    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame: ...
 
-def dataset_rows(star: Star, name: str, day: date | None = None) -> DataFrame:
-    """All rows of a served dataset, or one day of it. Readings of unknown plants are left out."""
+
+def dataset_rows(
+    star: Star, name: str, day: date | None = None, plant: str | None = None
+) -> DataFrame:
+    """A served dataset, or one day or plant of it. Readings of unknown plants are left out."""
     spec = SERVED_TABLES[name]
     rows = star.read(spec) if day is None else star.read_day(spec, day)
-    if spec is not PLANTS and "facility_id" in spec.columns:
-        rows = rows.join(star.read(PLANTS), "facility_id")
-    return rows.select(*[column for column in SERVED_COLUMNS if column in rows.columns])
+    chosen = F.lit(True) if plant is None else F.col("facility_id") == plant
+    if _needs_names(spec):
+        plants = star.read(PLANTS).where(chosen)
+        # The id is the dimension's primary key, so one plant is one row at most.
+        rows = rows.join(plants if plant is None else F.broadcast(plants), "facility_id")
+    return served_columns(rows.where(chosen))
+
+
+def first_rows(
+    star: Star,
+    name: str,
+    take: Callable[[DataFrame], DataFrame],
+    day: date | None = None,
+    newest: int | None = None,
+) -> DataFrame:
+    """Apply the top-k `take` to `dataset_rows`. If given, only the `newest` so many rows matter.
+
+    Joining first would shuffle a large fact for the sake of a few rows, so those are taken first.
+    The result is the same unless one of them names an unknown plant; then the join does go first.
+    """
+    spec = SERVED_TABLES[name]
+    if _needs_names(spec):
+        rows = star.read(spec) if day is None else star.read_day(spec, day)
+        if scan_waves(rows) > 1:
+            if newest and day is None:
+                rows = star.read_newest(spec, newest)
+            taken, plants = materialize(take(rows), "first-rows"), star.read(PLANTS)
+            if orphans(taken, plants).isEmpty():
+                return taken.join(plants, "facility_id")
+    return take(dataset_rows(star, name, day))
+
+
+def served_columns(rows: DataFrame, *leading: Column) -> DataFrame:
+    """The `leading` columns, then the served ones as far as `rows` has them."""
+    return rows.select(*leading, *[name for name in SERVED_COLUMNS if name in rows.columns])
+
+
+def _needs_names(spec: TableSpec) -> bool:
+    return spec is not PLANTS and "facility_id" in spec.columns
 
 
 def newest_first(spec: TableSpec) -> list[Column]:

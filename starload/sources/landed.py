@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, TableSpec
 from starload.functions.values import date_literal
+from starload.session import cores, scan_waves
 
 
 @dataclass(frozen=True)
@@ -28,6 +29,10 @@ class Landed:
     def read_day(self, spec: TableSpec, day: date) -> DataFrame:
         return self.read(spec).where(F.col("period") == date_literal(day))
 
+    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame:
+        """A landed table is not laid out by date, so its newest rows may be anywhere in it."""
+        return self.read(spec)
+
     def pages(self) -> DataFrame:
         """The raw answers of the service, spread so that all cores share the parsing.
 
@@ -35,7 +40,6 @@ class Landed:
         for every core is not shuffled.
         """
         pages = self.read(API_PAGES)
-        cores = self.spark.sparkContext.defaultParallelism
-        if pages.rdd.getNumPartitions() >= cores:
+        if scan_waves(pages) >= 1:
             return pages
-        return pages.repartition(cores, "response_id")
+        return pages.repartition(cores(self.spark), "response_id")

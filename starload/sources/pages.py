@@ -6,10 +6,12 @@ in one pass. One with a misshapen part takes a slower route that saves whatever
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starload.datasets import DATASETS, RECORD_KEYS
+from starload.datasets import RECORD_KEYS
 from starload.functions.casts import parse_count
 from starload.functions.json_text import (
     document_value,
@@ -27,10 +29,13 @@ FORBIDDEN = 403
 # The message for a refusal whose body gives none.
 DEFAULT_AUTH_MESSAGE = "Invalid API Key"
 
-# The keys whose presence a parsed record reports, as `has_<key>`.
-TRACKED_KEYS = sorted({key for dataset in DATASETS for key in dataset.required_keys})
 
-JSON_OBJECT = "map<string,string>"
+def _text_struct(names: Iterable[str]) -> str:
+    return f"struct<{', '.join(f'`{name}`: string' for name in names)}>"
+
+
+_SENT_RECORD = _text_struct(RECORD_KEYS.values())
+_RECORD = _text_struct(RECORD_KEYS)
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
@@ -43,9 +48,9 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
 
 def parse_pages(pages: DataFrame) -> DataFrame:
-    """As `outline_pages`, and add `records`: one struct per element of a readable page.
+    """As `outline_pages`, and add `records`: one entry per element of a readable page.
 
-    A record holds its six fields as unchanged text and tells absent keys from null ones.
+    An entry holds the six fields as unchanged text. It is null if the element is not an object.
     """
     return _read_pages(pages, with_records=True)
 
@@ -53,33 +58,38 @@ def parse_pages(pages: DataFrame) -> DataFrame:
 def unnest_records(parsed: DataFrame, *page_columns: str) -> DataFrame:
     """One row per record: the given page columns, `record_no` from 0, and the six fields."""
     numbered = parsed.select(*page_columns, F.posexplode("records").alias("record_no", "record"))
-    return numbered.select(*page_columns, "record_no", *record_fields(F.col("record")))
+    return numbered.select(*page_columns, "record_no", "record.*")
 
 
-def record_fields(record: Column) -> list[Column]:
-    return [record[field].alias(field) for field in RECORD_KEYS]
+def record_texts(body: Column) -> Column:
+    """Each element of the data of a body that is a JSON object, as text."""
+    return _loose_response(body)["data"]
 
 
 def record_skeletons(body: Column) -> Column:
-    """The skeleton of each element of a well-formed page's data, as text."""
-    return read_json(skeleton(body), _page_schema("string"))["response"]["data"]
+    """As `record_texts`, with each element reduced to its skeleton."""
+    return record_texts(skeleton(body))
 
 
 def auth_message(body: Column) -> Column:
     """The reason that a refusal's JSON body gives."""
-    message = read_json(body, "error struct<message:string>")["error"]["message"]
+    message = read_json(body, "error struct<message: string>")["error"]["message"]
     return F.coalesce(message, F.lit(DEFAULT_AUTH_MESSAGE))
 
 
 def _page_schema(element: str) -> str:
-    return f"struct<response:struct<total:string,data:array<{element}>>>"
+    return f"struct<response: struct<total: string, data: array<{element}>>>"
+
+
+def _loose_response(body: Column) -> Column:
+    return read_json(body, _page_schema("string"))["response"]
 
 
 def _read_pages(pages: DataFrame, with_records: bool) -> DataFrame:
-    body = F.col("body")
+    body = quote_numbers(F.col("body"), RECORD_KEYS.values()) if with_records else F.col("body")
     text, document, regular, loose = map(F.col, ("_text", "_document", "_regular", "_loose"))
     is_json, total = F.col("_is_json"), F.col("_total")
-    schema = _page_schema(JSON_OBJECT if with_records else "struct<>")
+    schema = _page_schema(_SENT_RECORD if with_records else "struct<>")
     response = document_value(document)["response"]
     readable = F.col("status").eqNullSafe(OK) & is_json
 
@@ -87,24 +97,25 @@ def _read_pages(pages: DataFrame, with_records: bool) -> DataFrame:
         return F.when(readable, F.when(regular, when_regular).otherwise(otherwise))
 
     read = (
-        pages.withColumn("_text", quote_numbers(body, RECORD_KEYS.values()) if with_records else body)
+        pages.withColumn("_text", body)
         .withColumn("_document", read_document(text, schema))
         .withColumn("_regular", fits_schema(document))
         .withColumn("_is_json", regular | is_json_object(text))
-        .withColumn("_loose", F.when(~regular, read_json(text, _page_schema("string"))["response"]))
+        .withColumn("_loose", F.when(~regular, _loose_response(text)))
         .withColumn("_total", if_readable(response["total"], loose["total"]))
     )
     size = if_readable(F.array_size(response["data"]), F.array_size(loose["data"]))
+    count = parse_count(total)
     found = [
         is_json.alias("is_json"),
         readable.alias("readable"),
         F.coalesce(size, F.lit(0)).cast("bigint").alias("page_records"),
-        parse_count(total).alias("total"),
-        F.coalesce((total != "") & parse_count(total).isNull(), F.lit(False)).alias("bad_total"),
+        count.alias("total"),
+        F.coalesce((total != "") & count.isNull(), F.lit(False)).alias("bad_total"),
     ]
     if with_records:
-        objects = if_readable(response["data"], _objects_among(loose["data"], text))
-        found.append(F.transform(F.transform(objects, _last_first), _record).alias("records"))
+        records = if_readable(response["data"], _objects_among(loose["data"], text))
+        found.append(records.cast(f"array<{_RECORD}>").alias("records"))
     # Later filters cannot be pushed below a generator, where they would parse each body again.
     return read.select(*pages.columns, F.inline(F.array(F.struct(*found))))
 
@@ -114,26 +125,5 @@ def _objects_among(elements: Column, body: Column) -> Column:
     return F.zip_with(
         elements,
         record_skeletons(body),
-        lambda element, shape: F.when(shape.startswith("{"), read_json(element, JSON_OBJECT)),
-    )
-
-
-def _last_first(entries: Column) -> Column:
-    """An object's keys and values in reverse, so that a search finds a repeated key's last value."""
-    return F.struct(
-        F.reverse(F.map_keys(entries)).alias("keys"),
-        F.reverse(F.map_values(entries)).alias("values"),
+        lambda element, shape: F.when(shape.startswith("{"), read_json(element, _SENT_RECORD)),
     )
-
-
-def _record(entries: Column) -> Column:
-    keys, values = entries["keys"], entries["values"]
-    fields = [
-        F.get(values, F.array_position(keys, key).cast("int") - 1).alias(field)
-        for field, key in RECORD_KEYS.items()
-    ]
-    present = [
-        F.coalesce(F.array_contains(keys, key), F.lit(False)).alias(f"has_{key}")
-        for key in TRACKED_KEYS
-    ]
-    return F.struct(*fields, *present)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -52,8 +54,19 @@ class Files:
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"could not move {source} to {target}")
 
-    def remove(self, folder: str) -> None:
-        self._system.delete(self._path(folder), True)
 
-    def remove_at_exit(self, folder: str) -> None:
-        self._system.deleteOnExit(self._path(folder))
+class NewFolder(Files):
+    """An empty folder made here and now under a random name: all that this package ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, parent)
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+        self._made = self._path(self.path)
+        self._system.mkdirs(self._made)
+
+    def remove(self) -> None:
+        self._system.delete(self._made, True)
+
+    def remove_at_exit(self) -> None:
+        self._system.deleteOnExit(self._made)

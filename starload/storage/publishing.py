@@ -7,6 +7,7 @@ are on their way.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +15,7 @@ from starload.datasets import GOLD_TABLES, PLANTS, TableSpec
 from starload.operators.constraints import Audit, ConstraintError, audit
 from starload.operators.merging import upsert
 from starload.session import concurrently
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialized
 from starload.storage.table import Draft
 from starload.storage.warehouse import Warehouse
 
@@ -38,17 +39,18 @@ def replace_facts(
         if any(found.violations for found in audits.values()):
             raise ConstraintError(audits)
     except Exception:
-        for spec, draft in drafts.items():
-            warehouse.gold(spec).discard(draft)
+        for draft in drafts.values():
+            draft.discard()
         raise
 
     for spec in offers:
-        if audits[spec].rows:
-            warehouse.gold(spec).seal(drafts[spec])
-        else:
-            warehouse.gold(spec).discard(drafts.pop(spec))
+        if not audits[spec].rows:
+            drafts.pop(spec).discard()
     if PLANTS in drafts:
         warehouse.gold(PLANTS).publish(drafts.pop(PLANTS))
+    # A fact is sealed only now, so whoever finds it sealed knows that its plants are published.
+    for draft in drafts.values():
+        draft.seal()
     if after_dimension:
         after_dimension()
     for spec, draft in drafts.items():
@@ -58,34 +60,29 @@ def replace_facts(
 
 def resume_load(warehouse: Warehouse) -> list[str]:
     """Publish what an interrupted load had written and audited. Returns those tables' names."""
-    published = []
-    for spec in GOLD_TABLES:
-        table = warehouse.gold(spec)
-        if draft := table.sealed_draft():
-            table.publish(draft)
-            published.append(spec.name)
-    return published
+    return [spec.name for spec in GOLD_TABLES if warehouse.gold(spec).publish_sealed()]
 
 
 def _stage_and_audit(
     warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame], drafts: dict[TableSpec, Draft]
 ) -> dict[TableSpec, Audit]:
     """Write every offer, noting each draft in `drafts` at once, and audit the stored rows."""
+    dimension = warehouse.gold(PLANTS)
 
     def stage(spec: TableSpec) -> DataFrame:
-        table = warehouse.gold(spec)
         if spec is PLANTS:
-            incoming = materialize(offers[spec].select(*spec.columns), "plants")
-            drafts[spec] = table.stage(upsert(table.read(), incoming, spec.key))
+            plants = materialized(offers[PLANTS].select(*PLANTS.columns), "plants")
+            incoming = scratch.enter_context(plants)
+            drafts[PLANTS] = dimension.stage(upsert(dimension.read(), incoming, PLANTS.key))
             return incoming
-        drafts[spec] = table.stage(offers[spec])
-        return table.preview(drafts[spec])
-
-    stored = dict(zip(offers, concurrently(warehouse.spark, stage, offers)))
-    dimension = warehouse.gold(PLANTS)
-    known = dimension.preview(drafts[PLANTS]) if PLANTS in drafts else dimension.read()
+        fact = warehouse.gold(spec)
+        drafts[spec] = fact.stage(offers[spec])
+        return fact.preview(drafts[spec])
 
     def check(spec: TableSpec) -> Audit:
         return audit(stored[spec], spec, None if spec is PLANTS else known)
 
-    return dict(zip(offers, concurrently(warehouse.spark, check, offers)))
+    with ExitStack() as scratch:
+        stored = dict(zip(offers, concurrently(warehouse.spark, stage, offers)))
+        known = dimension.preview(drafts[PLANTS]) if PLANTS in drafts else dimension.read()
+        return dict(zip(offers, concurrently(warehouse.spark, check, offers)))

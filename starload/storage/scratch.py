@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starload.session import is_local
-from starload.storage.files import Files
+from starload.storage.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -27,11 +28,9 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a new, empty folder that lasts until the application ends."""
-    folder = f"{shared_folder(spark).rstrip('/')}/starload-{label}-{uuid.uuid4().hex}"
-    files = Files(spark, folder)
-    files.make_folder(folder)
-    files.remove_at_exit(folder)
-    return folder
+    folder = _new_folder(spark, label)
+    folder.remove_at_exit()
+    return folder.path
 
 
 def materialize(rows: DataFrame, label: str) -> DataFrame:
@@ -39,7 +38,24 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 
     This cuts the lineage, and later readers pay only for the columns they use.
     """
-    spark = rows.sparkSession
-    path = f"{scratch_folder(spark, label)}/rows"
+    return _store(rows, scratch_folder(rows.sparkSession, label))
+
+
+@contextmanager
+def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
+    """As `materialize`, for the length of a `with` block: a stream must not pile up scratch."""
+    folder = _new_folder(rows.sparkSession, label)
+    try:
+        yield _store(rows, folder.path)
+    finally:
+        folder.remove()
+
+
+def _new_folder(spark: SparkSession, label: str) -> NewFolder:
+    return NewFolder(spark, shared_folder(spark), f"starload-{label}")
+
+
+def _store(rows: DataFrame, folder: str) -> DataFrame:
+    path = f"{folder}/rows"
     rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -1,7 +1,8 @@
 """Tables that change all or nothing, on plain files.
 
-Every write goes to a new folder. A small numbered file under `_versions/` lists the folders that
-make up the table, and readers follow the highest number, so they never see an unfinished write:
+Spark's own overwrite empties a folder before it writes. Here every write goes to a new folder
+instead. A small numbered file under `_versions/` lists the folders that make up the table, and
+readers follow the highest number, so they never see an unfinished write:
 
     <table>/_versions/00000002.json
     <table>/v00000001-<id>/month_start=2024-08-01/part-*.parquet
@@ -13,17 +14,16 @@ Published files are never changed or removed. A table takes one writer at a time
 from __future__ import annotations
 
 import json
-import uuid
 from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import TableSpec
 from starload.functions.values import month_start
-from starload.storage.files import Files
+from starload.storage.files import Files, NewFolder
 
 MONTH = "month_start"
 _SEAL = "_version.json"
@@ -43,10 +43,11 @@ PARQUET = FileFormat("parquet")
 
 @dataclass(frozen=True)
 class Version:
-    """One state of a table: its folders, and the last stream batch that it includes."""
+    """One state of a table: its folders and, if a stream feeds it, the last batch that it holds."""
 
     number: int = 0
     folders: list[str] = field(default_factory=list)
+    stream_id: str | None = None
     batch_id: int = -1
 
 
@@ -54,9 +55,18 @@ class Version:
 class Draft:
     """Rows written to `folder` that readers do not see yet, and the version they would make."""
 
-    folder: str
+    folder: NewFolder
     version: Version
 
+    def seal(self) -> None:
+        """Record that the draft is complete and approved, so that a later run can publish it."""
+        seal = f"{self.folder.path}/{_SEAL}"
+        if not self.folder.exists(seal):
+            self.folder.write_text(seal, json.dumps(asdict(self.version)))
+
+    def discard(self) -> None:
+        self.folder.remove()
+
 
 def _month_of(folder: str) -> str | None:
     name, _, month = folder.rpartition("/")[2].partition("=")
@@ -64,7 +74,7 @@ def _month_of(folder: str) -> str | None:
 
 
 class Table:
-    """The table of `spec` stored under `path`. Months are named by their first day, in ISO form."""
+    """The table of `spec` under `path`. Months are named by their first day, as yyyy-MM-dd."""
 
     def __init__(
         self, spark: SparkSession, path: str, spec: TableSpec, file_format: FileFormat = PARQUET
@@ -78,8 +88,14 @@ class Table:
 
     def version(self) -> Version:
         """The published version; number 0 if the table does not exist."""
-        names = self._files.names(self._versions)
-        return self._load(f"{self._versions}/{names[-1]}") if names else Version()
+        # Numbers have no gaps, so the last one is found without listing a long history.
+        number, step = 0, 1
+        while step:
+            if self._files.exists(self._version_file(number + step)):
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        return self._load(number) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -88,26 +104,40 @@ class Table:
         """The folders that hold the published rows, for tools that read the files directly."""
         return [self._locate(folder) for folder in self.version().folders]
 
+    def unused_locations(self, versions_kept: int) -> list[str]:
+        """The folders that none of the last `versions_kept` versions needs, for a clean-up job."""
+        last = self.version().number
+        kept = range(max(last - versions_kept, 0) + 1, last + 1)
+        used = {folder.split("/")[0] for number in kept for folder in self._load(number).folders}
+        past = [name for name in self._files.names(self.path) if "v" < name < _prefix(last + 1)]
+        return [self._locate(name) for name in past if name not in used]
+
+    def months(self) -> list[str]:
+        """The table's months, oldest first; none unless all of it is laid out by month."""
+        months = {_month_of(folder) for folder in self.version().folders}
+        return [] if None in months else sorted(months)
+
+    def months_in(self, rows: DataFrame) -> list[str]:
+        """The months of this table that `rows` fall into. The calendar bounds their number."""
+        months = rows.select(self._month().alias(MONTH)).distinct().collect()
+        return sorted(row[MONTH].isoformat() for row in months)
+
     def read(self, months: Collection[str] | None = None) -> DataFrame:
         """The rows published at this moment, of all months or only the given ones."""
         folders = self.version().folders
         if months is None or not self.spec.monthly_by:
             return self._scan(folders)
         wanted = {None, *months}
-        rows = self._scan([folder for folder in folders if _month_of(folder) in wanted])
-        return rows.where(self._month().isin(*months))
-
-    def months_in(self, rows: DataFrame) -> list[str]:
-        """The months of this table that `rows` fall into. The calendar bounds their number."""
-        months = rows.select(self._month().alias(MONTH)).distinct().collect()
-        return sorted(row[MONTH].isoformat() for row in months)
+        folders = [folder for folder in folders if _month_of(folder) in wanted]
+        rows = self._scan(folders)
+        return rows if all(map(_month_of, folders)) else rows.where(self._month().isin(*months))
 
     def create(self) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
             folder = self._new_folder(1)
-            self._writer(self._scan([])).save(self._locate(folder))
-            self.publish(Draft(folder, Version(1, [folder])))
+            self._writer(self._scan([])).save(folder.path)
+            self.publish(Draft(folder, Version(1, [folder.name])))
 
     def adopt(self, source: str) -> None:
         """Start the table from the files at `source`, unless it exists. They are only ever read."""
@@ -115,77 +145,80 @@ class Table:
             source = Files(self.spark, source).absolute(source)
             self.publish(Draft(self._new_folder(1), Version(1, [source])))
 
-    def overwrite(
-        self, rows: DataFrame, months: Collection[str] | None = None, batch_id: int | None = None
-    ) -> None:
+    def restore(self, number: int) -> None:
+        """Publish the rows of an earlier version again. No data is copied."""
+        base = self.version()
+        if not 1 <= number <= base.number:
+            raise ValueError(f"{self.spec.name} has no version {number}")
+        folders = self._load(number).folders
+        locations = map(self._locate, folders)
+        if not all(Files(self.spark, location).exists(location) for location in locations):
+            raise ValueError(f"version {number} of {self.spec.name} has been cleaned up")
+        restored = replace(base, number=base.number + 1, folders=folders)
+        self.publish(Draft(self._new_folder(restored.number), restored))
+
+    def overwrite(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
         """Replace the whole table, or only `months`, with `rows`."""
-        self.publish(self.stage(rows, months, batch_id))
+        self.publish(self.stage(rows, months))
 
-    def append(self, rows: DataFrame, batch_id: int | None = None) -> None:
-        base = self.version()
-        self.publish(self._write(rows, base, base.folders, batch_id))
+    def append(self, rows: DataFrame) -> None:
+        self.publish(self.stage_append(rows))
 
-    def stage(
-        self, rows: DataFrame, months: Collection[str] | None = None, batch_id: int | None = None
-    ) -> Draft:
+    def stage(self, rows: DataFrame, months: Collection[str] | None = None) -> Draft:
         """Write the replacement of the table, or of `months`, without publishing it."""
         base = self.version()
         if months is None:
-            return self._write(rows, base, [], batch_id)
+            return self._write(rows, base, [])
         unsplit = [folder for folder in base.folders if _month_of(folder) is None]
         if unsplit:
             others = self._scan(unsplit).where(~self._month().isin(*months))
             rows = others.unionByName(rows.select(*self.spec.columns))
         replaced = {None, *months}
         kept = [folder for folder in base.folders if _month_of(folder) not in replaced]
-        return self._write(rows, base, kept, batch_id)
+        return self._write(rows, base, kept)
+
+    def stage_append(self, rows: DataFrame) -> Draft:
+        """Write rows to be added to the table, without publishing them."""
+        base = self.version()
+        return self._write(rows, base, base.folders)
 
     def preview(self, draft: Draft) -> DataFrame:
         """The table as it would read once `draft` is published."""
         return self._scan(draft.version.folders)
 
-    def seal(self, draft: Draft) -> None:
-        """Record that `draft` is complete and approved, so that a later run can publish it."""
-        if not self._files.exists(self._seal_of(draft.folder)):
-            self._files.write_text(self._seal_of(draft.folder), json.dumps(asdict(draft.version)))
-
-    def sealed_draft(self) -> Draft | None:
-        """A sealed draft that was built on the current version and still awaits publication."""
-        prefix = f"v{self.version().number + 1:08d}-"
-        for folder in self._files.names(self.path):
-            if folder.startswith(prefix) and self._files.exists(self._seal_of(folder)):
-                return Draft(folder, self._load(self._seal_of(folder)))
-        return None
-
     def publish(self, draft: Draft) -> None:
         """Show `draft` to readers. Raises `FileExistsError` if another writer came first."""
-        self.seal(draft)
+        draft.seal()
+        self._commit(draft.folder.name, draft.version.number)
+
+    def publish_sealed(self) -> bool:
+        """Publish the draft, if any, that an earlier run sealed on top of the current version."""
+        number = self.version().number + 1
+        for name in self._files.names(self.path):
+            if name.startswith(_prefix(number)) and self._files.exists(self._seal_of(name)):
+                self._commit(name, number)
+                return True
+        return False
+
+    def _commit(self, folder: str, number: int) -> None:
         self._files.make_folder(self._versions)
-        target = f"{self._versions}/{draft.version.number:08d}.json"
-        self._files.move(self._seal_of(draft.folder), target)
+        self._files.move(self._seal_of(folder), self._version_file(number))
 
-    def discard(self, draft: Draft) -> None:
-        """Remove an unpublished draft that `stage` made in this run."""
-        self._files.remove(self._locate(draft.folder))
-
-    def _write(
-        self, rows: DataFrame, base: Version, kept: list[str], batch_id: int | None
-    ) -> Draft:
-        folder = self._new_folder(base.number + 1)
+    def _write(self, rows: DataFrame, base: Version, kept: list[str]) -> Draft:
         rows = rows.select(*self.spec.columns)
+        folder = self._new_folder(base.number + 1)
         try:
             if self.spec.monthly_by:
                 written = self._write_by_month(rows, folder)
             else:
-                self._writer(rows).save(self._locate(folder))
-                written = [folder]
+                self._writer(rows).save(folder.path)
+                written = [folder.name]
         except Exception:
-            self._files.remove(self._locate(folder))
+            folder.remove()
             raise
-        batch_id = base.batch_id if batch_id is None else batch_id
-        return Draft(folder, Version(base.number + 1, kept + written, batch_id))
+        return Draft(folder, replace(base, number=base.number + 1, folders=kept + written))
 
-    def _write_by_month(self, rows: DataFrame, folder: str) -> list[str]:
+    def _write_by_month(self, rows: DataFrame, folder: NewFolder) -> list[str]:
         # Rebalancing merges small months and splits large ones over many tasks. Sorting by key
         # lets readers skip row groups.
         laid_out = (
@@ -193,12 +226,13 @@ class Table:
             .hint("rebalance", MONTH)
             .sortWithinPartitions(MONTH, *self.spec.key)
         )
-        self._writer(laid_out).partitionBy(MONTH).save(self._locate(folder))
-        names = self._files.names(self._locate(folder))
-        return [f"{folder}/{name}" for name in names if _month_of(name)]
+        self._writer(laid_out).partitionBy(MONTH).save(folder.path)
+        return [f"{folder.name}/{name}" for name in folder.names(folder.path) if _month_of(name)]
 
-    def _writer(self, rows: DataFrame):
-        return rows.write.format(self._format.name).options(**self._format.write_options)
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        # The target is always a new, empty folder.
+        writer = rows.write.mode("append").format(self._format.name)
+        return writer.options(**self._format.write_options)
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
@@ -214,11 +248,17 @@ class Table:
         return folder if urlparse(folder).scheme else f"{self.path}/{folder}"
 
     def _seal_of(self, folder: str) -> str:
-        return f"{self._locate(folder)}/{_SEAL}"
+        return f"{self.path}/{folder}/{_SEAL}"
+
+    def _version_file(self, number: int) -> str:
+        return f"{self._versions}/{number:08d}.json"
+
+    def _load(self, number: int) -> Version:
+        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+
+    def _new_folder(self, number: int) -> NewFolder:
+        return NewFolder(self.spark, self.path, _prefix(number))
 
-    def _load(self, path: str) -> Version:
-        return Version(**json.loads(self._files.read_text(path)))
 
-    @staticmethod
-    def _new_folder(number: int) -> str:
-        return f"v{number:08d}-{uuid.uuid4().hex}"
+def _prefix(number: int) -> str:
+    return f"v{number:08d}"

@@ -43,6 +43,17 @@ class Warehouse:
         month = self.gold(spec).read([day.replace(day=1).isoformat()])
         return month.where(F.col("period") == date_literal(day))
 
+    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame:
+        """As few of a fact's last months as hold its newest `rows` rows."""
+        table = self.gold(spec)
+        months, span = table.months(), 1
+        while span < len(months):
+            newest = table.read(months[-span:])
+            if newest.count() >= rows:
+                return newest
+            span *= 2
+        return table.read()
+
     def initialise(self) -> Warehouse:
         """Create the gold tables that are absent, typed and empty."""
         concurrently(self.spark, Table.create, [self.gold(spec) for spec in GOLD_TABLES])

@@ -1,4 +1,4 @@
-"""Jobs on when records arrive: matching the two plant feeds, and finding silences in delivery."""
+"""Jobs on when and how often records arrive: matches, silences and repeats."""
 
 from __future__ import annotations
 
@@ -12,9 +12,9 @@ from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, TableSpec
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
 from starload.sources.landed import Landed
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialized
 from starload.storage.warehouse import Warehouse
-from starload.streaming.batches import append_once, first_sightings, is_new_batch
+from starload.streaming.batches import append_once, first_sightings, overwrite_once
 from starload.streaming.replay import replay
 
 MATCH_WINDOW = timedelta(hours=24)
@@ -59,6 +59,10 @@ DELIVERY_SESSIONS = TableSpec(
     key=("facility_id", "first_received"),
 )
 
+UNIT_REPORTS = TableSpec(
+    "unit_reports", dict.fromkeys(["period", "facility", "generator", "outage"], "string")
+)
+
 
 def _slot(moment: Column, width: timedelta) -> Column:
     """The number of the stretch of `width`, counted from 1970, in which `moment` falls."""
@@ -66,27 +70,33 @@ def _slot(moment: Column, width: timedelta) -> Column:
     return F.floor(since_1970.cast("bigint") / width.total_seconds())
 
 
-def match_feeds(unit_feed: DataFrame, plant_feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
+def match_feeds(
+    unit_feed: DataFrame, plant_feed: DataFrame, warehouse: Warehouse
+) -> DataStreamWriter:
     """Pair unit records with the plant records of their day that arrive within 24 hours of them.
 
-    A pair is appended by the batch that brings the later of its two records.
+    A pair is appended by the batch that brings the later of its two records. Without a watermark,
+    a join of the two streams would hold both feeds in its state. The earlier records are kept in a
+    table instead, of which a batch reads only its own months.
     """
     seen, matches = warehouse.table("silver", SEEN_RECORDS), warehouse.report(FEED_MATCHES)
-    records = stack(
+    plant_day = list(PLANT_FACT.key)
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        touched = arrived.select(*plant_day).distinct()
+        earlier = seen.read(seen.months_in(arrived)).join(touched, plant_day, "left_semi")
+        sightings = stack([arrived, earlier.withColumn("seen", F.lit(True))])
+        records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
+        with materialized(records, "records") as records:
+            # In this order, a repeated batch still finds its records new if the pairs are missing.
+            append_once(matches, _new_pairs(records), batch_id)
+            append_once(seen, records.where("is_new"), batch_id)
+
+    both_feeds = stack(
         keyed(conform(feed), FACILITY).withColumn("is_unit", F.lit(is_unit))
         for feed, is_unit in ((unit_feed, True), (plant_feed, False))
     )
-
-    def store(new: DataFrame, batch_id: int) -> None:
-        new = materialize(new, "new-records")
-        months = seen.months_in(new)
-        if is_new_batch(matches, batch_id):
-            old = seen.read(months)
-            matches.append(stack([_pairs(new, stack([old, new])), _pairs(old, new)]), batch_id)
-        append_once(seen, new, batch_id)
-
-    distinct = first_sightings(records.select(*SEEN_RECORDS.columns))
-    return distinct.writeStream.outputMode("update").foreachBatch(store)
+    return both_feeds.select(*SEEN_RECORDS.columns).writeStream.foreachBatch(store)
 
 
 def matches_with_leftovers(warehouse: Warehouse) -> DataFrame:
@@ -98,19 +108,22 @@ def matches_with_leftovers(warehouse: Warehouse) -> DataFrame:
 
 
 def _side(records: DataFrame, side: str) -> DataFrame:
-    own = {name: f"{side}_{name}" for name in ("seq", "outage", "received_at")}
+    own = {name: f"{side}_{name}" for name in ("seq", "outage", "received_at", "is_new")}
     return records.where(F.col("is_unit") == (side == "unit")).withColumnsRenamed(own)
 
 
-def _pairs(with_units: DataFrame, with_plants: DataFrame) -> DataFrame:
+def _new_pairs(records: DataFrame) -> DataFrame:
     # With the slot in the key, records are compared only if they arrived close together.
     unit_time, plant_time = F.col("unit_received_at"), F.col("plant_received_at")
     plant_slot = _slot(plant_time, MATCH_WINDOW)
-    units = _side(with_units, "unit").withColumn("slot", _slot(unit_time, MATCH_WINDOW))
-    plants = _side(with_plants, "plant").drop("generator")
+    units = _side(records, "unit").withColumn("slot", _slot(unit_time, MATCH_WINDOW))
+    plants = _side(records, "plant").drop("generator")
     plants = plants.withColumn("slot", F.explode(F.sequence(plant_slot - 1, plant_slot + 1)))
-    near = units.join(plants, [*PLANT_FACT.key, "slot"])
-    return near.where(F.abs(unit_time - plant_time) <= MATCH_WINDOW).select(*FEED_MATCHES.columns)
+    return (
+        units.join(plants, [*PLANT_FACT.key, "slot"])
+        .where(F.col("unit_is_new") | F.col("plant_is_new"))
+        .where(F.abs(unit_time - plant_time) <= MATCH_WINDOW)
+    )
 
 
 def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
@@ -129,9 +142,8 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             F.max(received).alias("last_received"),
             F.count("*").alias("records"),
         )
-        spans = materialize(spans.select(*DELIVERY_SESSIONS.columns), "spans")
-        if is_new_batch(sessions, batch_id):
-            sessions.overwrite(_join_spans(stack([sessions.read(), spans])), batch_id=batch_id)
+        with materialized(spans.select(*DELIVERY_SESSIONS.columns), "spans") as spans:
+            overwrite_once(sessions, _join_spans(stack([sessions.read(), spans])), batch_id)
 
     records = feed.select(F.col("facility").alias("facility_id"), "seq", received).dropna()
     return first_sightings(records).writeStream.outputMode("update").foreachBatch(store)
@@ -153,7 +165,7 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay both plant feeds through `match_feeds`; return all pairs and unmatched unit records."""
+    """Replay both plant feeds through `match_feeds`; return pairs and unmatched unit records."""
     warehouse = Warehouse(spark, target)
     arrivals = {GENERATOR.feed: "received_at", FACILITY.feed: "received_at"}
     replay(Landed(spark, data_dir), arrivals, lambda *feeds: match_feeds(*feeds, warehouse))
@@ -170,17 +182,14 @@ def stream_delivery_sessions(
     return warehouse.report(DELIVERY_SESSIONS).read()
 
 
-UNIT_REPORTS = TableSpec(
-    "unit_reports", dict.fromkeys(["period", "facility", "generator", "outage"], "string")
-)
-
-
 def drop_repeats(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each distinct report of the unit feed once, as raw text, when it is first seen."""
     reports = warehouse.table("bronze", UNIT_REPORTS)
 
     def store(new: DataFrame, batch_id: int) -> None:
-        append_once(reports, new, batch_id)
+        # Spark updates its state only as the batch is computed, so a repeat is computed too.
+        with materialized(new, "new-reports") as new:
+            append_once(reports, new, batch_id)
 
     distinct = first_sightings(feed.select(*UNIT_REPORTS.columns))
     return distinct.writeStream.outputMode("update").foreachBatch(store)

@@ -1,21 +1,27 @@
-"""Pieces from which the streaming jobs get their exactly-once results."""
+"""Pieces from which the streaming jobs get their exactly-once results.
+
+After a failure Spark repeats the batch that it did not finish. A table therefore notes the batch
+in the same step that publishes its rows, and does not take it twice.
+"""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.storage.table import Table
+from starload.storage.table import Draft, Table
 
 
-def is_new_batch(table: Table, batch_id: int) -> bool:
-    """Whether `table` has yet to take this batch. Spark repeats a batch that it did not finish."""
-    return batch_id > table.version().batch_id
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    if _is_new_batch(table, batch_id):
+        _publish_batch(table, table.stage_append(rows), batch_id)
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if is_new_batch(table, batch_id):
-        table.append(rows, batch_id)
+def overwrite_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+    if _is_new_batch(table, batch_id):
+        _publish_batch(table, table.stage(rows), batch_id)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
@@ -27,3 +33,21 @@ def first_sightings(stream: DataFrame) -> DataFrame:
     sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
     is_new = F.min("_batch_time") == F.max("_batch_time")
     return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+
+def _is_new_batch(table: Table, batch_id: int) -> bool:
+    version = table.version()
+    # A new checkpoint counts its batches from 0 again, so they would be taken for repeats and lost.
+    if version.stream_id not in (None, _stream_id(table)):
+        raise ValueError(f"{table.path} is fed from another checkpoint; resume that one instead")
+    return batch_id > version.batch_id
+
+
+def _publish_batch(table: Table, draft: Draft, batch_id: int) -> None:
+    version = replace(draft.version, stream_id=_stream_id(table), batch_id=batch_id)
+    table.publish(replace(draft, version=version))
+
+
+def _stream_id(table: Table) -> str | None:
+    """The id of the running query, which stays the same for as long as its checkpoint does."""
+    return table.spark.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -11,13 +11,13 @@ from starload.functions.values import first_match
 from starload.operators.merging import upsert
 from starload.operators.modelling import conform
 from starload.operators.paging import last_answers
-from starload.operators.validation import lacks_keys
+from starload.operators.validation import failed_key_checks
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.sources.pages import OK, outline_pages, parse_pages, unnest_records
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialized
 from starload.storage.warehouse import Warehouse
-from starload.streaming.batches import append_once
+from starload.streaming.batches import append_once, overwrite_once
 from starload.streaming.replay import replay
 
 _ARRIVALS = {API_PAGES: "fetched_at"}
@@ -85,7 +85,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             "timeout": F.col("status").isNull(),
             "http_error": F.col("status") != OK,
             "not_json": ~F.col("is_json"),
-            "missing_keys": F.exists("records", lambda each: lacks_keys(each, F.col("dataset"))),
+            "missing_keys": failed_key_checks() > 0,
         }
     )
     refused = F.col("reason").isNotNull()
@@ -93,10 +93,10 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     judged = judged.withColumn("body", F.when(refused, F.col("body")))
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "page-batch")
-        records = conform(unnest_records(batch.where(~refused), "response_id", "dataset"))
-        rows = {silver: records, quarantine: batch.where(refused)}
-        concurrently(warehouse.spark, lambda table: append_once(table, rows[table], batch_id), rows)
+        with materialized(batch, "page-batch") as batch:
+            records = conform(unnest_records(batch.where(~refused), "response_id", "dataset"))
+            appends = [(silver, records), (quarantine, batch.where(refused))]
+            concurrently(warehouse.spark, lambda append: append_once(*append, batch_id), appends)
 
     return judged.writeStream.foreachBatch(store)
 
@@ -109,11 +109,12 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     log, status = warehouse.table("bronze", PAGE_LOG), warehouse.report(RUN_STATUS)
 
     def store(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch, "page-batch")
-        append_once(log, batch, batch_id)
-        touched = log.read().join(batch, "run_id", "left_semi")
-        untouched = status.read().join(batch, "run_id", "left_anti")
-        status.overwrite(untouched.unionByName(_run_status(last_answers(touched))))
+        with materialized(batch, "page-batch") as batch:
+            append_once(log, batch, batch_id)
+            runs = batch.select("run_id").distinct()
+            fresh = _run_status(last_answers(log.read().join(runs, "run_id", "left_semi")))
+            untouched = status.read().join(runs, "run_id", "left_anti")
+            overwrite_once(status, untouched.unionByName(fresh), batch_id)
 
     return outline_pages(pages).select(*PAGE_LOG.columns).writeStream.foreachBatch(store)
 
@@ -144,8 +145,9 @@ def watch_fetches(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
     windows = windows.withColumn("window_start", F.col("window.start")).drop("window")
 
-    def store(changed: DataFrame, _batch_id: int) -> None:
-        table.overwrite(upsert(table.read(), materialize(changed, "windows"), FETCH_HEALTH.key))
+    def store(changed: DataFrame, batch_id: int) -> None:
+        with materialized(changed, "windows") as changed:
+            overwrite_once(table, upsert(table.read(), changed, FETCH_HEALTH.key), batch_id)
 
     return windows.writeStream.outputMode("update").foreachBatch(store)
 
@@ -157,7 +159,9 @@ def stream_page_ingest(spark: SparkSession, data_dir: str, target: str | None =
     return warehouse.table("silver", PAGE_RECORDS).read()
 
 
-def stream_run_completion(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_run_completion(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replay the landed answers through `track_runs` and return the status of every run."""
     warehouse = Warehouse(spark, target)
     replay(Landed(spark, data_dir), _ARRIVALS, lambda pages: track_runs(pages, warehouse))

@@ -1,7 +1,8 @@
 """Jobs that keep the latest figure of every reading, and what follows from it.
 
-A batch is merged into a stored table in which the highest `seq` wins, so neither a late record nor
-a repeated batch can undo a correction. Only the months that the batch touches are rewritten.
+Among the stored records of a reading the highest `seq` wins, so neither a late record nor a
+repeated batch can undo a correction. Records are stored by month, and a batch writes only to the
+months that it touches.
 """
 
 from __future__ import annotations
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT, TableSpec
-from starload.operators.merging import latest, upsert
+from starload.functions.values import period_among
+from starload.operators.merging import latest
 from starload.operators.modelling import build_dimension, conform, keyed, loadable
 from starload.operators.series import by_day
 from starload.plans.load.incremental import merge_newer
@@ -25,7 +27,7 @@ from starload.streaming.replay import replay
 _UNIT_ARRIVALS = {GENERATOR.feed: "received_at"}
 _PLANT_ARRIVALS = {FACILITY.feed: "received_at"}
 
-UNIT_READINGS = replace(UNIT_FACT.with_source_seq(), name="unit_readings")
+UNIT_LOG = replace(UNIT_FACT, name="unit_log", columns={**UNIT_FACT.columns, "seq": "bigint"})
 PLANT_READINGS = replace(PLANT_FACT.with_source_seq(), name="plant_readings")
 
 FLEET_TOTALS = TableSpec(
@@ -68,27 +70,35 @@ def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def total_fleet(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Keep the fleet's daily totals current. A correction replaces its figure, also in the peak."""
-    readings, totals = warehouse.table("silver", UNIT_READINGS), warehouse.report(FLEET_TOTALS)
-    outage = F.col("outage")
+    """Keep the fleet's daily totals current. A correction replaces its figure, also in the peak.
+
+    A peak cannot be taken back by subtraction, so records are appended to a log, from which a batch
+    totals its own days anew. No stored record is ever rewritten.
+    """
+    log, totals = warehouse.table("silver", UNIT_LOG), warehouse.report(FLEET_TOTALS)
 
     def store(records: DataFrame, _batch_id: int) -> None:
-        if months := readings.months_in(records):
-            merge_newer(readings, records, months)
-            days = readings.read(months).groupBy("period")
-            fresh = days.agg(
-                F.count("*").alias("units"),
-                F.count_if(outage > 0).alias("units_out"),
-                F.count_if(outage.isNull()).alias("units_unknown"),
-                F.sum(outage).alias("outage_sum"),
-                F.max(outage).alias("peak_outage"),
-            )
-            totals.overwrite(upsert(totals.read(), fresh, FLEET_TOTALS.key))
-
-    records = keyed(conform(feed), GENERATOR).select(*UNIT_FACT.columns, "seq")
+        if days := [row["period"] for row in records.select("period").distinct().collect()]:
+            log.append(records)
+            months, touched = {day.replace(day=1).isoformat() for day in days}, period_among(days)
+            winners = latest(log.read(months).where(touched), UNIT_FACT.key, ["seq"])
+            totals.overwrite(totals.read().where(~touched).unionByName(_daily_totals(winners)))
+
+    records = keyed(conform(feed), GENERATOR).select(*UNIT_LOG.columns)
     return records.writeStream.foreachBatch(store)
 
 
+def _daily_totals(readings: DataFrame) -> DataFrame:
+    outage = F.col("outage")
+    return readings.groupBy("period").agg(
+        F.count("*").alias("units"),
+        F.count_if(outage > 0).alias("units_out"),
+        F.count_if(outage.isNull()).alias("units_unknown"),
+        F.sum(outage).alias("outage_sum"),
+        F.max(outage).alias("peak_outage"),
+    )
+
+
 def raise_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a table of the days on which plants went into and came out of outage.
 

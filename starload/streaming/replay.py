@@ -60,6 +60,7 @@ def replay(
 
 def _with_delivery(rows: DataFrame, arrival: str, deliveries: int) -> DataFrame:
     shares = [(number + 1) / deliveries for number in range(deliveries)]
-    ends = rows.agg(F.percentile_approx(arrival, shares, 100)).scalar()
-    passed = [(F.col(arrival) > F.col("ends")[number]).cast("int") for number in range(deliveries - 1)]
-    return rows.withColumn("ends", ends).withColumn("delivery", sum(passed, F.lit(0))).drop("ends")
+    rows = rows.withColumn("ends", rows.agg(F.percentile_approx(arrival, shares, 100)).scalar())
+    passed = [F.col(arrival) > F.col("ends")[number] for number in range(deliveries - 1)]
+    delivery = sum((end.cast("int") for end in passed), F.lit(0))
+    return rows.withColumn("delivery", delivery).drop("ends")
