@@ -1,4 +1,4 @@
-"""Finding the jobs by name."""
+"""Finding the batch jobs and the streams by name."""
 
 from __future__ import annotations
 
@@ -8,11 +8,31 @@ import pkgutil
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
+from pyspark.sql.streaming import DataStreamWriter
 
 from starload import plans, streaming
+from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR_FEED
+from starload.storage.warehouse import Warehouse
+from starload.streaming.arrivals import drop_repeats, follow_sessions, match_feeds
+from starload.streaming.pages import ingest_pages, track_runs, watch_fetches
+from starload.streaming.readings import raise_alerts, total_fleet, upsert_star
+from starload.streaming.replay import read_inbox
 
 Job = Callable[..., DataFrame]
 
+# Each stream with the tables whose arrivals it follows.
+STREAMS = {
+    "ingest_pages": (ingest_pages, [API_PAGES]),
+    "track_runs": (track_runs, [API_PAGES]),
+    "watch_fetches": (watch_fetches, [API_PAGES]),
+    "upsert_star": (upsert_star, [GENERATOR_FEED]),
+    "total_fleet": (total_fleet, [GENERATOR_FEED]),
+    "raise_alerts": (raise_alerts, [FACILITY_FEED]),
+    "drop_repeats": (drop_repeats, [GENERATOR_FEED]),
+    "follow_sessions": (follow_sessions, [GENERATOR_FEED]),
+    "match_feeds": (match_feeds, [GENERATOR_FEED, FACILITY_FEED]),
+}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job packages that starts with `(spark, data_dir)`."""
@@ -33,3 +53,10 @@ def summary(job: Job) -> str:
 
 def writes_tables(job: Job) -> bool:
     return "target" in inspect.signature(job).parameters
+
+
+def stream_writer(name: str, inbox: str, warehouse: Warehouse) -> DataStreamWriter:
+    """The named stream, reading each of its tables from `<inbox>/<table name>`."""
+    stream, inputs = STREAMS[name]
+    arrivals = [read_inbox(warehouse.spark, f"{inbox}/{spec.name}", spec) for spec in inputs]
+    return stream(*arrivals, warehouse)

@@ -1,4 +1,4 @@
-"""The command line: set up a warehouse, refresh and query it, or run any job."""
+"""The command line: set up a warehouse, refresh and query it, follow a stream or run any job."""
 
 from __future__ import annotations
 
@@ -7,21 +7,30 @@ import json
 import os
 import sys
 import time
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload import catalog
-from starload.datasets import DATASET_NAMES, DEFAULT_DATASET, dataset_named
+from starload.datasets import (
+    API_PAGES,
+    DATASET_NAMES,
+    DEFAULT_DATASET,
+    PLANT_FACT,
+    DatasetSpec,
+    dataset_named,
+)
 from starload.operators.paging import PagingRules
 from starload.plans.extract.fetching import ACCESS_KEY_VARIABLE, DEFAULT_PAGE_LENGTH, fetch_runs
 from starload.plans.load.refresh import LOADED, refresh_dataset
 from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, plants_by_name, query_dataset
 from starload.session import build_session
+from starload.sources.page_files import read_page_files
 from starload.sources.service import HttpService
 from starload.storage.publishing import resume_load
 from starload.storage.warehouse import Warehouse
+from starload.streaming.replay import catch_up
 
 _PREVIEW_ROWS = 20
 
@@ -37,25 +46,38 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _init(options: argparse.Namespace) -> None:
     """Create the gold tables that are absent, and finish an interrupted load."""
-    warehouse = Warehouse(build_session(), options.warehouse)
+    warehouse = _open(options)
     for name in resume_load(warehouse):
         print(f"published the interrupted load of {name}")
     warehouse.initialise()
 
 
 def _refresh(options: argparse.Namespace) -> int:
-    """Fetch a dataset from the live service and load it. Exits with 1 unless it was loaded."""
-    service = HttpService(options.url, os.environ.get(ACCESS_KEY_VARIABLE, ""), options.frequency)
+    """Load a dataset from the live service or from page files. Exits with 1 if nothing loads."""
+    dataset, warehouse = dataset_named(options.dataset), _open(options)
     rules = PagingRules(options.max_rows, options.keep_partial, options.offset)
-    dataset, spark = dataset_named(options.dataset), build_session()
-    run = spark.range(1).select(
+    if options.pages:
+        pages = read_page_files(warehouse.spark, options.pages)
+    else:
+        pages = _fetch(options, warehouse, dataset, rules)
+    key = PLANT_FACT.key if options.one_unit_per_plant and dataset.has_plants else None
+    warehouse.initialise()
+    report = refresh_dataset(warehouse, dataset, pages, rules, options.sample_rate, key)
+    outcomes = report.groupBy("outcome", "reason")
+    _print_rows(outcomes.agg(F.count("*").alias("runs"), F.sum("records_kept").alias("records")))
+    return 1 if report.where(F.col("outcome") == LOADED).isEmpty() else 0
+
+
+def _fetch(
+    options: argparse.Namespace, warehouse: Warehouse, dataset: DatasetSpec, rules: PagingRules
+) -> DataFrame:
+    service = HttpService(options.url, os.environ.get(ACCESS_KEY_VARIABLE, ""), options.frequency)
+    run = warehouse.spark.range(1).select(
         F.lit(time.time_ns() // 1_000_000).alias("run_id"), F.lit(dataset.name).alias("dataset")
     )
     answers, _ = fetch_runs(service, run, rules, options.page_length)
-    warehouse = Warehouse(spark, options.warehouse).initialise()
-    report = refresh_dataset(warehouse, dataset, answers, rules, options.sample_rate)
-    _print_rows(report)
-    return 1 if report.where(F.col("outcome") == LOADED).isEmpty() else 0
+    warehouse.table("bronze", API_PAGES).append(answers)
+    return answers
 
 
 def _query(options: argparse.Namespace) -> None:
@@ -63,12 +85,38 @@ def _query(options: argparse.Namespace) -> None:
     request = DataRequest(
         options.dataset, options.limit, options.offset, options.period, options.facility_id
     )
-    _print_rows(query_dataset(Warehouse(build_session(), options.warehouse), request).sort("row_no"))
+    _print_rows(query_dataset(_open(options), request).sort("row_no"))
 
 
 def _facilities(options: argparse.Namespace) -> None:
     """Print all plants by name."""
-    _print_rows(plants_by_name(Warehouse(build_session(), options.warehouse)).sort("row_no"))
+    _print_rows(plants_by_name(_open(options)).sort("row_no"))
+
+
+def _restore(options: argparse.Namespace) -> None:
+    """Serve an earlier version of a dataset's fact again; by default the one before the last."""
+    fact = _open(options).gold(dataset_named(options.dataset).fact)
+    number = fact.version().number - 1 if options.version is None else options.version
+    fact.restore(number)
+    print(f"{fact.spec.name} holds the rows of version {number} again")
+
+
+def _unused(options: argparse.Namespace) -> None:
+    """List the folders that only old table versions need. Nothing is removed."""
+    for location in _open(options).unused_locations(options.versions_kept):
+        print(location)
+
+
+def _follow(options: argparse.Namespace) -> None:
+    """Work off the Parquet files that have arrived under <inbox>/<table name> since last time."""
+    warehouse = _open(options)
+    writer = catalog.stream_writer(options.stream, options.inbox, warehouse)
+    checkpoint = f"{warehouse.root}/_checkpoints/{options.stream}"
+    if options.every:
+        writer = writer.trigger(processingTime=f"{options.every} seconds")
+        writer.start(checkpointLocation=checkpoint).awaitTermination()
+    else:
+        catch_up(writer, checkpoint)
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -92,6 +140,10 @@ def _run(options: argparse.Namespace) -> None:
         result.show(_PREVIEW_ROWS, truncate=False)
 
 
+def _open(options: argparse.Namespace) -> Warehouse:
+    return Warehouse(build_session(), options.warehouse)
+
+
 def _print_rows(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
@@ -101,37 +153,53 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="starload", description=__doc__)
     commands = parser.add_subparsers(required=True)
 
-    def command(action, *positional: str) -> argparse.ArgumentParser:
+    def command(action: Callable, *positional: str) -> Callable:
         name = action.__name__.lstrip("_")
         added = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         added.set_defaults(command=action)
         for argument in positional:
             added.add_argument(argument)
-        return added
+        return added.add_argument
 
     command(_init, "warehouse")
 
-    refresh = command(_refresh, "warehouse")
-    refresh.add_argument("--url", required=True, help=f"the key is read from {ACCESS_KEY_VARIABLE}")
-    refresh.add_argument("--dataset", choices=DATASET_NAMES, default=DEFAULT_DATASET.name)
-    refresh.add_argument("--frequency", default=HttpService.frequency)
-    refresh.add_argument("--offset", type=int, default=0, help="records to skip")
-    refresh.add_argument("--page-length", type=int, default=DEFAULT_PAGE_LENGTH)
-    refresh.add_argument("--max-rows", type=int, help="request no page from this offset on")
-    refresh.add_argument("--keep-partial", action="store_true", help="load a run that is cut short")
-    refresh.add_argument("--sample-rate", type=float, default=1.0, help="share of records to check")
-
-    query = command(_query, "warehouse")
-    query.add_argument("--dataset", default=DEFAULT_DATASET.name)
-    query.add_argument("--limit", type=int, default=DEFAULT_LIMIT)
-    query.add_argument("--offset", type=int, default=0)
-    query.add_argument("--period", help="a day, as yyyy-MM-dd")
-    query.add_argument("--facility-id")
+    option = command(_refresh, "warehouse")
+    option("--dataset", choices=DATASET_NAMES, default=DEFAULT_DATASET.name)
+    option("--url", help=f"the live service; its key is read from {ACCESS_KEY_VARIABLE}")
+    option("--pages", help="a folder of landed page files to load instead")
+    option("--frequency", default=HttpService.frequency)
+    option("--offset", type=int, default=0, help="records to skip")
+    option("--page-length", type=int, default=DEFAULT_PAGE_LENGTH)
+    option("--max-rows", type=int, help="request no page from this offset on")
+    option("--keep-partial", action="store_true", help="load a run that is cut short")
+    option("--sample-rate", type=float, default=1.0, help="share of records to check for keys")
+    option("--one-unit-per-plant", action="store_true", help="keep one reading per plant and day")
+
+    option = command(_query, "warehouse")
+    option("--dataset", default=DEFAULT_DATASET.name)
+    option("--limit", type=int, default=DEFAULT_LIMIT)
+    option("--offset", type=int, default=0)
+    option("--period", help="a day, as yyyy-MM-dd")
+    option("--facility-id")
 
     command(_facilities, "warehouse")
+
+    option = command(_restore, "warehouse")
+    option("--dataset", choices=DATASET_NAMES, default=DEFAULT_DATASET.name)
+    option("--version", type=int)
+
+    option = command(_unused, "warehouse")
+    option("--versions-kept", type=int, default=2)
+
+    option = command(_follow)
+    option("stream", choices=catalog.STREAMS)
+    option("inbox")
+    option("warehouse")
+    option("--every", type=int, metavar="SECONDS", help="keep running, with a batch this often")
+
     command(_jobs)
 
-    run = command(_run, "job", "data_dir")
-    run.add_argument("--target", help="where a job that writes tables keeps them")
-    run.add_argument("--output", help="a new folder for the result, as Parquet; else a preview")
+    option = command(_run, "job", "data_dir")
+    option("--target", help="where a job that writes tables keeps them")
+    option("--output", help="a new folder for the result, as Parquet; else a preview")
     return parser

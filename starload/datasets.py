@@ -74,7 +74,12 @@ MAX_LENGTHS = {"facility_id": 50, "generator": 100, "plant_name": 255}
 
 REFRESH_RUNS = TableSpec(
     "refresh_runs",
-    {"run_id": "bigint", "dataset": "string", "requested_at": "timestamp_ntz", "has_key": "boolean"},
+    {
+        "run_id": "bigint",
+        "dataset": "string",
+        "requested_at": "timestamp_ntz",
+        "has_key": "boolean",
+    },
     key=("run_id",),
 )
 

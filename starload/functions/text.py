@@ -27,6 +27,11 @@ def non_empty(text: Column) -> Column:
     return F.when(text != "", text)
 
 
+def folded(text: Column) -> Column:
+    """The text as it is compared where case and padding must not matter."""
+    return F.lower(F.trim(text))
+
+
 def label(text: Column) -> Column:
     """The text, or 'N/A' if it is null or empty."""
     return F.coalesce(non_empty(text), F.lit(MISSING_LABEL))

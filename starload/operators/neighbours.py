@@ -43,10 +43,12 @@ _FOUND = "id string, peers array<string>, similarities array<double>"
 def nearest_neighbours(
     points: DataFrame, count: int, tolerance: float, shard_rows: int = SHARD_ROWS
 ) -> DataFrame:
-    """For each `id` with a `vector` of length 1: `count` rows of `peer`, `similarity`, `rank_no`."""
+    """Per `id` with a `vector` of length 1: `count` rows of `peer`, `similarity` and `rank_no`."""
     points = materialize(points.select("id", "vector"), "vectors")
     centres = _cell_centres(points)
-    cell_of = F.pandas_udf(lambda vectors: pd.Series(nearest_centres(np.stack(vectors), centres)), "int")
+    cell_of = F.pandas_udf(
+        lambda vectors: pd.Series(nearest_centres(np.stack(vectors), centres)), "int"
+    )
     members = materialize(points.withColumn("cell", cell_of("vector")), "cells")
     sizes = dict(members.groupBy("cell").count().collect())
     shard_counts = [math.ceil(sizes.get(cell, 1) / shard_rows) for cell in range(len(centres))]
@@ -66,7 +68,8 @@ def nearest_neighbours(
         .where(F.struct(*_SHARD) != F.col("home"))
     )
     found = at_home.unionByName(_search(members, visits, count))
-    pairs = found.select("id", F.inline(F.arrays_zip("peers", "similarities")).alias("peer", "similarity"))
+    each_peer = F.inline(F.arrays_zip("peers", "similarities"))
+    pairs = found.select("id", each_peer.alias("peer", "similarity"))
     return top_rows(pairs, ["id"], [F.desc("similarity"), "peer"], count, "rank_no")
 
 
@@ -116,7 +119,9 @@ def _search_shards(count: int, batches: Iterator[pd.DataFrame]) -> Iterator[pd.D
                 yield from _best_peers(pd.concat(members), rows, count)
 
 
-def _best_peers(members: pd.DataFrame, visitors: pd.DataFrame, count: int) -> Iterator[pd.DataFrame]:
+def _best_peers(
+    members: pd.DataFrame, visitors: pd.DataFrame, count: int
+) -> Iterator[pd.DataFrame]:
     ids, vectors = pd.Index(members["id"]), np.stack(members["vector"])
     count = min(count, len(ids))
     for start in range(0, len(visitors), _CHUNK_ROWS):

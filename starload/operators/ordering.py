@@ -44,7 +44,9 @@ def number_rows(rows: DataFrame, order: Order) -> DataFrame:
     return blocks.select(*rows.columns, position.alias("position"))
 
 
-def top_rows(rows: DataFrame, within: Sequence[str], order: Order, count: int, name: str) -> DataFrame:
+def top_rows(
+    rows: DataFrame, within: Sequence[str], order: Order, count: int, name: str
+) -> DataFrame:
     """The first `count` rows of each group, numbered from 1 in column `name`.
 
     Up to a count of 1,000, Spark trims each group in every task before it shuffles.

@@ -42,7 +42,7 @@ def normal_equations(
 ) -> dict[object, NormalEquations]:
     """The equations of each `group`, of which there must be few."""
     size = len(features)
-    terms = [term.cast("double").alias(f"x{place}") for place, term in enumerate([*features, target])]
+    terms = [term.cast("double").alias(f"x{at}") for at, term in enumerate([*features, target])]
     left, right = (places[:-1] for places in np.triu_indices(size + 1))
     products = [F.expr(f"sum(weight * x{one} * x{other})") for one, other in zip(left, right)]
     prepared = rows.select(*terms, weight.alias("weight"), group.alias("group"))

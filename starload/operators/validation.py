@@ -18,9 +18,9 @@ _CHECKED_KEYS = sorted({key for dataset in DATASETS for key in dataset.required_
 def incomplete_records() -> Column:
     """For a row of `parse_pages`: its records that lack a required key; null or empty if none does.
 
-    Each entry has the `record_no` and its `missing_keys`, alphabetically and joined by commas. A key
-    that holds null is present. Parsing makes the two look alike, so a page in which a required field
-    came out null is read once more for its keys.
+    Each entry has the `record_no` and its `missing_keys`, alphabetically and joined by commas. A
+    key that holds null is present, but parsing makes it look absent. So a page in which a required
+    field came out null is read once more, for its keys.
     """
     records = F.col("records")
     required = {key: _is_required(key) for key in _CHECKED_KEYS}

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.datasets import FACILITY, GENERATOR, GOLD_NAMES, PLANT_FACT, PLANTS
+from starload.functions.text import folded
 from starload.operators.components import component_roots
 from starload.operators.merging import latest, stack
 from starload.operators.modelling import keyed
@@ -40,7 +41,7 @@ def plant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in (PLANTS, FACILITY.feed, GENERATOR.feed)
     )
     spellings = spellings.where(plant != "").distinct()
-    names = materialize(spellings.select(plant, F.lower(F.trim("plant_name")).alias("name")), "names")
+    names = materialize(spellings.select(plant, folded(F.col("plant_name")).alias("name")), "names")
 
     # Linking each holder of a name to its first holder connects them all, without pairing them.
     holders = names.where(name != "")

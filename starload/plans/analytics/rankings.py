@@ -53,7 +53,7 @@ def largest_daily_swings(spark: SparkSession, data_dir: str, count: int = 5) ->
 
 
 def outage_exceedance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each outage size that occurs: the share of unit days, and of lost energy, at or above it."""
+    """For each outage size that occurs: the share of unit days and lost energy at or above it."""
     outage, readings = F.col("outage"), F.col("readings")
     # All readings without an outage fold into one row of size 0, which only adds to the day count.
     sizes = (
@@ -64,9 +64,8 @@ def outage_exceedance_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = sorted_blocks(sizes, [outage.desc()])
     energy = outage * readings
     totals = sizes.agg(F.struct(F.sum(readings).alias("days"), F.sum(energy).alias("energy")))
-    curve = with_running(
-        sizes, [], ["place_in_block"], days_above=sum_before(readings), energy_above=sum_before(energy)
-    )
+    above = {"days_above": sum_before(readings), "energy_above": sum_before(energy)}
+    curve = with_running(sizes, [], ["place_in_block"], **above)
     at_or_above = F.col("days_above") + readings
     return (
         curve.where(outage > 0)

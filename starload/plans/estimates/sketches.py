@@ -62,7 +62,8 @@ def approx_feed_cardinality(
     stored, calendar = table.read(), ["period_year", "period_month"]
     estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED]
     feed_rows = F.zeroifnull(F.sum("feed_rows")).alias("feed_rows")
-    return stack(stored.groupBy(*calendar[:depth]).agg(feed_rows, *estimates) for depth in (2, 1, 0))
+    levels = [calendar, calendar[:1], []]
+    return stack(stored.groupBy(*level).agg(feed_rows, *estimates) for level in levels)
 
 
 def approx_outage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

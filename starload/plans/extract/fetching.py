@@ -42,7 +42,7 @@ def triggered_runs(landed: Landed) -> DataFrame:
         {"unknown_dataset": ~dataset.isin(*DATASET_NAMES), "no_key": ~F.col("has_key")}
     )
     runs = landed.read(REFRESH_RUNS)
-    return runs.select("run_id", dataset.alias("dataset"), barred.alias("barred"))
+    return runs.select("run_id", dataset.alias("dataset"), "requested_at", barred.alias("barred"))
 
 
 def fetch_runs(

@@ -86,8 +86,10 @@ def load_gold_star(spark: SparkSession, data_dir: str, target: str | None = None
     skipped = tally.dropna(subset="fault").groupBy("feed", "fault").agg(F.sum("rows").alias("rows"))
     warehouse.report(SKIPPED_ROWS).overwrite(skipped)
 
-    tables = (warehouse.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in GOLD_TABLES)
-    return stack(tables).select("table_name", *UNIT_FACT.key, "plant_name", "outage")
+    tables = stack(
+        warehouse.read(spec).withColumn("table_name", F.lit(spec.name)) for spec in GOLD_TABLES
+    )
+    return tables.select("table_name", *UNIT_FACT.key, "plant_name", "outage")
 
 
 def _tally(silver: DataFrame, dataset: DatasetSpec) -> DataFrame:
@@ -131,7 +133,9 @@ def _reader_view(warehouse: Warehouse, phase: str) -> DataFrame:
     return seen.select(F.lit(phase).alias("phase"), "*")
 
 
-def replace_fact_guarded(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def replace_fact_guarded(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Offer each fact its whole feed, then only the rows that break no constraint.
 
     Returns, for each attempt, whether it was published and what the table held afterwards.
@@ -142,8 +146,9 @@ def replace_fact_guarded(spark: SparkSession, data_dir: str, target: str | None
     def offer_twice(dataset: DatasetSpec) -> DataFrame:
         spec = dataset.fact
         records = typed(conform(landed.read(dataset.feed))).select(*spec.columns, "seq")
-        whole = records.distinct() if dataset.refuses_repeats else latest(records, spec.key, ["seq"])
-        whole = materialize(whole.drop("seq"), "candidate")
+        # Where a repeated reading is an error, only copies are merged, so that the audit sees it.
+        merged_by = [*spec.key, "seq"] if dataset.refuses_repeats else spec.key
+        whole = materialize(latest(records, merged_by, ["seq"]).drop("seq"), "candidate")
         offers = [whole, conforming(whole, spec, warehouse.read(PLANTS))]
         return stack(_attempt(warehouse, spec, rows, no) for no, rows in enumerate(offers, start=1))
 

@@ -143,7 +143,7 @@ def refresh_run_outcomes(
     """
     landed = Landed(spark, data_dir)
     runs = triggered_runs(landed)
-    allowed = runs.where(F.col("barred").isNull()).drop("barred")
+    allowed = runs.where(F.col("barred").isNull()).select("run_id", "dataset")
     extracted = extract(landed.pages().drop("dataset").join(allowed, "run_id"))
     outcomes = runs.join(run_outcomes(extracted, DATASETS), "run_id", "left").select(
         "run_id",

@@ -46,7 +46,8 @@ def fit_seasonal_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
     def slope(place: int) -> Column:
         replaced = [*matrix[:place], target, *matrix[place + 1 :]]
-        return F.when(is_constant, 0.0).otherwise(ratio(_determinant(replaced), _determinant(matrix)))
+        solved = ratio(_determinant(replaced), _determinant(matrix))
+        return F.when(is_constant, 0.0).otherwise(solved)
 
     level = F.col("mean_outage") - sum(F.col(name) * F.col(f"mean_{name}") for name in names)
     residual = F.col("variance") - sum(F.col(name) * target[at] for at, name in enumerate(names))
@@ -76,7 +77,8 @@ def season_adjusted_unit_outage(spark: SparkSession, data_dir: str, passes: int
     needs to know which unit reported when, so it reads each unit's few unbroken stretches instead
     of its readings. The effects, one per calendar day, travel with the query.
     """
-    readings = known_readings(Landed(spark, data_dir).read(UNIT_FACT)).withColumn("day", day_number())
+    readings = known_readings(Landed(spark, data_dir).read(UNIT_FACT))
+    readings = readings.withColumn("day", day_number())
     per_day = sorted(readings.groupBy("day").agg(F.count("*"), F.avg("outage")).collect())
     days, day_sizes, day_means = np.array(per_day, dtype=float).reshape(-1, 3).T
 

@@ -1,4 +1,4 @@
-"""Forecasts of megawatts out. They learn from the days before `cutoff` and are tested on the rest."""
+"""Forecasts of megawatts out, learnt from the days before `cutoff` and tested on the rest."""
 
 from __future__ import annotations
 
@@ -92,7 +92,8 @@ def forecast_plant_outage(
     """
     plant, now, actual = by_day(PLANTS.key), F.col("now"), F.col("actual_outage")
     whole_plant = Window.partitionBy(*PLANTS.key)
-    week_later = whole_plant.orderBy(day_number()).rangeBetween(PLANT_HORIZON_DAYS, PLANT_HORIZON_DAYS)
+    calendar = whole_plant.orderBy(day_number())
+    week_later = calendar.rangeBetween(PLANT_HORIZON_DAYS, PLANT_HORIZON_DAYS)
     readings = (
         known_readings(Landed(spark, data_dir).read(PLANT_FACT))
         .withColumn("now", F.greatest("outage", F.lit(0.0)))

@@ -54,7 +54,7 @@ _BORROWED_READINGS = 150
 
 
 def outage_state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unit's chance of being clear, partly out or largely out some days after its last reading.
+    """Each unit's chance of being clear, partly or largely out some days after its last reading.
 
     The states follow a Markov chain per plant, estimated from the day-to-day moves of all its units
     with one move of every kind added.
@@ -68,7 +68,8 @@ def outage_state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     def chance(source: int, target: int) -> Column:
         leaves = F.col("source") == source
         moves = F.count_if(leaves & (F.col("target") == target))
-        return ((moves + 1) / (F.count_if(leaves) + len(STATES))).alias(f"from_{source}_to_{target}")
+        smoothed = (moves + 1) / (F.count_if(leaves) + len(STATES))
+        return smoothed.alias(f"from_{source}_to_{target}")
 
     def next_day(today: Column, _day: Column) -> Column:
         return F.array(
@@ -102,7 +103,7 @@ def _unit_histories(landed: Landed) -> DataFrame:
     """Known unit readings, with what each knows of its past.
 
     `before` is the previous reading, `episode_age` the days since an outage last began, and
-    `highest` the highest level held for two readings so far, which a single wrong figure cannot set.
+    `highest` the highest level held for two readings so far, which one wrong figure cannot set.
     """
     unit, outage, before = by_day(UNIT), F.col("outage"), F.col("before")
     return (
@@ -124,7 +125,7 @@ def predict_outage_start(
     cutoff: date = TRAINING_CUTOFF,
     last_day: date = LAST_SCORED_DAY,
 ) -> DataFrame:
-    """For each clear unit day since `cutoff`: the risk of an outage within 14 days, and the outcome.
+    """Per clear unit day since `cutoff`: the risk of an outage within 14 days, and the outcome.
 
     The risk is a linear probability model of the season, of how often the unit has tripped so far,
     and of whether its refuelling is due.
@@ -172,10 +173,11 @@ def predict_return_to_service(
     )
     out = out.where(outage > 0)
 
+    depth = outage / F.greatest("highest", outage)
     is_creeping_up = (outage >= before) & (outage > 1.15 * F.col("earlier")) & (age > 0)
     situation = {
         "month": (F.month(period) % 6, 6),
-        "depth": (band(outage / F.greatest("highest", outage), _DEPTH_BANDS), len(_DEPTH_BANDS) + 1),
+        "depth": (band(depth, _DEPTH_BANDS), len(_DEPTH_BANDS) + 1),
         "direction": (F.when(outage < 0.9 * before, 0).when(is_creeping_up, 1).otherwise(2), 3),
         "had_run_up": ((F.col("episode_age") - age >= 6).cast("int"), 2),
         "age": (band(age, _AGE_BANDS), len(_AGE_BANDS) + 1),

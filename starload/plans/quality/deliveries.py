@@ -95,7 +95,8 @@ def outage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     order = ["place_in_block"]
     history = with_running(history, key, order, previous=max_before(F.struct("seq", "outage")))
     previous = F.col("previous")
-    revisions = history.where(previous.isNotNull() & ~previous["outage"].eqNullSafe(F.col("outage")))
+    changed = ~previous["outage"].eqNullSafe(F.col("outage"))
+    revisions = history.where(previous.isNotNull() & changed)
     return with_running(revisions, key, order, earlier=sum_before(F.lit(1))).select(
         "seq",
         *key,

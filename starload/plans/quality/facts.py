@@ -8,7 +8,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.datasets import NATIONAL_FACT, PLANT_FACT, UNIT, UNIT_FACT, TableSpec
+from starload.datasets import NATIONAL_FACT, PLANT_FACT, PLANTS, UNIT, UNIT_FACT, TableSpec
 from starload.functions.values import finite, first_match, is_finite, quantile_place, ratio
 from starload.operators.merging import stack
 from starload.operators.series import by_day, known_readings
@@ -98,6 +98,33 @@ def reporting_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def refetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fewest date ranges per plant that cover all its units' gaps, and what each would mend.
+
+    The gaps are reduced to the days on which their number changes, so the calendar bounds what is
+    put in order however many units a plant has.
+    """
+    edges = F.create_map(F.lit(1), "gap_start", F.lit(-1), F.date_add("gap_end", 1))
+    plant, units = by_day(PLANTS.key), F.col("units")
+    return (
+        reporting_gaps(spark, data_dir)
+        .select("facility_id", F.explode(edges).alias("change", "period"))
+        .groupBy(*PLANT_FACT.key)
+        .agg(F.sum("change").alias("change"))
+        .withColumns({"units": F.sum("change").over(plant), "until": F.lead("period").over(plant)})
+        .withColumn("stretch", F.count_if(units == 0).over(plant))
+        .where(units > 0)
+        .groupBy("facility_id", "stretch")
+        .agg(
+            F.min("period").alias("first_day"),
+            F.date_sub(F.max("until"), 1).alias("last_day"),
+            F.sum(units * F.datediff("until", "period")).alias("lacking_readings"),
+            F.max(units).alias("peak_units"),
+        )
+        .drop("stretch")
+    )
+
+
 def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unit readings that are negative, or more than twice the unit's usual high."""
     outage, usual_high = F.col("outage"), F.col("usual_high")
@@ -105,7 +132,8 @@ def outlier_readings(spark: SparkSession, data_dir: str) -> DataFrame:
     outages = F.count_if(outage > 0)
     reaches_percentile = F.col("up_to") >= quantile_place(F.col("outages"), USUAL_HIGH_PERCENT)
     is_high = reaches_percentile & (F.col("outages") >= USUAL_HIGH_MIN_OUTAGES)
-    reason = first_match({"negative": outage < 0, "too_high": outage > TOO_HIGH_FACTOR * usual_high})
+    too_high = outage > TOO_HIGH_FACTOR * usual_high
+    reason = first_match({"negative": outage < 0, "too_high": too_high})
     return (
         known_readings(Landed(spark, data_dir).read(UNIT_FACT))
         .where(outage != 0)

@@ -27,10 +27,8 @@ def _per_feed(
     check: Callable[[DataFrame, DatasetSpec], DataFrame],
 ) -> DataFrame:
     """Apply `check` to each dataset's feed and stack the findings under the `feed`'s name."""
-    return stack(
-        check(landed.read(dataset.feed), dataset).select(F.lit(dataset.feed.name).alias("feed"), "*")
-        for dataset in datasets
-    )
+    findings = {each.feed.name: check(landed.read(each.feed), each) for each in datasets}
+    return stack(rows.select(F.lit(feed).alias("feed"), "*") for feed, rows in findings.items())
 
 
 def check_primary_keys(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +76,8 @@ def check_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cast_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The period and outage texts that typing turns into null, and how many records hold each."""
-    records = _per_feed(Landed(spark, data_dir), DATASETS, lambda feed, _: feed.select("seq", *_PARSERS))
+    landed = Landed(spark, data_dir)
+    records = _per_feed(landed, DATASETS, lambda feed, _: feed.select("seq", *_PARSERS))
     failing = [
         F.struct(
             F.lit(name).alias("column_name"),

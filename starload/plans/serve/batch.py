@@ -20,11 +20,15 @@ from starload.plans.serve.views import (
     newest_first,
 )
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
 
 VALID = "ok"
 
 _FILTERS = ("period", "facility_id")
 
+# Up to this many wanted positions, of about 40 bytes each, are sent to every task.
+_BROADCAST_POSITIONS = 1_000_000
+
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Fill in what a request leaves out, and make every way of saying "no filter" a null."""
@@ -69,30 +73,18 @@ def serve_requests(star: Star, requests: DataFrame) -> DataFrame:
     """
     valid = judge_requests(requests).where(F.col("verdict") == VALID)
     listed = _numbered_listings(star, valid)
-    days = listed.groupBy("dataset", F.col("listing").alias("facility_id"), "period").agg(
-        F.min("position").alias("first_position"), F.count("*").alias("matching_rows")
-    )
-    all_days = days.groupBy("dataset", "facility_id").agg(
-        F.min("first_position").alias("first_position"),
-        F.sum("matching_rows").alias("matching_rows"),
-    )
-    results = stack([days.dropna(subset="period"), all_days])
-
-    page_start = F.col("first_position") + F.col("row_offset")
-    wanted = (
-        _with_results(valid, results, "inner")
-        .where(F.col("page_rows") > 0)
-        .select(
-            "request_id",
-            page_start.alias("page_start"),
-            F.explode(F.sequence(F.lit(1), F.col("page_rows").cast("int"))).alias("row_no"),
-        )
-        .withColumn("position", F.col("page_start") + F.col("row_no") - 1)
-    )
-    # Spark's size estimate of `wanted` ignores the explosion, so it must never be broadcast on that
-    # estimate. The hint makes the listings the side that is hashed, partition by partition.
-    pages = wanted.join(listed.hint("shuffle_hash"), "position")
-    return pages.select("request_id", "row_no", *SERVED_COLUMNS)
+    pages = _with_results(valid, _result_spans(listed), "inner").where(F.col("page_rows") > 0)
+    page_start = (F.col("first_position") + F.col("row_offset")).alias("page_start")
+    pages = materialize(pages.select("request_id", page_start, "page_rows"), "pages")
+
+    row_no = F.explode(F.sequence(F.lit(1), F.col("page_rows").cast("int")))
+    position = (F.col("page_start") + F.col("row_no") - 1).alias("position")
+    wanted = pages.withColumn("row_no", row_no).select("request_id", "row_no", position)
+    # Spark's own size estimate ignores the explosion, so the positions are counted.
+    positions = pages.agg(F.sum("page_rows")).first()[0] or 0
+    strategy = "broadcast" if positions <= _BROADCAST_POSITIONS else "merge"
+    served = wanted.hint(strategy).join(listed, "position")
+    return served.select("request_id", "row_no", *SERVED_COLUMNS)
 
 
 def audit_requests(star: Star, requests: DataFrame) -> DataFrame:
@@ -111,13 +103,28 @@ def audit_requests(star: Star, requests: DataFrame) -> DataFrame:
 
 def _numbered_listings(star: Star, valid: DataFrame) -> DataFrame:
     """All served rows with `position`. `listing` is a plant's id, or null for a whole dataset."""
-    rows = stack(dataset_rows(star, name).withColumn("dataset", F.lit(name)) for name in SERVED_TABLES)
+    rows = stack(
+        dataset_rows(star, name).withColumn("dataset", F.lit(name)) for name in SERVED_TABLES
+    )
     plants = valid.select("dataset", "facility_id").dropna().distinct()
     by_plant = rows.join(plants, plants.columns, "left_semi")
     listings = stack([rows, by_plant.withColumn("listing", F.col("facility_id"))])
     return number_rows(listings, ["dataset", "listing", *newest_first(UNIT_FACT)])
 
 
+def _result_spans(listed: DataFrame) -> DataFrame:
+    """Where each listing, and each day of it, starts and how many rows it has."""
+    rows = listed.select("dataset", F.col("listing").alias("facility_id"), "period", "position")
+    whole, one_day = ["dataset", "facility_id"], ["dataset", "facility_id", "period"]
+    spans = rows.groupingSets([whole, one_day], *one_day).agg(
+        F.min("position").alias("first_position"),
+        F.count("*").alias("matching_rows"),
+        (F.grouping("period") == 1).alias("is_whole"),
+    )
+    # The dimension has no days.
+    return spans.where(F.col("is_whole") | F.col("period").isNotNull()).drop("is_whole")
+
+
 def _with_results(requests: DataFrame, results: DataFrame, how: str) -> DataFrame:
     """Join each request to the result of its dataset and filters, and work out its `page_rows`."""
     selection = ("dataset", *_FILTERS)

@@ -45,7 +45,9 @@ LOSSLESS_CSV = FileFormat(
 )
 
 
-def export_outage_pages(spark: SparkSession, data_dir: str, page_rows: int = MAX_LIMIT) -> DataFrame:
+def export_outage_pages(
+    spark: SparkSession, data_dir: str, page_rows: int = MAX_LIMIT
+) -> DataFrame:
     """Every unit reading with the page and row on which a client paging to the end finds it."""
     rows = dataset_rows(Landed(spark, data_dir), GENERATOR.name)
     place = F.col("position") % page_rows
@@ -56,7 +58,9 @@ def export_outage_pages(spark: SparkSession, data_dir: str, page_rows: int = MAX
     )
 
 
-def export_monthly_files(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def export_monthly_files(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Publish the named plant readings as CSV, one folder per month, and return them as read back.
 
     A later export to the same `target` replaces this one, all months at once.

@@ -55,6 +55,8 @@ class HttpService:
     open_session: Callable[[], requests.Session] = requests.Session
 
     def __post_init__(self) -> None:
+        if not self.url:
+            raise ValueError("the service needs an address")
         if not self.access_key:
             raise ValueError("the service needs an access key")
 

@@ -106,6 +106,8 @@ class Table:
 
     def unused_locations(self, versions_kept: int) -> list[str]:
         """The folders that none of the last `versions_kept` versions needs, for a clean-up job."""
+        if versions_kept < 1:
+            raise ValueError("at least the published version must be kept")
         last = self.version().number
         kept = range(max(last - versions_kept, 0) + 1, last + 1)
         used = {folder.split("/")[0] for number in kept for folder in self._load(number).folders}

@@ -11,9 +11,12 @@ from starload.datasets import GOLD_TABLES, SILVER, DatasetSpec, TableSpec
 from starload.functions.values import date_literal
 from starload.session import concurrently
 from starload.sources.landed import Landed
+from starload.storage.files import Files
 from starload.storage.scratch import scratch_folder
 from starload.storage.table import Table
 
+LAYERS = ("bronze", "silver", "gold", "quarantine", "reports")
+
 
 class Warehouse:
     """The tables under `root`. Without a root they go to a scratch folder of this application."""
@@ -54,6 +57,16 @@ class Warehouse:
             span *= 2
         return table.read()
 
+    def unused_locations(self, versions_kept: int) -> list[str]:
+        """The folders that none of their table's last `versions_kept` versions needs."""
+        files = Files(self.spark, self.root)
+        return [
+            location
+            for layer in LAYERS
+            for name in files.names(f"{self.root}/{layer}")
+            for location in self.table(layer, TableSpec(name, {})).unused_locations(versions_kept)
+        ]
+
     def initialise(self) -> Warehouse:
         """Create the gold tables that are absent, typed and empty."""
         concurrently(self.spark, Table.create, [self.gold(spec) for spec in GOLD_TABLES])

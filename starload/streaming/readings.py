@@ -147,7 +147,9 @@ def stream_fleet_totals(spark: SparkSession, data_dir: str, target: str | None =
     return warehouse.report(FLEET_TOTALS).read()
 
 
-def stream_outage_alerts(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
+def stream_outage_alerts(
+    spark: SparkSession, data_dir: str, target: str | None = None
+) -> DataFrame:
     """Replay the plant feed through `raise_alerts` and return the alerts that stand."""
     warehouse = Warehouse(spark, target)
     replay(Landed(spark, data_dir), _PLANT_ARRIVALS, lambda feed: raise_alerts(feed, warehouse))

@@ -32,9 +32,31 @@ NAMES = [
 ]
 DAYS = ["2024-09-14", "2024-09-15", "2024-10-15", "2024-10-16", "2024-11-30", "2024-12-01"]
 RARE_DAYS = ["2024-02-29", "0001-01-01", "1582-10-04", "9999-12-30"]
-BAD_DAYS = [None, "", "2025-02-30", "2024-9-15", "2024-10-15 ", "2024-10-15\n", "0000-01-01", "٢٠٢٤-10-15"]
+BAD_DAYS = [
+    None,
+    "",
+    "2025-02-30",
+    "2024-9-15",
+    "2024-10-15 ",
+    "2024-10-15\n",
+    "0000-01-01",
+    "٢٠٢٤-10-15",
+]
 OUTAGES = ["0", "0", "0", "5", "5.000", " 7.25 ", "+.5", "1e3", "-3", "12.", "-0", "250"]
-BAD_OUTAGES = [None, "", "n/a", "12,50", "9 MW", "NaN", "Infinity", "1e999", "1d", "\t4", "0x1", "."]
+BAD_OUTAGES = [
+    None,
+    "",
+    "n/a",
+    "12,50",
+    "9 MW",
+    "NaN",
+    "Infinity",
+    "1e999",
+    "1d",
+    "\t4",
+    "0x1",
+    ".",
+]
 FIGURES = [0.0] * 9 + [0.25, 10.0, 10.0, 249.9, 250.0, 1204.5, 1204.5, -3.0, -0.0001, -0.0]
 UNKNOWN_FIGURES = [None, float("nan"), float("inf"), float("-inf")]
 
@@ -151,7 +173,8 @@ def _pages(draw: Random, run: dict) -> list[dict]:
             totals = [None, "", 0, 1, -2, 999, *(["unknown", "2.5", True] if size else [])]
             total = _mostly(draw, [count * length, str(count * length)], totals, 0.15)
             body = page_body([_record(draw) for _ in range(size)], total)
-            body = _mostly(draw, [body], [json.dumps(json.loads(body), indent=1, ensure_ascii=False)])
+            indented = json.dumps(json.loads(body), indent=1, ensure_ascii=False)
+            body = _mostly(draw, [body], [indented])
             pages.append(
                 answer(
                     _mostly(draw, [body], BROKEN_BODIES + HOLLOW_BODIES, 0.15),
@@ -175,7 +198,7 @@ def _record(draw: Random) -> object:
         "outage": _mostly(draw, [*OUTAGES, 7, 0.25, 12345678.5], BAD_OUTAGES),
         "outage-units": "megawatts",
         **draw.choice([{}, {"remark": {"period": "night", "text": "},{"}}, {"flags": [1, "true"]}]),
-        **draw.choice([{}, {"checked": False}, {"checked": "false"}, {"checked": "[1]"}, {"": None}]),
+        **draw.choice([{}, *[{"checked": mark} for mark in (False, "false", "[1]")], {"": None}]),
     }
     if draw.random() < 0.04:
         lost = draw.choice(list(fields))

@@ -60,7 +60,8 @@ def frame(spark: SparkSession, spec: TableSpec, rows: Iterable[Mapping | Sequenc
 def write_tables(folder: Path, tables: Mapping[str, Iterable]) -> str:
     assert set(tables) <= {spec.name for spec in LANDED_TABLES}
     for spec in LANDED_TABLES:
-        pq.write_table(arrow_table(spec, tables.get(spec.name, [])), folder / f"{spec.name}.parquet")
+        table = arrow_table(spec, tables.get(spec.name, []))
+        pq.write_table(table, folder / f"{spec.name}.parquet")
     return str(folder)
 
 

@@ -1,5 +1,7 @@
 """Every job that has a plain SQL statement returns what the statement says."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from starload.catalog import jobs
@@ -7,10 +9,28 @@ from starload.plain_sql import has_statement, statement
 from tests.comparing import assert_same_rows, run_sql
 
 JOBS = jobs()
+STATED = [name for name in JOBS if has_statement(name)]
+
+
+@pytest.fixture(scope="module", params=["awkward_dir", "small_dir", "empty_dir"])
+def data_dir(request) -> str:
+    return request.getfixturevalue(request.param)
+
+
+@pytest.fixture(scope="module")
+def results(spark, request, data_dir):
+    """The results of the selected jobs. On tables this small, several can run at a time."""
+    selected = dict.fromkeys(
+        item.callspec.params["name"] for item in request.session.items if item.path == request.path
+    )
+
+    def run(name: str):
+        return JOBS[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(max_workers=6) as pool:
+        yield {name: pool.submit(run, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in JOBS if has_statement(name)])
-@pytest.mark.parametrize("tables", ["awkward_dir", "small_dir"])
-def test_job_matches_its_statement(spark, request, tables, name):
-    data_dir = request.getfixturevalue(tables)
-    assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))
+@pytest.mark.parametrize("name", STATED)
+def test_job_matches_its_statement(results, data_dir, name):
+    assert_same_rows(results[name].result(), run_sql(statement(name), data_dir))
