@@ -27,7 +27,7 @@ from starload.plans.load.refresh import LOADED, refresh_dataset
 from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, plants_by_name, query_dataset
 from starload.session import build_session
 from starload.sources.page_files import read_page_files
-from starload.sources.service import HttpService
+from starload.sources.service import DEFAULT_FREQUENCY, HttpService
 from starload.storage.publishing import resume_load
 from starload.storage.warehouse import Warehouse
 from starload.streaming.replay import catch_up
@@ -167,7 +167,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--dataset", choices=DATASET_NAMES, default=DEFAULT_DATASET.name)
     option("--url", help=f"the live service; its key is read from {ACCESS_KEY_VARIABLE}")
     option("--pages", help="a folder of landed page files to load instead")
-    option("--frequency", default=HttpService.frequency)
+    option("--frequency", default=DEFAULT_FREQUENCY)
     option("--offset", type=int, default=0, help="records to skip")
     option("--page-length", type=int, default=DEFAULT_PAGE_LENGTH)
     option("--max-rows", type=int, help="request no page from this offset on")

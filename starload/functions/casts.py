@@ -18,6 +18,11 @@ def parse_period(text: Column) -> Column:
     return F.when(text.rlike(_ISO_DAY), text.try_cast("date"))
 
 
+def is_period(text: Column) -> Column:
+    """Whether `parse_period` gives a date; never null."""
+    return text.rlike(_ISO_DAY) & text.try_cast("date").isNotNull()
+
+
 def parse_outage(text: Column) -> Column:
     """The number, if `text` is a finite decimal with optional exponent and surrounding spaces."""
     # Most readings are a plain zero, which needs no pattern match.

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starload.datasets import GOLD_NAMES, PLANTS, RECORD_KEYS, DatasetSpec
-from starload.functions.casts import parse_outage, parse_period
+from starload.functions.casts import is_period, parse_outage, parse_period
 from starload.functions.values import any_of
 from starload.operators.merging import latest
 from starload.operators.validation import record_faults
@@ -36,7 +36,7 @@ def typed(silver: DataFrame) -> DataFrame:
 
 def keyed(silver: DataFrame, dataset: DatasetSpec) -> DataFrame:
     """The `typed` rows that have a whole primary key."""
-    dated = silver.where(parse_period(F.col("period")).isNotNull())
+    dated = silver.where(is_period(F.col("period")))
     for name in dataset.id_fields:
         dated = dated.where(F.col(name).isNotNull())
     dated = dated.withColumn("period", F.col("period").try_cast("date"))

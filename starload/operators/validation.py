@@ -6,7 +6,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, DatasetSpec
-from starload.functions.casts import parse_period
+from starload.functions.casts import is_period
 from starload.functions.text import exceeds
 from starload.functions.values import any_of, first_match
 from starload.operators.sampling import draw_positions
@@ -66,7 +66,7 @@ def record_faults(dataset: DatasetSpec, record: Column | None = None) -> dict[st
     limits = dataset.max_lengths.items()
     too_long = any_of([exceeds(field(name), limit) for name, limit in limits])
     return {
-        "bad_period": parse_period(field("period")).isNull(),
+        "bad_period": ~is_period(field("period")),
         "null_key": any_of([field(name).isNull() for name in dataset.id_fields]),
         "too_long": F.coalesce(too_long, F.lit(False)),
     }

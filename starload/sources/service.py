@@ -25,6 +25,8 @@ from starload.operators.ordering import top_rows
 RETRY_STATUSES = (500, 502, 503, 504)
 MAX_ATTEMPTS = 2
 
+DEFAULT_FREQUENCY = "daily"
+
 REQUEST_KEY = ("run_id", "page_offset")
 REQUEST_COLUMNS = ("run_id", "dataset", "page_offset", "page_length")
 ANSWER_COLUMNS = (*API_PAGES.columns, "attempt")
@@ -48,7 +50,7 @@ class HttpService:
 
     url: str
     access_key: str = field(repr=False)
-    frequency: str = "daily"
+    frequency: str = DEFAULT_FREQUENCY
     timeout_seconds: float = 10.0
     retry_pause_seconds: float = 1.0
     connections: int = 8

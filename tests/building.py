@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
@@ -69,6 +70,12 @@ def read_table(data_dir: str, spec: TableSpec) -> pd.DataFrame:
     return pd.read_parquet(f"{data_dir}/{spec.name}.parquet")
 
 
+def read_known(data_dir: str, spec: TableSpec) -> pd.DataFrame:
+    """The readings of a fact whose outage is finite, series by series and day by day."""
+    fact = read_table(data_dir, spec).astype({"period": "datetime64[ms]"})
+    return fact[np.isfinite(fact.outage)].sort_values([*spec.key[1:], "period"], ignore_index=True)
+
+
 def record(number: int = 0, **changes) -> dict:
     """A sound JSON record; different numbers give different plants."""
     fields = {

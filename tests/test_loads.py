@@ -158,8 +158,8 @@ def test_silver_is_overwritten_but_never_by_an_empty_feed(spark, land, warehouse
 
 
 def test_the_gold_load_reports_the_rows_that_it_skips(spark, land, warehouse):
-    feed = [delivery(1), delivery(2, period=""), delivery(3, period=None), delivery(4, facility=None)]
-    load_gold_star(spark, land(facility_feed=feed), warehouse.root)
+    faulty = [delivery(2, period=""), delivery(3, period=None), delivery(4, facility=None)]
+    load_gold_star(spark, land(facility_feed=[delivery(1), *faulty]), warehouse.root)
     assert rows_of(warehouse.report(SKIPPED_ROWS).read()) == [
         ("facility_feed", "bad_period", 2),
         ("facility_feed", "null_key", 1),
