@@ -50,7 +50,9 @@ def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
     """Turn the numbers held by `keys` into strings, so that `1.50` is not read back as `1.5`."""
     names = "|".join(keys)
     key_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")'
-    return F.regexp_replace(text, rf"{key_end}(\s*+:\s*+)({_NUMBER})", '"$1"$2"')
+    quoted = F.regexp_replace(text, rf"{key_end}(\s*+:\s*+)({_NUMBER})", '"$1"$2"')
+    # Plain integers are read back as written, and most texts hold no other numbers.
+    return F.when(text.rlike(r":\s*+(?:-0|-?\d++[.eE])"), quoted).otherwise(text)
 
 
 def skeleton(text: Column) -> Column:

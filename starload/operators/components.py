@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.joins import spread_join
 from starload.storage.scratch import materialize
 
 
@@ -32,14 +33,14 @@ def _lowest_parents(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Pass every link on from its parent to that parent's lowest parent."""
     above = _lowest_parents(links).withColumnRenamed("node", "parent")
-    passed_on = links.join(above, "parent", "left")
+    passed_on = spread_join(links, above, ["parent"], "left")
     return passed_on.select("node", F.coalesce("lowest", "parent").alias("parent"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node, and all its other parents, to its lowest parent."""
     mover = F.when(F.col("parent") == F.col("lowest"), F.col("node")).otherwise(F.col("parent"))
-    moved = links.join(_lowest_parents(links), "node")
+    moved = spread_join(links, _lowest_parents(links), ["node"])
     return moved.select(mover.alias("node"), F.col("lowest").alias("parent")).distinct()
 
 

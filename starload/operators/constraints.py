@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starload.datasets import MAX_LENGTHS, TableSpec
 from starload.functions.text import exceeds, stored_length
 from starload.functions.values import any_of, first_match
+from starload.operators.joins import spread_join
 
 
 @dataclass(frozen=True)
@@ -42,7 +43,8 @@ def key_problem(key: Sequence[str], rows_with_key: Column) -> Column:
 
 def orphans(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """The rows that name a plant which the dimension lacks."""
-    return rows.where(F.col("facility_id").isNotNull()).join(plants, "facility_id", "left_anti")
+    naming = rows.where(F.col("facility_id").isNotNull())
+    return spread_join(naming, plants.select("facility_id"), ["facility_id"], "left_anti")
 
 
 def over_long_values(rows: DataFrame, limits: Mapping[str, int], *keep: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.values import first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import latest
 from starload.operators.ordering import id_block, sum_before, with_running
 from starload.sources.pages import FORBIDDEN
@@ -114,7 +115,7 @@ def summarise_runs(judged: DataFrame, rules: PagingRules, *more: Column) -> Data
 
 def kept_pages(judged: DataFrame, runs: DataFrame) -> DataFrame:
     """The pages of `judge_pages` that hold the `records_kept` of the given runs."""
-    pages = judged.join(runs.select("run_id", "records_kept"), "run_id")
+    pages = spread_join(judged, runs.select("run_id", "records_kept"), ["run_id"])
     return pages.where(F.col("records_before") < F.col("records_kept"))
 
 

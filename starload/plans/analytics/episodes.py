@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from starload.datasets import PLANT_FACT, PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import lost_mwh
+from starload.operators.joins import spread_join
 from starload.operators.modelling import with_plant_names
 from starload.operators.series import (
     bounded_episodes,
     episode_days,
     outage_next_door,
+    outage_readings,
     summarise_episodes,
 )
 from starload.sources.landed import Landed
@@ -39,15 +41,15 @@ def overlapping_unit_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     plus the ones that start during it, and both follow from two counts per plant and day.
     """
     plant_day = list(PLANT_FACT.key)
-    days = episode_days(Landed(spark, data_dir).read(UNIT_FACT))
-    days = days.withColumn("is_start", outage_next_door(UNIT, -1).isNull())
+    fact = Landed(spark, data_dir).read(UNIT_FACT)
+    days = episode_days(fact).withColumn("is_start", outage_next_door(UNIT, -1).isNull())
     counts = days.groupBy(*plant_day).agg(
         F.count("*").alias("units_out"), F.count_if("is_start").alias("starts")
     )
     others = F.col("units_out") - 1
     already_running = F.sum(F.when(F.col("is_start"), F.col("units_out") - F.col("starts")))
     return summarise_episodes(
-        days.join(counts, plant_day),
+        spread_join(days, counts, plant_day, counted_in=outage_readings(fact)),
         (already_running + F.sum("starts") - 1).alias("overlapping_episodes"),
         F.count_if(others > 0).cast("int").alias("shared_days"),
         F.max(others).alias("peak_other_units"),

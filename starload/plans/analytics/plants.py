@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from starload.datasets import FACILITY, GENERATOR, GOLD_NAMES, PLANT_FACT, PLANTS
 from starload.functions.text import folded
 from starload.operators.components import component_roots
+from starload.operators.joins import spread_join
 from starload.operators.merging import latest, stack
 from starload.operators.modelling import keyed
 from starload.operators.series import by_day
@@ -41,20 +42,19 @@ def plant_identity_groups(spark: SparkSession, data_dir: str) -> DataFrame:
         for spec in (PLANTS, FACILITY.feed, GENERATOR.feed)
     )
     spellings = spellings.where(plant != "").distinct()
-    names = materialize(spellings.select(plant, folded(F.col("plant_name")).alias("name")), "names")
+    names = spellings.select(plant, folded(F.col("plant_name")).alias("name"))
+    names = materialize(names, "names")
 
     # Linking each holder of a name to its first holder connects them all, without pairing them.
     holders = names.where(name != "")
     first_holders = holders.groupBy(name).agg(F.min(plant).alias("parent"))
-    links = holders.join(first_holders, "name").where(plant != F.col("parent"))
+    links = spread_join(holders, first_holders, ["name"]).where(plant != F.col("parent"))
     roots = component_roots(links.withColumnRenamed("facility_id", "node"))
 
-    sizes = roots.groupBy(F.col("parent").alias("group_id")).agg(F.count("*").alias("others"))
-    return (
-        names.select(plant)
-        .distinct()
-        .join(roots.withColumnRenamed("node", "facility_id"), "facility_id", "left")
-        .select(plant, F.coalesce("parent", plant).alias("group_id"))
-        .join(sizes, "group_id", "left")
-        .select(plant, "group_id", (F.zeroifnull("others") + 1).alias("group_size"))
+    members = roots.withColumnsRenamed({"node": "facility_id", "parent": "group_id"})
+    sizes = members.groupBy("group_id").agg(F.count("*").alias("others"))
+    plants = names.select(plant).distinct().join(members, "facility_id", "left")
+    plants = plants.withColumn("group_id", F.coalesce("group_id", plant))
+    return spread_join(plants, sizes, ["group_id"], "left", counted_in=members).select(
+        plant, "group_id", (F.zeroifnull("others") + 1).alias("group_size")
     )

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, TableSpec
 from starload.functions.json_text import is_json_object
+from starload.operators.joins import spread_join
 from starload.operators.sampling import draw_positions, sample_size
 from starload.operators.validation import failed_key_checks, incomplete_records
 from starload.sources.landed import Landed
@@ -85,7 +86,7 @@ def spot_check(pages: DataFrame, rate: float = SPOT_CHECK_RATE) -> DataFrame:
     )
     checked = materialize(checked, "checked-pages")
     runs = checked.groupBy("run_id").agg(F.bool_and("page_passed").alias("run_passed"))
-    return checked.join(runs, "run_id").select(*checked.columns, "run_passed")
+    return spread_join(checked, runs, ["run_id"]).select(*checked.columns, "run_passed")
 
 
 def sampled_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:

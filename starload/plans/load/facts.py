@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import FACILITY, GENERATOR, NATIONAL, PLANT_FACT, PLANTS, DatasetSpec
+from starload.operators.joins import spread_join
 from starload.operators.modelling import build_dimension, build_fact, conform
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
@@ -46,7 +47,7 @@ def build_fact_one_unit_per_plant(spark: SparkSession, data_dir: str) -> DataFra
     # Taking the kept figure off the day's total instead would lose small figures beside a huge one.
     dropped = F.when(F.col("seq") < F.col("kept_seq"), F.col("outage"))
     return (
-        units.join(newest, plant_day)
+        spread_join(units, newest, plant_day)
         .groupBy(*plant_day)
         .agg(
             F.max_by("generator", "seq").alias("generator"),

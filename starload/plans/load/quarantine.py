@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import GENERATOR, UNIT_FACT, TableSpec
+from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import build_dimension, conform, loadable, typed
 from starload.operators.validation import record_fault
@@ -70,8 +71,7 @@ def _rejected(feed: DataFrame, winners: DataFrame) -> DataFrame:
     """Each record that does not load, once, with its `reason`."""
     contested = winners.where("contested").select(*_RAW_KEY, "winner_seq")
     superseded = (
-        loadable(feed, GENERATOR)
-        .join(contested, _RAW_KEY)
+        spread_join(loadable(feed, GENERATOR), contested, _RAW_KEY, counted_in=feed)
         .where(F.col("seq") < F.col("winner_seq"))
         .withColumn("reason", F.lit("superseded"))
     )

@@ -17,6 +17,7 @@ from starload.datasets import (
     TableSpec,
 )
 from starload.functions.values import first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import latest, stack
 from starload.operators.modelling import build_dimension, build_fact, with_plant_names
 from starload.operators.ordering import max_before, sorted_blocks, with_running
@@ -144,7 +145,7 @@ def refresh_run_outcomes(
     landed = Landed(spark, data_dir)
     runs = triggered_runs(landed)
     allowed = runs.where(F.col("barred").isNull()).select("run_id", "dataset")
-    extracted = extract(landed.pages().drop("dataset").join(allowed, "run_id"))
+    extracted = extract(spread_join(landed.pages().drop("dataset"), allowed, ["run_id"]))
     outcomes = runs.join(run_outcomes(extracted, DATASETS), "run_id", "left").select(
         "run_id",
         "dataset",

@@ -13,9 +13,10 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import UNIT, UNIT_FACT
+from starload.datasets import PLANTS, UNIT, UNIT_FACT
 from starload.functions.seasons import waves
 from starload.functions.values import array_literal, band, date_literal
+from starload.operators.joins import spread_join
 from starload.operators.regression import fit_linear
 from starload.operators.series import (
     by_day,
@@ -87,7 +88,7 @@ def outage_state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     certain = F.array(*[(F.col("state") == state).cast("double") for state in states])
     return (
-        units.join(chains, "facility_id")
+        spread_join(units, chains, PLANTS.key, counted_in=readings)
         .withColumn("days_ahead", F.explode(F.lit(list(OUTLOOK_DAYS))))
         .withColumn("outlook", F.aggregate(F.sequence(F.lit(1), "days_ahead"), certain, next_day))
         .select(

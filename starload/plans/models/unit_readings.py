@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.datasets import PLANT_FACT, UNIT, UNIT_FACT
+from starload.datasets import PLANT_FACT, PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import finite, first_match, lost_mwh
+from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.series import (
     by_day,
@@ -14,6 +15,7 @@ from starload.operators.series import (
     known_readings,
     next_known,
     outage_next_door,
+    outage_readings,
     summarise_episodes,
 )
 from starload.sources.landed import Landed
@@ -65,7 +67,7 @@ def impute_unit_outage(
 
     corrected = finite(F.col("on_the_line") + doubt * F.col("share"))
     estimate = F.greatest(F.round(F.coalesce(corrected, "on_the_line"), 6), F.lit(0.0))
-    return blanks.join(shares, plant_day, "left").select(
+    return spread_join(blanks, shares, plant_day, "left").select(
         *UNIT, "period", estimate.alias("estimated_outage"), actual
     )
 
@@ -104,8 +106,9 @@ def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     yesterday = outage_next_door(UNIT, -1)
     whole_unit = Window.partitionBy(*UNIT)
     held = F.coalesce(F.max("held").over(whole_unit), F.max(outage).over(whole_unit))
+    fact = Landed(spark, data_dir).read(UNIT_FACT)
     days = (
-        episode_days(Landed(spark, data_dir).read(UNIT_FACT))
+        episode_days(fact)
         .withColumn("held", F.when(yesterday.isNotNull(), F.least(outage, yesterday)))
         .withColumn("own_level", held)
     )
@@ -115,7 +118,7 @@ def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("facility_id")
         .agg(F.percentile_approx("own_level", 0.5).alias("sister_level"))
     )
-    days = days.join(sisters, "facility_id").withColumn(
+    days = spread_join(days, sisters, PLANTS.key, counted_in=outage_readings(fact)).withColumn(
         "capacity_mw", F.greatest("own_level", _SMALLEST_SIBLING_SHARE * F.col("sister_level"))
     )
     is_shut_down = outage >= SHUTDOWN_SHARE * capacity

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import GENERATOR, UNIT_FACT
 from starload.functions.values import quantile_place
+from starload.operators.joins import spread_join
 from starload.operators.modelling import conform, keyed
 from starload.operators.ordering import max_before, sorted_blocks, sum_before, with_running
 from starload.sources.landed import Landed
@@ -89,9 +90,9 @@ def outage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     # Few figures are ever revised, and only their records need to be put in order.
     varies = (F.min("outage") < F.max("outage")) | F.count("outage").between(1, F.count("*") - 1)
     revised = records.groupBy(*key).agg(varies.alias("varies")).where("varies")
-    history = sorted_blocks(records.join(revised, key, "left_semi"), [*key, "seq"])
+    history = spread_join(records, revised, key, "left_semi").distinct()
+    history = sorted_blocks(history, [*key, "seq"])
 
-    # A copy follows its original and equals it, so it never counts as a revision.
     order = ["place_in_block"]
     history = with_running(history, key, order, previous=max_before(F.struct("seq", "outage")))
     previous = F.col("previous")

@@ -5,10 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import DATA_REQUESTS, DEFAULT_DATASET, UNIT_FACT
+from starload.datasets import DATA_REQUESTS, DEFAULT_DATASET, PLANTS, UNIT_FACT
 from starload.functions.casts import parse_period
 from starload.functions.text import non_empty
 from starload.functions.values import any_of, first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.ordering import number_rows
 from starload.plans.serve.single import ALL_PLANTS, DEFAULT_LIMIT, MAX_LIMIT
@@ -72,7 +73,8 @@ def serve_requests(star: Star, requests: DataFrame) -> DataFrame:
     up by position. No request is ever joined to more rows than it returns.
     """
     valid = judge_requests(requests).where(F.col("verdict") == VALID)
-    listed = _numbered_listings(star, valid)
+    listings = stack(_listings(star, name, valid) for name in SERVED_TABLES)
+    listed = number_rows(listings, ["listing", "dataset", *newest_first(UNIT_FACT)])
     pages = _with_results(valid, _result_spans(listed), "inner").where(F.col("page_rows") > 0)
     page_start = (F.col("first_position") + F.col("row_offset")).alias("page_start")
     pages = materialize(pages.select("request_id", page_start, "page_rows"), "pages")
@@ -101,15 +103,17 @@ def audit_requests(star: Star, requests: DataFrame) -> DataFrame:
     return judged.select("request_id", "verdict", *sizes)
 
 
-def _numbered_listings(star: Star, valid: DataFrame) -> DataFrame:
-    """All served rows with `position`. `listing` is a plant's id, or null for a whole dataset."""
-    rows = stack(
-        dataset_rows(star, name).withColumn("dataset", F.lit(name)) for name in SERVED_TABLES
-    )
-    plants = valid.select("dataset", "facility_id").dropna().distinct()
-    by_plant = rows.join(plants, plants.columns, "left_semi")
-    listings = stack([rows, by_plant.withColumn("listing", F.col("facility_id"))])
-    return number_rows(listings, ["dataset", "listing", *newest_first(UNIT_FACT)])
+def _listings(star: Star, name: str, valid: DataFrame) -> DataFrame:
+    """A dataset's rows with `listing` null, and those of requested plants again under their id."""
+    spec, whole = SERVED_TABLES[name], F.lit(None).cast("string")
+    rows = star.read(spec).withColumn("listing", whole)
+    if "facility_id" in spec.columns:
+        requested = valid.where(F.col("dataset") == name).select("facility_id").distinct()
+        requested = requested.withColumn("listings", F.array(whole, "facility_id"))
+        plants = star.read(PLANTS).join(requested, "facility_id", "left")
+        rows = plants if spec is PLANTS else spread_join(star.read(spec), plants, PLANTS.key)
+        rows = rows.withColumn("listing", F.explode_outer("listings")).drop("listings")
+    return rows.withColumn("dataset", F.lit(name))
 
 
 def _result_spans(listed: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, FACILITY, GENERATOR, NATIONAL, PLANTS, TableSpec
 from starload.operators.constraints import orphans
-from starload.session import scan_waves
+from starload.session import is_small
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
 
@@ -58,7 +58,7 @@ def first_rows(
     spec = SERVED_TABLES[name]
     if _needs_names(spec):
         rows = star.read(spec) if day is None else star.read_day(spec, day)
-        if scan_waves(rows) > 1:
+        if not is_small(rows):
             if newest and day is None:
                 rows = star.read_newest(spec, newest)
             taken, plants = materialize(take(rows), "first-rows"), star.read(PLANTS)

@@ -46,13 +46,14 @@ def is_local(spark: SparkSession) -> bool:
     return spark.sparkContext.master.split("[")[0] == "local"
 
 
-def cores(spark: SparkSession) -> int:
-    return spark.sparkContext.defaultParallelism
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size that Spark's planner takes `rows` to have, from that of their files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def scan_waves(scan: DataFrame) -> float:
-    """How many tasks each core gets from a plain scan of files. Nothing is read to find out."""
-    return scan.rdd.getNumPartitions() / cores(scan.sparkSession)
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark would broadcast `rows` in a join. Nothing is read to find out."""
+    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
 def concurrently(

@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, TableSpec
 from starload.functions.values import date_literal
-from starload.session import cores, scan_waves
+from starload.session import estimated_bytes
+
+# Spark cuts files into splits no smaller than this.
+_SMALLEST_SPLIT_BYTES = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -39,7 +42,7 @@ class Landed:
         JSON compresses so well that a small file holds much work. A table that already has a split
         for every core is not shuffled.
         """
-        pages = self.read(API_PAGES)
-        if scan_waves(pages) >= 1:
+        pages, cores = self.read(API_PAGES), self.spark.sparkContext.defaultParallelism
+        if estimated_bytes(pages) >= cores * _SMALLEST_SPLIT_BYTES:
             return pages
-        return pages.repartition(cores(self.spark), "response_id")
+        return pages.repartition(cores, "response_id")

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, TableSpec
+from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
 from starload.sources.landed import Landed
@@ -84,7 +85,7 @@ def match_feeds(
 
     def store(arrived: DataFrame, batch_id: int) -> None:
         touched = arrived.select(*plant_day).distinct()
-        earlier = seen.read(seen.months_in(arrived)).join(touched, plant_day, "left_semi")
+        earlier = spread_join(seen.read(seen.months_in(arrived)), touched, plant_day, "left_semi")
         sightings = stack([arrived, earlier.withColumn("seen", F.lit(True))])
         records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
         with materialized(records, "records") as records:
@@ -103,7 +104,7 @@ def matches_with_leftovers(warehouse: Warehouse) -> DataFrame:
     """The pairs of `match_feeds`, and a row for each unit record that has found no partner yet."""
     matches = warehouse.report(FEED_MATCHES).read()
     units = _side(warehouse.table("silver", SEEN_RECORDS).read(), "unit")
-    leftovers = units.join(matches, "unit_seq", "left_anti")
+    leftovers = units.join(matches.select("unit_seq").distinct(), "unit_seq", "left_anti")
     return stack([matches, leftovers]).select(*FEED_MATCHES.columns)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from starload.datasets import API_PAGES, RECORD_KEYS, SILVER, TableSpec
 from starload.functions.values import first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import upsert
 from starload.operators.modelling import conform
 from starload.operators.paging import last_answers
@@ -112,9 +113,9 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         with materialized(batch, "page-batch") as batch:
             append_once(log, batch, batch_id)
             runs = batch.select("run_id").distinct()
-            fresh = _run_status(last_answers(log.read().join(runs, "run_id", "left_semi")))
+            touched = last_answers(spread_join(log.read(), runs, ["run_id"], "left_semi"))
             untouched = status.read().join(runs, "run_id", "left_anti")
-            overwrite_once(status, untouched.unionByName(fresh), batch_id)
+            overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id)
 
     return outline_pages(pages).select(*PAGE_LOG.columns).writeStream.foreachBatch(store)
 

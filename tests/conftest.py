@@ -4,6 +4,7 @@ import os
 
 import pytest
 
+from starload.operators import joins
 from starload.session import build_session
 from starload.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
@@ -42,8 +43,9 @@ def configure(spark):
 
 
 @pytest.fixture
-def many_blocks(configure):
-    """Keep even a few rows spread over all shuffle partitions, as a large table would be."""
+def large_tables(configure, monkeypatch):
+    """Treat even a few rows as a large table: not broadcast, in many blocks, and with hot keys."""
+    monkeypatch.setattr(joins, "PART_ROWS", 25)
     configure("spark.sql.adaptive.coalescePartitions.enabled", False)
     configure("spark.sql.autoBroadcastJoinThreshold", -1)
 

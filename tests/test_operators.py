@@ -21,12 +21,12 @@ from starload.operators.sampling import DEFAULT_SEED, stratified_sample
 from tests.comparing import rows_of
 
 
-def test_rows_are_numbered_across_blocks(spark, many_blocks):
+def test_rows_are_numbered_across_blocks(spark, large_tables):
     numbered = number_rows(spark.range(500).repartition(5), [F.desc("id")])
     assert rows_of(numbered) == [(number, 499 - number) for number in range(500)]
 
 
-def test_a_hot_group_is_split_yet_keeps_its_running_aggregates(spark, many_blocks):
+def test_a_hot_group_is_split_yet_keeps_its_running_aggregates(spark, large_tables):
     values = [Random(number).randint(-9, 99) for number in range(600)]
     rows = [(number, "hot" if number < 590 else "rare", each) for number, each in enumerate(values)]
     table = spark.createDataFrame(rows, "id int, name string, value int")

@@ -87,7 +87,7 @@ def test_skipped_records_count_towards_the_total(spark):
     assert endings(spark, rows, PagingRules(start_offset=15)) == [("total", 20)]
 
 
-def test_a_run_too_long_for_one_task_is_counted_across_its_blocks(spark, many_blocks):
+def test_a_run_too_long_for_one_task_is_counted_across_its_blocks(spark, large_tables):
     rows = run_of([page(total=65)] * 9, stride=600_000)
     records = extract(frame(spark, API_PAGES, rows)).records()
     assert rows_of(records.select("seq")) == [(seq,) for seq in range(70)]

@@ -13,12 +13,6 @@ from tests.building import frame, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
-@pytest.fixture
-def large_tables(monkeypatch):
-    """Make the serving code treat every table as too large for one wave of tasks."""
-    monkeypatch.setattr(views, "scan_waves", lambda _: 2)
-
-
 @pytest.mark.parametrize(
     "arguments",
     [
@@ -93,7 +87,7 @@ def test_a_warehouse_reads_only_the_months_that_a_page_needs(spark, warehouse, l
 
 
 def test_requests_too_many_to_broadcast_get_the_same_pages(
-    spark, awkward_dir, monkeypatch, many_blocks
+    spark, awkward_dir, monkeypatch, large_tables
 ):
     monkeypatch.setattr(batch, "_BROADCAST_POSITIONS", 0)
     expected = run_sql(statement("serve_data_requests"), awkward_dir)
