@@ -26,6 +26,8 @@ from starload.operators.clustering import (
     sample_vectors,
     squared_distances,
 )
+from starload.operators.joins import spread_join
+from starload.operators.merging import stack
 from starload.operators.ordering import top_rows
 from starload.storage.scratch import materialize
 
@@ -49,11 +51,13 @@ def nearest_neighbours(
     cell_of = F.pandas_udf(
         lambda vectors: pd.Series(nearest_centres(np.stack(vectors), centres)), "int"
     )
-    members = materialize(points.withColumn("cell", cell_of("vector")), "cells")
+    # Of equal vectors, one more than `count` can stand in for all the others as peers.
+    eligible = top_rows(points, ["vector"], ["id"], count + 1, "copy_no").drop("copy_no")
+    members = materialize(eligible.withColumn("cell", cell_of("vector")), "cells")
     sizes = dict(members.groupBy("cell").count().collect())
     shard_counts = [math.ceil(sizes.get(cell, 1) / shard_rows) for cell in range(len(centres))]
     shards = array_literal(shard_counts, "int")[F.col("cell")]
-    members = members.withColumn("shard", F.pmod(F.xxhash64("id"), shards).cast("int"))
+    members = members.withColumn("shard", F.pmod(F.xxhash64("vector"), shards).cast("int"))
 
     at_home = materialize(_search(members, members, count), "first-peers")
 
@@ -67,12 +71,21 @@ def nearest_neighbours(
         .withColumn("shard", F.explode(F.sequence(F.lit(0), shards - 1)))
         .where(F.struct(*_SHARD) != F.col("home"))
     )
-    found = at_home.unionByName(_search(members, visits, count))
+    found = stack([at_home, _search(members, visits, count), _among_equals(points, members, count)])
     each_peer = F.inline(F.arrays_zip("peers", "similarities"))
     pairs = found.select("id", each_peer.alias("peer", "similarity"))
     return top_rows(pairs, ["id"], [F.desc("similarity"), "peer"], count, "rank_no")
 
 
+def _among_equals(points: DataFrame, members: DataFrame, count: int) -> DataFrame:
+    """The points that are not members: their peers are the members with the very same vector."""
+    equals = members.groupBy("vector").agg(F.collect_list("id").alias("peers"))
+    equals = equals.where(F.size("peers") > count)
+    others = points.join(members, "id", "left_anti")
+    found = spread_join(others, equals, ["vector"], counted_in=points)
+    return found.select("id", "peers", F.array_repeat(F.lit(1.0), count + 1).alias("similarities"))
+
+
 def _cell_centres(points: DataFrame) -> np.ndarray:
     cells = min(math.isqrt(points.count()), _MAX_CELLS)
     if not cells:

@@ -33,7 +33,7 @@ def approx_similar_plants(
         .groupBy("id")
         .agg(
             F.map_from_entries(F.collect_list(F.struct("month", "total"))).alias("totals"),
-            F.sqrt(F.sum(F.col("total") * F.col("total"))).alias("length"),
+            F.aggregate(F.sort_array(F.collect_list("total")), F.lit(0.0), F.hypot).alias("length"),
         )
     )
     direction = F.transform(

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import DATA_REQUESTS, GENERATOR, PLANTS, UNIT, UNIT_FACT, TableSpec
@@ -60,12 +60,18 @@ def approx_feed_cardinality(
     table.overwrite(months.agg(F.count("*").alias("feed_rows"), *sketches))
 
     stored, calendar = table.read(), ["period_year", "period_month"]
-    estimates = [F.hll_sketch_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED]
+    estimates = [_estimate(F.hll_union_agg(name)).alias(name) for name in _COUNTED]
     feed_rows = F.zeroifnull(F.sum("feed_rows")).alias("feed_rows")
     levels = [calendar, calendar[:1], []]
     return stack(stored.groupBy(*level).agg(feed_rows, *estimates) for level in levels)
 
 
+def _estimate(sketch: Column) -> Column:
+    # A sketch that was never merged estimates from the order in which its values came. Merging it
+    # with itself leaves an estimate that depends on the set of values alone.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def approx_outage_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The median, 90th and 99th percentile of unit outages, per month and overall."""
     quantiles = F.percentile_approx("outage", list(_QUANTILES.values()), _QUANTILE_ACCURACY)

@@ -45,7 +45,8 @@ def impute_unit_outage(
 
     A blank starts on the straight line between the unit's nearest known readings. Whatever then
     keeps the plant's units from adding up to the plant's own figure is shared among that day's
-    blanks, in proportion to how far each one's neighbours disagree.
+    blanks, in proportion to how far each one's neighbours disagree. Units need not add up to their
+    plant, so this remainder counts only beyond its usual size, and less the more it varies.
     """
     landed, plant_day = Landed(spark, data_dir), list(PLANT_FACT.key)
     actual, seen, doubt = F.col("actual_outage"), F.col("seen"), F.col("doubt")
@@ -62,8 +63,9 @@ def impute_unit_outage(
         units.select(*plant_day, seen.alias("explained")),
         blanks.select(*plant_day, F.col("on_the_line").alias("explained"), doubt),
     ]
-    remainder_per_doubt = (F.max("plant") - F.sum("explained")) / F.sum(doubt)
-    shares = stack(parts).groupBy(*plant_day).agg(remainder_per_doubt.alias("share")).dropna()
+    days = stack(parts).groupBy(*plant_day)
+    remainder = F.max("plant") - F.sum("explained")
+    shares = _shares(days.agg(remainder.alias("remainder"), F.sum(doubt).alias("doubt")))
 
     corrected = finite(F.col("on_the_line") + doubt * F.col("share"))
     estimate = F.greatest(F.round(F.coalesce(corrected, "on_the_line"), 6), F.lit(0.0))
@@ -72,6 +74,17 @@ def impute_unit_outage(
     )
 
 
+def _shares(plant_days: DataFrame) -> DataFrame:
+    """Per plant and day with blanks, the megawatts to add for each megawatt of doubt."""
+    quartiles = F.percentile("remainder", [0.25, 0.5, 0.75]).over(Window.partitionBy(*PLANTS.key))
+    low, usual, high = (F.col("quartiles")[place] for place in range(3))
+    doubt = F.col("doubt")
+    trust = doubt**2 / (doubt**2 + (high - low) ** 2)
+    share = trust * (F.col("remainder") - usual) / doubt
+    judged = plant_days.withColumn("quartiles", quartiles)
+    return judged.select(*PLANT_FACT.key, share.alias("share")).dropna()
+
+
 def _interpolate_blanks(units: DataFrame) -> DataFrame:
     reading = F.when(F.col("seen").isNotNull(), F.struct("period", "seen"))
     left, right = F.col("left"), F.col("right")

@@ -249,6 +249,15 @@ def test_held_out_readings_do_not_leak(spark, land, job, prediction, allowed, is
     assert_same_rows(altered, honest)
 
 
+def test_a_plant_figure_fills_a_blank_although_some_units_never_report(spark, land):
+    start, unit = date(2024, 3, 10), [0.0] * 5 + [300.0] + [0.0] * 5
+    data_dir = land(
+        fact_generator_outages=series(["p", "1"], start, unit),
+        fact_facility_outages=series(["p"], start, [outage + 900 for outage in unit]),
+    )
+    assert rows_of(impute_unit_outage(spark, data_dir)) == [("p", "1", date(2024, 3, 15), 300, 300)]
+
+
 def test_causes_follow_from_depth_length_and_season(spark, land):
     shapes = {
         date(2024, 1, 10): [900.0, 900.0, 400.0],
