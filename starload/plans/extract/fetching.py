@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import os
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -25,6 +26,8 @@ from starload.sources.service import REQUEST_KEY, HttpService, RecordedService,
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_PAGE_LENGTH = 1000
 
 SERVICE_URL_SETTING = "spark.starload.service.url"
@@ -69,6 +72,7 @@ def fetch_runs(
     while True:
         look_ahead = _FIRST_LOOK_AHEAD << min(len(waves), 10)
         waves.append(materialize(outline_pages(service.fetch(wanted)), "answers"))
+        logger.info("stored wave %d of answers", len(waves))
         answers = stack(waves)
         progress = materialize(_progress(answers, rules), "run-progress")
         still_open = progress.where(F.col("stop_reason") == UNFINISHED)

@@ -26,7 +26,7 @@ from starload.operators.validation import record_fault
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.publishing import replace_facts, resume_load
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
 
 SKIPPED_ROWS = TableSpec("skipped_rows", {"feed": "string", "fault": "string", "rows": "bigint"})
@@ -61,6 +61,7 @@ def init_star(spark: SparkSession, data_dir: str, target: str | None = None) ->
     return stack(concurrently(spark, describe, GOLD_TABLES))
 
 
+@scratch_scope()
 def load_gold_star(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Model the three feeds as one dimension and three facts, publish them and return all rows.
 
@@ -133,6 +134,7 @@ def _reader_view(warehouse: Warehouse, phase: str) -> DataFrame:
     return seen.select(F.lit(phase).alias("phase"), "*")
 
 
+@scratch_scope()
 def replace_fact_guarded(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:

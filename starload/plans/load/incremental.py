@@ -13,7 +13,7 @@ from starload.functions.values import date_literal, first_match
 from starload.operators.merging import latest, stack, upsert
 from starload.operators.modelling import build_dimension, build_fact, conform, keyed
 from starload.sources.landed import Landed
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
 
@@ -78,6 +78,7 @@ def merge_fact_incremental(
     return fact.read()
 
 
+@scratch_scope()
 def backfill_period_range(
     spark: SparkSession,
     data_dir: str,

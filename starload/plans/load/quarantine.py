@@ -13,7 +13,7 @@ from starload.operators.validation import record_fault
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.publishing import replace_facts
-from starload.storage.scratch import materialized
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
 
 REJECTED_UNIT_RECORDS = TableSpec(
@@ -33,6 +33,7 @@ REJECTED_UNIT_RECORDS = TableSpec(
 _RAW_KEY = ["period", "facility", "generator"]
 
 
+@scratch_scope()
 def load_with_quarantine(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -45,15 +46,15 @@ def load_with_quarantine(
     warehouse = Warehouse(spark, target)
     quarantine = warehouse.table("quarantine", REJECTED_UNIT_RECORDS)
 
-    with materialized(_winners(sound), "winners") as winners:
-        rejected = quarantine.stage(_rejected(feed, winners))
-        parts = [feed.select("seq").distinct(), winners, quarantine.preview(rejected)]
-        records, loaded, set_aside = concurrently(spark, lambda rows: rows.count(), parts)
-        if loaded + set_aside != records:
-            rejected.discard()
-            raise RuntimeError(f"{loaded} loaded and {set_aside} quarantined of {records} records")
-        quarantine.publish(rejected)
-        replace_facts(warehouse, {UNIT_FACT: typed(winners)}, build_dimension(sound))
+    winners = materialize(_winners(sound), "winners")
+    rejected = quarantine.stage(_rejected(feed, winners))
+    parts = [feed.select("seq").distinct(), winners, quarantine.preview(rejected)]
+    records, loaded, set_aside = concurrently(spark, lambda rows: rows.count(), parts)
+    if loaded + set_aside != records:
+        rejected.discard()
+        raise RuntimeError(f"{loaded} loaded and {set_aside} quarantined of {records} records")
+    quarantine.publish(rejected)
+    replace_facts(warehouse, {UNIT_FACT: typed(winners)}, build_dimension(sound))
     return quarantine.read()
 
 

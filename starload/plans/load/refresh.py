@@ -28,6 +28,7 @@ from starload.plans.load.silver import write_silver
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.publishing import replace_facts
+from starload.storage.scratch import scratch_scope
 from starload.storage.warehouse import Warehouse
 
 LOADED = "loaded"
@@ -72,6 +73,7 @@ def _runs_with_repeats(extracted: Extract, dataset: DatasetSpec) -> DataFrame:
     return readings.count().where(F.col("count") > 1).select("run_id").distinct()
 
 
+@scratch_scope()
 def refresh_dataset(
     warehouse: Warehouse,
     dataset: DatasetSpec,

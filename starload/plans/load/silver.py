@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +14,8 @@ from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def write_silver(warehouse: Warehouse, dataset: DatasetSpec, records: DataFrame) -> bool:
     """Replace the dataset's silver table with raw `records`. Without any, change nothing.
@@ -23,6 +27,7 @@ def write_silver(warehouse: Warehouse, dataset: DatasetSpec, records: DataFrame)
     table = warehouse.silver(dataset)
     draft = table.stage(conform(records))
     if table.preview(draft).isEmpty():
+        logger.warning("no records to load for %s; its tables stay as they are", dataset.name)
         draft.discard()
         return False
     table.publish(draft)

@@ -118,13 +118,16 @@ class RecordedService:
 
     def fetch(self, page_requests: DataFrame) -> DataFrame:
         asked = page_requests.select(*REQUEST_KEY, "dataset", F.col("page_length").alias("asked"))
-        answers = asked.join(self.recording.drop("dataset"), list(REQUEST_KEY), "left")
         in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
         passing_fault = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
-        return (
-            top_rows(answers, REQUEST_KEY, ["response_id"], MAX_ATTEMPTS, "attempt")
+        answers = (
+            top_rows(self.recording, REQUEST_KEY, ["response_id"], MAX_ATTEMPTS, "attempt")
             .withColumn("tried", F.lag(passing_fault, default=True).over(in_order))
             .where("tried")
+        )
+        return (
+            asked.join(answers.drop("dataset"), list(REQUEST_KEY), "left")
+            .fillna({"attempt": 1})
             .withColumn("response_id", F.coalesce("response_id", _new_response_id()))
             .withColumn("page_length", F.coalesce("page_length", "asked"))
             .withColumn("fetched_at", F.coalesce("fetched_at", _utc_now()))

@@ -6,8 +6,8 @@ are on their way.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable, Mapping
-from contextlib import ExitStack
 
 from pyspark.sql import DataFrame
 
@@ -15,10 +15,12 @@ from starload.datasets import GOLD_TABLES, PLANTS, TableSpec
 from starload.operators.constraints import Audit, ConstraintError, audit
 from starload.operators.merging import upsert
 from starload.session import concurrently
-from starload.storage.scratch import materialized
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.table import Draft
 from starload.storage.warehouse import Warehouse
 
+logger = logging.getLogger(__name__)
+
 
 def replace_facts(
     warehouse: Warehouse,
@@ -63,6 +65,7 @@ def resume_load(warehouse: Warehouse) -> list[str]:
     return [spec.name for spec in GOLD_TABLES if warehouse.gold(spec).publish_sealed()]
 
 
+@scratch_scope()
 def _stage_and_audit(
     warehouse: Warehouse, offers: Mapping[TableSpec, DataFrame], drafts: dict[TableSpec, Draft]
 ) -> dict[TableSpec, Audit]:
@@ -71,18 +74,19 @@ def _stage_and_audit(
 
     def stage(spec: TableSpec) -> DataFrame:
         if spec is PLANTS:
-            plants = materialized(offers[PLANTS].select(*PLANTS.columns), "plants")
-            incoming = scratch.enter_context(plants)
+            incoming = materialize(offers[PLANTS].select(*PLANTS.columns), "plants")
             drafts[PLANTS] = dimension.stage(upsert(dimension.read(), incoming, PLANTS.key))
             return incoming
         fact = warehouse.gold(spec)
         drafts[spec] = fact.stage(offers[spec])
         return fact.preview(drafts[spec])
 
+    stored = dict(zip(offers, concurrently(warehouse.spark, stage, offers)))
+    known = dimension.preview(drafts[PLANTS]) if PLANTS in drafts else dimension.read()
+
     def check(spec: TableSpec) -> Audit:
-        return audit(stored[spec], spec, None if spec is PLANTS else known)
+        found = audit(stored[spec], spec, None if spec is PLANTS else known)
+        logger.info("%s: %d rows offered, violations %s", spec.name, found.rows, found.violations)
+        return found
 
-    with ExitStack() as scratch:
-        stored = dict(zip(offers, concurrently(warehouse.spark, stage, offers)))
-        known = dimension.preview(drafts[PLANTS]) if PLANTS in drafts else dimension.read()
-        return dict(zip(offers, concurrently(warehouse.spark, check, offers)))
+    return dict(zip(offers, concurrently(warehouse.spark, check, offers)))

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,6 +14,8 @@ from starload.storage.files import NewFolder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_open_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a local session may leave it unset."""
@@ -36,26 +39,27 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame, label: str) -> DataFrame:
     """Compute `rows` now, once, into a scratch table and return that table.
 
-    This cuts the lineage, and later readers pay only for the columns they use.
+    This cuts the lineage, and later readers pay only for the columns they use. The table lasts to
+    the end of the enclosing `scratch_scope` or, without one, of the application.
     """
-    return _store(rows, scratch_folder(rows.sparkSession, label))
+    spark = rows.sparkSession
+    folder = _new_folder(spark, label)
+    if scope := _open_scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
 
 
 @contextmanager
-def materialized(rows: DataFrame, label: str) -> Iterator[DataFrame]:
-    """As `materialize`, for the length of a `with` block: a stream must not pile up scratch."""
-    folder = _new_folder(rows.sparkSession, label)
-    try:
-        yield _store(rows, folder.path)
-    finally:
-        folder.remove()
+def scratch_scope() -> Iterator[None]:
+    """A block, or a decorated function, whose materialized tables nothing needs afterwards."""
+    with ExitStack() as scope:
+        scope.callback(_open_scope.reset, _open_scope.set(scope))
+        yield
 
 
 def _new_folder(spark: SparkSession, label: str) -> NewFolder:
     return NewFolder(spark, shared_folder(spark), f"starload-{label}")
-
-
-def _store(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/rows"
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -14,6 +14,7 @@ Published files are never changed or removed. A table takes one writer at a time
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import urlparse
@@ -25,6 +26,8 @@ from starload.datasets import TableSpec
 from starload.functions.values import month_start
 from starload.storage.files import Files, NewFolder
 
+logger = logging.getLogger(__name__)
+
 MONTH = "month_start"
 _SEAL = "_version.json"
 
@@ -205,6 +208,7 @@ class Table:
     def _commit(self, folder: str, number: int) -> None:
         self._files.make_folder(self._versions)
         self._files.move(self._seal_of(folder), self._version_file(number))
+        logger.info("published version %d of %s", number, self.path)
 
     def _write(self, rows: DataFrame, base: Version, kept: list[str]) -> Draft:
         rows = rows.select(*self.spec.columns)

@@ -13,7 +13,7 @@ from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
 from starload.sources.landed import Landed
-from starload.storage.scratch import materialized
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
 from starload.streaming.batches import append_once, first_sightings, overwrite_once
 from starload.streaming.replay import replay
@@ -83,15 +83,16 @@ def match_feeds(
     seen, matches = warehouse.table("silver", SEEN_RECORDS), warehouse.report(FEED_MATCHES)
     plant_day = list(PLANT_FACT.key)
 
+    @scratch_scope()
     def store(arrived: DataFrame, batch_id: int) -> None:
         touched = arrived.select(*plant_day).distinct()
         earlier = spread_join(seen.read(seen.months_in(arrived)), touched, plant_day, "left_semi")
         sightings = stack([arrived, earlier.withColumn("seen", F.lit(True))])
         records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
-        with materialized(records, "records") as records:
-            # In this order, a repeated batch still finds its records new if the pairs are missing.
-            append_once(matches, _new_pairs(records), batch_id)
-            append_once(seen, records.where("is_new"), batch_id)
+        records = materialize(records, "records")
+        # In this order, a repeated batch still finds its records new if the pairs are missing.
+        append_once(matches, _new_pairs(records), batch_id)
+        append_once(seen, records.where("is_new"), batch_id)
 
     both_feeds = stack(
         keyed(conform(feed), FACILITY).withColumn("is_unit", F.lit(is_unit))
@@ -136,6 +137,7 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     sessions = warehouse.report(DELIVERY_SESSIONS)
     received = F.col("received_at")
 
+    @scratch_scope()
     def store(new: DataFrame, batch_id: int) -> None:
         slots = new.groupBy("facility_id", _slot(received, SESSION_GAP))
         spans = slots.agg(
@@ -143,8 +145,8 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             F.max(received).alias("last_received"),
             F.count("*").alias("records"),
         )
-        with materialized(spans.select(*DELIVERY_SESSIONS.columns), "spans") as spans:
-            overwrite_once(sessions, _join_spans(stack([sessions.read(), spans])), batch_id)
+        spans = materialize(spans.select(*DELIVERY_SESSIONS.columns), "spans")
+        overwrite_once(sessions, _join_spans(stack([sessions.read(), spans])), batch_id)
 
     records = feed.select(F.col("facility").alias("facility_id"), "seq", received).dropna()
     return first_sightings(records).writeStream.outputMode("update").foreachBatch(store)
@@ -187,10 +189,11 @@ def drop_repeats(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each distinct report of the unit feed once, as raw text, when it is first seen."""
     reports = warehouse.table("bronze", UNIT_REPORTS)
 
+    @scratch_scope()
     def store(new: DataFrame, batch_id: int) -> None:
         # Spark updates its state only as the batch is computed, so a repeat is computed too.
-        with materialized(new, "new-reports") as new:
-            append_once(reports, new, batch_id)
+        new = materialize(new, "new-reports")
+        append_once(reports, new, batch_id)
 
     distinct = first_sightings(feed.select(*UNIT_REPORTS.columns))
     return distinct.writeStream.outputMode("update").foreachBatch(store)

@@ -16,7 +16,7 @@ from starload.operators.validation import failed_key_checks
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.sources.pages import OK, outline_pages, parse_pages, unnest_records
-from starload.storage.scratch import materialized
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
 from starload.streaming.batches import append_once, overwrite_once
 from starload.streaming.replay import replay
@@ -93,11 +93,12 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     judged = parse_pages(pages).withColumn("reason", reason)
     judged = judged.withColumn("body", F.when(refused, F.col("body")))
 
+    @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, "page-batch") as batch:
-            records = conform(unnest_records(batch.where(~refused), "response_id", "dataset"))
-            appends = [(silver, records), (quarantine, batch.where(refused))]
-            concurrently(warehouse.spark, lambda append: append_once(*append, batch_id), appends)
+        batch = materialize(batch, "page-batch")
+        records = conform(unnest_records(batch.where(~refused), "response_id", "dataset"))
+        appends = [(silver, records), (quarantine, batch.where(refused))]
+        concurrently(warehouse.spark, lambda append: append_once(*append, batch_id), appends)
 
     return judged.writeStream.foreachBatch(store)
 
@@ -109,13 +110,14 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """
     log, status = warehouse.table("bronze", PAGE_LOG), warehouse.report(RUN_STATUS)
 
+    @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
-        with materialized(batch, "page-batch") as batch:
-            append_once(log, batch, batch_id)
-            runs = batch.select("run_id").distinct()
-            touched = last_answers(spread_join(log.read(), runs, ["run_id"], "left_semi"))
-            untouched = status.read().join(runs, "run_id", "left_anti")
-            overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id)
+        batch = materialize(batch, "page-batch")
+        append_once(log, batch, batch_id)
+        runs = batch.select("run_id").distinct()
+        touched = last_answers(spread_join(log.read(), runs, ["run_id"], "left_semi"))
+        untouched = status.read().join(runs, "run_id", "left_anti")
+        overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id)
 
     return outline_pages(pages).select(*PAGE_LOG.columns).writeStream.foreachBatch(store)
 
@@ -146,9 +148,10 @@ def watch_fetches(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     )
     windows = windows.withColumn("window_start", F.col("window.start")).drop("window")
 
+    @scratch_scope()
     def store(changed: DataFrame, batch_id: int) -> None:
-        with materialized(changed, "windows") as changed:
-            overwrite_once(table, upsert(table.read(), changed, FETCH_HEALTH.key), batch_id)
+        changed = materialize(changed, "windows")
+        overwrite_once(table, upsert(table.read(), changed, FETCH_HEALTH.key), batch_id)
 
     return windows.writeStream.outputMode("update").foreachBatch(store)
 

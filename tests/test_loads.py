@@ -206,6 +206,14 @@ def test_repeating_a_load_leaves_the_same_tables(spark, awkward_dir, warehouse,
         assert_same_rows(warehouse.read(spec), expected)
 
 
+@pytest.mark.parametrize("load", [refresh_generator_outages, load_gold_star, load_with_quarantine])
+def test_a_load_leaves_no_scratch_behind(spark, awkward_dir, warehouse, load):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert load(spark, awkward_dir, warehouse.root).count()
+    assert set(shared.iterdir()) == before
+
+
 def test_staging_replaces_earlier_content_and_keeps_types(spark):
     database = embedded_database(spark)
     readings = [(OLD_DAY, "", None), (DAY, "é", 0.1), (DAY, "é ", -1e300)]

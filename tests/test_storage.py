@@ -1,12 +1,14 @@
 """All-or-nothing tables and the scratch space."""
 
 from datetime import date
+from functools import partial
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from starload.datasets import PLANT_FACT
+from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage import scratch
 from starload.storage.table import Table
@@ -102,9 +104,10 @@ def test_folders_count_as_unused_only_when_no_kept_version_needs_them(warehouse,
     assert warehouse.unused_locations(versions_kept=1) == [first_folder]
 
 
-def test_scratch_tables_go_to_the_shared_folder(spark, rows):
+def test_scratch_tables_stay_in_the_shared_folder_until_their_scope_ends(spark, rows):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
-    with scratch.materialized(rows(MARCH), "probe") as stored:
+    with scratch.scratch_scope():
+        (stored,) = concurrently(spark, partial(scratch.materialize, rows(MARCH)), ["probe"])
         assert rows_of(stored) == [MARCH]
         assert all(file.startswith(shared.as_uri()) for file in stored.inputFiles())
     assert not list(shared.glob("*probe*"))
