@@ -22,6 +22,11 @@ class TableSpec:
     def ddl(self) -> str:
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    def without(self, *names: str) -> TableSpec:
+        """The same table, read without some of its columns."""
+        kept = {name: kind for name, kind in self.columns.items() if name not in names}
+        return replace(self, columns=kept)
+
     def with_source_seq(self) -> TableSpec:
         """The same table, seen with the `seq` of the record that last wrote each row.
 
@@ -112,15 +117,12 @@ DATA_REQUESTS = TableSpec(
     key=("request_id",),
 )
 
+# Untyped records. A higher `seq` supersedes a lower one, and rows with equal `seq` are copies.
+_FEED = {"seq": "bigint", **dict.fromkeys(RECORD_KEYS, "string"), "received_at": "timestamp_ntz"}
 
-def _feed(name: str, without: tuple[str, ...] = ()) -> TableSpec:
-    fields = {field: "string" for field in RECORD_KEYS if field not in without}
-    return TableSpec(name, {"seq": "bigint", **fields, "received_at": "timestamp_ntz"})
-
-
-GENERATOR_FEED = _feed("generator_feed")
-FACILITY_FEED = _feed("facility_feed", without=("generator",))
-NATIONAL_FEED = _feed("national_feed", without=("facility", "facility_name", "generator"))
+GENERATOR_FEED = TableSpec("generator_feed", _FEED)
+FACILITY_FEED = TableSpec("facility_feed", _FEED).without("generator")
+NATIONAL_FEED = TableSpec("national_feed", _FEED).without("facility", "facility_name", "generator")
 
 # A record supersedes those with a lower (run_id, seq). Records that came by feed have no run_id.
 SILVER = TableSpec(

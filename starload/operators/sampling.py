@@ -8,6 +8,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starload.operators.joins import spread_join
+from starload.storage.scratch import materialize
+
 DEFAULT_SEED = 1
 
 
@@ -34,12 +37,9 @@ def stratified_sample(
 ) -> DataFrame:
     """Draw exactly `sample_size(n, rate)` of each stratum's n records, adding n as `records`.
 
-    The strata must be few, such as months: one row for each is broadcast. Rows with equal
-    `record_id` must be copies, and count once.
-
-    No stratum is sorted. Counting the lots per range shows which ranges are drawn whole, and only
-    the one range in which the sample ends is ranked. Both the number of ranges and their size are
-    about the root of the row count.
+    Rows with equal `record_id` must be copies, and count once. No stratum is sorted: counting the
+    lots per range shows which ranges are drawn whole, and only the one range in which the sample
+    ends is ranked. Both the number of ranges and their size are about the root of the row count.
     """
     lot = F.xxhash64(F.lit(seed), record_id)
     range_bits = rows.count().bit_length() // 2 + 1
@@ -57,7 +57,7 @@ def stratified_sample(
         .where(F.col("still_needed").between(1, F.col("count")))
         .select(stratum, F.col("lot_range").alias("last_range"), "still_needed", "records")
     )
-    candidates = ranged.join(F.broadcast(cutoffs), stratum)
+    candidates = spread_join(ranged, materialize(cutoffs, "cutoffs"), [stratum])
     sure = candidates.where(F.col("lot_range") < F.col("last_range")).distinct()
     ranked = (
         candidates.where(F.col("lot_range") == F.col("last_range"))

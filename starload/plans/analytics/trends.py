@@ -1,4 +1,4 @@
-"""Outages over time: rollups, moving windows, yearly comparisons and unbroken series."""
+"""Outages over time: rollups, moving windows, daily and yearly changes, unbroken series."""
 
 from __future__ import annotations
 
@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starload.datasets import NATIONAL_FACT, PLANT_FACT, PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import finite, lost_mwh, month_start, ratio
-from starload.operators.series import by_day, day_number, known_readings
+from starload.operators.series import by_day, day_number, known_readings, outage_next_door
 from starload.sources.landed import Landed
 
-# A mean no larger than this rounds to nothing, and is no base for a ratio.
+# A mean no larger than this shows as zero, and is no base for a ratio.
 SMALLEST_BASE_MW = 0.0005
 
 
@@ -73,6 +73,40 @@ def rolling_outage(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def daily_outage_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Explain each day's fleet outage from the day before, telling real changes from reporting.
+
+    Five parts lead from `opening_mw` to `closing_mw`: units that joined the known readings or
+    dropped out of them, units that went out or came back, and units whose figure merely moved.
+    """
+    before, after, period = F.col("before"), F.col("after"), F.col("period")
+    readings = known_readings(Landed(spark, data_dir).read(UNIT_FACT)).withColumns(
+        {"before": outage_next_door(UNIT, -1), "tomorrow": outage_next_door(UNIT, 1)}
+    )
+    # A reading without a successor also stands for the next day, on which its unit drops out.
+    days_on = F.explode(F.sequence(F.lit(0), F.col("tomorrow").isNull().cast("int")))
+    is_own_day = F.col("days_on") == 0
+    steps = readings.withColumn("days_on", days_on).select(
+        F.date_add(period, "days_on").alias("period"),
+        F.when(is_own_day, before).otherwise(F.col("outage")).alias("before"),
+        F.when(is_own_day, F.col("outage")).alias("after"),
+    )
+    kinds = {
+        "joined_mw": before.isNull(),
+        "dropped_mw": after.isNull(),
+        "went_out_mw": (before <= 0) & (after > 0),
+        "came_back_mw": (before > 0) & (after <= 0),
+        "moved_mw": (before > 0) == (after > 0),
+    }
+    change = F.zeroifnull(after) - F.zeroifnull(before)
+    days = steps.groupBy(period).agg(
+        F.zeroifnull(F.sum(before)).alias("opening_mw"),
+        *[F.sum(F.when(holds, change).otherwise(0.0)).alias(kind) for kind, holds in kinds.items()],
+        F.sum(after).alias("closing_mw"),
+    )
+    return days.where(F.col("closing_mw").isNotNull())
+
+
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each plant's monthly mean against the same month a year earlier, and the nation's ratio."""
     landed = Landed(spark, data_dir)

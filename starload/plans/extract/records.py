@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
 
 SPOT_CHECK_RATE = 0.1
+COMPARED_RATES = (0.01, SPOT_CHECK_RATE, 0.2, 0.5)
 
 CORRUPT_PAGES = TableSpec("corrupt_pages", API_PAGES.columns)
 
@@ -92,3 +95,35 @@ def spot_check(pages: DataFrame, rate: float = SPOT_CHECK_RATE) -> DataFrame:
 def sampled_validation_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass or fail every page and run by checking a tenth of the records for required keys."""
     return spot_check(Landed(spark, data_dir).pages())
+
+
+def spot_check_escape_risk(
+    spark: SparkSession, data_dir: str, rates: Sequence[float] = COMPARED_RATES
+) -> DataFrame:
+    """Per run with incomplete records and sample rate: the chance that a spot check passes it.
+
+    This shows what a cheaper check would let through. The chance is exact, so nothing is drawn: it
+    is that of every incomplete record falling outside its page's sample.
+    """
+    size, bad, unseen = F.col("page_records"), F.col("bad"), F.col("unseen")
+    pages = parse_pages(Landed(spark, data_dir).pages())
+    pages = materialize(pages.select("run_id", size, failed_key_checks().alias("bad")), "checked")
+    samples = [
+        F.struct(F.lit(float(rate)).alias("rate"), (size - sample_size(size, rate)).alias("unseen"))
+        for rate in rates
+    ]
+    page_escapes = F.aggregate(
+        F.sequence(F.lit(0), bad - 1),
+        F.lit(1.0),
+        lambda chance, hidden: chance * F.greatest(unseen - hidden, F.lit(0)) / (size - hidden),
+    )
+    return (
+        pages.where(bad > 0)
+        .select("*", F.inline(F.array(*samples)))
+        .groupBy("run_id", "rate")
+        .agg(
+            F.count("*").alias("bad_pages"),
+            F.sum(bad).alias("bad_records"),
+            F.product(page_escapes).alias("escape_chance"),
+        )
+    )

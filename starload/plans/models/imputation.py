@@ -1,4 +1,4 @@
-"""What the unit fact does not say: the figures that it lacks, and the causes of its outages."""
+"""Estimates for the figures that the unit fact lacks."""
 
 from __future__ import annotations
 
@@ -6,18 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.datasets import PLANT_FACT, PLANTS, UNIT, UNIT_FACT
-from starload.functions.values import finite, first_match, lost_mwh
+from starload.functions.values import finite
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
-from starload.operators.series import (
-    by_day,
-    episode_days,
-    known_readings,
-    next_known,
-    outage_next_door,
-    outage_readings,
-    summarise_episodes,
-)
+from starload.operators.series import by_day, known_readings, next_known
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
 
@@ -26,17 +18,6 @@ HIDDEN_DAY_OF_MONTH = 15
 # The doubt about a blank between equal neighbours: slight, but enough to share out a remainder.
 _LEAST_DOUBT_MW = 0.01
 
-# A unit counts as shut down when this share of its capacity is out.
-SHUTDOWN_SHARE = 0.9
-
-# Shutdowns at least this long are refuellings, in the usual months and outside them.
-REFUELLING_MONTHS = (3, 4, 5, 9, 10, 11)
-REFUELLING_DAYS_IN_SEASON = 14
-REFUELLING_DAYS_OFF_SEASON = 25
-
-# The units of one plant are of a similar size; none has less than this share of the median one.
-_SMALLEST_SIBLING_SHARE = 0.6
-
 
 def impute_unit_outage(
     spark: SparkSession, data_dir: str, hidden_day: int | None = HIDDEN_DAY_OF_MONTH
@@ -105,51 +86,3 @@ def _interpolate_blanks(units: DataFrame) -> DataFrame:
             (F.zeroifnull(F.abs(step)) + _LEAST_DOUBT_MW).alias("doubt"),
         )
     )
-
-
-def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Label each episode 'refuelling', 'forced_trip' or 'derate', and show the evidence.
-
-    Causes and capacities are not reported, so this goes by shape. A unit's capacity is the highest
-    outage that it has held for two days, or what its sister units suggest if that is more. An
-    episode that never shuts the unit down is a derate; a long shutdown, which takes fewer days in
-    spring and autumn, is a refuelling; any other shutdown is a forced trip.
-    """
-    outage, capacity = F.col("outage"), F.col("capacity_mw")
-    yesterday = outage_next_door(UNIT, -1)
-    whole_unit = Window.partitionBy(*UNIT)
-    held = F.coalesce(F.max("held").over(whole_unit), F.max(outage).over(whole_unit))
-    fact = Landed(spark, data_dir).read(UNIT_FACT)
-    days = (
-        episode_days(fact)
-        .withColumn("held", F.when(yesterday.isNotNull(), F.least(outage, yesterday)))
-        .withColumn("own_level", held)
-    )
-    sisters = (
-        days.select(*UNIT, "own_level")
-        .distinct()
-        .groupBy("facility_id")
-        .agg(F.percentile_approx("own_level", 0.5).alias("sister_level"))
-    )
-    days = spread_join(days, sisters, PLANTS.key, counted_in=outage_readings(fact)).withColumn(
-        "capacity_mw", F.greatest("own_level", _SMALLEST_SIBLING_SHARE * F.col("sister_level"))
-    )
-    is_shut_down = outage >= SHUTDOWN_SHARE * capacity
-    episodes = summarise_episodes(
-        days,
-        F.max(outage).alias("peak_outage"),
-        lost_mwh(F.sum(outage)).alias("lost_mwh"),
-        F.max(capacity).alias("capacity_mw"),
-        F.count_if(is_shut_down).cast("int").alias("shutdown_days"),
-        F.min(F.when(is_shut_down, F.col("period"))).alias("shutdown_start"),
-    )
-    in_season = F.month("shutdown_start").isin(*REFUELLING_MONTHS)
-    long_enough = F.when(in_season, REFUELLING_DAYS_IN_SEASON).otherwise(REFUELLING_DAYS_OFF_SEASON)
-    cause = first_match(
-        {
-            "derate": F.col("shutdown_days") == 0,
-            "refuelling": F.col("shutdown_days") >= long_enough,
-            "forced_trip": F.lit(True),
-        }
-    )
-    return episodes.withColumn("cause", cause)

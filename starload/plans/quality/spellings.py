@@ -50,13 +50,14 @@ def match_unknown_plants(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.sum("feed_rows").alias("feed_rows"), _most_frequent("name").alias("name"))
         .withColumn("spelling", _bare(F.col("facility_id")))
     )
+    matched = unknown = materialize(unknown, "unknown-plants")
     clues = {"spelling": _bare(F.col("facility_id")), "name": name}
     for clue, value in clues.items():
         match = F.struct(F.min("facility_id").alias("id"), F.count("*").alias("candidates"))
         matches = plants.groupBy(value.alias(clue)).agg(match.alias(f"by_{clue}"))
-        unknown = unknown.join(matches, clue, "left")
+        matched = spread_join(matched, matches, [clue], "left", counted_in=unknown)
     best = F.coalesce(*[f"by_{clue}" for clue in clues])
-    return unknown.select(
+    return matched.select(
         "facility_id",
         "feed_rows",
         best["id"].alias("suggested_id"),

@@ -10,7 +10,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, FACILITY, GENERATOR, NATIONAL, PLANTS, TableSpec
-from starload.operators.constraints import orphans
 from starload.session import is_small
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
@@ -61,9 +60,10 @@ def first_rows(
         if not is_small(rows):
             if newest and day is None:
                 rows = star.read_newest(spec, newest)
-            taken, plants = materialize(take(rows), "first-rows"), star.read(PLANTS)
-            if orphans(taken, plants).isEmpty():
-                return taken.join(plants, "facility_id")
+            taken = materialize(take(rows), "first-rows")
+            named = materialize(taken.join(star.read(PLANTS), "facility_id"), "named-rows")
+            if named.count() == taken.count():
+                return named
     return take(dataset_rows(star, name, day))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, TableSpec
+from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, RECORD_KEYS, TableSpec
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
@@ -168,20 +168,20 @@ def _join_spans(spans: DataFrame) -> DataFrame:
 
 
 def stream_feed_match(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay both plant feeds through `match_feeds`; return pairs and unmatched unit records."""
+    """Replay both plant feeds: each unit record with any plant record that came within a day."""
     warehouse = Warehouse(spark, target)
-    arrivals = {GENERATOR.feed: "received_at", FACILITY.feed: "received_at"}
-    replay(Landed(spark, data_dir), arrivals, lambda *feeds: match_feeds(*feeds, warehouse))
+    tables = [each.feed.without("facility_name", "outage_units") for each in (GENERATOR, FACILITY)]
+    replay(Landed(spark, data_dir), tables, lambda *feeds: match_feeds(*feeds, warehouse))
     return matches_with_leftovers(warehouse)
 
 
 def stream_delivery_sessions(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Replay the unit feed through `follow_sessions` and return every plant's sessions."""
+    """Replay the unit feed: each plant's stretches of delivery between silences over 48 hours."""
     warehouse = Warehouse(spark, target)
-    arrivals = {GENERATOR.feed: "received_at"}
-    replay(Landed(spark, data_dir), arrivals, lambda feed: follow_sessions(feed, warehouse))
+    tables = [GENERATOR.feed.without(*RECORD_KEYS.keys() - {"facility"})]
+    replay(Landed(spark, data_dir), tables, lambda feed: follow_sessions(feed, warehouse))
     return warehouse.report(DELIVERY_SESSIONS).read()
 
 
@@ -200,8 +200,8 @@ def drop_repeats(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the unit feed through `drop_repeats` and return the distinct reports."""
+    """Replay the unit feed: each distinct report once, however often and late it is sent again."""
     warehouse = Warehouse(spark, target)
-    arrivals = {GENERATOR.feed: "received_at"}
-    replay(Landed(spark, data_dir), arrivals, lambda feed: drop_repeats(feed, warehouse))
+    tables = [GENERATOR.feed.without("seq", "facility_name", "outage_units")]
+    replay(Landed(spark, data_dir), tables, lambda feed: drop_repeats(feed, warehouse))
     return warehouse.table("bronze", UNIT_REPORTS).read()

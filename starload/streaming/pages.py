@@ -21,8 +21,6 @@ from starload.storage.warehouse import Warehouse
 from starload.streaming.batches import append_once, overwrite_once
 from starload.streaming.replay import replay
 
-_ARRIVALS = {API_PAGES: "fetched_at"}
-
 PAGE_RECORDS = TableSpec(
     "page_records",
     {
@@ -115,7 +113,9 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         batch = materialize(batch, "page-batch")
         append_once(log, batch, batch_id)
         runs = batch.select("run_id").distinct()
-        touched = last_answers(spread_join(log.read(), runs, ["run_id"], "left_semi"))
+        # Run ids rise over time, so this bound lets the scan skip the log's older files.
+        recent = log.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())
+        touched = last_answers(spread_join(recent, runs, ["run_id"], "left_semi"))
         untouched = status.read().join(runs, "run_id", "left_anti")
         overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id)
 
@@ -157,23 +157,24 @@ def watch_fetches(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the landed answers through `ingest_pages` and return the silver records."""
+    """Replay the landed answers: the typed records of sound pages, with the others quarantined."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), _ARRIVALS, lambda pages: ingest_pages(pages, warehouse))
+    replay(Landed(spark, data_dir), [API_PAGES], lambda pages: ingest_pages(pages, warehouse))
     return warehouse.table("silver", PAGE_RECORDS).read()
 
 
 def stream_run_completion(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Replay the landed answers through `track_runs` and return the status of every run."""
+    """Replay the landed answers: whether each run is complete, and where to resume if it is not."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), _ARRIVALS, lambda pages: track_runs(pages, warehouse))
+    replay(Landed(spark, data_dir), [API_PAGES], lambda pages: track_runs(pages, warehouse))
     return warehouse.report(RUN_STATUS).read()
 
 
 def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the landed answers through `watch_fetches` and return all windows."""
+    """Replay the landed answers: timeouts, errors and throttling in sliding one-hour windows."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), _ARRIVALS, lambda pages: watch_fetches(pages, warehouse))
+    tables = [API_PAGES.without("body")]
+    replay(Landed(spark, data_dir), tables, lambda pages: watch_fetches(pages, warehouse))
     return warehouse.report(FETCH_HEALTH).read()

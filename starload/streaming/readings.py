@@ -24,9 +24,6 @@ from starload.sources.landed import Landed
 from starload.storage.warehouse import Warehouse
 from starload.streaming.replay import replay
 
-_UNIT_ARRIVALS = {GENERATOR.feed: "received_at"}
-_PLANT_ARRIVALS = {FACILITY.feed: "received_at"}
-
 UNIT_LOG = replace(UNIT_FACT, name="unit_log", columns={**UNIT_FACT.columns, "seq": "bigint"})
 PLANT_READINGS = replace(PLANT_FACT.with_source_seq(), name="plant_readings")
 
@@ -133,24 +130,27 @@ def _state_changes(readings: DataFrame) -> DataFrame:
 
 
 def stream_star_upsert(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the unit feed through `upsert_star` and return the unit fact with plant names."""
+    """Replay the unit feed into the gold star, and return the unit fact with plant names."""
     landed = Landed(spark, data_dir)
     warehouse = Warehouse(spark, target).start_from(landed, PLANTS, UNIT_FACT)
-    replay(landed, _UNIT_ARRIVALS, lambda feed: upsert_star(feed, warehouse))
+    tables = [GENERATOR.feed.without("outage_units")]
+    replay(landed, tables, lambda feed: upsert_star(feed, warehouse))
     return named_fact(warehouse, GENERATOR)
 
 
 def stream_fleet_totals(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
-    """Replay the unit feed through `total_fleet` and return the daily totals."""
+    """Replay the unit feed: the fleet's daily totals, in which corrections replace old figures."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), _UNIT_ARRIVALS, lambda feed: total_fleet(feed, warehouse))
+    tables = [GENERATOR.feed.without("facility_name", "outage_units")]
+    replay(Landed(spark, data_dir), tables, lambda feed: total_fleet(feed, warehouse))
     return warehouse.report(FLEET_TOTALS).read()
 
 
 def stream_outage_alerts(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
-    """Replay the plant feed through `raise_alerts` and return the alerts that stand."""
+    """Replay the plant feed: the alerts for outages starting and ending that still stand."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), _PLANT_ARRIVALS, lambda feed: raise_alerts(feed, warehouse))
+    tables = [FACILITY.feed.without("facility_name", "outage_units")]
+    replay(Landed(spark, data_dir), tables, lambda feed: raise_alerts(feed, warehouse))
     return warehouse.report(OUTAGE_ALERTS).read()

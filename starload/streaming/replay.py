@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,14 +30,14 @@ def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:
 
 def replay(
     landed: Landed,
-    arrivals: Mapping[TableSpec, str],
+    tables: Sequence[TableSpec],
     job: Callable[..., DataStreamWriter],
     deliveries: int = DELIVERIES,
 ) -> None:
-    """Feed landed tables to `job`, which is called with one stream for each.
+    """Feed landed `tables` to `job`, which is called with one stream for each.
 
-    `arrivals` names the column that tells when a table's rows came in. By it, the rows are cut into
-    `deliveries` of similar size. The job is stopped after each and resumed from its checkpoint.
+    A table's timestamp tells when its rows came in. By it, they are cut into `deliveries` of
+    similar size. The job is stopped after each and resumed from its checkpoint.
     """
     spark = landed.spark
     folder = scratch_folder(spark, "replay")
@@ -45,13 +45,14 @@ def replay(
 
     def prepare(spec: TableSpec) -> None:
         files.make_folder(f"{folder}/inbox/{spec.name}")
-        rows = _with_delivery(landed.read(spec), arrivals[spec], deliveries)
+        (arrival,) = [name for name, kind in spec.columns.items() if kind == "timestamp_ntz"]
+        rows = _with_delivery(landed.read(spec), arrival, deliveries)
         rows.write.partitionBy("delivery").parquet(f"{folder}/pending/{spec.name}")
 
-    concurrently(spark, prepare, arrivals)
-    writer = job(*[read_inbox(spark, f"{folder}/inbox/{spec.name}", spec) for spec in arrivals])
+    concurrently(spark, prepare, tables)
+    writer = job(*[read_inbox(spark, f"{folder}/inbox/{spec.name}", spec) for spec in tables])
     for delivery in range(deliveries):
-        for spec in arrivals:
+        for spec in tables:
             pending = f"{folder}/pending/{spec.name}/delivery={delivery}"
             if files.exists(pending):
                 files.move(pending, f"{folder}/inbox/{spec.name}/{delivery}")

@@ -1,4 +1,5 @@
 import json
+from pathlib import Path
 
 import pytest
 
@@ -66,6 +67,12 @@ def test_any_job_can_be_listed_and_run(spark, starload, small_dir, tmp_path):
     assert spark.read.parquet(f"{tmp_path}/result").count() == 100
 
 
+def test_the_job_list_is_up_to_date():
+    listed = (Path(__file__).parents[1] / "JOBS.md").read_text(encoding="utf-8")
+    for name, job in catalog.jobs().items():
+        assert f"[`{name}`]" in listed and catalog.summary(job) in listed
+
+
 def test_mistakes_end_with_a_message(starload, warehouse, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     assert "unknown dataset" in starload("query", warehouse.root, "--dataset", "x", code=2)[0]

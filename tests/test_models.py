@@ -12,6 +12,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from starload.datasets import NATIONAL_FACT, PLANT_FACT, UNIT, UNIT_FACT
+from starload.plain_sql import statement
+from starload.plans.models.causes import classify_outage_causes, refuelling_cycles
 from starload.plans.models.decomposition import (
     cheapest_split,
     detect_level_shifts,
@@ -23,15 +25,15 @@ from starload.plans.models.forecasts import (
     forecast_national_outage,
     forecast_plant_outage,
 )
+from starload.plans.models.imputation import impute_unit_outage
 from starload.plans.models.unit_outlook import (
     outage_state_outlook,
     predict_outage_start,
     predict_return_to_service,
 )
-from starload.plans.models.unit_readings import classify_outage_causes, impute_unit_outage
 from tests.awkward_tables import awkward_tables
 from tests.building import read_known, read_table, series
-from tests.comparing import assert_same_rows, rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 CUTOFF = pd.Timestamp(TRAINING_CUTOFF)
 UNIT_DAY = [*UNIT, "period"]
@@ -271,6 +273,27 @@ def test_causes_follow_from_depth_length_and_season(spark, land):
     assert rows_of(found.select("start_period", "cause")) == list(zip(shapes, causes))
 
 
+def test_every_episode_gets_exactly_one_cause(spark, data_dir):
+    found = classify_outage_causes(spark, data_dir).dropna(subset="cause")
+    episodes = run_sql(statement("outage_episodes"), data_dir)
+    shared = [name for name in episodes.column_names if name in found.columns]
+    assert_same_rows(found.select(*shared), episodes.select(shared))
+
+
+def test_a_refuelling_is_one_despite_unreported_days_but_not_across_a_clear_one(spark, land):
+    shapes = {
+        date(2021, 4, 1): [100.0] * 8 + [None, float("inf")] + [100.0] * 8,
+        date(2021, 10, 1): [100.0] * 8 + [-1.0] + [100.0] * 8,
+        date(2023, 4, 1): [100.0] * 20,
+    }
+    readings = [row for start, shape in shapes.items() for row in series(["p", ""], start, shape)]
+    found = refuelling_cycles(spark, land(fact_generator_outages=readings))
+    assert rows_of(found.drop(*UNIT)) == [
+        (date(2021, 4, 1), date(2021, 4, 18), 16 * 2400.0, None, date(2022, 10, 1)),
+        (date(2023, 4, 1), date(2023, 4, 20), 20 * 2400.0, 730, date(2025, 3, 31)),
+    ]
+
+
 @pytest.mark.parametrize(
     "job",
     [
@@ -282,6 +305,7 @@ def test_causes_follow_from_depth_length_and_season(spark, land):
         outage_state_outlook,
         predict_outage_start,
         predict_return_to_service,
+        refuelling_cycles,
         season_adjusted_unit_outage,
     ],
 )

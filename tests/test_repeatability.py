@@ -6,6 +6,7 @@ import pytest
 
 from starload.catalog import jobs
 from starload.plain_sql import has_statement
+from starload.session import concurrently
 from tests.building import LANDED_TABLES
 from tests.comparing import assert_same_rows
 
@@ -30,5 +31,7 @@ def scrambled_dir(sample_dir, tmp_path_factory) -> str:
 
 @pytest.mark.parametrize("name", REPEATABLE)
 def test_scrambled_tables_give_the_same_result(spark, sample_dir, scrambled_dir, name):
-    original, scrambled = (JOBS[name](spark, tables) for tables in (sample_dir, scrambled_dir))
-    assert_same_rows(scrambled.drop("feed_rows"), original.drop("feed_rows"))
+    def run(data_dir: str):
+        return JOBS[name](spark, data_dir).drop("feed_rows").toArrow()
+
+    assert_same_rows(*concurrently(spark, run, [scrambled_dir, sample_dir]))

@@ -12,7 +12,7 @@ from starload.datasets import FACILITY_FEED, GENERATOR_FEED
 from starload.plain_sql import statement
 from starload.storage.table import Table
 from starload.streaming import replay
-from starload.streaming.arrivals import DELIVERY_SESSIONS, matches_with_leftovers
+from starload.streaming.arrivals import DELIVERY_SESSIONS, UNIT_REPORTS, matches_with_leftovers
 from starload.streaming.readings import FLEET_TOTALS, OUTAGE_ALERTS
 from starload.streaming.replay import catch_up
 from tests.building import NOON, delivery, frame
@@ -108,6 +108,14 @@ def test_a_unit_record_is_unmatched_until_its_partner_arrives(spark, deliver, wa
     assert set(shared.iterdir()) == scratch_before
 
 
+def test_a_stream_goes_on_after_its_table_is_compacted(deliver, warehouse):
+    reports = warehouse.table("bronze", UNIT_REPORTS)
+    deliver("drop_repeats", [delivery(1, outage="5")])
+    reports.overwrite(reports.read())
+    deliver("drop_repeats", [delivery(2, outage="5"), delivery(3, outage="5.000")])
+    assert rows_of(reports.read().select("outage")) == [("5",), ("5.000",)]
+
+
 def test_a_table_refuses_a_stream_that_lost_its_checkpoint(deliver):
     deliver("drop_repeats", [delivery(1)])
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
