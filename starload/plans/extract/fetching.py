@@ -92,6 +92,7 @@ def _progress(answers: DataFrame, rules: PagingRules) -> DataFrame:
 def _next_requests(last_pages: DataFrame, rules: PagingRules, look_ahead: int) -> DataFrame:
     """The pages that each open run needs to reach the total that its last page announced."""
     offset, length = F.col("page_offset"), F.col("page_length")
+    last_pages = last_pages.withColumn("page_length", F.greatest(length, F.lit(1)))
 
     def pages_for(records: Column) -> Column:
         return F.ceil(records / length)

@@ -66,9 +66,9 @@ UNIT_REPORTS = TableSpec(
 
 
 def _slot(moment: Column, width: timedelta) -> Column:
-    """The number of the stretch of `width`, counted from 1970, in which `moment` falls."""
-    since_1970 = moment - F.lit("1970-01-01").cast("timestamp_ntz")
-    return F.floor(since_1970.cast("bigint") / width.total_seconds())
+    """The number of the stretch of `width`, counted from the year 1, in which `moment` falls."""
+    elapsed = moment - F.lit("0001-01-01").cast("timestamp_ntz")
+    return F.floor(elapsed.cast("bigint") / width.total_seconds())
 
 
 def match_feeds(

@@ -60,6 +60,12 @@ def test_the_service_needs_a_key_and_never_shows_it():
     assert ACCESS_KEY not in repr(fake_service(total=0))
 
 
+def test_a_recorded_page_length_of_zero_does_not_stall_the_run(spark, land):
+    page = answer(page_body([record()], 3), page_length=0)
+    report = extract_live_api(spark, land(refresh_runs=[(1, None, NOON, True)], api_pages=[page]))
+    assert rows_of(report.select("stop_reason", "records_kept")) == [("error", 1)]
+
+
 def test_only_runs_with_a_key_and_a_known_dataset_are_fetched(spark, land, warehouse):
     runs = [(1, None, NOON, True), (2, None, NOON, False), (3, "../gold", NOON, True)]
     body = page_body([record(), record()], 4)

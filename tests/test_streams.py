@@ -1,6 +1,6 @@
 """The streams under disorder, repeated batches and restarts."""
 
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -95,6 +95,13 @@ def test_a_late_record_joins_two_sessions(deliver, warehouse):
     assert sessions() == [(NOON, end, 3)]
 
 
+def test_a_silence_of_barely_over_48_hours_counts_also_across_1970(deliver, warehouse):
+    first = datetime(1969, 12, 31, 23, 59, 59, 500_000)
+    second = first + timedelta(hours=48, microseconds=1)
+    deliver("follow_sessions", [delivery(1, received_at=first), delivery(2, received_at=second)])
+    assert warehouse.report(DELIVERY_SESSIONS).read().count() == 2
+
+
 def test_a_unit_record_is_unmatched_until_its_partner_arrives(spark, deliver, warehouse):
     def matches():
         return rows_of(matches_with_leftovers(warehouse).select("unit_seq", "plant_seq"))
