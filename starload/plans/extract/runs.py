@@ -63,7 +63,8 @@ class Extract:
         """The kept records of all `runs`, or of some. `seq` is a record's place in its run."""
         kept = kept_pages(self.judged, self.runs() if runs is None else runs)
         page_key = ["run_id", "response_id"]
-        pages = self.parsed.join(kept.select(*page_key, "records_before"), page_key)
+        # Records take far more room than their files suggest, so they must not be broadcast.
+        pages = self.parsed.hint("merge").join(kept.select(*page_key, "records_before"), page_key)
         return (
             unnest_records(pages, "run_id", "page_offset", "dataset", "records_before")
             .withColumn("seq", F.col("records_before") + F.col("record_no"))

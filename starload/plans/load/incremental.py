@@ -14,7 +14,7 @@ from starload.operators.merging import latest, stack, upsert
 from starload.operators.modelling import build_dimension, build_fact, conform, keyed
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize, scratch_scope
-from starload.storage.table import Table
+from starload.storage.table import Draft, Table
 from starload.storage.warehouse import Warehouse
 
 BACKFILL_FIRST_DAY = date(2024, 9, 15)
@@ -23,8 +23,8 @@ BACKFILL_LAST_DAY = date(2024, 11, 30)
 _LOWEST_SEQ = -(2**63)
 
 
-def merge_newer(table: Table, records: DataFrame, months: Collection[str] | None = None) -> None:
-    """Merge typed `records` into a table that tracks `source_seq`: per key the highest seq wins.
+def stage_merge(table: Table, records: DataFrame, months: Collection[str] | None = None) -> Draft:
+    """Draft a merge of typed `records` into a table with `source_seq`: the highest seq wins a key.
 
     Rows without a `source_seq` lose to any record, and merging the same records again changes
     nothing. If `months` are given, which must cover the records, only those are rewritten.
@@ -32,7 +32,7 @@ def merge_newer(table: Table, records: DataFrame, months: Collection[str] | None
     incoming = records.withColumnRenamed("seq", "source_seq").select(*table.spec.columns)
     rivals = table.read(months).unionByName(incoming)
     rivals = rivals.withColumn("rank", F.coalesce("source_seq", F.lit(_LOWEST_SEQ)))
-    table.overwrite(latest(rivals, table.spec.key, ["rank"]), months)
+    return table.stage(latest(rivals, table.spec.key, ["rank"]), months)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
@@ -74,7 +74,7 @@ def merge_fact_incremental(
     records = keyed(conform(landed.read(FACILITY.feed)), FACILITY)
 
     plants.append(build_dimension(records).join(plants.read(), "facility_id", "left_anti"))
-    merge_newer(fact, records, fact.months_in(records))
+    fact.publish(stage_merge(fact, records, fact.months_in(records)))
     return fact.read()
 
 

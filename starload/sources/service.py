@@ -125,8 +125,9 @@ class RecordedService:
             .withColumn("tried", F.lag(passing_fault, default=True).over(in_order))
             .where("tried")
         )
+        # Bodies take far more room than their files suggest, so they must not be broadcast.
         return (
-            asked.join(answers.drop("dataset"), list(REQUEST_KEY), "left")
+            asked.join(answers.drop("dataset").hint("merge"), list(REQUEST_KEY), "left")
             .fillna({"attempt": 1})
             .withColumn("response_id", F.coalesce("response_id", _new_response_id()))
             .withColumn("page_length", F.coalesce("page_length", "asked"))

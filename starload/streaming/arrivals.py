@@ -91,8 +91,7 @@ def match_feeds(
         records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
         records = materialize(records, "records")
         # In this order, a repeated batch still finds its records new if the pairs are missing.
-        append_once(matches, _new_pairs(records), batch_id)
-        append_once(seen, records.where("is_new"), batch_id)
+        append_once({matches: _new_pairs(records), seen: records.where("is_new")}, batch_id)
 
     both_feeds = stack(
         keyed(conform(feed), FACILITY).withColumn("is_unit", F.lit(is_unit))
@@ -189,11 +188,10 @@ def drop_repeats(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Append each distinct report of the unit feed once, as raw text, when it is first seen."""
     reports = warehouse.table("bronze", UNIT_REPORTS)
 
-    @scratch_scope()
     def store(new: DataFrame, batch_id: int) -> None:
-        # Spark updates its state only as the batch is computed, so a repeat is computed too.
-        new = materialize(new, "new-reports")
-        append_once(reports, new, batch_id)
+        if not append_once({reports: new}, batch_id):
+            # Spark updates its state only as a batch is computed, so a repeat is computed too.
+            new.write.format("noop").mode("append").save()
 
     distinct = first_sightings(feed.select(*UNIT_REPORTS.columns))
     return distinct.writeStream.outputMode("update").foreachBatch(store)

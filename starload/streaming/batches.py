@@ -6,17 +6,24 @@ in the same step that publishes its rows, and does not take it twice.
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.session import concurrently
 from starload.storage.table import Draft, Table
 
 
-def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
-    if _is_new_batch(table, batch_id):
-        _publish_batch(table, table.stage_append(rows), batch_id)
+def append_once(additions: Mapping[Table, DataFrame], batch_id: int) -> bool:
+    """Write to the tables at once and publish in the given order. False if all had the batch."""
+    tables = [table for table in additions if _is_new_batch(table, batch_id)]
+    if tables:
+        drafts = concurrently(tables[0].spark, lambda to: to.stage_append(additions[to]), tables)
+        for table, draft in zip(tables, drafts):
+            _publish_batch(table, draft, batch_id)
+    return bool(tables)
 
 
 def overwrite_once(table: Table, rows: DataFrame, batch_id: int) -> None:

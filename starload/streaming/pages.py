@@ -13,7 +13,6 @@ from starload.operators.merging import upsert
 from starload.operators.modelling import conform
 from starload.operators.paging import last_answers
 from starload.operators.validation import failed_key_checks
-from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.sources.pages import OK, outline_pages, parse_pages, unnest_records
 from starload.storage.scratch import materialize, scratch_scope
@@ -95,8 +94,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, "page-batch")
         records = conform(unnest_records(batch.where(~refused), "response_id", "dataset"))
-        appends = [(silver, records), (quarantine, batch.where(refused))]
-        concurrently(warehouse.spark, lambda append: append_once(*append, batch_id), appends)
+        append_once({silver: records, quarantine: batch.where(refused)}, batch_id)
 
     return judged.writeStream.foreachBatch(store)
 
@@ -111,7 +109,7 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     @scratch_scope()
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, "page-batch")
-        append_once(log, batch, batch_id)
+        append_once({log: batch}, batch_id)
         runs = batch.select("run_id").distinct()
         # Run ids rise over time, so this bound lets the scan skip the log's older files.
         recent = log.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())

@@ -18,8 +18,9 @@ from starload.functions.values import period_among
 from starload.operators.merging import latest
 from starload.operators.modelling import build_dimension, conform, keyed, loadable
 from starload.operators.series import by_day
-from starload.plans.load.incremental import merge_newer
+from starload.plans.load.incremental import stage_merge
 from starload.plans.load.refresh import named_fact
+from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.warehouse import Warehouse
 from starload.streaming.replay import replay
@@ -60,8 +61,10 @@ def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(records: DataFrame, _batch_id: int) -> None:
         if months := fact.months_in(records):
-            merge_newer(plants, build_dimension(records))
-            merge_newer(fact, records, months)
+            merges = [(plants, build_dimension(records)), (fact, records, months)]
+            names, readings = concurrently(warehouse.spark, lambda each: stage_merge(*each), merges)
+            plants.publish(names)
+            fact.publish(readings)
 
     return keyed(loadable(conform(feed), GENERATOR), GENERATOR).writeStream.foreachBatch(store)
 
@@ -106,7 +109,7 @@ def raise_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     def store(records: DataFrame, _batch_id: int) -> None:
         if months := readings.months_in(records):
-            merge_newer(readings, records, months)
+            readings.publish(stage_merge(readings, records, months))
             settled = F.col("period") < F.lit(months[0]).cast("date")
             known = readings.read().dropna(subset="outage")
             last_settled = latest(known.where(settled), PLANTS.key, ["period"])

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.datasets import TableSpec
+from starload.datasets import API_PAGES, TableSpec
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage.files import Files
@@ -46,7 +46,8 @@ def replay(
     def prepare(spec: TableSpec) -> None:
         files.make_folder(f"{folder}/inbox/{spec.name}")
         (arrival,) = [name for name, kind in spec.columns.items() if kind == "timestamp_ntz"]
-        rows = _with_delivery(landed.read(spec), arrival, deliveries)
+        rows = landed.pages() if spec is API_PAGES else landed.read(spec)
+        rows = _with_delivery(rows, arrival, deliveries)
         rows.write.partitionBy("delivery").parquet(f"{folder}/pending/{spec.name}")
 
     concurrently(spark, prepare, tables)
