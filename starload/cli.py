@@ -10,6 +10,7 @@ import sys
 import time
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +29,7 @@ from starload.plans.load.refresh import LOADED, refresh_dataset
 from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, plants_by_name, query_dataset
 from starload.session import build_session
 from starload.sources.page_files import read_page_files
-from starload.sources.service import DEFAULT_FREQUENCY, HttpService
+from starload.sources.service import DEFAULT_CONNECTIONS, DEFAULT_FREQUENCY, HttpService
 from starload.storage.publishing import resume_load
 from starload.storage.warehouse import Warehouse
 from starload.streaming.replay import catch_up
@@ -42,7 +43,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.getLogger("starload").setLevel(logging.INFO)
     try:
         return options.command(options) or 0
-    except ValueError as problem:
+    except (ValueError, AnalysisException) as problem:
         print(f"starload: {problem}", file=sys.stderr)
         return 2
 
@@ -74,7 +75,8 @@ def _refresh(options: argparse.Namespace) -> int:
 def _fetch(
     options: argparse.Namespace, warehouse: Warehouse, dataset: DatasetSpec, rules: PagingRules
 ) -> DataFrame:
-    service = HttpService(options.url, os.environ.get(ACCESS_KEY_VARIABLE, ""), options.frequency)
+    key = os.environ.get(ACCESS_KEY_VARIABLE, "")
+    service = HttpService(options.url, key, options.frequency, connections=options.connections)
     run = warehouse.spark.range(1).select(
         F.lit(time.time_ns() // 1_000_000).alias("run_id"), F.lit(dataset.name).alias("dataset")
     )
@@ -88,17 +90,17 @@ def _query(options: argparse.Namespace) -> None:
     request = DataRequest(
         options.dataset, options.limit, options.offset, options.period, options.facility_id
     )
-    _print_rows(query_dataset(_open(options), request).sort("row_no"))
+    _print_rows(query_dataset(_open_existing(options), request).sort("row_no"))
 
 
 def _facilities(options: argparse.Namespace) -> None:
     """Print all plants by name."""
-    _print_rows(plants_by_name(_open(options)).sort("row_no"))
+    _print_rows(plants_by_name(_open_existing(options)).sort("row_no"))
 
 
 def _restore(options: argparse.Namespace) -> None:
     """Serve an earlier version of a dataset's fact again; by default the one before the last."""
-    fact = _open(options).gold(dataset_named(options.dataset).fact)
+    fact = _open_existing(options).gold(dataset_named(options.dataset).fact)
     number = fact.version().number - 1 if options.version is None else options.version
     fact.restore(number)
     print(f"{fact.spec.name} holds the rows of version {number} again")
@@ -106,7 +108,7 @@ def _restore(options: argparse.Namespace) -> None:
 
 def _unused(options: argparse.Namespace) -> None:
     """List the folders that only old table versions need. Nothing is removed."""
-    for location in _open(options).unused_locations(options.versions_kept):
+    for location in _open_existing(options).unused_locations(options.versions_kept):
         print(location)
 
 
@@ -147,6 +149,13 @@ def _open(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _open_existing(options: argparse.Namespace) -> Warehouse:
+    warehouse = _open(options)
+    if not warehouse.exists():
+        raise ValueError(f"there is no warehouse at {warehouse.root}; `starload init` makes one")
+    return warehouse
+
+
 def _print_rows(rows: DataFrame) -> None:
     for row in rows.toLocalIterator():
         print(json.dumps(row.asDict(), default=str, ensure_ascii=False))
@@ -171,6 +180,7 @@ def _parser() -> argparse.ArgumentParser:
     option("--url", help=f"the live service; its key is read from {ACCESS_KEY_VARIABLE}")
     option("--pages", help="a folder of landed page files to load instead")
     option("--frequency", default=DEFAULT_FREQUENCY)
+    option("--connections", type=int, default=DEFAULT_CONNECTIONS, help="requests at a time")
     option("--offset", type=int, default=0, help="records to skip")
     option("--page-length", type=int, default=DEFAULT_PAGE_LENGTH)
     option("--max-rows", type=int, help="request no page from this offset on")

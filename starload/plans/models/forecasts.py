@@ -20,6 +20,7 @@ from starload.operators.regression import (
 )
 from starload.operators.series import by_day, day_number, days_since, known_readings
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
 
 TRAINING_CUTOFF = date(2024, 7, 1)
 NATIONAL_HORIZON_DAYS = 184
@@ -105,6 +106,13 @@ def forecast_plant_outage(
             F.when(now < _EASING * F.col("before"), -1).otherwise(band(F.col("age"), _AGE_BANDS)),
         )
     )
+
+    # Weighing a plant by the inverse of its typical error keeps the largest from ruling the fit.
+    seen_in_time = F.date_add("period", PLANT_HORIZON_DAYS) < date_literal(cutoff)
+    typical_error = F.sqrt(F.avg(F.when(seen_in_time, (actual - now) ** 2)).over(whole_plant))
+    readings = readings.withColumn("weight", 1 / (typical_error + _ERROR_FLOOR_MW))
+    readings = materialize(readings.drop("outage", "before", "age"), "plant-days")
+
     phases = range(-1, len(_AGE_BANDS) + 1)
     features = [
         F.lit(1.0),
@@ -113,12 +121,8 @@ def forecast_plant_outage(
         *[now * wave for wave in waves(2)],
         *[F.when(F.col("phase") == phase, now).otherwise(0.0) for phase in phases],
     ]
-
-    # Weighing a plant by the inverse of its typical error keeps the largest from ruling the fit.
-    seen_in_time = F.date_add("period", PLANT_HORIZON_DAYS) < date_literal(cutoff)
     training = readings.where(seen_in_time & actual.isNotNull())
-    typical_error = F.sqrt(F.avg((actual - now) ** 2).over(whole_plant))
-    change = fit_linear(training, features, actual - now, 1 / (typical_error + _ERROR_FLOOR_MW))
+    change = fit_linear(training, features, actual - now, F.col("weight"))
 
     tested = readings.where(F.col("period") >= date_literal(cutoff))
     return tested.select("facility_id", "period", _as_forecast(now + change), actual)

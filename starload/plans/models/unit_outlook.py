@@ -27,6 +27,7 @@ from starload.operators.series import (
 )
 from starload.plans.models.forecasts import TRAINING_CUTOFF
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
 
 STATES = ("clear", "minor", "major")
 MAJOR_OUTAGE_MW = 250
@@ -143,7 +144,8 @@ def predict_outage_start(
             "went_out": (days_until(outage > 0, UNIT) <= RISK_HORIZON_DAYS).eqNullSafe(True),
         }
     )
-    clear = clear.where(outage <= 0)
+    clear = clear.where(outage <= 0).select(*UNIT_FACT.key, "start_rate", "fuel_age", "went_out")
+    clear = materialize(clear, "clear-days")
 
     is_due = (F.col("fuel_age") > _FUEL_CYCLE_DAYS).cast("double")
     features = [F.lit(1.0), F.log("start_rate"), *waves(1, 2, 4), is_due]
@@ -172,7 +174,7 @@ def predict_return_to_service(
             "actual_days": days_until(outage <= 0, UNIT),
         }
     )
-    out = out.where(outage > 0)
+    out = materialize(out.where(outage > 0), "outage-days")
 
     depth = outage / F.greatest("highest", outage)
     is_creeping_up = (outage >= before) & (outage > 1.15 * F.col("earlier")) & (age > 0)

@@ -20,6 +20,7 @@ from starload.plans.serve.views import (
     dataset_rows,
     newest_first,
 )
+from starload.session import broadcast_limit
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
 
@@ -27,8 +28,8 @@ VALID = "ok"
 
 _FILTERS = ("period", "facility_id")
 
-# Up to this many wanted positions, of about 40 bytes each, are sent to every task.
-_BROADCAST_POSITIONS = 1_000_000
+# The size of one wanted position: a request id, a row number and the position itself.
+_POSITION_BYTES = 32
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -83,8 +84,8 @@ def serve_requests(star: Star, requests: DataFrame) -> DataFrame:
     position = (F.col("page_start") + F.col("row_no") - 1).alias("position")
     wanted = pages.withColumn("row_no", row_no).select("request_id", "row_no", position)
     # Spark's own size estimate ignores the explosion, so the positions are counted.
-    positions = pages.agg(F.sum("page_rows")).first()[0] or 0
-    strategy = "broadcast" if positions <= _BROADCAST_POSITIONS else "merge"
+    size = (pages.agg(F.sum("page_rows")).first()[0] or 0) * _POSITION_BYTES
+    strategy = "broadcast" if size <= broadcast_limit(pages.sparkSession) else "merge"
     served = wanted.hint(strategy).join(listed, "position")
     return served.select("request_id", "row_no", *SERVED_COLUMNS)
 

@@ -1,4 +1,4 @@
-"""A Spark session with settings that suit the jobs. Any other session gives the same results."""
+"""The Spark session: settings that suit the jobs, its size estimates, and concurrent actions."""
 
 from __future__ import annotations
 
@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# These affect speed only. Any other session gives the same results.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -52,9 +53,14 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes that the session lets a join broadcast; negative if it allows none."""
+    return spark._jconf.autoBroadcastJoinThreshold()
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark would broadcast `rows` in a join. Nothing is read to find out."""
-    return estimated_bytes(rows) <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
 
 
 def concurrently(

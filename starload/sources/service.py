@@ -26,6 +26,7 @@ RETRY_STATUSES = (500, 502, 503, 504)
 MAX_ATTEMPTS = 2
 
 DEFAULT_FREQUENCY = "daily"
+DEFAULT_CONNECTIONS = 8
 
 REQUEST_KEY = ("run_id", "page_offset")
 REQUEST_COLUMNS = ("run_id", "dataset", "page_offset", "page_length")
@@ -53,7 +54,7 @@ class HttpService:
     frequency: str = DEFAULT_FREQUENCY
     timeout_seconds: float = 10.0
     retry_pause_seconds: float = 1.0
-    connections: int = 8
+    connections: int = DEFAULT_CONNECTIONS
     open_session: Callable[[], requests.Session] = requests.Session
 
     def __post_init__(self) -> None:

@@ -25,6 +25,9 @@ class Warehouse:
         self.spark = spark
         self.root = root or scratch_folder(spark, "warehouse")
 
+    def exists(self) -> bool:
+        return not set(LAYERS).isdisjoint(Files(self.spark, self.root).names(self.root))
+
     def table(self, layer: str, spec: TableSpec) -> Table:
         return Table(self.spark, f"{self.root}/{layer}/{spec.name}", spec)
 

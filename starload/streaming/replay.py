@@ -19,7 +19,9 @@ DELIVERIES = 3
 
 def read_inbox(spark: SparkSession, folder: str, spec: TableSpec) -> DataFrame:
     """A stream of the Parquet files that appear anywhere below `folder`."""
-    return spark.readStream.schema(spec.ddl).option("recursiveFileLookup", "true").parquet(folder)
+    # By default Spark skips a file that was written a week before the newest one it has seen.
+    reader = spark.readStream.options(recursiveFileLookup=True, maxFileAge="36500d")
+    return reader.schema(spec.ddl).parquet(folder)
 
 
 def catch_up(writer: DataStreamWriter, checkpoint: str) -> None:

@@ -36,7 +36,7 @@ def test_refresh_query_and_restore(spark, starload, warehouse, tmp_path, monkeyp
     assert column(starload("refresh", root, "--pages", pages), "outcome") == ["loaded"]
     assert column(starload("query", root, "--facility-id", "p2"), "outage") == [2.0]
 
-    monkeypatch.setattr(cli, "HttpService", lambda *_: fake_service(total=3))
+    monkeypatch.setattr(cli, "HttpService", lambda *_, **__: fake_service(total=3))
     starload("refresh", root, "--url", URL)
     assert column(starload("query", root, "--offset", 1), "facility_id") == ["1", "2"]
     assert column(starload("facilities", root), "facility_id") == ["p1", "p2", "0", "1", "2"]
@@ -49,7 +49,7 @@ def test_refresh_query_and_restore(spark, starload, warehouse, tmp_path, monkeyp
 
 
 def test_a_refresh_that_is_cut_short_loads_nothing_by_default(starload, warehouse, monkeypatch):
-    monkeypatch.setattr(cli, "HttpService", lambda *_: fake_service(9, faults={5: [404]}))
+    monkeypatch.setattr(cli, "HttpService", lambda *_, **__: fake_service(9, faults={5: [404]}))
     lines = starload("refresh", warehouse.root, "--url", URL, "--page-length", 5, code=1)
     assert (column(lines, "outcome"), column(lines, "reason")) == (["rejected"], ["error"])
 
@@ -77,4 +77,6 @@ def test_mistakes_end_with_a_message(starload, warehouse, monkeypatch):
     monkeypatch.delenv(cli.ACCESS_KEY_VARIABLE, raising=False)
     assert "unknown dataset" in starload("query", warehouse.root, "--dataset", "x", code=2)[0]
     assert "unknown job" in starload("run", "nothing", "nowhere", code=2)[0]
+    assert "no warehouse" in starload("query", warehouse.root, code=2)[0]
+    assert "does not exist" in starload("run", "outage_episodes", warehouse.root, code=2)[-1]
     assert "access key" in starload("refresh", warehouse.root, "--url", URL, code=2)[0]

@@ -5,7 +5,8 @@ import pytest
 from starload.datasets import API_PAGES, FACILITY, REFRESH_RUNS
 from starload.operators.paging import PagingRules
 from starload.plans.extract import fetching
-from starload.plans.extract.fetching import extract_live_api, fetch_runs
+from starload.plans.extract.fetching import configured_service, extract_live_api, fetch_runs
+from starload.sources.landed import Landed
 from starload.sources.service import HttpService
 from tests.building import NOON, answer, frame, page_body, record
 from tests.comparing import rows_of
@@ -60,6 +61,13 @@ def test_the_service_needs_a_key_and_never_shows_it():
     assert ACCESS_KEY not in repr(fake_service(total=0))
 
 
+def test_a_session_that_names_the_live_service_uses_it(spark, empty_dir, monkeypatch, request):
+    monkeypatch.setenv(fetching.ACCESS_KEY_VARIABLE, ACCESS_KEY)
+    spark.conf.set(fetching.SERVICE_URL_SETTING, URL)
+    request.addfinalizer(lambda: spark.conf.unset(fetching.SERVICE_URL_SETTING))
+    assert configured_service(Landed(spark, empty_dir)) == HttpService(URL, ACCESS_KEY)
+
+
 def test_a_recorded_page_length_of_zero_does_not_stall_the_run(spark, land):
     page = answer(page_body([record()], 3), page_length=0)
     report = extract_live_api(spark, land(refresh_runs=[(1, None, NOON, True)], api_pages=[page]))

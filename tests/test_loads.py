@@ -221,3 +221,9 @@ def test_staging_replaces_earlier_content_and_keeps_types(spark):
         database.stage(frame(spark, PLANT_FACT, rows), PLANT_FACT)
     staged = database.read_staged(spark, PLANT_FACT)
     assert (dict(staged.dtypes), rows_of(staged)) == (PLANT_FACT.columns, readings)
+
+
+def test_staging_fails_on_a_day_that_the_database_would_shift(spark):
+    reading = frame(spark, PLANT_FACT, [(date(1582, 10, 10), "p", 1.0)])
+    with pytest.raises(Exception, match="October 1582"):
+        embedded_database(spark).stage(reading, PLANT_FACT)

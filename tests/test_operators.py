@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from starload.operators import clustering
 from starload.operators.components import component_roots
 from starload.operators.neighbours import nearest_neighbours
 from starload.operators.ordering import (
@@ -81,6 +82,13 @@ def test_neighbours_are_exact_without_tolerance_even_in_a_crowded_cell(spark):
     assert not found.duplicated(["id", "peer"]).any()
 
 
+def test_a_cluster_that_starts_empty_takes_the_farthest_point(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: np.array([[0.0], [-99.0]]))
+    points = spark.createDataFrame([([0.0],), ([2.0],), ([10.0],)], "vector array<double>")
+    found = rows_of(clustering.k_means(points, clusters=2))
+    assert found == [([0.0], 0, 1.0), ([2.0], 0, 1.0), ([10.0], 1, 0.0)]
+
+
 def test_a_linear_fit_recovers_a_line_despite_a_useless_feature(spark):
     x = F.col("id") - 50
     points = spark.range(101).withColumn("y", 3 + 2 * x)

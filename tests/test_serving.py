@@ -86,10 +86,7 @@ def test_a_warehouse_reads_only_the_months_that_a_page_needs(spark, warehouse, l
     assert rows_of(page.select("row_no", "outage")) == [(1, 133.0), (2, 132.0)]
 
 
-def test_requests_too_many_to_broadcast_get_the_same_pages(
-    spark, awkward_dir, monkeypatch, large_tables
-):
-    monkeypatch.setattr(batch, "_BROADCAST_POSITIONS", 0)
+def test_requests_too_many_to_broadcast_get_the_same_pages(spark, awkward_dir, large_tables):
     expected = run_sql(statement("serve_data_requests"), awkward_dir)
     assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
 

@@ -1,5 +1,6 @@
 """The streams under disorder, repeated batches and restarts."""
 
+import os
 from datetime import date, datetime, timedelta
 from pathlib import Path
 
@@ -123,6 +124,16 @@ def test_a_stream_goes_on_after_its_table_is_compacted(deliver, warehouse):
     assert rows_of(reports.read().select("outage")) == [("5",), ("5.000",)]
 
 
+def test_a_file_written_long_ago_is_still_read(spark, deliver, warehouse, tmp_path):
+    deliver("drop_repeats", [delivery(1)])
+    backlog = tmp_path / GENERATOR_FEED.name / "backlog"
+    frame(spark, GENERATOR_FEED, [delivery(2, outage="5")]).write.parquet(str(backlog))
+    for file in backlog.iterdir():
+        os.utime(file, (NOON.timestamp(), NOON.timestamp()))
+    deliver("drop_repeats")
+    assert warehouse.table("bronze", UNIT_REPORTS).read().count() == 2
+
+
 def test_a_table_refuses_a_stream_that_lost_its_checkpoint(deliver):
     deliver("drop_repeats", [delivery(1)])
     with pytest.raises(StreamingQueryException, match="another checkpoint"):
