@@ -63,7 +63,8 @@ def export_monthly_files(
 ) -> DataFrame:
     """Publish the named plant readings as CSV, one folder per month, and return them as read back.
 
-    A later export to the same `target` replaces this one, all months at once.
+    A later export to the same `target` replaces this one, all months at once. `Table.locations`
+    lists the folders of the current export.
     """
     export = Table(spark, target or scratch_folder(spark, "export"), PLANT_READINGS, LOSSLESS_CSV)
     export.overwrite(dataset_rows(Landed(spark, data_dir), FACILITY.name))
