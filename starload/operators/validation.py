@@ -42,7 +42,7 @@ def incomplete_records() -> Column:
     return F.when(F.exists(records, in_doubt), incomplete)
 
 
-def failed_key_checks(sample_rate: float = 1.0) -> Column:
+def count_incomplete(sample_rate: float = 1.0) -> Column:
     """For a row of `parse_pages`: how many records in a sample of it lack a required key."""
     failing = incomplete_records()["record_no"]
     if sample_rate != 1:

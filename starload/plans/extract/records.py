@@ -11,7 +11,7 @@ from starload.datasets import API_PAGES, TableSpec
 from starload.functions.json_text import is_json_object
 from starload.operators.joins import spread_join
 from starload.operators.sampling import draw_positions, sample_size
-from starload.operators.validation import failed_key_checks, incomplete_records
+from starload.operators.validation import count_incomplete, incomplete_records
 from starload.sources.landed import Landed
 from starload.sources.page_files import land_page_files, read_page_files
 from starload.sources.pages import OK, parse_pages
@@ -77,7 +77,7 @@ def spot_check(pages: DataFrame, rate: float = SPOT_CHECK_RATE) -> DataFrame:
     checked = (
         parse_pages(pages)
         .where("readable")
-        .withColumn("failed", failed_key_checks(rate))
+        .withColumn("failed", count_incomplete(rate))
         .select(
             "response_id",
             "run_id",
@@ -107,7 +107,7 @@ def spot_check_escape_risk(
     """
     size, bad, unseen = F.col("page_records"), F.col("bad"), F.col("unseen")
     pages = parse_pages(Landed(spark, data_dir).pages())
-    pages = materialize(pages.select("run_id", size, failed_key_checks().alias("bad")), "checked")
+    pages = materialize(pages.select("run_id", size, count_incomplete().alias("bad")), "checked")
     samples = [
         F.struct(F.lit(float(rate)).alias("rate"), (size - sample_size(size, rate)).alias("unseen"))
         for rate in rates

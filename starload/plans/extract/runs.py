@@ -18,7 +18,7 @@ from starload.operators.paging import (
     kept_pages,
     summarise_runs,
 )
-from starload.operators.validation import failed_key_checks, page_fault
+from starload.operators.validation import count_incomplete, page_fault
 from starload.sources.landed import Landed
 from starload.sources.pages import outline_pages, parse_pages, unnest_records
 from starload.storage.scratch import materialize
@@ -81,7 +81,7 @@ def extract(
     With a `sample_rate` below 1, only that share of each page's records is checked.
     """
     rejection = first_match(
-        {"missing_keys": failed_key_checks(sample_rate) > 0, "bad_total": F.col("bad_total")}
+        {"missing_keys": count_incomplete(sample_rate) > 0, "bad_total": F.col("bad_total")}
     )
     checks = [rejection.alias("rejection"), page_fault().alias("fault")]
     parsed = parse_pages(pages).select(*OUTLINE_COLUMNS, "dataset", "records", *checks)

@@ -12,7 +12,7 @@ from starload.operators.joins import spread_join
 from starload.operators.merging import upsert
 from starload.operators.modelling import conform
 from starload.operators.paging import last_answers
-from starload.operators.validation import failed_key_checks
+from starload.operators.validation import count_incomplete
 from starload.sources.landed import Landed
 from starload.sources.pages import OK, outline_pages, parse_pages, unnest_records
 from starload.storage.scratch import materialize, scratch_scope
@@ -83,7 +83,7 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             "timeout": F.col("status").isNull(),
             "http_error": F.col("status") != OK,
             "not_json": ~F.col("is_json"),
-            "missing_keys": failed_key_checks() > 0,
+            "missing_keys": count_incomplete() > 0,
         }
     )
     refused = F.col("reason").isNotNull()

@@ -77,6 +77,14 @@ def test_runs_that_are_cut_short_can_be_discarded(spark):
     ]
 
 
+def test_a_sampled_check_rejects_only_the_runs_whose_bad_record_it_draws(spark):
+    half_bad = page_body([record(), {"outage": 100}], 2)
+    pages = [answer(half_bad, run_id=number, response_id=number) for number in range(200)]
+    runs = extract(frame(spark, API_PAGES, pages), sample_rate=0.5).runs()
+    (_, rejected), (_, passed) = rows_of(runs.groupBy("stop_reason").count())
+    assert rejected + passed == 200 and 70 < rejected < 130
+
+
 def test_a_retry_replaces_the_attempt_before_it(spark):
     rows = run_of([page(), OUTAGE]) + run_of([page(), page(3)])
     assert endings(spark, rows[::-1], PagingRules()) == [("short", 13)]
