@@ -16,6 +16,9 @@ from starload.llm.jobs import pack_documents, rank_by_labels, read_table
 from starload.llm.repeated_passages import RepeatedPassages
 from starload.storage.scratch import materialize
 
+# Fifty words of four letters and a space, so that any longer passage of prose is caught.
+PASSAGE_BYTES = 250
+
 
 def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that a ranking learnt from the folder's `labels` rejects.
@@ -44,11 +47,11 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out every passage of 400 bytes that occurs twice, and bring `n_chars` up to date.
+    """Cut out every passage of `PASSAGE_BYTES` that occurs twice, and bring `n_chars` up to date.
 
     A document of which nothing is left goes. Null and empty texts stay as they are.
     """
-    left = RepeatedPassages().remove(docs)
+    left = RepeatedPassages(PASSAGE_BYTES).remove(docs)
     if "n_chars" not in left.columns:
         return left
     return left.withColumn("n_chars", F.coalesce(F.length("text"), "n_chars"))
