@@ -19,6 +19,7 @@ FEATURES = (
     "previous_link_density",
     "next_words",
     "next_link_density",
+    "before_title",
     "is_title",
     "in_furniture",
     "in_content",
@@ -51,6 +52,10 @@ FURNITURE_WORDS = frozenset(
 )
 CONTENT_TAGS = frozenset({"article", "main"})
 
+# A word counts once for its container. It counts more in a content element or beside the title,
+# decisively in a content element with the title, and less for the container's parent.
+_HINT_CREDIT, _LEAD_CREDIT, _INDIRECT_CREDIT = 4, 1000, 0.7
+
 # Class names that describe the layout or the topic of a page, and not the element's role.
 _DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
 
@@ -110,9 +115,18 @@ def text_blocks(html: str) -> list[tuple]:
     page.mark_furniture()
     page.mark_core()
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
+    holders = enumerate(block.element for block in page.blocks)
+    title = next((at for at, holder in holders if holder.tag == "h1" and not holder.furniture), 0)
     return [
-        (block.text, *own, *before, *after, *block.element.marks())
-        for block, before, own, after in zip(page.blocks, shapes, shapes[1:], shapes[2:])
+        (
+            block.text,
+            *shapes[at + 1],
+            *shapes[at],
+            *shapes[at + 2],
+            int(at < title),
+            *block.element.marks(),
+        )
+        for at, block in enumerate(page.blocks)
     ]
 
 
@@ -146,36 +160,37 @@ class _Page:
         self._end_block()
 
     def mark_furniture(self) -> None:
-        """Pass the marks inwards, except from a wrapper around the lead and most of the words."""
+        """Pass the marks inwards, except from what wraps the page's lead and its content."""
         for block in self.blocks:
             block.element.words += block.plain_words
         for element in reversed(self.elements[1:]):
             element.parent.words += element.words
             element.parent.holds_lead |= element.holds_lead
         for element in self.elements[1:]:
-            wrapper = element.holds_lead and 2 * element.words > self.elements[0].words
+            is_large = 2 * element.words > self.elements[0].words
+            wrapper = element.holds_lead and (is_large or element.tag in CONTENT_TAGS)
             element.furniture = element.parent.furniture or (element.furniture and not wrapper)
 
     def mark_core(self) -> None:
-        """Words count for their article or main element, or else for those just above them."""
+        """Mark the element that gets most credit for the words outside links and furniture."""
         regions: dict[_Element, _Element | None] = {self.elements[0]: None}
         for element in self.elements[1:]:
             outer = regions[element.parent]
             opens = element.tag in CONTENT_TAGS and (outer is None or outer.tag == "main")
             regions[element] = element if opens else outer
 
-        marked, unmarked = Counter(), Counter()
+        credit, titled = Counter(), {each.parent for each in self.elements if each.tag == "h1"}
         for block in self.blocks:
-            if block.element.furniture or not block.plain_words:
+            holder, words = block.element, 0 if block.element.furniture else block.plain_words
+            if region := regions[holder]:
+                credit[region] += words * (_LEAD_CREDIT if region.holds_lead else _HINT_CREDIT)
                 continue
-            if region := regions[block.element]:
-                marked[region] += block.plain_words
-            holder = block.element
             if holder.tag not in ("", "body", "div", "section", "td"):
                 holder = holder.parent
-            unmarked[holder] += block.plain_words
-            unmarked[holder.parent or holder] += block.plain_words * 0.7
-        for core, _ in (marked or unmarked).most_common(1):
+            under_title = holder in titled and block.element.tag == "p"
+            credit[holder] += words * (_HINT_CREDIT if under_title else 1)
+            credit[holder.parent or holder] += words * _INDIRECT_CREDIT
+        for core, _ in credit.most_common(1):
             for element in self.elements:
                 element.in_core = element is core or bool(element.parent and element.parent.in_core)
 

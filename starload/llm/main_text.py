@@ -41,7 +41,7 @@ def page_blocks(pages: DataFrame, carried: Sequence[Column | str]) -> DataFrame:
     return map_values(pages, carried, text_of("html"), flatten, results)
 
 
-def fit_block_tree(labelled: DataFrame, max_depth: int = 6, max_pages: int = 2000) -> Split | bool:
+def fit_block_tree(labelled: DataFrame, max_depth: int = 7, max_pages: int = 2000) -> Split | bool:
     """Learn which blocks are main text from at most `max_pages` different pages, drawn by hash.
 
     `labelled` has each page's `html` and its main `text`, one block to a line; nulls count as
@@ -57,7 +57,9 @@ def fit_block_tree(labelled: DataFrame, max_depth: int = 6, max_pages: int = 200
     try:
         if examples.isEmpty():
             raise ValueError("the labelled pages have no text to learn from")
-        learner = DecisionTreeClassifier(maxDepth=max_depth, minInstancesPerNode=5, seed=0)
+        learner = DecisionTreeClassifier(
+            maxDepth=max_depth, maxBins=256, minInstancesPerNode=10, seed=0
+        )
         return _copy_tree(learner.fit(examples)._java_obj.rootNode())
     finally:
         examples.unpersist()

@@ -70,6 +70,12 @@ def test_the_core_is_the_container_with_most_text():
     assert list(feature(html, "in_core").values()) == [0, 1, 1, 1]
 
 
+def test_a_titled_text_outweighs_a_longer_one_and_a_teaser_does_not():
+    titled, long = "<h1>title</h1><p>two words</p>", "<div><p>one two three four five</p></div>"
+    assert feature(f"<div>{titled}</div>{long}", "in_core")["two words"]
+    assert not feature(f"<article>teaser</article>{long}", "in_core")["teaser"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;#!-ap", "<a href>", "<li>", "</p>", "<script"])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
