@@ -1,20 +1,21 @@
 """k-means whose result depends on the points alone, not on how they are partitioned.
 
-The starting centres are learnt from a sample of fixed size, chosen by hash. Lloyd's steps over all
-points then run as Spark aggregations.
+Several starts take their first Lloyd's steps side by side, and the most compact goes on until it
+settles. Every step is a Spark aggregation over all points.
 """
 
 from __future__ import annotations
 
+import warnings
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.functions.values import array_literal
 
-_SEED_SAMPLE = 2048
-_SEED_STARTS = 8
-_SEED_STEPS = 50
+_STARTS = 8
+_TRIAL_STEPS = 5
 _MAX_STEPS = 100
 
 # Clusters count as settled once no more than this share of the points would still move.
@@ -59,24 +60,36 @@ def k_means(points: DataFrame, clusters: int) -> DataFrame:
     """Add `cluster_no` and the `squared_distance` of each `vector` from its cluster's mean.
 
     No cluster is empty; there are fewer than `clusters` only if fewer different vectors exist.
-    `points` is read once per step, so it should be stored.
+    `points` is read once per step, so it should be stored. Warns if the clusters do not settle.
     """
-    sample, weights = sample_vectors(points, _SEED_SAMPLE)
+    seeds, _ = sample_vectors(points, _STARTS * clusters)
     centres = means = np.zeros((1, 1))
-    if len(sample):
-        centres, means = _settle(points, _starting_centres(sample, weights, clusters))
+    if len(seeds):
+        centres, means = _settle(points, _starting_centres(points, seeds, clusters))
     cluster_no = _nearest(centres)
     return points.withColumn("cluster_no", cluster_no).withColumn(
         "squared_distance", _distances(means)[F.col("cluster_no")]
     )
 
 
-def _starting_centres(sample: np.ndarray, weights: np.ndarray, clusters: int) -> np.ndarray:
-    """The best of several runs on the sample."""
-    draw = np.random.default_rng(0)
-    starts = [draw.permutation(sample)[:clusters] for _ in range(_SEED_STARTS)]
-    runs = [refine_centres(sample, weights, start, _SEED_STEPS) for start in starts]
-    return min(runs, key=lambda run: round(squared_distances(sample, run).min(axis=1) @ weights, 9))
+def _starting_centres(points: DataFrame, seeds: np.ndarray, clusters: int) -> np.ndarray:
+    """Where the best of several starts from different `seeds` is after a few steps."""
+    clusters, width = min(clusters, len(seeds)), seeds.shape[1]
+    starts = np.resize(seeds, (_STARTS, clusters, width))
+    mean = F.array(*[F.avg(F.col("vector")[axis]) for axis in range(width)])
+    for _ in range(_TRIAL_STEPS):
+        own = F.slice("distances", F.col("start") * clusters + 1, clusters)
+        tried = (
+            points.withColumn("distances", _distances(starts.reshape(-1, width)))
+            .withColumn("start", F.explode(F.sequence(F.lit(0), F.lit(_STARTS - 1))))
+            .groupBy("start", F.array_position(own, F.array_min(own)) - 1)
+        )
+        spreads = np.zeros(_STARTS)
+        for start, cluster, centre, spread in tried.agg(mean, F.sum(F.array_min(own))).collect():
+            starts[start, cluster] = centre
+            spreads[start] += spread
+    # Starts that differ only by the order of summing count as equal.
+    return starts[np.isclose(spreads, spreads.min(), rtol=1e-9, atol=1e-12).argmax()]
 
 
 def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -97,6 +110,8 @@ def _settle(points: DataFrame, centres: np.ndarray) -> tuple[np.ndarray, np.ndar
         if np.allclose(means, centres, rtol=0, atol=1e-12):
             break
         earlier, centres = result
+    else:
+        warnings.warn(f"the clusters have not settled in {_MAX_STEPS} steps", stacklevel=3)
     return result
 
 

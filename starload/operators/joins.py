@@ -18,8 +18,8 @@ PART_ROWS = 50_000
 
 _SAMPLED_ROWS_PER_PART = 25
 
-# Only so many of the hottest keys are cut, which bounds the broadcast. All others join as usual.
-_MAX_HOT_KEYS = 10_000
+# A key is hot only if it also fills this share of an even partition, which bounds their number.
+_HOT_SHARE = 0.25
 
 
 def spread_join(
@@ -29,7 +29,7 @@ def spread_join(
     how: str = "inner",
     counted_in: DataFrame | None = None,
 ) -> DataFrame:
-    """`rows.join(lookup, key, how)` for a `lookup` with one row per key: inner or any left join.
+    """`rows.join(lookup, key, how)` for a `lookup` with few rows per key: inner or any left join.
 
     Unless Spark is going to broadcast the lookup, the rows of hot keys are salted and their lookup
     rows repeated for every salt. Hot keys are found in a sample of `rows`, or of `counted_in` if
@@ -44,8 +44,10 @@ def spread_join(
         hashed = side.withColumn("_hash", F.xxhash64(*key))
         return hashed.join(F.broadcast(hot), "_hash", "left").fillna({"_parts": 1}).drop("_hash")
 
-    # The partition id tells even exact copies apart, and a task that is run again gets the same.
-    salt, all_salts = F.spark_partition_id() % F.col("_parts") + 1, F.sequence(F.lit(1), "_parts")
+    # The row's hash splits a key that arrives in one partition, and the partition's id tells exact
+    # copies apart. A task that is run again gets the same of both.
+    salt = F.pmod(F.hash(*rows.columns).cast("long") + F.spark_partition_id(), "_parts") + 1
+    all_salts = F.sequence(F.lit(1), "_parts")
     salted = with_parts(rows).withColumn("_salt", salt).drop("_parts")
     repeated = with_parts(lookup).withColumn("_salt", F.explode(all_salts)).drop("_parts")
     return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
@@ -56,15 +58,11 @@ def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = F.least(F.ceil(F.col("count") / _SAMPLED_ROWS_PER_PART), F.lit(partitions))
-    hot = (
-        rows.select(*key)
-        .sample(min(_SAMPLED_ROWS_PER_PART / PART_ROWS, 1.0), seed=0)
-        .groupBy(F.xxhash64(*key).alias("_hash"))
-        .count()
-        .where(parts > 1)
-        .orderBy(F.desc("count"))
-        .limit(_MAX_HOT_KEYS)
-        .select("_hash", parts.alias("_parts"))
-        .toArrow()
-    )
+    sample = rows.select(*key).sample(min(_SAMPLED_ROWS_PER_PART / PART_ROWS, 1.0), seed=0)
+    counts = sample.select(F.xxhash64(*key).alias("_hash")).rollup("_hash").count().where(parts > 1)
+    # No more keys than these can be hot. The rollup's first row counts the whole sample.
+    top = counts.orderBy(F.desc("count"), "_hash").limit(int(partitions / _HOT_SHARE) + 1)
+    top = top.withColumn("_parts", parts).toArrow()
+    sizes = top["count"].to_numpy()
+    hot = top[1:].filter(sizes[1:] >= sizes[:1] * _HOT_SHARE / partitions).drop_columns("count")
     return spark.createDataFrame(hot) if hot.num_rows else None

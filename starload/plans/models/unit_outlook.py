@@ -46,10 +46,7 @@ _LEAST_RISK = 0.01
 
 # Outage depths, as shares of the unit's highest level, and ages, in days, that are told apart.
 _DEPTH_BANDS = (0.15, 0.95)
-_AGE_BANDS = (1, 3, 6, 10, 15, 22, 30)
-
-# The longest prediction; longer waits still count, as "at least this long".
-_LONGEST_WAIT_DAYS = 730
+_AGE_BANDS = (1, 3, 6, 10, 15, 22, 30, 120, 365, 1000, 2000)
 
 # How many readings' worth of weight a broader situation lends to each narrower one.
 _BORROWED_READINGS = 150
@@ -199,16 +196,20 @@ def _median_wait(training: DataFrame, situation: Mapping[str, tuple[Column, int]
     cell, sizes = F.lit(0), [size for _, size in situation.values()]
     for trait, size in situation.values():
         cell = cell * size + trait
-    wait = F.least("actual_days", F.lit(_LONGEST_WAIT_DAYS))
-    counts = np.zeros((int(np.prod(sizes)), _LONGEST_WAIT_DAYS))
-    for number, days, readings in training.groupBy(cell, wait).count().collect():
-        counts[number, days - 1] = readings
+    # There is a row for each situation and length of wait at most, so the calendar bounds them.
+    tally = training.groupBy(cell, "actual_days").count().toArrow()
+    if not tally.num_rows:
+        return F.lit(1.0)
+    cells, days, readings = map(np.asarray, tally.columns)
+    waits, wait_numbers = np.unique(days, return_inverse=True)
+    counts = np.zeros((int(np.prod(sizes)), len(waits)))
+    counts[cells, wait_numbers] = readings
     counts = counts.reshape(*sizes, -1)
 
-    shares = np.zeros(_LONGEST_WAIT_DAYS)
+    shares = np.zeros(len(waits))
     for traits in range(len(sizes) + 1):
         seen = counts.sum(axis=tuple(range(traits, len(sizes))), keepdims=True)
         blended = seen + _BORROWED_READINGS * shares
         shares = blended / np.maximum(blended.sum(axis=-1, keepdims=True), 1)
-    medians = (shares.cumsum(axis=-1) >= 0.5).argmax(axis=-1) + 1.0
+    medians = waits[(shares.cumsum(axis=-1) >= 0.5).argmax(axis=-1)]
     return array_literal(medians.ravel().tolist(), "double")[cell]

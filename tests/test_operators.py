@@ -89,6 +89,14 @@ def test_a_cluster_that_starts_empty_takes_the_farthest_point(spark, monkeypatch
     assert found == [([0.0], 0, 1.0), ([2.0], 0, 1.0), ([10.0], 1, 0.0)]
 
 
+def test_clusters_that_do_not_settle_are_reported(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "_MAX_STEPS", 1)
+    monkeypatch.setattr(clustering, "_starting_centres", lambda *_: np.array([[0.0], [1.0]]))
+    points = spark.range(100).select(F.array(F.col("id").cast("double")).alias("vector"))
+    with pytest.warns(UserWarning, match="not settled"):
+        clustering.k_means(points, clusters=2)
+
+
 def test_a_linear_fit_recovers_a_line_despite_a_useless_feature(spark):
     x = F.col("id") - 50
     points = spark.range(101).withColumn("y", 3 + 2 * x)
