@@ -2,57 +2,70 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+import uuid
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STANDARD = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?"
+_FRAGILE = r"(?:-0|-?\d++[.eE])"
 _STRING_TAIL = r'(?:[^"\\]++|\\.)*+"'
 
+# A word that no text holds, since it is drawn anew in every process.
+_MARK = f"m{uuid.uuid4().hex[:16]}"
+
 
 def read_json(text: Column, schema: str) -> Column:
     """Parse standard JSON; parts that do not fit `schema` read as null."""
     return F.from_json(text, schema, _STANDARD)
 
 
-def read_document(text: Column, schema: str) -> Column:
-    """Parse `text` for `fits_schema` and `document_value`.
+def read_document(text: Column, fields: str = "") -> Column:
+    """Parse `text` as an object with the given `fields`, for `fits_schema` and `document_value`.
 
-    `from_json` ignores whatever follows the first value. Parsing the text inside an envelope turns
-    such leftovers into an error.
+    `from_json` ignores whatever follows the first value. So the text is parsed inside an envelope,
+    which comes out whole only if there are no leftovers, and which the text cannot imitate.
     """
-    envelope = F.concat(F.lit('{"values":['), text, F.lit('],"closed":true}'))
+    envelope = F.concat(F.lit(f'{{"{_MARK}":['), text, F.lit(f',{{"{_MARK}":true}}]}}'))
+    element = ", ".join(filter(None, [fields, f"{_MARK}: boolean"]))
     return F.from_json(
         envelope,
-        f"values array<{schema}>, closed boolean, corrupt string",
+        f"{_MARK} array<struct<{element}>>, corrupt string",
         {**_STANDARD, "columnNameOfCorruptRecord": "corrupt"},
     )
 
 
 def document_value(document: Column) -> Column:
-    return F.get(document["values"], 0)
+    return F.get(document[_MARK], 0)
 
 
 def fits_schema(document: Column) -> Column:
-    """Whether the text was exactly one non-null JSON value, all of which fitted the schema."""
-    single = (F.size(document["values"]) == 1) & document_value(document).isNotNull()
-    return F.coalesce(document["corrupt"].isNull() & document["closed"] & single, F.lit(False))
+    """Whether the text was exactly one JSON object, all of which fitted the schema."""
+    single = F.get(document[_MARK], 1)[_MARK] & document_value(document).isNotNull()
+    return F.coalesce(document["corrupt"].isNull() & single, F.lit(False))
 
 
 def is_json_object(text: Column) -> Column:
     """Whether `text` is one well-formed JSON object and nothing else."""
-    return F.exists(F.array(read_document(text, "struct<>")), fits_schema)
+    return F.exists(F.array(read_document(text)), fits_schema)
+
+
+def has_fragile_numbers(text: Column) -> Column:
+    """Whether a key may hold a number that parsing would rewrite, as it does `1.50` to `1.5`."""
+    return text.rlike(rf":\s*+{_FRAGILE}")
+
+
+def protect_numbers(text: Column) -> Column:
+    """Turn such numbers into marked strings, skipping whatever is inside other strings."""
+    skipped = rf'(?:[^":]++|"{_STRING_TAIL}|:(?!\s*+{_FRAGILE}))*+'
+    return F.regexp_replace(text, rf"\G({skipped}:\s*+)({_NUMBER})", f'$1"{_MARK}$2"')
 
 
-def quote_numbers(text: Column, keys: Iterable[str]) -> Column:
-    """Turn the numbers held by `keys` into strings, so that `1.50` is not read back as `1.5`."""
-    names = "|".join(keys)
-    key_end = rf'"(?=\s*+:\s*+[-\d])(?<="(?:{names})")'
-    quoted = F.regexp_replace(text, rf"{key_end}(\s*+:\s*+)({_NUMBER})", '"$1"$2"')
-    # Plain integers are read back as written, and most texts hold no other numbers.
-    return F.when(text.rlike(r":\s*+(?:-0|-?\d++[.eE])"), quoted).otherwise(text)
+def restore_numbers(value: Column) -> Column:
+    """Undo `protect_numbers` in a value that was read as text, also inside a nested one."""
+    restored = F.regexp_replace(value, rf'"?{_MARK}([^"]*+)"?', "$1")
+    return F.when(value.contains(_MARK), restored).otherwise(value)
 
 
 def skeleton(text: Column) -> Column:

@@ -16,10 +16,12 @@ from starload.functions.casts import parse_count
 from starload.functions.json_text import (
     document_value,
     fits_schema,
+    has_fragile_numbers,
     is_json_object,
-    quote_numbers,
+    protect_numbers,
     read_document,
     read_json,
+    restore_numbers,
     skeleton,
 )
 
@@ -77,8 +79,19 @@ def auth_message(body: Column) -> Column:
     return F.coalesce(message, F.lit(DEFAULT_AUTH_MESSAGE))
 
 
+def is_refusal() -> Column:
+    """For an outlined answer: whether the service itself refused the access key."""
+    return (F.col("status") == FORBIDDEN) & F.col("is_json")
+
+
+def failure_message() -> Column:
+    """For an outlined answer: a refusal's reason, or the whole body of any other unreadable one."""
+    body, answered = F.col("body"), F.col("status").isNotNull()
+    return F.when(is_refusal(), auth_message(body)).when(answered & ~F.col("readable"), body)
+
+
 def _page_schema(element: str) -> str:
-    return f"struct<response: struct<total: string, data: array<{element}>>>"
+    return f"response struct<total: string, data: array<{element}>>"
 
 
 def _loose_response(body: Column) -> Column:
@@ -86,9 +99,9 @@ def _loose_response(body: Column) -> Column:
 
 
 def _read_pages(pages: DataFrame, with_records: bool) -> DataFrame:
-    body = quote_numbers(F.col("body"), RECORD_KEYS.values()) if with_records else F.col("body")
+    body, protected = F.col("body"), F.col("_protected")
     text, document, regular, loose = map(F.col, ("_text", "_document", "_regular", "_loose"))
-    is_json, total = F.col("_is_json"), F.col("_total")
+    is_json, total, records = F.col("_is_json"), F.col("_total"), F.col("_records")
     schema = _page_schema(_SENT_RECORD if with_records else "struct<>")
     response = document_value(document)["response"]
     readable = F.col("status").eqNullSafe(OK) & is_json
@@ -97,12 +110,13 @@ def _read_pages(pages: DataFrame, with_records: bool) -> DataFrame:
         return F.when(readable, F.when(regular, when_regular).otherwise(otherwise))
 
     read = (
-        pages.withColumn("_text", body)
+        pages.withColumn("_protected", F.lit(with_records) & has_fragile_numbers(body))
+        .withColumn("_text", F.when(protected, protect_numbers(body)).otherwise(body))
         .withColumn("_document", read_document(text, schema))
         .withColumn("_regular", fits_schema(document))
         .withColumn("_is_json", regular | is_json_object(text))
         .withColumn("_loose", F.when(~regular, _loose_response(text)))
-        .withColumn("_total", if_readable(response["total"], loose["total"]))
+        .withColumn("_total", restore_numbers(if_readable(response["total"], loose["total"])))
     )
     size = if_readable(F.array_size(response["data"]), F.array_size(loose["data"]))
     count = parse_count(total)
@@ -114,12 +128,19 @@ def _read_pages(pages: DataFrame, with_records: bool) -> DataFrame:
         F.coalesce((total != "") & count.isNull(), F.lit(False)).alias("bad_total"),
     ]
     if with_records:
-        records = if_readable(response["data"], _objects_among(loose["data"], text))
-        found.append(records.cast(f"array<{_RECORD}>").alias("records"))
+        sent = if_readable(response["data"], _objects_among(loose["data"], text))
+        read = read.withColumn("_records", sent.cast(f"array<{_RECORD}>"))
+        restored = F.when(protected, F.transform(records, _as_written)).otherwise(records)
+        found.append(restored.alias("records"))
     # Later filters cannot be pushed below a generator, where they would parse each body again.
     return read.select(*pages.columns, F.inline(F.array(F.struct(*found))))
 
 
+def _as_written(record: Column) -> Column:
+    fields = [restore_numbers(record[name]).alias(name) for name in RECORD_KEYS]
+    return F.when(record.isNotNull(), F.struct(*fields))
+
+
 def _objects_among(elements: Column, body: Column) -> Column:
     """Parse the elements that are objects; the others become null."""
     return F.zip_with(

@@ -58,6 +58,21 @@ def test_fields_are_kept_as_written(spark, neighbour):
     ]
 
 
+@pytest.mark.parametrize("neighbour", ["{}", '"withheld"'], ids=["regular", "misshapen"])
+def test_numbers_stay_as_written_under_escaped_keys_and_in_nested_values(spark, neighbour):
+    element = r'{"outag\u0065": 1.50, "facility": {"outage":1e3}, "period": ": 2.50"}'
+    pages = frame(spark, API_PAGES, [data_page(f"{element}, {neighbour}")])
+    first, _ = rows_of(unnest_records(parse_pages(pages)))
+    assert first == (0, ": 2.50", '{"outage":1e3}', None, None, "1.50", None)
+
+
+def test_nothing_may_follow_the_object(spark):
+    tails = ['],"x":[1', '],"values":[{}', ',null],"x":[{}', "]}", ",{}", " \n"]
+    pages = [answer(page_body([record()]) + tail, offset) for offset, tail in enumerate(tails)]
+    parsed = parse_pages(frame(spark, API_PAGES, pages))
+    assert rows_of(parsed.where("is_json").select("page_offset")) == [(5,)]
+
+
 def test_the_last_of_a_repeated_key_counts(spark):
     page = data_page('{"outage": 1, "outage": 2.0}, {"outage": 1, "outage": null}')
     records = unnest_records(parse_pages(frame(spark, API_PAGES, [page])))
