@@ -13,7 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from starload import plans, streaming
 from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR_FEED
 from starload.storage.warehouse import Warehouse
-from starload.streaming.arrivals import drop_repeats, follow_sessions, match_feeds
+from starload.streaming.arrivals import (
+    drop_repeats,
+    follow_sessions,
+    match_feeds,
+    publish_unmatched,
+)
 from starload.streaming.pages import ingest_pages, track_runs, watch_fetches
 from starload.streaming.readings import raise_alerts, total_fleet, upsert_star
 from starload.streaming.replay import read_inbox
@@ -33,6 +38,9 @@ STREAMS = {
     "match_feeds": (match_feeds, [GENERATOR_FEED, FACILITY_FEED]),
 }
 
+# What is left to do for a stream once it has worked off its inbox.
+AFTER_STREAM = {"match_feeds": publish_unmatched}
+
 
 def jobs() -> dict[str, Job]:
     """Every public function of the job packages that starts with `(spark, data_dir)`."""
@@ -51,8 +59,8 @@ def summary(job: Job) -> str:
     return inspect.getdoc(job).splitlines()[0]
 
 
-def writes_tables(job: Job) -> bool:
-    return "target" in inspect.signature(job).parameters
+def takes(job: Job, parameter: str) -> bool:
+    return parameter in inspect.signature(job).parameters
 
 
 def stream_writer(name: str, inbox: str, warehouse: Warehouse) -> DataStreamWriter:

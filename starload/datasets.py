@@ -6,17 +6,31 @@ from collections.abc import Mapping
 from dataclasses import dataclass, replace
 
 
+@dataclass(frozen=True)
+class Split:
+    """The parts of a table: a folder `<name>=<value>` for each value of a SQL expression."""
+
+    name: str
+    expression: str
+
+
+BUCKETS = 16
+
+BY_MONTH = Split("month_start", "trunc(period, 'month')")
+BY_DAY = Split("day", "period")
+BY_PLANT = Split("plant_bucket", f"pmod(xxhash64(facility_id), {BUCKETS})")
+# Run ids rise over time, so runs that are under way together mostly share a bucket.
+BY_RUN = Split("run_bucket", f"pmod(run_id div 1024, {BUCKETS})")
+
+
 @dataclass(frozen=True, eq=False)
 class TableSpec:
-    """A table's name, typed columns and primary key.
-
-    `monthly_by` names the date column by whose month the table is split into folders.
-    """
+    """A table's name, typed columns and primary key, and how it is split into folders."""
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    monthly_by: str | None = None
+    split: Split | None = None
 
     @property
     def ddl(self) -> str:
@@ -145,14 +159,14 @@ PLANT_FACT = TableSpec(
     "fact_facility_outages",
     {"period": "date", "facility_id": "string", "outage": "double"},
     key=("period", "facility_id"),
-    monthly_by="period",
+    split=BY_MONTH,
 )
 
 UNIT_FACT = TableSpec(
     "fact_generator_outages",
     {"period": "date", "facility_id": "string", "generator": "string", "outage": "double"},
     key=("period", "facility_id", "generator"),
-    monthly_by="period",
+    split=BY_MONTH,
 )
 
 NATIONAL_FACT = TableSpec(

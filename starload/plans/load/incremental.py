@@ -8,11 +8,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT
+from starload.datasets import BY_DAY, BY_MONTH, FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT
 from starload.functions.values import date_literal, first_match
-from starload.operators.merging import latest, stack, upsert
+from starload.operators.merging import latest, stack
 from starload.operators.modelling import build_dimension, build_fact, conform, keyed
 from starload.sources.landed import Landed
+from starload.storage.publishing import stage_plants
 from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.table import Draft, Table
 from starload.storage.warehouse import Warehouse
@@ -21,31 +22,46 @@ BACKFILL_FIRST_DAY = date(2024, 9, 15)
 BACKFILL_LAST_DAY = date(2024, 11, 30)
 
 _LOWEST_SEQ = -(2**63)
+_DAYS_WORTH_A_MONTH = 8
 
 
-def stage_merge(table: Table, records: DataFrame, months: Collection[str] | None = None) -> Draft:
+def touched_parts(table: Table, rows: DataFrame) -> tuple[Table, list[str]]:
+    """A table of readings, split so as to rewrite little for `rows`, and the parts to rewrite.
+
+    These are the rows' own days, so a month is cut into days when it is first corrected. Only rows
+    that fall on a good share of the days of their months rewrite those months whole.
+    """
+    days = table.split_by(BY_DAY).parts_in(rows)
+    months = sorted({f"{day[:-2]}01" for day in days})
+    if len(days) >= _DAYS_WORTH_A_MONTH * len(months):
+        return table.split_by(BY_MONTH), months
+    return table.split_by(BY_DAY), days
+
+
+def stage_merge(table: Table, records: DataFrame, parts: Collection[str] | None = None) -> Draft:
     """Draft a merge of typed `records` into a table with `source_seq`: the highest seq wins a key.
 
     Rows without a `source_seq` lose to any record, and merging the same records again changes
-    nothing. If `months` are given, which must cover the records, only those are rewritten.
+    nothing. If `parts` are given, which must cover the records, only those are rewritten.
     """
     incoming = records.withColumnRenamed("seq", "source_seq").select(*table.spec.columns)
-    rivals = table.read(months).unionByName(incoming)
+    rivals = table.read(parts).unionByName(incoming)
     rivals = rivals.withColumn("rank", F.coalesce("source_seq", F.lit(_LOWEST_SEQ)))
-    return table.stage(latest(rivals, table.spec.key, ["rank"]), months)
+    return table.stage(latest(rivals, table.spec.key, ["rank"]), parts)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Upsert the plants of both feeds, the unit feed last, and tell what happened to each id."""
     landed = Landed(spark, data_dir)
-    table = Warehouse(spark, target).start_from(landed, PLANTS).gold(PLANTS)
+    warehouse = Warehouse(spark, target).start_from(landed, PLANTS)
+    table = warehouse.gold(PLANTS)
     offered = stack(
         build_dimension(landed.read(dataset.feed)).withColumn("turn", F.lit(turn))
         for turn, dataset in enumerate((FACILITY, GENERATOR))
     )
     incoming = materialize(latest(offered, PLANTS.key, ["turn"]).select(*PLANTS.columns), "plants")
     before = table.read()
-    table.overwrite(upsert(before, incoming, PLANTS.key))
+    table.publish(stage_plants(warehouse, incoming))
 
     old = before.withColumnRenamed("plant_name", "old_name").withColumn("existed", F.lit(True))
     reported = incoming.select("facility_id", F.lit(True).alias("reported"))
@@ -70,11 +86,12 @@ def merge_fact_incremental(
     """
     landed = Landed(spark, data_dir)
     warehouse = Warehouse(spark, target).start_from(landed, PLANTS, PLANT_FACT)
-    plants, fact = warehouse.gold(PLANTS), warehouse.gold(PLANT_FACT.with_source_seq())
+    plants, fact = (warehouse.gold(spec.with_source_seq()) for spec in (PLANTS, PLANT_FACT))
     records = keyed(conform(landed.read(FACILITY.feed)), FACILITY)
 
-    plants.append(build_dimension(records).join(plants.read(), "facility_id", "left_anti"))
-    fact.publish(stage_merge(fact, records, fact.months_in(records)))
+    unknown = build_dimension(records).join(plants.read(), "facility_id", "left_anti")
+    plants.append(unknown.withColumn("source_seq", F.lit(None).cast("bigint")))
+    fact.publish(stage_merge(fact, records, fact.parts_in(records)))
     return fact.read()
 
 

@@ -2,34 +2,28 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starload.datasets import DATA_REQUESTS, DEFAULT_DATASET, PLANTS, UNIT_FACT
+from starload.datasets import DATA_REQUESTS, DEFAULT_DATASET, NATIONAL, PLANTS, UNIT
 from starload.functions.casts import parse_period
 from starload.functions.text import non_empty
 from starload.functions.values import any_of, first_match
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
-from starload.operators.ordering import number_rows
+from starload.operators.ordering import number_rows, top_rows
 from starload.plans.serve.single import ALL_PLANTS, DEFAULT_LIMIT, MAX_LIMIT
-from starload.plans.serve.views import (
-    SERVED_COLUMNS,
-    SERVED_TABLES,
-    Star,
-    dataset_rows,
-    newest_first,
-)
-from starload.session import broadcast_limit
+from starload.plans.serve.views import SERVED_COLUMNS, SERVED_TABLES, Star, dataset_rows
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
 
 VALID = "ok"
 
 _FILTERS = ("period", "facility_id")
+_SELECTION = ("dataset", *_FILTERS)
 
-# The size of one wanted position: a request id, a row number and the position itself.
-_POSITION_BYTES = 32
+# Spark trims a group to its first rows in every task, before the shuffle, up to this many.
+_BLOCK_ROWS = 1000
 
 
 def with_defaults(requests: DataFrame) -> DataFrame:
@@ -69,25 +63,25 @@ def judge_requests(requests: DataFrame) -> DataFrame:
 def serve_requests(star: Star, requests: DataFrame) -> DataFrame:
     """The page of every valid request, as `request_id`, `row_no` and the served columns.
 
-    Rows are put in serving order once per *listing*: a whole dataset, or one requested plant of it.
-    Any request's result is then a run of consecutive positions in a listing, and its page is looked
-    up by position. No request is ever joined to more rows than it returns.
+    A *listing* is a whole dataset, or one requested plant of it. The number of rows on each of its
+    days tells on which days a page falls, and where. Only the rows of those days are numbered, and
+    a request meets only the blocks of a thousand rows that its page overlaps.
     """
     valid = judge_requests(requests).where(F.col("verdict") == VALID)
-    listings = stack(_listings(star, name, valid) for name in SERVED_TABLES)
-    listed = number_rows(listings, ["listing", "dataset", *newest_first(UNIT_FACT)])
-    pages = _with_results(valid, _result_spans(listed), "inner").where(F.col("page_rows") > 0)
-    page_start = (F.col("first_position") + F.col("row_offset")).alias("page_start")
-    pages = materialize(pages.select("request_id", page_start, "page_rows"), "pages")
-
-    row_no = F.explode(F.sequence(F.lit(1), F.col("page_rows").cast("int")))
-    position = (F.col("page_start") + F.col("row_no") - 1).alias("position")
-    wanted = pages.withColumn("row_no", row_no).select("request_id", "row_no", position)
-    # Spark's own size estimate ignores the explosion, so the positions are counted.
-    size = (pages.agg(F.sum("page_rows")).first()[0] or 0) * _POSITION_BYTES
-    strategy = "broadcast" if size <= broadcast_limit(pages.sparkSession) else "merge"
-    served = wanted.hint(strategy).join(listed, "position")
-    return served.select("request_id", "row_no", *SERVED_COLUMNS)
+    listed = _listings(star, valid)
+    shares = materialize(_page_shares(valid, listed), "page-shares")
+
+    days = shares.groupBy("day").agg((F.max("block") > 0).alias("is_deep"))
+    numbered = top_rows(
+        _on_days(listed, days.where("NOT is_deep")), ["day"], UNIT, _BLOCK_ROWS, "place"
+    )
+    if not shares.where(F.col("block") > 0).isEmpty():
+        numbered = stack([numbered, _number_whole_days(_on_days(listed, days.where("is_deep")))])
+
+    blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / _BLOCK_ROWS))
+    row_no = F.col("place") - F.col("skipped")
+    served = shares.join(blocks, ["day", "block"]).where(row_no.between(1, F.col("row_limit")))
+    return served.select("request_id", row_no.cast("int").alias("row_no"), *SERVED_COLUMNS)
 
 
 def audit_requests(star: Star, requests: DataFrame) -> DataFrame:
@@ -100,45 +94,91 @@ def audit_requests(star: Star, requests: DataFrame) -> DataFrame:
     )
     is_valid = F.col("verdict") == VALID
     sizes = [F.when(is_valid, F.col(name)).alias(name) for name in ("matching_rows", "page_rows")]
-    judged = _with_results(judge_requests(requests), results, "left")
+    judged = _with_results(judge_requests(requests), results)
     return judged.select("request_id", "verdict", *sizes)
 
 
-def _listings(star: Star, name: str, valid: DataFrame) -> DataFrame:
-    """A dataset's rows with `listing` null, and those of requested plants again under their id."""
-    spec, whole = SERVED_TABLES[name], F.lit(None).cast("string")
-    rows = star.read(spec).withColumn("listing", whole)
-    if "facility_id" in spec.columns:
-        requested = valid.where(F.col("dataset") == name).select("facility_id").distinct()
-        requested = requested.withColumn("listings", F.array(whole, "facility_id"))
-        plants = star.read(PLANTS).join(requested, "facility_id", "left")
-        rows = plants if spec is PLANTS else spread_join(star.read(spec), plants, PLANTS.key)
-        rows = rows.withColumn("listing", F.explode_outer("listings")).drop("listings")
-    return rows.withColumn("dataset", F.lit(name))
-
-
-def _result_spans(listed: DataFrame) -> DataFrame:
-    """Where each listing, and each day of it, starts and how many rows it has."""
-    rows = listed.select("dataset", F.col("listing").alias("facility_id"), "period", "position")
-    whole, one_day = ["dataset", "facility_id"], ["dataset", "facility_id", "period"]
-    spans = rows.groupingSets([whole, one_day], *one_day).agg(
-        F.min("position").alias("first_position"),
-        F.count("*").alias("matching_rows"),
-        (F.grouping("period") == 1).alias("is_whole"),
+def _listings(star: Star, valid: DataFrame) -> DataFrame:
+    """All served rows, those of requested plants twice, each with its `day` of its listing."""
+    asked = valid.groupBy("facility_id").agg(F.collect_set("dataset").alias("asked_in"))
+    plants = star.read(PLANTS).join(asked, "facility_id", "left")
+    tables = {
+        name: star.read(spec).withColumn("dataset", F.lit(name))
+        for name, spec in SERVED_TABLES.items()
+    }
+    national = tables.pop(NATIONAL.name)
+    named = spread_join(
+        stack(tables.values()).drop("plant_name"), materialize(plants, "plants"), PLANTS.key
+    )
+
+    whole = F.lit(None).cast("string")
+    twice = F.when(F.array_contains("asked_in", F.col("dataset")), F.array(whole, "facility_id"))
+    listed = stack([named, national]).withColumn("listing", F.explode_outer(twice))
+    return listed.select(F.struct("dataset", "listing", "period").alias("day"), *SERVED_COLUMNS)
+
+
+def _page_shares(valid: DataFrame, listed: DataFrame) -> DataFrame:
+    """Each `block` of a `day` that a request's page overlaps, and the rows of that day that it has
+    `skipped`: a negative number if the page began on a later day."""
+    day, rows, skipped = F.col("day"), F.col("count"), F.col("skipped")
+    newest_first = Window.partitionBy(day.dataset, day.listing).orderBy(day.period.desc())
+
+    def selected_by(period: Column, rows_before: Column) -> Column:
+        selection = _selection(day.dataset, period.cast("date"), day.listing)
+        return F.struct(selection, rows_before.alias("rows_before"))
+
+    # A day is reached through its whole listing or by its date. The dimension has no dates.
+    ways = F.array(
+        selected_by(F.lit(None), F.sum(rows).over(newest_first) - rows),
+        selected_by(day.period, F.lit(0).cast("bigint")),
     )
-    # The dimension has no days.
-    return spans.where(F.col("is_whole") | F.col("period").isNotNull()).drop("is_whole")
+    counted = listed.groupBy("day.dataset", "day.listing", "day.period").count()
+    days = (
+        counted.withColumn("day", F.struct("dataset", "listing", "period"))
+        .withColumn("ways", F.array_distinct(ways))
+        .select("day", "count", F.inline("ways"))
+    )
+    first, end = F.greatest(skipped, F.lit(0)), F.least(rows, skipped + F.col("row_limit"))
+    blocks = F.sequence(F.floor(first / _BLOCK_ROWS), F.floor((end - 1) / _BLOCK_ROWS))
+    return (
+        valid.select("*", _selection(*map(F.col, _SELECTION)))
+        .join(days, "selection")
+        .withColumn("skipped", F.least(F.col("row_offset") - F.col("rows_before"), rows))
+        .where(first < end)
+        .select("request_id", "row_limit", "day", "skipped", F.explode(blocks).alias("block"))
+    )
+
+
+def _on_days(listed: DataFrame, days: DataFrame) -> DataFrame:
+    return spread_join(listed, days.select("day"), ["day"], "left_semi")
+
+
+def _number_whole_days(rows: DataFrame) -> DataFrame:
+    """Add each row's `place` in its day, from 1, however large the day is."""
+    numbered = number_rows(rows, ["day", *UNIT])
+    starts = numbered.groupBy("day").agg(F.min("position").alias("start"))
+    place = F.col("position") - F.col("start") + 1
+    return spread_join(numbered, starts, ["day"]).select(*rows.columns, place.alias("place"))
+
+
+def _selection(*values: Column) -> Column:
+    """A dataset and its filters as one key, in which nulls are equal."""
+    return F.struct(
+        *[value.alias(name) for name, value in zip(_SELECTION, values)]
+    ).alias("selection")
 
 
-def _with_results(requests: DataFrame, results: DataFrame, how: str) -> DataFrame:
+def _with_results(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Join each request to the result of its dataset and filters, and work out its `page_rows`."""
-    selection = ("dataset", *_FILTERS)
-    results = results.withColumn("selection", F.struct(*selection)).drop(*selection)
-    matching = F.col("matching_rows")
+    selection, matching = _selection(*map(F.col, _SELECTION)), F.col("matching_rows")
     skipped = F.least(F.greatest("row_offset", F.lit(0)), matching)
     return (
-        requests.withColumn("selection", F.struct(*selection))
-        .join(results, "selection", how)
+        spread_join(
+            requests.select("*", selection),
+            results.select(selection, matching),
+            ["selection"],
+            "left",
+        )
         .fillna({"matching_rows": 0})
         .withColumn("page_rows", F.least(matching - skipped, "row_limit"))
     )

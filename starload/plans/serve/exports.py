@@ -7,21 +7,15 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import FACILITY, GENERATOR, UNIT_FACT, TableSpec
-from starload.functions.values import month_start
+from starload.datasets import BY_MONTH, FACILITY, GENERATOR, PLANT_FACT, UNIT_FACT
 from starload.operators.ordering import number_rows
 from starload.plans.serve.single import MAX_LIMIT
 from starload.plans.serve.views import dataset_rows, newest_first
 from starload.sources.landed import Landed
+from starload.storage.files import NewFolder
 from starload.storage.scratch import scratch_folder
-from starload.storage.table import MONTH, FileFormat, Table
 
-PLANT_READINGS = TableSpec(
-    "plant_readings",
-    {"period": "date", "facility_id": "string", "plant_name": "string", "outage": "double"},
-    key=("period", "facility_id"),
-    monthly_by="period",
-)
+_EXPORTED = "month_start date, period date, facility_id string, plant_name string, outage double"
 
 _CSV_DIALECT = {
     "header": "true",
@@ -33,16 +27,7 @@ _CSV_DIALECT = {
 
 # Null is written as nothing and empty text as "". The reader keeps the two apart only if its own
 # word for null is one that no value equals.
-LOSSLESS_CSV = FileFormat(
-    "csv",
-    write_options=_CSV_DIALECT,
-    read_options={
-        **_CSV_DIALECT,
-        "multiLine": "true",
-        "mode": "FAILFAST",
-        "nullValue": uuid.uuid4().hex,
-    },
-)
+_CSV_READING = {"multiLine": "true", "mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
 
 
 def export_outage_pages(
@@ -63,9 +48,27 @@ def export_monthly_files(
 ) -> DataFrame:
     """Publish the named plant readings as CSV, one folder per month, and return them as read back.
 
-    A later export to the same `target` replaces this one, all months at once. `Table.locations`
-    lists the folders of the current export.
+    The folders are `<target>/month_start=<day>`. Only when all are written do they take the place
+    of an earlier export, which is set aside in a hidden folder `_replaced-<id>`.
     """
-    export = Table(spark, target or scratch_folder(spark, "export"), PLANT_READINGS, LOSSLESS_CSV)
-    export.overwrite(dataset_rows(Landed(spark, data_dir), FACILITY.name))
-    return export.read().select(month_start(F.col("period")).alias(MONTH), "*")
+    target, month = target or scratch_folder(spark, "export"), BY_MONTH.name
+    rows = dataset_rows(Landed(spark, data_dir), FACILITY.name)
+    by_month = rows.withColumn(month, F.expr(BY_MONTH.expression)).hint("rebalance", month)
+    writer = by_month.sortWithinPartitions(month, *PLANT_FACT.key).write.options(**_CSV_DIALECT)
+    staged = NewFolder(spark, target, "_unfinished")
+
+    def months_in(folder: str) -> list[str]:
+        return [name for name in staged.names(folder) if name.startswith(f"{month}=")]
+
+    try:
+        writer.partitionBy(month).csv(staged.path, "append")
+        if earlier := months_in(target):
+            aside = NewFolder(spark, target, "_replaced")
+            for name in earlier:
+                aside.move(f"{target}/{name}", f"{aside.path}/{name}")
+        for name in months_in(staged.path):
+            staged.move(f"{staged.path}/{name}", f"{target}/{name}")
+    finally:
+        staged.remove()
+    reader = spark.read.schema(_EXPORTED).options(**_CSV_DIALECT, **_CSV_READING)
+    return reader.csv(target).select(month, *rows.columns)

@@ -10,7 +10,7 @@ from starload.functions.text import label, megawatt_text
 from starload.operators.merging import stack
 from starload.operators.ordering import top_rows
 from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, query_dataset
-from starload.plans.serve.views import Star, dataset_rows, first_rows, newest_first
+from starload.plans.serve.views import Star, dataset_rows, newest_first
 from starload.sources.landed import Landed
 
 _LABELS = {"plant_name": "plant_label", "generator": "generator_label"}
@@ -26,10 +26,8 @@ def dashboard_pages(star: Star) -> DataFrame:
     """The first 100 rows of every day of every dataset, ready to show."""
 
     def first_pages(dataset: DatasetSpec) -> DataFrame:
-        def per_day(rows: DataFrame) -> DataFrame:
-            return top_rows(rows, ["period"], newest_first(dataset.fact), DEFAULT_LIMIT, "row_no")
-
-        pages = for_display(first_rows(star, dataset.name, per_day))
+        rows, order = dataset_rows(star, dataset.name), newest_first(dataset.fact)
+        pages = for_display(top_rows(rows, ["period"], order, DEFAULT_LIMIT, "row_no"))
         return pages.withColumn("dataset", F.lit(dataset.name))
 
     pages = stack(map(first_pages, DATASETS))

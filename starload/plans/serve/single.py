@@ -15,8 +15,8 @@ from starload.plans.serve.views import (
     SERVED_TABLES,
     Star,
     dataset_rows,
-    first_rows,
     newest_first,
+    newest_rows,
     served_columns,
 )
 from starload.sources.landed import Landed
@@ -76,16 +76,14 @@ class DataRequest:
 def query_dataset(star: Star, request: DataRequest) -> DataFrame:
     """The requested page, newest first, with `row_no` counting its rows from 1."""
     order, end = newest_first(request.table), request.offset + request.limit
-
-    def up_to_end(rows: DataFrame) -> DataFrame:
-        if end <= _DEEPEST_TOP_K:
-            return top_rows(rows, [], order, end, "place")
-        return number_rows(rows, order).withColumn("place", F.col("position") + 1)
-
-    if request.plant is None and end <= _DEEPEST_TOP_K:
-        placed = first_rows(star, request.dataset, up_to_end, request.day, newest=end)
+    if request.day is None:
+        rows = newest_rows(star, request.dataset, end, request.plant)
+    else:
+        rows = dataset_rows(star, request.dataset, request.day, request.plant)
+    if end <= _DEEPEST_TOP_K:
+        placed = top_rows(rows, [], order, end, "place")
     else:
-        placed = up_to_end(dataset_rows(star, request.dataset, request.day, request.plant))
+        placed = number_rows(rows, order).withColumn("place", F.col("position") + 1)
     row_no = F.col("place") - request.offset
     page = placed.where(row_no.between(1, request.limit))
     return served_columns(page, row_no.cast("int").alias("row_no"))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Iterator
 from datetime import date
 from typing import Protocol
 
@@ -10,9 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, FACILITY, GENERATOR, NATIONAL, PLANTS, TableSpec
-from starload.session import is_small
 from starload.sources.landed import Landed
-from starload.storage.scratch import materialize
 
 SERVED_TABLES = {**{dataset.name: dataset.fact for dataset in DATASETS}, PLANTS.name: PLANTS}
 SERVED_COLUMNS = ("period", "facility_id", "plant_name", "generator", "outage")
@@ -25,7 +23,7 @@ class Star(Protocol):
 
     def read_day(self, spec: TableSpec, day: date) -> DataFrame: ...
 
-    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame: ...
+    def recent_rows(self, spec: TableSpec) -> Iterator[DataFrame]: ...
 
 
 def dataset_rows(
@@ -33,38 +31,17 @@ def dataset_rows(
 ) -> DataFrame:
     """A served dataset, or one day or plant of it. Readings of unknown plants are left out."""
     spec = SERVED_TABLES[name]
-    rows = star.read(spec) if day is None else star.read_day(spec, day)
-    chosen = F.lit(True) if plant is None else F.col("facility_id") == plant
-    if _needs_names(spec):
-        plants = star.read(PLANTS).where(chosen)
-        # The id is the dimension's primary key, so one plant is one row at most.
-        rows = rows.join(plants if plant is None else F.broadcast(plants), "facility_id")
-    return served_columns(rows.where(chosen))
-
+    return _served(star, spec, star.read(spec) if day is None else star.read_day(spec, day), plant)
 
-def first_rows(
-    star: Star,
-    name: str,
-    take: Callable[[DataFrame], DataFrame],
-    day: date | None = None,
-    newest: int | None = None,
-) -> DataFrame:
-    """Apply the top-k `take` to `dataset_rows`. If given, only the `newest` so many rows matter.
 
-    Joining first would shuffle a large fact for the sake of a few rows, so those are taken first.
-    The result is the same unless one of them names an unknown plant; then the join does go first.
-    """
+def newest_rows(star: Star, name: str, count: int, plant: str | None = None) -> DataFrame:
+    """`dataset_rows` from as few of the last months as hold the newest `count` of them."""
     spec = SERVED_TABLES[name]
-    if _needs_names(spec):
-        rows = star.read(spec) if day is None else star.read_day(spec, day)
-        if not is_small(rows):
-            if newest and day is None:
-                rows = star.read_newest(spec, newest)
-            taken = materialize(take(rows), "first-rows")
-            named = materialize(taken.join(star.read(PLANTS), "facility_id"), "named-rows")
-            if named.count() == taken.count():
-                return named
-    return take(dataset_rows(star, name, day))
+    for recent in star.recent_rows(spec):
+        rows = _served(star, spec, recent, plant)
+        if rows.count() >= count:
+            return rows
+    return dataset_rows(star, name, plant=plant)
 
 
 def served_columns(rows: DataFrame, *leading: Column) -> DataFrame:
@@ -72,8 +49,13 @@ def served_columns(rows: DataFrame, *leading: Column) -> DataFrame:
     return rows.select(*leading, *[name for name in SERVED_COLUMNS if name in rows.columns])
 
 
-def _needs_names(spec: TableSpec) -> bool:
-    return spec is not PLANTS and "facility_id" in spec.columns
+def _served(star: Star, spec: TableSpec, rows: DataFrame, plant: str | None) -> DataFrame:
+    chosen = F.lit(True) if plant is None else F.col("facility_id") == plant
+    if spec is not PLANTS and "facility_id" in spec.columns:
+        plants = star.read(PLANTS).where(chosen)
+        # The id is the dimension's primary key, so one plant is one row at most.
+        rows = rows.join(plants if plant is None else F.broadcast(plants), "facility_id")
+    return served_columns(rows.where(chosen))
 
 
 def newest_first(spec: TableSpec) -> list[Column]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from datetime import date
 
@@ -32,9 +33,9 @@ class Landed:
     def read_day(self, spec: TableSpec, day: date) -> DataFrame:
         return self.read(spec).where(F.col("period") == date_literal(day))
 
-    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame:
-        """A landed table is not laid out by date, so its newest rows may be anywhere in it."""
-        return self.read(spec)
+    def recent_rows(self, spec: TableSpec) -> Iterator[DataFrame]:
+        """Nothing: a landed table is not laid out by date, so its newest rows may be anywhere."""
+        return iter(())
 
     def pages(self) -> DataFrame:
         """The raw answers of the service, spread so that all cores share the parsing.

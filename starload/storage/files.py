@@ -65,8 +65,9 @@ class NewFolder(Files):
         self._made = self._path(self.path)
         self._system.mkdirs(self._made)
 
-    def remove(self) -> None:
-        self._system.delete(self._made, True)
+    def remove(self, child: str | None = None) -> None:
+        """Remove the folder, or only one `child` of it."""
+        self._system.delete(self._path(self._made, child) if child else self._made, True)
 
     def remove_at_exit(self) -> None:
         self._system.deleteOnExit(self._made)

@@ -12,7 +12,7 @@ from collections.abc import Callable, Mapping
 from pyspark.sql import DataFrame
 
 from starload.datasets import GOLD_TABLES, PLANTS, TableSpec
-from starload.operators.constraints import Audit, ConstraintError, audit
+from starload.operators.constraints import Audit, ConstraintError, audit, orphans
 from starload.operators.merging import upsert
 from starload.session import concurrently
 from starload.storage.scratch import materialize, scratch_scope
@@ -32,7 +32,7 @@ def replace_facts(
 
     If any offered row breaks a constraint, `ConstraintError` is raised and no table changes. A
     table that is offered no rows stays as it is. `after_dimension` is called before the first fact
-    is published; a load that stops there or later is finished by `resume_load`.
+    is published. A load that stops after any table has changed is finished by `resume_load`.
     """
     offers = dict(facts) if plants is None else {PLANTS: plants, **facts}
     drafts: dict[TableSpec, Draft] = {}
@@ -48,11 +48,11 @@ def replace_facts(
     for spec in offers:
         if not audits[spec].rows:
             drafts.pop(spec).discard()
+    for spec in offers:
+        if spec in drafts:
+            drafts[spec].seal()
     if PLANTS in drafts:
         warehouse.gold(PLANTS).publish(drafts.pop(PLANTS))
-    # A fact is sealed only now, so whoever finds it sealed knows that its plants are published.
-    for draft in drafts.values():
-        draft.seal()
     if after_dimension:
         after_dimension()
     for spec, draft in drafts.items():
@@ -62,7 +62,26 @@ def replace_facts(
 
 def resume_load(warehouse: Warehouse) -> list[str]:
     """Publish what an interrupted load had written and audited. Returns those tables' names."""
-    return [spec.name for spec in GOLD_TABLES if warehouse.gold(spec).publish_sealed()]
+    published = []
+    for spec in GOLD_TABLES:
+        table = warehouse.gold(spec)
+        if (rows := table.sealed_rows()) is None:
+            continue
+        # Another load may have taken the place of the dimension that this fact was audited with.
+        names_plants = spec is not PLANTS and "facility_id" in spec.columns
+        if names_plants and not orphans(rows, warehouse.read(PLANTS)).isEmpty():
+            logger.warning("the interrupted load of %s has lost its plants; repeat it", spec.name)
+        elif table.publish_sealed():
+            published.append(spec.name)
+    return published
+
+
+def stage_plants(warehouse: Warehouse, plants: DataFrame) -> Draft:
+    """Draft an upsert of the dimension that keeps the `source_seq` by which streams order names."""
+    dimension = warehouse.gold(PLANTS.with_source_seq())
+    stored = dimension.read()
+    incoming = plants.join(stored.drop("plant_name"), "facility_id", "left")
+    return dimension.stage(upsert(stored, incoming, PLANTS.key))
 
 
 @scratch_scope()
@@ -75,7 +94,7 @@ def _stage_and_audit(
     def stage(spec: TableSpec) -> DataFrame:
         if spec is PLANTS:
             incoming = materialize(offers[PLANTS].select(*PLANTS.columns), "plants")
-            drafts[PLANTS] = dimension.stage(upsert(dimension.read(), incoming, PLANTS.key))
+            drafts[PLANTS] = stage_plants(warehouse, incoming)
             return incoming
         fact = warehouse.gold(spec)
         drafts[spec] = fact.stage(offers[spec])

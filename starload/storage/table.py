@@ -1,4 +1,4 @@
-"""Tables that change all or nothing, on plain files.
+"""Parquet tables that change all or nothing.
 
 Spark's own overwrite empties a folder before it writes. Here every write goes to a new folder
 instead. A small numbered file under `_versions/` lists the folders that make up the table, and
@@ -8,40 +8,37 @@ readers follow the highest number, so they never see an unfinished write:
     <table>/v00000001-<id>/month_start=2024-08-01/part-*.parquet
     <table>/v00000002-<id>/month_start=2024-09-01/part-*.parquet
 
-Published files are never changed or removed. A table takes one writer at a time.
+A table takes one writer at a time. An application removes the folders that it wrote itself once
+they have been replaced for `GRACE_SECONDS`, and never any others.
 """
 
 from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Collection, Mapping
+import time
+from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
 from urllib.parse import urlparse
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starload.datasets import TableSpec
-from starload.functions.values import month_start
+from starload.datasets import BY_DAY, BY_MONTH, Split, TableSpec
 from starload.storage.files import Files, NewFolder
 
 logger = logging.getLogger(__name__)
 
-MONTH = "month_start"
-_SEAL = "_version.json"
-
+# How long a reader may go on using rows that have been replaced.
+GRACE_SECONDS = 6 * 3600
 
-@dataclass(frozen=True)
-class FileFormat:
-    """A Spark file format with the options to write it and read it back."""
-
-    name: str
-    write_options: Mapping[str, str] = field(default_factory=dict)
-    read_options: Mapping[str, str] = field(default_factory=dict)
+# Every 8th append takes in the 7 before it, every 64th the 63 before it, and so on.
+_APPENDS_PER_MERGE = 8
 
+_SEAL = "_version.json"
 
-PARQUET = FileFormat("parquet")
+# Per table and folder that this application published: its write, and when it was last current.
+_own_folders: dict[str, dict[str, tuple[NewFolder, float]]] = {}
 
 
 @dataclass(frozen=True)
@@ -71,24 +68,20 @@ class Draft:
         self.folder.remove()
 
 
-def _month_of(folder: str) -> str | None:
-    name, _, month = folder.rpartition("/")[2].partition("=")
-    return month if name == MONTH else None
-
-
 class Table:
-    """The table of `spec` under `path`. Months are named by their first day, as yyyy-MM-dd."""
+    """The table of `spec` under `path`. A part is named by its value, a month by its first day."""
 
-    def __init__(
-        self, spark: SparkSession, path: str, spec: TableSpec, file_format: FileFormat = PARQUET
-    ):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
         self.spark = spark
         self.path = path
         self.spec = spec
-        self._format = file_format
         self._files = Files(spark, path)
         self._versions = f"{path}/_versions"
 
+    def split_by(self, split: Split) -> Table:
+        """The same table, read and written in other parts. Days and months may be mixed."""
+        return Table(self.spark, self.path, replace(self.spec, split=split))
+
     def version(self) -> Version:
         """The published version; number 0 if the table does not exist."""
         # Numbers have no gaps, so the last one is found without listing a long history.
@@ -98,7 +91,7 @@ class Table:
                 number, step = number + step, step * 2
             else:
                 step //= 2
-        return self._load(number) if number else Version()
+        return self._load(self._version_file(number)) if number else Version()
 
     def exists(self) -> bool:
         return self.version().number > 0
@@ -107,41 +100,29 @@ class Table:
         """The folders that hold the published rows, for tools that read the files directly."""
         return [self._locate(folder) for folder in self.version().folders]
 
-    def unused_locations(self, versions_kept: int) -> list[str]:
-        """The folders that none of the last `versions_kept` versions needs, for a clean-up job."""
-        if versions_kept < 1:
-            raise ValueError("at least the published version must be kept")
-        last = self.version().number
-        kept = range(max(last - versions_kept, 0) + 1, last + 1)
-        used = {folder.split("/")[0] for number in kept for folder in self._load(number).folders}
-        past = [name for name in self._files.names(self.path) if "v" < name < _prefix(last + 1)]
-        return [self._locate(name) for name in past if name not in used]
-
     def months(self) -> list[str]:
-        """The table's months, oldest first; none unless all of it is laid out by month."""
+        """The table's months, oldest first; none unless all of it is laid out by date."""
         months = {_month_of(folder) for folder in self.version().folders}
         return [] if None in months else sorted(months)
 
-    def months_in(self, rows: DataFrame) -> list[str]:
-        """The months of this table that `rows` fall into. The calendar bounds their number."""
-        months = rows.select(self._month().alias(MONTH)).distinct().collect()
-        return sorted(row[MONTH].isoformat() for row in months)
+    def parts_in(self, rows: DataFrame) -> list[str]:
+        """The parts that `rows` fall into. The calendar or the number of buckets bounds them."""
+        return sorted(part for (part,) in rows.select(self._part()).distinct().collect())
 
-    def read(self, months: Collection[str] | None = None) -> DataFrame:
-        """The rows published at this moment, of all months or only the given ones."""
+    def read(self, parts: Collection[str] | None = None) -> DataFrame:
+        """The rows published at this moment, of all parts or only the given ones."""
         folders = self.version().folders
-        if months is None or not self.spec.monthly_by:
+        if parts is None or not self.spec.split:
             return self._scan(folders)
-        wanted = {None, *months}
-        folders = [folder for folder in folders if _month_of(folder) in wanted]
-        rows = self._scan(folders)
-        return rows if all(map(_month_of, folders)) else rows.where(self._month().isin(*months))
+        inside, across = self._holding(parts, folders)
+        rows = self._scan(inside + across)
+        return rows.where(self._among(parts)) if across else rows
 
     def create(self) -> None:
         """Create the table, typed and empty, unless it exists."""
         if not self.exists():
             folder = self._new_folder(1)
-            self._writer(self._scan([])).save(folder.path)
+            self._scan([]).write.parquet(folder.path, "append")
             self.publish(Draft(folder, Version(1, [folder.name])))
 
     def adopt(self, source: str) -> None:
@@ -150,42 +131,39 @@ class Table:
             source = Files(self.spark, source).absolute(source)
             self.publish(Draft(self._new_folder(1), Version(1, [source])))
 
-    def restore(self, number: int) -> None:
-        """Publish the rows of an earlier version again. No data is copied."""
-        base = self.version()
-        if not 1 <= number <= base.number:
-            raise ValueError(f"{self.spec.name} has no version {number}")
-        folders = self._load(number).folders
-        locations = map(self._locate, folders)
-        if not all(Files(self.spark, location).exists(location) for location in locations):
-            raise ValueError(f"version {number} of {self.spec.name} has been cleaned up")
-        restored = replace(base, number=base.number + 1, folders=folders)
-        self.publish(Draft(self._new_folder(restored.number), restored))
-
-    def overwrite(self, rows: DataFrame, months: Collection[str] | None = None) -> None:
-        """Replace the whole table, or only `months`, with `rows`."""
-        self.publish(self.stage(rows, months))
+    def overwrite(self, rows: DataFrame, parts: Collection[str] | None = None) -> None:
+        """Replace the whole table, or only `parts`, with `rows`."""
+        self.publish(self.stage(rows, parts))
 
     def append(self, rows: DataFrame) -> None:
         self.publish(self.stage_append(rows))
 
-    def stage(self, rows: DataFrame, months: Collection[str] | None = None) -> Draft:
-        """Write the replacement of the table, or of `months`, without publishing it."""
+    def stage(self, rows: DataFrame, parts: Collection[str] | None = None) -> Draft:
+        """Write the replacement of the table, or of `parts`, without publishing it.
+
+        A folder that was cut differently and overlaps one of the parts is cut anew.
+        """
         base = self.version()
-        if months is None:
-            return self._write(rows, base, [])
-        unsplit = [folder for folder in base.folders if _month_of(folder) is None]
-        if unsplit:
-            others = self._scan(unsplit).where(~self._month().isin(*months))
+        if parts is None:
+            return self._write(rows, base, base.folders)
+        inside, across = self._holding(parts, base.folders)
+        if across:
+            others = self._scan(across).where(~self._among(parts))
             rows = others.unionByName(rows.select(*self.spec.columns))
-        replaced = {None, *months}
-        kept = [folder for folder in base.folders if _month_of(folder) not in replaced]
-        return self._write(rows, base, kept)
+        return self._write(rows, base, inside + across)
 
     def stage_append(self, rows: DataFrame) -> Draft:
-        """Write rows to be added to the table, without publishing them."""
-        base = self.version()
-        return self._write(rows, base, base.folders)
+        """Write rows to be added to the table, without publishing them.
+
+        Both the number of folders and how often a row is copied grow with the log of the appends.
+        """
+        base, span = self.version(), 1
+        while (base.number + 1) % (span * _APPENDS_PER_MERGE) == 0:
+            span *= _APPENDS_PER_MERGE
+        oldest, own = _prefix(base.number + 2 - span), _prefix(base.number + 1)
+        if merged := [folder for folder in base.folders if oldest < folder < own]:
+            rows = self._scan(merged).unionByName(rows.select(*self.spec.columns))
+        return self._write(rows, base, merged)
 
     def preview(self, draft: Draft) -> DataFrame:
         """The table as it would read once `draft` is published."""
@@ -193,62 +171,92 @@ class Table:
 
     def publish(self, draft: Draft) -> None:
         """Show `draft` to readers. Raises `FileExistsError` if another writer came first."""
+        until_now = self.version().folders
         draft.seal()
         self._commit(draft.folder.name, draft.version.number)
+        self._remove_replaced(draft, {*until_now, *draft.version.folders})
+
+    def sealed_rows(self) -> DataFrame | None:
+        """What `publish_sealed` would publish, if anything."""
+        name = self._sealed_folder()
+        return self._scan(self._load(self._seal_of(name)).folders) if name else None
 
     def publish_sealed(self) -> bool:
         """Publish the draft, if any, that an earlier run sealed on top of the current version."""
-        number = self.version().number + 1
-        for name in self._files.names(self.path):
-            if name.startswith(_prefix(number)) and self._files.exists(self._seal_of(name)):
-                self._commit(name, number)
-                return True
-        return False
+        if name := self._sealed_folder():
+            self._commit(name, self._load(self._seal_of(name)).number)
+        return name is not None
+
+    def _sealed_folder(self) -> str | None:
+        prefix = _prefix(self.version().number + 1)
+        drafts = [name for name in self._files.names(self.path) if name.startswith(prefix)]
+        return next((name for name in drafts if self._files.exists(self._seal_of(name))), None)
 
     def _commit(self, folder: str, number: int) -> None:
         self._files.make_folder(self._versions)
         self._files.move(self._seal_of(folder), self._version_file(number))
         logger.info("published version %d of %s", number, self.path)
 
-    def _write(self, rows: DataFrame, base: Version, kept: list[str]) -> Draft:
+    def _remove_replaced(self, draft: Draft, in_use: set[str]) -> None:
+        now, own = time.monotonic(), _own_folders.setdefault(self.path, {})
+        own |= {name: (draft.folder, now) for name in in_use if name.startswith(draft.folder.name)}
+        for name, (write, last_used) in list(own.items()):
+            if name in in_use:
+                own[name] = write, now
+            elif now - last_used >= GRACE_SECONDS:
+                del own[name]
+                shared = any(other is write for other, _ in own.values())
+                write.remove(name.partition("/")[2] if shared else None)
+
+    def _write(self, rows: DataFrame, base: Version, replaced: list[str]) -> Draft:
         rows = rows.select(*self.spec.columns)
         folder = self._new_folder(base.number + 1)
         try:
-            if self.spec.monthly_by:
-                written = self._write_by_month(rows, folder)
+            if self.spec.split:
+                written = self._write_parts(rows, folder)
             else:
-                self._writer(rows).save(folder.path)
+                rows.write.parquet(folder.path, "append")
                 written = [folder.name]
         except Exception:
             folder.remove()
             raise
-        return Draft(folder, replace(base, number=base.number + 1, folders=kept + written))
+        folders = sorted(set(base.folders).difference(replaced)) + written
+        return Draft(folder, replace(base, number=base.number + 1, folders=folders))
 
-    def _write_by_month(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        # Rebalancing merges small months and splits large ones over many tasks. Sorting by key
-        # lets readers skip row groups.
+    def _write_parts(self, rows: DataFrame, folder: NewFolder) -> list[str]:
+        # Rebalancing merges small parts and splits large ones over many tasks. Sorting by key lets
+        # readers skip row groups.
+        split = self.spec.split
         laid_out = (
-            rows.withColumn(MONTH, self._month())
-            .hint("rebalance", MONTH)
-            .sortWithinPartitions(MONTH, *self.spec.key)
+            rows.withColumn(split.name, F.expr(split.expression))
+            .hint("rebalance", split.name)
+            .sortWithinPartitions(split.name, *self.spec.key)
         )
-        self._writer(laid_out).partitionBy(MONTH).save(folder.path)
-        return [f"{folder.name}/{name}" for name in folder.names(folder.path) if _month_of(name)]
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        # The target is always a new, empty folder.
-        writer = rows.write.mode("append").format(self._format.name)
-        return writer.options(**self._format.write_options)
+        laid_out.write.parquet(folder.path, "append", split.name)
+        parts = [name for name in folder.names(folder.path) if name.startswith(split.name)]
+        return [f"{folder.name}/{name}" for name in parts]
+
+    def _holding(self, parts: Collection[str], folders: list[str]) -> tuple[list[str], list[str]]:
+        """The folders that are one of `parts`, and those cut differently that may overlap one."""
+        own_kind = f"{self.spec.split.name}="
+        wanted = {own_kind + part for part in parts}
+        months = {None, *map(_month_of, wanted)}
+        leaves = {folder: folder.rpartition("/")[2] for folder in folders}
+        others = [folder for folder, leaf in leaves.items() if not leaf.startswith(own_kind)]
+        inside = [folder for folder, leaf in leaves.items() if leaf in wanted]
+        return inside, [folder for folder in others if _month_of(folder) in months]
 
     def _scan(self, folders: list[str]) -> DataFrame:
         if not folders:
             nulls = [F.lit(None).cast(kind).alias(name) for name, kind in self.spec.columns.items()]
             return self.spark.range(0).select(*nulls).limit(0)
-        reader = self.spark.read.format(self._format.name).options(**self._format.read_options)
-        return reader.schema(self.spec.ddl).load([self._locate(folder) for folder in folders])
+        return self.spark.read.schema(self.spec.ddl).parquet(*map(self._locate, folders))
+
+    def _part(self) -> Column:
+        return F.expr(self.spec.split.expression).cast("string")
 
-    def _month(self) -> Column:
-        return month_start(F.col(self.spec.monthly_by))
+    def _among(self, parts: Collection[str]) -> Column:
+        return self._part().isin(*parts)
 
     def _locate(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.path}/{folder}"
@@ -259,8 +267,8 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self._versions}/{number:08d}.json"
 
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(self._version_file(number))))
+    def _load(self, file: str) -> Version:
+        return Version(**json.loads(self._files.read_text(file)))
 
     def _new_folder(self, number: int) -> NewFolder:
         return NewFolder(self.spark, self.path, _prefix(number))
@@ -268,3 +276,8 @@ class Table:
 
 def _prefix(number: int) -> str:
     return f"v{number:08d}"
+
+
+def _month_of(folder: str) -> str | None:
+    name, _, day = folder.rpartition("/")[2].partition("=")
+    return f"{day[:-2]}01" if name in (BY_MONTH.name, BY_DAY.name) else None

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -49,26 +50,13 @@ class Warehouse:
         month = self.gold(spec).read([day.replace(day=1).isoformat()])
         return month.where(F.col("period") == date_literal(day))
 
-    def read_newest(self, spec: TableSpec, rows: int) -> DataFrame:
-        """As few of a fact's last months as hold its newest `rows` rows."""
+    def recent_rows(self, spec: TableSpec) -> Iterator[DataFrame]:
+        """A fact's last month, then its last two, four and so on, short of all of it."""
         table = self.gold(spec)
         months, span = table.months(), 1
         while span < len(months):
-            newest = table.read(months[-span:])
-            if newest.count() >= rows:
-                return newest
+            yield table.read(months[-span:])
             span *= 2
-        return table.read()
-
-    def unused_locations(self, versions_kept: int) -> list[str]:
-        """The folders that none of their table's last `versions_kept` versions needs."""
-        files = Files(self.spark, self.root)
-        return [
-            location
-            for layer in LAYERS
-            for name in files.names(f"{self.root}/{layer}")
-            for location in self.table(layer, TableSpec(name, {})).unused_locations(versions_kept)
-        ]
 
     def initialise(self) -> Warehouse:
         """Create the gold tables that are absent, typed and empty."""

@@ -2,13 +2,22 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, RECORD_KEYS, TableSpec
+from starload.datasets import (
+    BY_MONTH,
+    BY_PLANT,
+    FACILITY,
+    GENERATOR,
+    PLANT_FACT,
+    RECORD_KEYS,
+    TableSpec,
+)
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
@@ -33,7 +42,7 @@ SEEN_RECORDS = TableSpec(
         "received_at": "timestamp_ntz",
     },
     key=("is_unit", "seq"),
-    monthly_by="period",
+    split=BY_MONTH,
 )
 
 FEED_MATCHES = TableSpec(
@@ -49,6 +58,8 @@ FEED_MATCHES = TableSpec(
     },
 )
 
+UNMATCHED_UNITS = replace(FEED_MATCHES.without("plant_seq", "plant_outage"), name="unmatched_units")
+
 DELIVERY_SESSIONS = TableSpec(
     "delivery_sessions",
     {
@@ -58,6 +69,7 @@ DELIVERY_SESSIONS = TableSpec(
         "records": "bigint",
     },
     key=("facility_id", "first_received"),
+    split=BY_PLANT,
 )
 
 UNIT_REPORTS = TableSpec(
@@ -86,7 +98,7 @@ def match_feeds(
     @scratch_scope()
     def store(arrived: DataFrame, batch_id: int) -> None:
         touched = arrived.select(*plant_day).distinct()
-        earlier = spread_join(seen.read(seen.months_in(arrived)), touched, plant_day, "left_semi")
+        earlier = spread_join(seen.read(seen.parts_in(arrived)), touched, plant_day, "left_semi")
         sightings = stack([arrived, earlier.withColumn("seen", F.lit(True))])
         records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
         records = materialize(records, "records")
@@ -100,12 +112,16 @@ def match_feeds(
     return both_feeds.select(*SEEN_RECORDS.columns).writeStream.foreachBatch(store)
 
 
-def matches_with_leftovers(warehouse: Warehouse) -> DataFrame:
-    """The pairs of `match_feeds`, and a row for each unit record that has found no partner yet."""
-    matches = warehouse.report(FEED_MATCHES).read()
+def publish_unmatched(warehouse: Warehouse) -> None:
+    """When `match_feeds` has ended, publish the unit records that have found no partner so far."""
+    matched = warehouse.report(FEED_MATCHES).read().select("unit_seq").distinct()
     units = _side(warehouse.table("silver", SEEN_RECORDS).read(), "unit")
-    leftovers = units.join(matches.select("unit_seq").distinct(), "unit_seq", "left_anti")
-    return stack([matches, leftovers]).select(*FEED_MATCHES.columns)
+    warehouse.report(UNMATCHED_UNITS).overwrite(units.join(matched, "unit_seq", "left_anti"))
+
+
+def matches_with_leftovers(warehouse: Warehouse) -> DataFrame:
+    """The pairs of `match_feeds`, and the unit records of `publish_unmatched`."""
+    return stack(warehouse.report(spec).read() for spec in (FEED_MATCHES, UNMATCHED_UNITS))
 
 
 def _side(records: DataFrame, side: str) -> DataFrame:
@@ -121,7 +137,7 @@ def _new_pairs(records: DataFrame) -> DataFrame:
     plants = _side(records, "plant").drop("generator")
     plants = plants.withColumn("slot", F.explode(F.sequence(plant_slot - 1, plant_slot + 1)))
     return (
-        units.join(plants, [*PLANT_FACT.key, "slot"])
+        spread_join(units, plants, [*PLANT_FACT.key, "slot"])
         .where(F.col("unit_is_new") | F.col("plant_is_new"))
         .where(F.abs(unit_time - plant_time) <= MATCH_WINDOW)
     )
@@ -131,7 +147,7 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each plant's stretches of delivery, which end where it falls silent for over 48 hours.
 
     New records are first folded into one span per 48 hours, so that the calendar, not a plant's
-    number of records, bounds what has to be put in order.
+    number of records, bounds what has to be put in order. Only their plants' buckets are rewritten.
     """
     sessions = warehouse.report(DELIVERY_SESSIONS)
     received = F.col("received_at")
@@ -145,7 +161,9 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             F.count("*").alias("records"),
         )
         spans = materialize(spans.select(*DELIVERY_SESSIONS.columns), "spans")
-        overwrite_once(sessions, _join_spans(stack([sessions.read(), spans])), batch_id)
+        buckets = sessions.parts_in(spans)
+        joined = _join_spans(stack([sessions.read(buckets), spans]))
+        overwrite_once(sessions, joined, batch_id, buckets)
 
     records = feed.select(F.col("facility").alias("facility_id"), "seq", received).dropna()
     return first_sightings(records).writeStream.outputMode("update").foreachBatch(store)
@@ -170,7 +188,8 @@ def stream_feed_match(spark: SparkSession, data_dir: str, target: str | None = N
     """Replay both plant feeds: each unit record with any plant record that came within a day."""
     warehouse = Warehouse(spark, target)
     tables = [each.feed.without("facility_name", "outage_units") for each in (GENERATOR, FACILITY)]
-    replay(Landed(spark, data_dir), tables, lambda *feeds: match_feeds(*feeds, warehouse))
+    replay(Landed(spark, data_dir), tables, match_feeds, warehouse)
+    publish_unmatched(warehouse)
     return matches_with_leftovers(warehouse)
 
 
@@ -180,7 +199,7 @@ def stream_delivery_sessions(
     """Replay the unit feed: each plant's stretches of delivery between silences over 48 hours."""
     warehouse = Warehouse(spark, target)
     tables = [GENERATOR.feed.without(*RECORD_KEYS.keys() - {"facility"})]
-    replay(Landed(spark, data_dir), tables, lambda feed: follow_sessions(feed, warehouse))
+    replay(Landed(spark, data_dir), tables, follow_sessions, warehouse)
     return warehouse.report(DELIVERY_SESSIONS).read()
 
 
@@ -201,5 +220,5 @@ def stream_drop_repeats(spark: SparkSession, data_dir: str, target: str | None =
     """Replay the unit feed: each distinct report once, however often and late it is sent again."""
     warehouse = Warehouse(spark, target)
     tables = [GENERATOR.feed.without("seq", "facility_name", "outage_units")]
-    replay(Landed(spark, data_dir), tables, lambda feed: drop_repeats(feed, warehouse))
+    replay(Landed(spark, data_dir), tables, drop_repeats, warehouse)
     return warehouse.table("bronze", UNIT_REPORTS).read()

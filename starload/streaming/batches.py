@@ -6,7 +6,7 @@ in the same step that publishes its rows, and does not take it twice.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
@@ -26,9 +26,11 @@ def append_once(additions: Mapping[Table, DataFrame], batch_id: int) -> bool:
     return bool(tables)
 
 
-def overwrite_once(table: Table, rows: DataFrame, batch_id: int) -> None:
+def overwrite_once(
+    table: Table, rows: DataFrame, batch_id: int, parts: Collection[str] | None = None
+) -> None:
     if _is_new_batch(table, batch_id):
-        _publish_batch(table, table.stage(rows), batch_id)
+        _publish_batch(table, table.stage(rows, parts), batch_id)
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.datasets import API_PAGES, RECORD_KEYS, SILVER, TableSpec
+from starload.datasets import API_PAGES, BY_RUN, RECORD_KEYS, SILVER, TableSpec
 from starload.functions.values import first_match
 from starload.operators.joins import spread_join
 from starload.operators.merging import upsert
@@ -43,6 +43,8 @@ PAGE_LOG = TableSpec(
         "page_records": "bigint",
         "total": "bigint",
     },
+    key=("run_id", "response_id"),
+    split=BY_RUN,
 )
 
 RUN_STATUS = TableSpec(
@@ -57,6 +59,7 @@ RUN_STATUS = TableSpec(
         "resume_offset": "bigint",
     },
     key=("run_id",),
+    split=BY_RUN,
 )
 
 # The HTTP statuses that each counter of the health table stands for.
@@ -102,7 +105,8 @@ def ingest_pages(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep each run's status current: whether it is complete, and where to resume if it is not.
 
-    Bodies are read once, into a narrow log, from which a batch works out the runs it touches.
+    Bodies are read once, into a narrow log, from which a batch works out the runs it touches. It
+    reads and rewrites only their buckets.
     """
     log, status = warehouse.table("bronze", PAGE_LOG), warehouse.report(RUN_STATUS)
 
@@ -110,12 +114,12 @@ def track_runs(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     def store(batch: DataFrame, batch_id: int) -> None:
         batch = materialize(batch, "page-batch")
         append_once({log: batch}, batch_id)
-        runs = batch.select("run_id").distinct()
+        runs, buckets = batch.select("run_id").distinct(), status.parts_in(batch)
         # Run ids rise over time, so this bound lets the scan skip the log's older files.
-        recent = log.read().where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())
+        recent = log.read(buckets).where(F.col("run_id") >= batch.agg(F.min("run_id")).scalar())
         touched = last_answers(spread_join(recent, runs, ["run_id"], "left_semi"))
-        untouched = status.read().join(runs, "run_id", "left_anti")
-        overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id)
+        untouched = status.read(buckets).join(runs, "run_id", "left_anti")
+        overwrite_once(status, untouched.unionByName(_run_status(touched)), batch_id, buckets)
 
     return outline_pages(pages).select(*PAGE_LOG.columns).writeStream.foreachBatch(store)
 
@@ -157,7 +161,7 @@ def watch_fetches(pages: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def stream_page_ingest(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:
     """Replay the landed answers: the typed records of sound pages, with the others quarantined."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), [API_PAGES], lambda pages: ingest_pages(pages, warehouse))
+    replay(Landed(spark, data_dir), [API_PAGES], ingest_pages, warehouse)
     return warehouse.table("silver", PAGE_RECORDS).read()
 
 
@@ -166,7 +170,7 @@ def stream_run_completion(
 ) -> DataFrame:
     """Replay the landed answers: whether each run is complete, and where to resume if it is not."""
     warehouse = Warehouse(spark, target)
-    replay(Landed(spark, data_dir), [API_PAGES], lambda pages: track_runs(pages, warehouse))
+    replay(Landed(spark, data_dir), [API_PAGES], track_runs, warehouse)
     return warehouse.report(RUN_STATUS).read()
 
 
@@ -174,5 +178,5 @@ def stream_fetch_health(spark: SparkSession, data_dir: str, target: str | None =
     """Replay the landed answers: timeouts, errors and throttling in sliding one-hour windows."""
     warehouse = Warehouse(spark, target)
     tables = [API_PAGES.without("body")]
-    replay(Landed(spark, data_dir), tables, lambda pages: watch_fetches(pages, warehouse))
+    replay(Landed(spark, data_dir), tables, watch_fetches, warehouse)
     return warehouse.report(FETCH_HEALTH).read()

@@ -1,8 +1,8 @@
 """Jobs that keep the latest figure of every reading, and what follows from it.
 
 Among the stored records of a reading the highest `seq` wins, so neither a late record nor a
-repeated batch can undo a correction. Records are stored by month, and a batch writes only to the
-months that it touches.
+repeated batch can undo a correction. Records are stored by date, and a batch writes only to the
+days or months that it touches.
 """
 
 from __future__ import annotations
@@ -13,19 +13,37 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from starload.datasets import FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT, TableSpec
+from starload.datasets import (
+    BY_MONTH,
+    FACILITY,
+    GENERATOR,
+    PLANT_FACT,
+    PLANTS,
+    UNIT,
+    UNIT_FACT,
+    TableSpec,
+)
 from starload.functions.values import period_among
-from starload.operators.merging import latest
+from starload.operators.merging import latest, stack
 from starload.operators.modelling import build_dimension, conform, keyed, loadable
 from starload.operators.series import by_day
-from starload.plans.load.incremental import stage_merge
+from starload.plans.load.incremental import stage_merge, touched_parts
 from starload.plans.load.refresh import named_fact
 from starload.session import concurrently
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
+from starload.streaming.batches import append_once
 from starload.streaming.replay import replay
 
-UNIT_LOG = replace(UNIT_FACT, name="unit_log", columns={**UNIT_FACT.columns, "seq": "bigint"})
+# A day's units are totalled in so many cells.
+UNIT_BUCKETS = 64
+
+_CELL = ("period", "unit_bucket")
+
+UNIT_LOG = TableSpec(
+    "unit_log", {**UNIT_FACT.columns, "seq": "bigint", "unit_bucket": "int"}, _CELL, BY_MONTH
+)
 PLANT_READINGS = replace(PLANT_FACT.with_source_seq(), name="plant_readings")
 
 FLEET_TOTALS = TableSpec(
@@ -41,6 +59,8 @@ FLEET_TOTALS = TableSpec(
     key=("period",),
 )
 
+CELL_TOTALS = TableSpec("cell_totals", {**FLEET_TOTALS.columns, "unit_bucket": "int"}, _CELL)
+
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
     {
@@ -51,6 +71,7 @@ OUTAGE_ALERTS = TableSpec(
         "outage": "double",
     },
     key=("facility_id", "period"),
+    split=BY_MONTH,
 )
 
 
@@ -60,8 +81,9 @@ def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     fact = warehouse.gold(UNIT_FACT.with_source_seq())
 
     def store(records: DataFrame, _batch_id: int) -> None:
-        if months := fact.months_in(records):
-            merges = [(plants, build_dimension(records)), (fact, records, months)]
+        table, parts = touched_parts(fact, records)
+        if parts:
+            merges = [(plants, build_dimension(records)), (table, records, parts)]
             names, readings = concurrently(warehouse.spark, lambda each: stage_merge(*each), merges)
             plants.publish(names)
             fact.publish(readings)
@@ -72,25 +94,32 @@ def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 def total_fleet(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the fleet's daily totals current. A correction replaces its figure, also in the peak.
 
-    A peak cannot be taken back by subtraction, so records are appended to a log, from which a batch
-    totals its own days anew. No stored record is ever rewritten.
+    A peak cannot be taken back by subtraction. So records are appended to a log, from which a batch
+    totals its own cells anew; a cell is one day of a small share of the units. The calendar bounds
+    the number of cells, and the days are added up from them.
     """
-    log, totals = warehouse.table("silver", UNIT_LOG), warehouse.report(FLEET_TOTALS)
-
-    def store(records: DataFrame, _batch_id: int) -> None:
-        if days := [row["period"] for row in records.select("period").distinct().collect()]:
-            log.append(records)
-            months, touched = {day.replace(day=1).isoformat() for day in days}, period_among(days)
-            winners = latest(log.read(months).where(touched), UNIT_FACT.key, ["seq"])
-            totals.overwrite(totals.read().where(~touched).unionByName(_daily_totals(winners)))
-
-    records = keyed(conform(feed), GENERATOR).select(*UNIT_LOG.columns)
-    return records.writeStream.foreachBatch(store)
-
-
-def _daily_totals(readings: DataFrame) -> DataFrame:
+    log, cells = (warehouse.table("silver", spec) for spec in (UNIT_LOG, CELL_TOTALS))
+    totals = warehouse.report(FLEET_TOTALS)
+
+    def store(records: DataFrame, batch_id: int) -> None:
+        touched = records.select(*_CELL).distinct().toArrow()
+        if days := touched["period"].unique().to_pylist():
+            append_once({log: records}, batch_id)
+            months = {day.replace(day=1).isoformat() for day in days}
+            wanted = F.broadcast(warehouse.spark.createDataFrame(touched))
+            logged = log.read(months).where(period_among(days)).join(wanted, [*_CELL], "left_semi")
+            fresh = _cell_totals(latest(logged, UNIT_FACT.key, ["seq"]))
+            cells.overwrite(cells.read().join(wanted, [*_CELL], "left_anti").unionByName(fresh))
+            totals.overwrite(_day_totals(cells.read()))
+
+    bucket = F.pmod(F.hash(*UNIT), F.lit(UNIT_BUCKETS))
+    records = keyed(conform(feed), GENERATOR).withColumn("unit_bucket", bucket)
+    return records.select(*UNIT_LOG.columns).writeStream.foreachBatch(store)
+
+
+def _cell_totals(readings: DataFrame) -> DataFrame:
     outage = F.col("outage")
-    return readings.groupBy("period").agg(
+    return readings.groupBy(*_CELL).agg(
         F.count("*").alias("units"),
         F.count_if(outage > 0).alias("units_out"),
         F.count_if(outage.isNull()).alias("units_unknown"),
@@ -99,27 +128,51 @@ def _daily_totals(readings: DataFrame) -> DataFrame:
     )
 
 
+def _day_totals(cells: DataFrame) -> DataFrame:
+    sums = [
+        F.sum(name).alias(name) for name in ("units", "units_out", "units_unknown", "outage_sum")
+    ]
+    return cells.groupBy("period").agg(*sums, F.max("peak_outage").alias("peak_outage"))
+
+
 def raise_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep a table of the days on which plants went into and came out of outage.
 
-    Alerts are derived anew from a batch's earliest month on, which withdraws those that its late or
-    corrected records have made false.
+    The alerts of a batch's plants are derived anew from each one's earliest reported day on, which
+    withdraws those that late or corrected records have made false. Only months in which an alert
+    differs are rewritten.
     """
     readings, alerts = warehouse.table("silver", PLANT_READINGS), warehouse.report(OUTAGE_ALERTS)
 
+    @scratch_scope()
     def store(records: DataFrame, _batch_id: int) -> None:
-        if months := readings.months_in(records):
-            readings.publish(stage_merge(readings, records, months))
-            settled = F.col("period") < F.lit(months[0]).cast("date")
-            known = readings.read().dropna(subset="outage")
-            last_settled = latest(known.where(settled), PLANTS.key, ["period"])
-            fresh = _state_changes(known.where(~settled).unionByName(last_settled))
-            alerts.overwrite(alerts.read().where(settled).unionByName(fresh))
+        table, parts = touched_parts(readings, records)
+        if not parts:
+            return
+        table.publish(stage_merge(table, records, parts))
+        plants = records.groupBy("facility_id").agg(F.min("period").alias("since"))
+        changes = _alert_changes(readings.read(), alerts.read(), materialize(plants, "plants"))
+        changes = materialize(changes, "alert-changes")
+        if months := alerts.parts_in(changes):
+            standing = alerts.read(months).join(changes, [*OUTAGE_ALERTS.key], "left_anti")
+            alerts.overwrite(stack([standing, changes.where("raised")]), months)
 
     records = keyed(conform(feed), FACILITY).select(*PLANT_FACT.columns, "seq")
     return records.writeStream.foreachBatch(store)
 
 
+def _alert_changes(readings: DataFrame, alerts: DataFrame, plants: DataFrame) -> DataFrame:
+    """The alerts of `plants`, from their day `since` on, that are newly `raised` or withdrawn."""
+    is_open = F.col("period") >= F.col("since")
+    known = readings.dropna(subset="outage").join(plants, "facility_id")
+    last_settled = latest(known.where(~is_open), PLANTS.key, ["period"])
+    fresh = _state_changes(known.where(is_open).unionByName(last_settled))
+    stored = alerts.join(plants, "facility_id").where(is_open)
+    both = stack([fresh.withColumn("vote", F.lit(1)), stored.withColumn("vote", F.lit(-1))])
+    votes = both.groupBy(*OUTAGE_ALERTS.columns).agg(F.sum("vote").alias("vote"))
+    return votes.where(F.col("vote") != 0).withColumn("raised", F.col("vote") > 0)
+
+
 def _state_changes(readings: DataFrame) -> DataFrame:
     plant, is_out = by_day(PLANTS.key), F.col("outage") > 0
     compared = readings.withColumns(
@@ -137,7 +190,7 @@ def stream_star_upsert(spark: SparkSession, data_dir: str, target: str | None =
     landed = Landed(spark, data_dir)
     warehouse = Warehouse(spark, target).start_from(landed, PLANTS, UNIT_FACT)
     tables = [GENERATOR.feed.without("outage_units")]
-    replay(landed, tables, lambda feed: upsert_star(feed, warehouse))
+    replay(landed, tables, upsert_star, warehouse)
     return named_fact(warehouse, GENERATOR)
 
 
@@ -145,7 +198,7 @@ def stream_fleet_totals(spark: SparkSession, data_dir: str, target: str | None =
     """Replay the unit feed: the fleet's daily totals, in which corrections replace old figures."""
     warehouse = Warehouse(spark, target)
     tables = [GENERATOR.feed.without("facility_name", "outage_units")]
-    replay(Landed(spark, data_dir), tables, lambda feed: total_fleet(feed, warehouse))
+    replay(Landed(spark, data_dir), tables, total_fleet, warehouse)
     return warehouse.report(FLEET_TOTALS).read()
 
 
@@ -155,5 +208,5 @@ def stream_outage_alerts(
     """Replay the plant feed: the alerts for outages starting and ending that still stand."""
     warehouse = Warehouse(spark, target)
     tables = [FACILITY.feed.without("facility_name", "outage_units")]
-    replay(Landed(spark, data_dir), tables, lambda feed: raise_alerts(feed, warehouse))
+    replay(Landed(spark, data_dir), tables, raise_alerts, warehouse)
     return warehouse.report(OUTAGE_ALERTS).read()

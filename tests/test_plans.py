@@ -8,7 +8,6 @@ import pytest
 from starload.catalog import jobs
 from starload.datasets import GENERATOR
 from starload.operators.modelling import build_fact, conform, loadable
-from starload.plans.serve import views
 from starload.sources.landed import Landed
 
 JOBS = jobs()
@@ -38,12 +37,10 @@ def test_a_request_for_one_day_is_pushed_into_the_scan(spark, small_dir):
     assert "EqualTo(period,2024-10-15)" in plan_of(JOBS["generator_page_for_day"](spark, small_dir))
 
 
-def test_a_page_of_a_large_fact_is_taken_from_a_pruned_scan_before_any_join(plan, monkeypatch):
-    stored = []
-    monkeypatch.setattr(views, "materialize", lambda rows, _: stored.append(plan_of(rows)) or rows)
-    plan("generator_page_for_day")
-    assert "EqualTo(period,2024-10-15)" in stored[0] and "TakeOrderedAndProject" in stored[0]
-    assert "Exchange" not in stored[0] and "Join" not in stored[0]
+def test_a_page_of_a_large_fact_is_a_top_k_of_a_pruned_scan(plan):
+    found = plan("generator_page_for_day")
+    assert "EqualTo(period,2024-10-15)" in found and "TakeOrderedAndProject" in found
+    assert "rangepartitioning" not in found
 
 
 def test_copies_of_a_key_are_merged_before_the_only_shuffle(plan):
@@ -88,4 +85,4 @@ def test_one_shuffle_serves_the_whole_job(plan, name):
 def test_pages_are_parsed_once_and_inside_the_jvm(plan, name):
     found = plan(name)
     assert "Python" not in found and "Pandas" not in found
-    assert found.count("facilityName|generator") == 1
+    assert found.count(r"\G(") == 1

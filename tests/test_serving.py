@@ -1,15 +1,17 @@
 from datetime import date
+from pathlib import Path
 
+import pyarrow.dataset
 import pytest
 
-from starload.datasets import FACILITY, GENERATOR, NATIONAL, PLANT_FACT, PLANTS
+from starload.datasets import DATA_REQUESTS, FACILITY, GENERATOR, NATIONAL, PLANT_FACT, PLANTS
 from starload.plain_sql import statement
 from starload.plans.serve import batch, single, views
 from starload.plans.serve.exports import export_monthly_files
 from starload.plans.serve.reports import dashboard_report, monitor_report
 from starload.plans.serve.single import ALL_PLANTS, DataRequest, query_dataset
 from starload.sources.landed import Landed
-from tests.building import frame, series
+from tests.building import NOON, frame, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 
@@ -81,7 +83,7 @@ def test_a_warehouse_reads_only_the_months_that_a_page_needs(spark, warehouse, l
     readings = series(["p"], date(2025, 1, 1), map(float, range(152)))
     warehouse.gold(PLANTS).overwrite(frame(spark, PLANTS, [("p", "Alder")]))
     warehouse.gold(PLANT_FACT).overwrite(frame(spark, PLANT_FACT, readings))
-    assert warehouse.read_newest(PLANT_FACT, 20).count() == 32
+    assert views.newest_rows(warehouse, FACILITY.name, 20).count() == 32
     page = query_dataset(warehouse, DataRequest(limit=2, offset=18))
     assert rows_of(page.select("row_no", "outage")) == [(1, 133.0), (2, 132.0)]
 
@@ -91,6 +93,34 @@ def test_requests_too_many_to_broadcast_get_the_same_pages(spark, awkward_dir, l
     assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
 
 
+def test_pages_deep_inside_a_day_are_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(batch, "_BLOCK_ROWS", 3)
+    expected = run_sql(statement("serve_data_requests"), awkward_dir)
+    assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
+
+
+def test_only_the_days_that_pages_fall_on_are_numbered(spark, land, monkeypatch):
+    top_rows, numbered = batch.top_rows, []
+    monkeypatch.setattr(
+        batch, "top_rows", lambda rows, *more: numbered.append(rows) or top_rows(rows, *more)
+    )
+    readings = [row for plant in "pq" for row in series([plant], date(2025, 1, 1), [0.0] * 30)]
+    star = Landed(
+        spark, land(dim_facilities=[("p", ""), ("q", "")], fact_facility_outages=readings)
+    )
+    requests = [(1, NOON, None, "2025-01-05"), (2, NOON, None, None, None, 2, 21)]
+    assert batch.serve_requests(star, frame(spark, DATA_REQUESTS, requests)).count() == 4
+    assert [day.day for (day,) in rows_of(numbered[0].select("period"))] == [5, 5, 19, 19, 20, 20]
+
+
+@pytest.mark.parametrize("job", [single.latest_facility_outages, dashboard_report, monitor_report])
+def test_reading_a_large_fact_writes_nothing(spark, awkward_dir, large_tables, job):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.iterdir())
+    assert job(spark, awkward_dir).count()
+    assert set(shared.iterdir()) == before
+
+
 def test_a_second_export_replaces_the_first(spark, land, tmp_path):
     for start in (date(2024, 5, 1), date(2025, 1, 31)):
         readings = series(["007"], start, [0.1, None])
@@ -100,7 +130,8 @@ def test_a_second_export_replaces_the_first(spark, land, tmp_path):
         (date(2025, 1, 1), date(2025, 1, 31), "007", 'a,"b"', 0.1),
         (date(2025, 2, 1), date(2025, 2, 1), "007", 'a,"b"', None),
     ]
-    (february,) = tmp_path.glob("*/month_start=2025-02-01/*.csv")
+    assert pyarrow.dataset.dataset(tmp_path, format="csv").count_rows() == 2
+    (february,) = tmp_path.glob("month_start=2025-02-01/*.csv")
     assert february.read_text().splitlines() == [
         "period,facility_id,plant_name,outage",
         '2025-02-01,007,"a,""b""",',

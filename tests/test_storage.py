@@ -7,10 +7,11 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from starload.datasets import PLANT_FACT
+from starload.datasets import BY_DAY, PLANT_FACT
 from starload.session import concurrently
 from starload.sources.landed import Landed
 from starload.storage import scratch
+from starload.storage import table as tables
 from starload.storage.table import Table
 from tests.building import frame
 from tests.comparing import rows_of
@@ -84,24 +85,45 @@ def test_a_clone_changes_without_touching_its_source(spark, land, warehouse, row
     assert rows_of(landed.read(PLANT_FACT)) == [JANUARY, FEBRUARY]
 
 
-def test_restoring_makes_a_new_version_of_old_rows(table, rows):
+def test_days_and_months_can_be_mixed(table, rows):
+    days, tenth = table.split_by(BY_DAY), (date(2025, 1, 10), "p", 7.0)
+    days.overwrite(rows(tenth), ["2025-01-10"])
+    assert rows_of(table.read(["2025-01-01"])) == [JANUARY, tenth]
+    assert rows_of(days.read(["2025-01-09", "2025-02-08"])) == [JANUARY]
+    table.overwrite(rows(tenth), ["2025-01-01"])
+    assert rows_of(table.read()) == [tenth, FEBRUARY]
+
+
+def test_appends_are_merged_as_they_pile_up(warehouse, rows, monkeypatch):
+    monkeypatch.setattr(tables, "_APPENDS_PER_MERGE", 2)
+    log, folders = warehouse.gold(PLANT_FACT), []
+    for _ in range(9):
+        log.append(rows(MARCH))
+        folders.append(len(log.locations()))
+    assert folders == [1, 1, 2, 1, 2, 2, 3, 1, 2]
+    assert rows_of(log.read()) == [MARCH] * 9
+
+
+def test_replaced_folders_go_after_the_grace_period(table, rows, monkeypatch):
+    january, february = map(Path, table.locations())
+    for _ in range(2):
+        table.overwrite(rows(JANUARY), ["2025-01-01"])
+    assert january.exists()
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
     table.overwrite(rows(MARCH))
-    for expected_number in range(3, 12):
-        table.restore(1)
-        assert table.version().number == expected_number
-    assert rows_of(table.read()) == [JANUARY, FEBRUARY]
-    with pytest.raises(ValueError, match="no version 12"):
-        table.restore(12)
-
-
-def test_folders_count_as_unused_only_when_no_kept_version_needs_them(warehouse, table, rows):
-    first_folder = str(Path(table.locations()[0]).parent)
-    table.append(rows(MARCH))
-    assert warehouse.unused_locations(versions_kept=1) == []
-    table.overwrite(rows(FEBRUARY), ["2025-01-01", "2025-02-01"])
-    table.stage(rows(JANUARY))
-    assert warehouse.unused_locations(versions_kept=2) == []
-    assert warehouse.unused_locations(versions_kept=1) == [first_folder]
+    assert not january.exists() and february.exists()
+    table.append(rows(JANUARY))
+    assert not february.parent.exists()
+    assert rows_of(table.read()) == [JANUARY, MARCH]
+
+
+def test_folders_of_another_application_are_never_removed(table, rows, monkeypatch):
+    monkeypatch.setattr(tables, "GRACE_SECONDS", 0)
+    monkeypatch.setattr(tables, "_own_folders", {})
+    earlier = table.locations()
+    for _ in range(2):
+        table.overwrite(rows(MARCH))
+    assert all(Path(folder).exists() for folder in earlier)
 
 
 def test_scratch_tables_stay_in_the_shared_folder_until_their_scope_ends(spark, rows):

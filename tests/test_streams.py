@@ -2,6 +2,7 @@
 
 import os
 from datetime import date, datetime, timedelta
+from itertools import product
 from pathlib import Path
 
 import pytest
@@ -9,14 +10,21 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from starload.catalog import jobs, stream_writer
-from starload.datasets import FACILITY_FEED, GENERATOR_FEED
+from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR_FEED, PLANTS, UNIT_FACT, TableSpec
 from starload.plain_sql import statement
+from starload.storage.publishing import replace_facts
 from starload.storage.table import Table
 from starload.streaming import replay
-from starload.streaming.arrivals import DELIVERY_SESSIONS, UNIT_REPORTS, matches_with_leftovers
-from starload.streaming.readings import FLEET_TOTALS, OUTAGE_ALERTS
+from starload.streaming.arrivals import (
+    DELIVERY_SESSIONS,
+    UNIT_REPORTS,
+    matches_with_leftovers,
+    publish_unmatched,
+)
+from starload.streaming.pages import RUN_STATUS
+from starload.streaming.readings import FLEET_TOTALS, OUTAGE_ALERTS, PLANT_READINGS, UNIT_LOG
 from starload.streaming.replay import catch_up
-from tests.building import NOON, delivery, frame
+from tests.building import NOON, answer, delivery, frame, page_body, record
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 REPLAYS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
@@ -26,8 +34,8 @@ REPLAYS = {name: job for name, job in jobs().items() if name.startswith("stream_
 def deliver(spark, warehouse, tmp_path):
     """Let records arrive, and the named stream catch up with them."""
 
-    def arrive(stream: str, units=(), plants=(), checkpoint: str = "checkpoint") -> None:
-        for spec, records in ((GENERATOR_FEED, units), (FACILITY_FEED, plants)):
+    def arrive(stream: str, units=(), plants=(), pages=(), checkpoint: str = "checkpoint") -> None:
+        for spec, records in ((GENERATOR_FEED, units), (FACILITY_FEED, plants), (API_PAGES, pages)):
             frame(spark, spec, records).write.parquet(f"{tmp_path}/{spec.name}", "append")
         catch_up(stream_writer(stream, str(tmp_path), warehouse), f"{tmp_path}/{checkpoint}")
 
@@ -63,6 +71,86 @@ def test_disorder_and_crashes_do_not_change_the_result(spark, awkward_dir, monke
     assert crashed_after
 
 
+@pytest.mark.parametrize("name", REPLAYS)
+def test_a_second_call_goes_on_where_the_first_stopped(spark, land, tmp_path, monkeypatch, name):
+    class Stopped(Exception):
+        pass
+
+    def stop_after_one_delivery(writer, checkpoint):
+        catch_up(writer, checkpoint)
+        raise Stopped
+
+    def all_tables(root: Path) -> dict:
+        paths = [versions.parent for versions in root.glob("*/*/_versions")]
+        folders = [Table(spark, str(path), TableSpec("", {})).locations() for path in paths]
+        return {
+            path.name: each and rows_of(spark.read.parquet(*each))
+            for path, each in zip(paths, folders)
+        }
+
+    times = [NOON + timedelta(days=3 * day) for day in range(6)]
+    feed = [
+        delivery(at, period=f"2025-03-0{at % 3 + 1}", outage=str(at % 2), received_at=time)
+        for at, time in enumerate(times)
+    ]
+    pages = [
+        answer(page_body([record()] * 2, 99), 2 * at, fetched_at=time)
+        for at, time in enumerate(times)
+    ]
+    data_dir = land(generator_feed=feed, facility_feed=feed[1:], api_pages=pages)
+    unbroken, resumed = tmp_path / "unbroken", tmp_path / "resumed"
+    REPLAYS[name](spark, data_dir, str(unbroken))
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(replay, "catch_up", stop_after_one_delivery)
+        REPLAYS[name](spark, data_dir, str(resumed))
+    REPLAYS[name](spark, data_dir, str(resumed))
+    assert all_tables(resumed) == all_tables(unbroken) != {}
+
+
+@pytest.mark.parametrize(
+    ("stream", "layer", "spec", "most_rows"),
+    [
+        ("upsert_star", "gold", UNIT_FACT, 40),
+        ("raise_alerts", "silver", PLANT_READINGS, 40),
+        ("raise_alerts", "reports", OUTAGE_ALERTS, 44),
+        ("total_fleet", "silver", UNIT_LOG, 1),
+        ("follow_sessions", "reports", DELIVERY_SESSIONS, 8),
+        ("track_runs", "reports", RUN_STATUS, 3),
+    ],
+)
+def test_one_record_rewrites_only_its_own_part(
+    spark, deliver, warehouse, stream, layer, spec, most_rows
+):
+    """Forty plants are out in every other month. One is then corrected, on two days in turn."""
+    days = [date(2025, 1, 1) + timedelta(day) for day in range(120)]
+    history = [
+        delivery(seq, period=day.isoformat(), facility=str(plant), outage=str(day.month % 2))
+        for seq, (day, plant) in enumerate(product(days, range(40)))
+    ]
+    deliver(stream, history, history, [answer(None, run_id=1024 * run) for run in range(40)])
+    table = warehouse.table(layer, spec)
+    for day in (10, 20):
+        before = set(table.read().inputFiles())
+        correction = [delivery(10_000 + day, period=f"2025-02-{day}", facility="7", outage="5")]
+        deliver(stream, correction, correction, [answer(None, day, run_id=0)])
+    assert 0 < spark.read.parquet(*set(table.read().inputFiles()) - before).count() <= most_rows
+
+
+def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, deliver, warehouse, request):
+    spark.conf.set(replay.BATCH_BYTES_SETTING, 1)
+    request.addfinalizer(lambda: spark.conf.unset(replay.BATCH_BYTES_SETTING))
+    deliver("total_fleet", [delivery(seq, generator=str(seq)) for seq in range(3)])
+    assert warehouse.table("silver", UNIT_LOG).version().number > 1
+    assert rows_of(warehouse.report(FLEET_TOTALS).read().select("units")) == [(3,)]
+
+
+def test_a_batch_load_does_not_let_a_stale_name_win(spark, deliver, warehouse):
+    deliver("upsert_star", [delivery(9, facility_name="New")])
+    replace_facts(warehouse, {}, frame(spark, PLANTS, [("other", "Birch")]))
+    deliver("upsert_star", [delivery(1, facility_name="Old")])
+    assert rows_of(warehouse.read(PLANTS)) == [("other", "Birch"), ("p", "New")]
+
+
 def test_a_correction_takes_back_the_peak_and_a_stale_record_does_not(deliver, warehouse):
     def totals():
         return rows_of(warehouse.report(FLEET_TOTALS).read().drop("period"))
@@ -105,6 +193,7 @@ def test_a_silence_of_barely_over_48_hours_counts_also_across_1970(deliver, ware
 
 def test_a_unit_record_is_unmatched_until_its_partner_arrives(spark, deliver, warehouse):
     def matches():
+        publish_unmatched(warehouse)
         return rows_of(matches_with_leftovers(warehouse).select("unit_seq", "plant_seq"))
 
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
