@@ -40,17 +40,16 @@ def stratified_sample(
     Rows with equal `record_id` must be copies, and count once. No stratum is sorted: counting the
     lots per range shows which ranges are drawn whole, and only the one range in which the sample
     ends is ranked. Both the number of ranges and their size are about the root of the row count.
+    `rows` is read and shuffled once, to merge the copies, so it should be narrow.
     """
-    lot = F.xxhash64(F.lit(seed), record_id)
+    rows, lot = materialize(rows.distinct(), "records"), F.xxhash64(F.lit(seed), record_id)
     range_bits = rows.count().bit_length() // 2 + 1
     ranged = rows.withColumn("lot_range", F.shiftright(lot, 64 - range_bits))
 
     whole = Window.partitionBy(stratum)
     earlier = F.sum("count").over(whole.orderBy("lot_range")) - F.col("count")
     cutoffs = (
-        ranged.select(stratum, "lot_range", record_id)
-        .distinct()
-        .groupBy(stratum, "lot_range")
+        ranged.groupBy(stratum, "lot_range")
         .count()
         .withColumn("records", F.sum("count").over(whole))
         .withColumn("still_needed", sample_size(F.col("records"), rate) - earlier)
@@ -58,10 +57,9 @@ def stratified_sample(
         .select(stratum, F.col("lot_range").alias("last_range"), "still_needed", "records")
     )
     candidates = spread_join(ranged, materialize(cutoffs, "cutoffs"), [stratum])
-    sure = candidates.where(F.col("lot_range") < F.col("last_range")).distinct()
+    sure = candidates.where(F.col("lot_range") < F.col("last_range"))
     ranked = (
         candidates.where(F.col("lot_range") == F.col("last_range"))
-        .distinct()
         .withColumn("place", F.row_number().over(whole.orderBy(lot, record_id)))
         .where(F.col("place") <= F.col("still_needed"))
     )

@@ -12,5 +12,5 @@ SELECT period,
        coalesce(sum(after - before) FILTER (before <= 0 AND after > 0), 0) AS went_out_mw,
        coalesce(sum(after - before) FILTER (before > 0 AND after <= 0), 0) AS came_back_mw,
        coalesce(sum(after - before) FILTER ((before > 0) = (after > 0)), 0) AS moved_mw,
-       sum(after) AS closing_mw
-FROM pairs GROUP BY period HAVING count(after) > 0
+       coalesce(sum(after), 0) AS closing_mw
+FROM pairs GROUP BY period HAVING period <= (SELECT max(period) FROM fact_generator_outages)

@@ -77,10 +77,12 @@ def daily_outage_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each day's fleet outage from the day before, telling real changes from reporting.
 
     Five parts lead from `opening_mw` to `closing_mw`: units that joined the known readings or
-    dropped out of them, units that went out or came back, and units whose figure merely moved.
+    dropped out of them, units that went out or came back, and units whose figure merely moved. A
+    day on which all units drop out closes at 0.
     """
     before, after, period = F.col("before"), F.col("after"), F.col("period")
-    readings = known_readings(Landed(spark, data_dir).read(UNIT_FACT)).withColumns(
+    fact = Landed(spark, data_dir).read(UNIT_FACT)
+    readings = known_readings(fact).withColumns(
         {"before": outage_next_door(UNIT, -1), "tomorrow": outage_next_door(UNIT, 1)}
     )
     # A reading without a successor also stands for the next day, on which its unit drops out.
@@ -102,9 +104,9 @@ def daily_outage_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     days = steps.groupBy(period).agg(
         F.zeroifnull(F.sum(before)).alias("opening_mw"),
         *[F.sum(F.when(holds, change).otherwise(0.0)).alias(kind) for kind, holds in kinds.items()],
-        F.sum(after).alias("closing_mw"),
+        F.zeroifnull(F.sum(after)).alias("closing_mw"),
     )
-    return days.where(F.col("closing_mw").isNotNull())
+    return days.where(period <= fact.agg(F.max(period)).scalar())
 
 
 def year_over_year(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -130,13 +130,10 @@ def estimate_defect_rate(spark: SparkSession, data_dir: str, rate: float = 0.2)
     records = feed.select(
         month_start(F.col("received_at")).alias("month_start"),
         "seq",
-        "period",
-        *GENERATOR.id_fields,
-        "outage",
+        any_of([value.isNull() for value in needed]).cast("int").alias("defective"),
     )
-    defective = any_of([value.isNull() for value in needed])
     return (
         stratified_sample(records, "month_start", "seq", rate)
         .groupBy("month_start", "records")
-        .agg(F.count("*").alias("sampled"), F.avg(defective.cast("int")).alias("defect_rate"))
+        .agg(F.count("*").alias("sampled"), F.avg("defective").alias("defect_rate"))
     )

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starload.datasets import PLANTS, UNIT, UNIT_FACT
@@ -31,11 +31,20 @@ REFUELLING_DAYS_OFF_SEASON = 25
 # An outage that is seen again after at most this many unreported days has not ended in between.
 LONGEST_BRIDGED_GAP_DAYS = 14
 
-# A unit that has not refuelled twice yet is taken to do so every eighteen months.
+# Fuel lasts at least this long, so a shutdown sooner after a refuelling is not another one.
+SHORTEST_CYCLE_DAYS = 300
+
+# If no unit has refuelled twice yet, all are taken to do so every eighteen months.
 USUAL_CYCLE_DAYS = 548
 
-# The units of one plant are of a similar size; none has less than this share of the median one.
-_SMALLEST_SISTER_SHARE = 0.6
+# No generating unit is smaller than this.
+SMALLEST_CAPACITY_MW = 20.0
+
+# A unit has at least this share of the median size of the units that it is compared with.
+_SMALLEST_SHARE = 0.6
+
+# Levels err on the low side, so of two middle ones the higher counts.
+_UPPER_MEDIAN = 0.51
 
 
 def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,7 +52,8 @@ def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Episodes that only a short gap in reporting keeps apart form one *spell* and share its label. A
     spell that never shuts the unit down is a derate; a long shutdown, which takes fewer days in
-    spring and autumn, is a refuelling; any other shutdown is a forced trip.
+    spring and autumn, is a refuelling unless the last one was too recent; any other shutdown is a
+    forced trip.
     """
     outage, capacity = F.col("outage"), F.col("capacity_mw")
     days = _with_capacity(_spell_days(Landed(spark, data_dir).read(UNIT_FACT)))
@@ -64,10 +74,13 @@ def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     }
     in_season = F.month("shutdown_start").isin(*REFUELLING_MONTHS)
     long_enough = F.when(in_season, REFUELLING_DAYS_IN_SEASON).otherwise(REFUELLING_DAYS_OFF_SEASON)
+    is_long = F.datediff("shutdown_end", "shutdown_start") + 1 >= long_enough
+    long_starts = F.collect_set(F.when(is_long, F.col("shutdown_start")))
+    refuellings = _a_cycle_apart(long_starts.over(Window.partitionBy(*UNIT)))
     cause = first_match(
         {
             "derate": F.col("shutdown_start").isNull(),
-            REFUELLING: F.datediff("shutdown_end", "shutdown_start") + 1 >= long_enough,
+            REFUELLING: F.array_contains(refuellings, F.col("shutdown_start")),
             "forced_trip": F.lit(True),
         }
     )
@@ -75,17 +88,32 @@ def classify_outage_causes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refuelling_cycles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each refuelling of each unit, the days since the one before, and when the next falls due."""
+    """Each refuelling of each unit, the days since the one before, and when the next falls due.
+
+    A unit's first refuelling is followed by the median cycle of the fleet.
+    """
     start, unit = F.col("shutdown_start"), Window.partitionBy(*UNIT).orderBy("shutdown_start")
-    expected_cycle = F.coalesce("cycle_days", F.lit(USUAL_CYCLE_DAYS))
-    return (
+    refuellings = materialize(
         classify_outage_causes(spark, data_dir)
         .where(F.col("cause") == REFUELLING)
         .groupBy(*UNIT, start, "shutdown_end")
         .agg(F.sum("lost_mwh").alias("lost_mwh"))
-        .withColumn("cycle_days", F.datediff(start, F.lag(start).over(unit)))
-        .withColumn("next_due", F.date_add(start, expected_cycle))
+        .withColumn("cycle_days", F.datediff(start, F.lag(start).over(unit))),
+        "refuellings",
     )
+    fleet_cycle = refuellings.agg(F.percentile_approx("cycle_days", 0.5)).scalar()
+    expected_cycle = F.coalesce("cycle_days", fleet_cycle, F.lit(USUAL_CYCLE_DAYS))
+    return refuellings.withColumn("next_due", F.date_add(start, expected_cycle))
+
+
+def _a_cycle_apart(days: Column) -> Column:
+    """The first of the days, and each that is at least a shortest cycle after the last taken."""
+
+    def take(taken: Column, day: Column) -> Column:
+        too_soon = F.datediff(day, F.array_max(taken)) < SHORTEST_CYCLE_DAYS
+        return F.when(too_soon, taken).otherwise(F.array_append(taken, day))
+
+    return F.aggregate(F.sort_array(days), F.array().cast("array<date>"), take)
 
 
 def _spell_days(unit_fact: DataFrame) -> DataFrame:
@@ -107,9 +135,22 @@ def _spell_days(unit_fact: DataFrame) -> DataFrame:
 
 
 def _with_capacity(days: DataFrame) -> DataFrame:
-    """Add `capacity_mw`: the unit's own level, or what its sister units suggest if that is more."""
-    days = materialize(days, "outage-days")
-    plants = days.select(*UNIT, "own_level").distinct().groupBy("facility_id")
-    sisters = plants.agg(F.percentile_approx("own_level", 0.5).alias("median"))
-    capacity = F.greatest("own_level", _SMALLEST_SISTER_SHARE * F.col("median"))
-    return spread_join(days, sisters, PLANTS.key).withColumn("capacity_mw", capacity)
+    """Add `capacity_mw`: the unit's own level, or what other units suggest if that is more.
+
+    A unit that never shut down shows too low a level. So it is compared with its sister units, or,
+    if it has none and reached its level in one spell only, with the plants of the fleet.
+    """
+    days, level = materialize(days, "outage-days"), F.col("own_level")
+    spells_at_level = F.count_distinct(
+        F.when(F.col("outage") >= SHUTDOWN_SHARE * level, F.col("spell"))
+    )
+    units = days.groupBy(*UNIT, level).agg(spells_at_level.alias("sightings"))
+    plants = units.groupBy("facility_id").agg(
+        F.percentile_approx(level, _UPPER_MEDIAN).alias("median"),
+        F.sum("sightings").alias("sightings"),
+    )
+    plants = materialize(plants, "plant-sizes")
+    fleet_median = plants.agg(F.percentile_approx("median", _UPPER_MEDIAN)).scalar()
+    yardstick = F.when(F.col("sightings") > 1, F.col("median")).otherwise(fleet_median)
+    capacity = F.greatest(level, _SMALLEST_SHARE * yardstick, F.lit(SMALLEST_CAPACITY_MW))
+    return spread_join(days, plants, PLANTS.key).withColumn("capacity_mw", capacity)

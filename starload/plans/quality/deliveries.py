@@ -13,6 +13,7 @@ from starload.operators.joins import spread_join
 from starload.operators.modelling import conform, keyed
 from starload.operators.ordering import max_before, sorted_blocks, sum_before, with_running
 from starload.sources.landed import Landed
+from starload.storage.scratch import materialize
 
 VINTAGE_LAG_DAYS = (2, 7, 30)
 
@@ -91,13 +92,13 @@ def outage_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     varies = (F.min("outage") < F.max("outage")) | F.count("outage").between(1, F.count("*") - 1)
     revised = records.groupBy(*key).agg(varies.alias("varies")).where("varies")
     history = spread_join(records, revised, key, "left_semi").distinct()
-    history = sorted_blocks(history, [*key, "seq"])
+    history = sorted_blocks(materialize(history, "revised"), [*key, "seq"])
 
     order = ["place_in_block"]
     history = with_running(history, key, order, previous=max_before(F.struct("seq", "outage")))
     previous = F.col("previous")
     changed = ~previous["outage"].eqNullSafe(F.col("outage"))
-    revisions = history.where(previous.isNotNull() & changed)
+    revisions = materialize(history.where(previous.isNotNull() & changed), "revisions")
     return with_running(revisions, key, order, earlier=sum_before(F.lit(1))).select(
         "seq",
         *key,

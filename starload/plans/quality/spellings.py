@@ -14,8 +14,8 @@ from starload.functions.text import folded, non_empty
 from starload.functions.values import first_match
 from starload.operators.constraints import orphans
 from starload.operators.joins import spread_join
-from starload.operators.merging import stack
-from starload.operators.modelling import conform, keyed
+from starload.operators.merging import latest, stack
+from starload.operators.modelling import conform, keyed, loadable
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize
 
@@ -92,18 +92,24 @@ def unit_label_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 def outage_unit_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed, the records not marked 'megawatts', and by how much loading them as such errs.
 
-    `excess_mw` is null where the unit is missing or not recognised. Copies count once.
+    Only records that a load keeps count: the latest sound one of each key. `excess_mw` is null
+    where the unit is missing or not recognised.
     """
     landed, units = Landed(spark, data_dir), F.col("outage_units")
 
     def unusual(dataset: DatasetSpec) -> DataFrame:
-        records = conform(landed.read(dataset.feed)).where(~units.eqNullSafe(ASSUMED_UNITS))
-        return records.select(F.lit(dataset.feed.name).alias("feed"), "seq", units, "outage")
+        records = keyed(loadable(conform(landed.read(dataset.feed)), dataset), dataset)
+        key, is_odd = dataset.fact.key, ~units.eqNullSafe(ASSUMED_UNITS)
+        records = records.select(*key, "seq", units, "outage")
+        rivals = spread_join(
+            records, records.where(is_odd).select(*key).distinct(), key, "left_semi"
+        )
+        winners = latest(rivals, key, ["seq"]).where(is_odd)
+        return winners.select(F.lit(dataset.feed.name).alias("feed"), units, "outage")
 
     factor = F.coalesce(*[F.when(folded(units) == name, mw) for name, mw in MEGAWATTS_PER.items()])
     return (
         stack(map(unusual, DATASETS))
-        .distinct()
         .groupBy("feed", units)
         .agg(F.count("*").alias("records"), F.sum("outage").alias("loaded_mw"))
         .withColumn("excess_mw", F.col("loaded_mw") * (1 - factor))

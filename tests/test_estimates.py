@@ -63,6 +63,18 @@ def test_no_frequent_request_is_missed_and_no_rare_one_listed(spark, data_dir):
         assert exact[key] >= 0.004 * total and abs(count - exact[key]) <= 0.001 * total
 
 
+def test_frequent_requests_stand_out_among_more_kinds_than_there_are_counters(spark, land):
+    plants = [
+        str(number) for number in range(98_500)
+    ] + ["hot"] * 600 + ["just"] * 510 + ["not"] * 390
+    np.random.default_rng(0).shuffle(plants)
+    requests = [(number, NOON, None, None, plant) for number, plant in enumerate(plants)]
+    found = approx_hot_requests(spark, land(data_requests=requests)).select(
+        "facility_id", "requests"
+    )
+    assert dict(rows_of(found)) == pytest.approx({"hot": 600, "just": 510}, abs=100)
+
+
 def test_sampled_defect_rates_are_within_their_sampling_error(spark, data_dir):
     exact = f"""
         SELECT date_trunc('month', received_at)::DATE, count(*),

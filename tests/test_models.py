@@ -289,11 +289,46 @@ def test_a_refuelling_is_one_despite_unreported_days_but_not_across_a_clear_one(
     readings = [row for start, shape in shapes.items() for row in series(["p", ""], start, shape)]
     found = refuelling_cycles(spark, land(fact_generator_outages=readings))
     assert rows_of(found.drop(*UNIT)) == [
-        (date(2021, 4, 1), date(2021, 4, 18), 16 * 2400.0, None, date(2022, 10, 1)),
+        (date(2021, 4, 1), date(2021, 4, 18), 16 * 2400.0, None, date(2023, 4, 1)),
         (date(2023, 4, 1), date(2023, 4, 20), 20 * 2400.0, 730, date(2025, 3, 31)),
     ]
 
 
+@pytest.mark.parametrize(("level", "fleet"), [(5.0, ""), (100.0, "abc")])
+def test_a_lone_unit_that_never_shut_down_has_only_a_derate(spark, land, level, fleet):
+    readings = series(["lone", ""], date(2024, 4, 1), [level] * 15)
+    readings += [
+        row for plant in fleet for row in series([plant, ""], date(2024, 1, 1), [900.0] * 3)
+    ]
+    found = classify_outage_causes(spark, land(fact_generator_outages=readings))
+    assert rows_of(found.where("facility_id = 'lone'").select("cause")) == [("derate",)]
+
+
+def test_a_shutdown_soon_after_a_refuelling_starts_no_cycle(spark, land):
+    starts = {"a": [date(2023, 3, 1), date(2023, 10, 1), date(2024, 4, 4)], "b": [date(2024, 3, 1)]}
+    readings = [
+        row
+        for unit, days in starts.items()
+        for day in days
+        for row in series(["p", unit], day, [900.0] * 20)
+    ]
+    found = refuelling_cycles(spark, land(fact_generator_outages=readings))
+    assert rows_of(found.select("generator", "shutdown_start", "cycle_days", "next_due")) == [
+        ("a", date(2023, 3, 1), None, date(2024, 4, 4)),
+        ("a", date(2024, 4, 4), 400, date(2025, 5, 9)),
+        ("b", date(2024, 3, 1), None, date(2025, 4, 5)),
+    ]
+
+
+def test_outages_of_many_years_are_predicted_no_worse_than_by_the_median(spark, land):
+    outage = [500.0] * 3000 + [0.0]
+    readings = series(["p", ""], date(2010, 1, 1), outage) + series(
+        ["q", ""], TRAINING_CUTOFF, outage
+    )
+    found = predict_return_to_service(spark, land(fact_generator_outages=readings)).toPandas()
+    assert (found.predicted_days - found.actual_days).abs().mean() <= 750
+
+
 @pytest.mark.parametrize(
     "job",
     [
