@@ -24,18 +24,27 @@ from starload.datasets import (
     dataset_named,
 )
 from starload.operators.paging import PagingRules
-from starload.plans.extract.fetching import ACCESS_KEY_VARIABLE, DEFAULT_PAGE_LENGTH, fetch_runs
+from starload.plans.extract.fetching import ACCESS_KEY_VARIABLE, fetch_runs
 from starload.plans.load.refresh import LOADED, refresh_dataset
 from starload.plans.serve.single import DEFAULT_LIMIT, DataRequest, plants_by_name, query_dataset
 from starload.session import build_session
 from starload.sources.page_files import read_page_files
-from starload.sources.service import DEFAULT_CONNECTIONS, DEFAULT_FREQUENCY, HttpService
+from starload.sources.service import (
+    DEFAULT_CONNECTIONS,
+    DEFAULT_FREQUENCY,
+    DEFAULT_PAGE_LENGTH,
+    HttpService,
+)
+from starload.storage.database import database_at
 from starload.storage.publishing import resume_load
 from starload.storage.warehouse import Warehouse
 from starload.streaming.replay import catch_up
 
 _PREVIEW_ROWS = 20
 
+# The environment variable behind each property of a database login.
+_LOGIN_VARIABLES = {"user": "STARLOAD_JDBC_USER", "password": "STARLOAD_JDBC_PASSWORD"}
+
 
 def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
@@ -59,7 +68,9 @@ def _init(options: argparse.Namespace) -> None:
 def _refresh(options: argparse.Namespace) -> int:
     """Load a dataset from the live service or from page files. Exits with 1 if nothing loads."""
     dataset, warehouse = dataset_named(options.dataset), _open(options)
-    rules = PagingRules(options.max_rows, options.keep_partial, options.offset)
+    rules = PagingRules(
+        options.max_rows, options.keep_partial, options.offset, checks_empty_pages=True
+    )
     if options.pages:
         pages = read_page_files(warehouse.spark, options.pages)
     else:
@@ -76,11 +87,17 @@ def _fetch(
     options: argparse.Namespace, warehouse: Warehouse, dataset: DatasetSpec, rules: PagingRules
 ) -> DataFrame:
     key = os.environ.get(ACCESS_KEY_VARIABLE, "")
-    service = HttpService(options.url, key, options.frequency, connections=options.connections)
+    service = HttpService(
+        options.url,
+        key,
+        options.frequency,
+        connections=options.connections,
+        page_length=options.page_length,
+    )
     run = warehouse.spark.range(1).select(
         F.lit(time.time_ns() // 1_000_000).alias("run_id"), F.lit(dataset.name).alias("dataset")
     )
-    answers, _ = fetch_runs(service, run, rules, options.page_length)
+    answers, _ = fetch_runs(service, run, rules, options.sample_rate)
     warehouse.table("bronze", API_PAGES).append(answers)
     return answers
 
@@ -98,20 +115,6 @@ def _facilities(options: argparse.Namespace) -> None:
     _print_rows(plants_by_name(_open_existing(options)).sort("row_no"))
 
 
-def _restore(options: argparse.Namespace) -> None:
-    """Serve an earlier version of a dataset's fact again; by default the one before the last."""
-    fact = _open_existing(options).gold(dataset_named(options.dataset).fact)
-    number = fact.version().number - 1 if options.version is None else options.version
-    fact.restore(number)
-    print(f"{fact.spec.name} holds the rows of version {number} again")
-
-
-def _unused(options: argparse.Namespace) -> None:
-    """List the folders that only old table versions need. Nothing is removed."""
-    for location in _open_existing(options).unused_locations(options.versions_kept):
-        print(location)
-
-
 def _follow(options: argparse.Namespace) -> None:
     """Work off the Parquet files that have arrived under <inbox>/<table name> since last time."""
     warehouse = _open(options)
@@ -122,6 +125,8 @@ def _follow(options: argparse.Namespace) -> None:
         writer.start(checkpointLocation=checkpoint).awaitTermination()
     else:
         catch_up(writer, checkpoint)
+    if finish := catalog.AFTER_STREAM.get(options.stream):
+        finish(warehouse)
 
 
 def _jobs(_options: argparse.Namespace) -> None:
@@ -135,9 +140,16 @@ def _run(options: argparse.Namespace) -> None:
     job = catalog.jobs().get(options.job)
     if job is None:
         raise ValueError(f"unknown job {options.job!r}; `starload jobs` lists them")
-    if options.target and not catalog.writes_tables(job):
-        raise ValueError(f"{options.job} keeps no tables, so it takes no --target")
-    more = {"target": options.target} if options.target else {}
+    login = {key: os.environ[name] for key, name in _LOGIN_VARIABLES.items() if name in os.environ}
+    offered = {
+        "target": options.target,
+        "dataset": options.dataset and dataset_named(options.dataset),
+        "database": options.database and database_at(options.database, login),
+    }
+    more = {name: value for name, value in offered.items() if value}
+    for name in more:
+        if not catalog.takes(job, name):
+            raise ValueError(f"{options.job} takes no --{name}")
     result = job(build_session(), options.data_dir, **more)
     if options.output:
         result.write.parquet(options.output)
@@ -197,13 +209,6 @@ def _parser() -> argparse.ArgumentParser:
 
     command(_facilities, "warehouse")
 
-    option = command(_restore, "warehouse")
-    option("--dataset", choices=DATASET_NAMES, default=DEFAULT_DATASET.name)
-    option("--version", type=int)
-
-    option = command(_unused, "warehouse")
-    option("--versions-kept", type=int, default=2)
-
     option = command(_follow)
     option("stream", choices=catalog.STREAMS)
     option("inbox")
@@ -214,5 +219,7 @@ def _parser() -> argparse.ArgumentParser:
 
     option = command(_run, "job", "data_dir")
     option("--target", help="where a job that writes tables keeps them")
+    option("--dataset", choices=DATASET_NAMES, help="what a database job loads")
+    option("--database", metavar="JDBC_URL", help="where a database job loads it")
     option("--output", help="a new folder for the result, as Parquet; else a preview")
     return parser

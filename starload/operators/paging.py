@@ -25,12 +25,14 @@ from pyspark.sql import functions as F
 from starload.functions.values import first_match
 from starload.operators.joins import spread_join
 from starload.operators.merging import latest
-from starload.operators.ordering import id_block, sum_before, with_running
-from starload.sources.pages import FORBIDDEN
+from starload.operators.ordering import id_block, max_before, sum_before, with_running
+from starload.sources.pages import is_refusal
+from starload.storage.scratch import materialize
 
 UNFINISHED = "unfinished"
 COMPLETE_REASONS = ("empty", "total", "short")
 CUT_SHORT_REASONS = ("error", "cap", UNFINISHED)
+FAULT_REASONS = ("auth", "error", "missing_keys", "bad_total")
 
 # What `judge_pages` needs to know about an answer.
 OUTLINE_COLUMNS = (
@@ -52,12 +54,14 @@ class PagingRules:
     """Options of the stop rules.
 
     `max_rows` is a safety brake on whole pages. With `keep_partial` off, a run that was cut short
-    is discarded. The `start_offset` records that a run skips count towards its total.
+    is discarded. The `start_offset` records that a run skips count towards its total. With
+    `checks_empty_pages`, a total that is not an integer discards the run even on an empty page.
     """
 
     max_rows: int | None = None
     keep_partial: bool = True
     start_offset: int = 0
+    checks_empty_pages: bool = False
 
 
 DEFAULT_RULES = PagingRules()
@@ -119,11 +123,40 @@ def kept_pages(judged: DataFrame, runs: DataFrame) -> DataFrame:
     return pages.where(F.col("records_before") < F.col("records_kept"))
 
 
+def pages_reached(outlines: DataFrame) -> DataFrame:
+    """The requests among `outlines` that a reader gets to who asks for one page after the other.
+
+    The reader starts at offset 0 and advances by each page's length, until a page stops the run or
+    the next one is missing.
+    """
+    offset, astray, due = F.col("page_offset"), F.col("astray"), F.col("due")
+    page_end = F.struct(offset, F.try_add(offset, F.greatest("page_length", F.lit(1))).alias("end"))
+    pages, has_overlaps = last_answers(outlines), True
+    # A pass finds each run's first page that is not where it is due. After a gap nothing is
+    # reached, but a page that overlaps the one before is only stepped over, in another pass.
+    while has_overlaps:
+        blocks = pages.withColumn("block", id_block(offset))
+        chained = with_running(blocks, ["run_id"], ["page_offset"], previous=max_before(page_end))
+        chained = materialize(chained.withColumn("due", F.zeroifnull("previous.end")), "page-chain")
+        breaks = chained.where(offset != due).groupBy("run_id")
+        breaks = breaks.agg(F.min(offset).alias("astray"), F.min_by(due, offset).alias("due"))
+        has_overlaps = not breaks.where(astray < due).isEmpty()
+        in_reach = astray.isNull() | (offset < astray) | ((astray < due) & (offset >= due))
+        marked = spread_join(chained.select(*pages.columns), breaks, ["run_id"], "left")
+        pages = marked.where(in_reach).select(*pages.columns)
+
+    judged = materialize(judge_pages(pages).select("run_id", offset, "reason"), "judged-pages")
+    stops = judged.dropna(subset="reason").groupBy("run_id").agg(F.min(offset).alias("stop"))
+    reached = spread_join(judged, stops, ["run_id"], "left")
+    return reached.where(offset <= F.coalesce("stop", offset)).select("run_id", offset)
+
+
 def _stop_reason(rules: PagingRules, rejection: Column) -> Column:
     size = F.col("page_records")
     failures = {
-        "auth": (F.col("status") == FORBIDDEN) & F.col("is_json"),
+        "auth": is_refusal(),
         "error": ~F.col("readable"),
+        "bad_total": F.lit(rules.checks_empty_pages) & (size == 0) & F.col("bad_total"),
     }
     endings = {
         "empty": size == 0,

@@ -51,6 +51,11 @@ def count_incomplete(sample_rate: float = 1.0) -> Column:
     return F.coalesce(F.array_size(failing), F.lit(0)).cast("bigint")
 
 
+def page_rejection(sample_rate: float = 1.0) -> Column:
+    """For a row of `parse_pages`: the `rejection` of its run if a checked record lacks a key."""
+    return F.when(count_incomplete(sample_rate) > 0, "missing_keys").alias("rejection")
+
+
 def _is_required(key: str) -> Column:
     """Whether the row's dataset requires `key`. An unknown dataset is held to every key."""
     exempt = [dataset.name for dataset in DATASETS if key not in dataset.required_keys]

@@ -20,15 +20,18 @@ from starload.operators.paging import (
     last_answers,
     summarise_runs,
 )
+from starload.operators.validation import page_rejection
+from starload.plans.extract.runs import Extract, extract, report_troubled_runs
 from starload.sources.landed import Landed
-from starload.sources.pages import FORBIDDEN, auth_message, outline_pages
+from starload.sources.pages import auth_message, is_refusal, outline_pages, parse_pages
 from starload.sources.service import REQUEST_KEY, HttpService, RecordedService, Service
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
-DEFAULT_PAGE_LENGTH = 1000
+# Why a run ends for whose next page a recording has no answer.
+UNANSWERED = "unanswered"
 
 SERVICE_URL_SETTING = "spark.starload.service.url"
 ACCESS_KEY_VARIABLE = "STARLOAD_ACCESS_KEY"
@@ -49,29 +52,24 @@ def triggered_runs(landed: Landed) -> DataFrame:
 
 
 def fetch_runs(
-    service: Service,
+    service: HttpService,
     runs: DataFrame,
     rules: PagingRules = DEFAULT_RULES,
-    page_length: int = DEFAULT_PAGE_LENGTH,
+    sample_rate: float = 1.0,
 ) -> tuple[DataFrame, DataFrame]:
-    """Page through every run (`run_id`, `dataset`) to its end.
+    """Fetch a few long runs (`run_id`, `dataset`), many pages of each at a time.
 
-    The first page of a run announces its total, which tells what to request next, in parallel. Each
-    wave is stored before it is used, so a lost executor does not cause earlier waves to be fetched
-    again. Returns all answers, and `summarise_runs` of them with each run's `retries`.
+    The first page of a run announces its total, which tells what to request next, in parallel. No
+    wave follows one in which a page stops the run or fails its check. Each wave is stored before it
+    is used, so a lost executor does not cause earlier waves to be fetched again. Returns all
+    answers, and `summarise_runs` of them with each run's `retries`.
     """
-    if page_length < 1:
-        raise ValueError(f"the page length must be at least 1, not {page_length}")
-    wanted = runs.select(
-        "run_id",
-        "dataset",
-        F.lit(rules.start_offset).cast("bigint").alias("page_offset"),
-        F.lit(page_length).alias("page_length"),
-    )
+    wanted = service.first_requests(runs, rules.start_offset)
     waves: list[DataFrame] = []
     while True:
         look_ahead = _FIRST_LOOK_AHEAD << min(len(waves), 10)
-        waves.append(materialize(outline_pages(service.fetch(wanted)), "answers"))
+        checked = parse_pages(service.fetch(wanted)).select("*", page_rejection(sample_rate))
+        waves.append(materialize(checked.drop("records"), "answers"))
         logger.info("stored wave %d of answers", len(waves))
         answers = stack(waves)
         progress = materialize(_progress(answers, rules), "run-progress")
@@ -82,7 +80,7 @@ def fetch_runs(
 
 
 def _progress(answers: DataFrame, rules: PagingRules) -> DataFrame:
-    judged = judge_pages(answers.select(*OUTLINE_COLUMNS, "dataset", "attempt"), rules)
+    judged = judge_pages(answers.select(*OUTLINE_COLUMNS, "dataset", "attempt", "rejection"), rules)
     received = rules.start_offset + F.col("records_before") + F.col("page_records")
     page = F.struct("page_offset", "page_length", "dataset", "total", received.alias("received"))
     retries = F.count_if(F.col("attempt") > 1)
@@ -92,7 +90,6 @@ def _progress(answers: DataFrame, rules: PagingRules) -> DataFrame:
 def _next_requests(last_pages: DataFrame, rules: PagingRules, look_ahead: int) -> DataFrame:
     """The pages that each open run needs to reach the total that its last page announced."""
     offset, length = F.col("page_offset"), F.col("page_length")
-    last_pages = last_pages.withColumn("page_length", F.greatest(length, F.lit(1)))
 
     def pages_for(records: Column) -> Column:
         return F.ceil(records / length)
@@ -115,25 +112,47 @@ def configured_service(landed: Landed) -> Service:
     return RecordedService(landed.read(API_PAGES))
 
 
+def fetch_and_land(
+    service: Service, runs: DataFrame, warehouse: Warehouse
+) -> tuple[Extract, DataFrame]:
+    """Page through the `triggered_runs` that may fetch, and add the answers to `bronze/api_pages`.
+
+    Returns the extract of these answers, and every run with how it ended. Runs that failed or were
+    cut short go to the report `troubled_runs`, with the service's status and message.
+    """
+    allowed = F.col("barred").isNull()
+    answers = materialize(service.page_through(runs.where(allowed)), "answers")
+    bronze = warehouse.table("bronze", API_PAGES)
+    bronze.append(answers.join(bronze.read(), ["response_id", *REQUEST_KEY], "left_anti"))
+
+    extracted, reason = extract(answers), F.col("stop_reason")
+    retries = answers.groupBy("run_id").agg(F.count_if(F.col("attempt") > 1).alias("retries"))
+    ended = F.coalesce("barred", F.when(reason != UNFINISHED, reason), F.lit(UNANSWERED))
+    fetched = (
+        runs.join(extracted.runs().drop("dataset"), "run_id", "left")
+        .join(retries, "run_id", "left")
+        .withColumn("stop_reason", ended)
+        .fillna({"pages": 0, "retries": 0, "records_kept": 0, "discarded": False})
+    )
+    fetched = materialize(fetched, "fetched-runs")
+    report_troubled_runs(warehouse, fetched.where(allowed))
+    return extracted, fetched
+
+
 def extract_live_api(
     spark: SparkSession, data_dir: str, target: str | None = None, service: Service | None = None
 ) -> DataFrame:
-    """Fetch every triggered run from the service and land the answers as `bronze/api_pages`.
+    """Fetch every triggered run from the service and add the answers to `bronze/api_pages`.
 
-    Returns one row per run: why it stopped or never started, how many pages it requested, how many
-    of those needed a retry, and how many records it keeps.
+    Returns one row per run: why it stopped or never started, how many pages were answered, how many
+    of those needed a retry, how many records it keeps, and whether the service was `live` or a
+    recording.
     """
     landed = Landed(spark, data_dir)
-    runs = triggered_runs(landed)
-    allowed = runs.where(F.col("barred").isNull())
-    answers, fetched = fetch_runs(service or configured_service(landed), allowed)
-    Warehouse(spark, target).table("bronze", API_PAGES).overwrite(answers)
-    return runs.join(fetched, "run_id", "left").select(
-        "run_id",
-        "dataset",
-        F.coalesce("barred", "stop_reason").alias("stop_reason"),
-        *[F.zeroifnull(name).alias(name) for name in ("pages", "retries", "records_kept")],
-    )
+    service = service or configured_service(landed)
+    _, runs = fetch_and_land(service, triggered_runs(landed), Warehouse(spark, target))
+    live = F.lit(service.is_live).alias("live")
+    return runs.select("run_id", "dataset", "stop_reason", "pages", "retries", "records_kept", live)
 
 
 def paged_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -150,12 +169,11 @@ def paged_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     )
     answers = outline_pages(last_answers(RecordedService(recording).fetch(wanted)))
     readable = F.col("readable")
-    refused = (F.col("status") == FORBIDDEN) & F.col("is_json")
     return answers.select(
         *REQUEST_KEY,
         F.col("attempt").alias("attempts"),
         "status",
         F.when(readable, F.col("page_records")).alias("records"),
         F.when(readable & ~F.col("bad_total"), F.zeroifnull("total")).alias("total"),
-        F.when(refused, auth_message(F.col("body"))).alias("error_message"),
+        F.when(is_refusal(), auth_message(F.col("body"))).alias("error_message"),
     )

@@ -1,10 +1,12 @@
 -- The records that their runs keep under the paging rules, with every record's keys checked.
+-- `rules` says whether the total of an empty page counts.
 WITH elements AS @page_elements,
 pages AS (
     SELECT *,
-           coalesce(status = 403 AND is_json, false) OR bad_total
+           coalesce(status = 403 AND is_json, false)
+               OR bad_total AND (page_records > 0 OR (SELECT checks_empty_pages FROM rules))
                OR response_id IN (SELECT response_id FROM elements WHERE lacking <> []) AS discards,
-           NOT readable OR page_records < page_length
+           page_records = 0 OR page_records < page_length
                OR records_so_far >= coalesce(total, 0) AS ends
     FROM @last_answers
 ), pages_read AS (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import RECORD_KEYS, DatasetSpec, TableSpec
@@ -12,15 +12,17 @@ from starload.functions.values import first_match
 from starload.operators.paging import (
     COMPLETE_REASONS,
     DEFAULT_RULES,
+    FAULT_REASONS,
     OUTLINE_COLUMNS,
     PagingRules,
     judge_pages,
     kept_pages,
     summarise_runs,
 )
-from starload.operators.validation import count_incomplete, page_fault
+from starload.operators.validation import page_fault, page_rejection
+from starload.session import is_small
 from starload.sources.landed import Landed
-from starload.sources.pages import outline_pages, parse_pages, unnest_records
+from starload.sources.pages import OK, failure_message, outline_pages, parse_pages, unnest_records
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse
 
@@ -35,6 +37,8 @@ TROUBLED_RUNS = TableSpec(
         "stop_offset": "bigint",
         "discarded": "boolean",
         "records_kept": "bigint",
+        "status": "int",
+        "message": "string",
     },
 )
 
@@ -52,19 +56,27 @@ class Extract:
         return Extract(self.parsed.where(chosen), self.judged.where(chosen), self.rules)
 
     def runs(self) -> DataFrame:
-        """How each run ended, and the `fault`, if any, that bars a kept record from gold."""
+        """How each run ended, and the `fault`, if any, that bars a kept record from gold.
+
+        A run that a faulty page stopped has that page's `status` and `message`.
+        """
         faulty = F.when(F.col("fault").isNotNull(), F.struct("records_before", "fault"))
-        more = [F.min("dataset").alias("dataset"), F.min(faulty).alias("fault")]
+        more = [F.min("dataset").alias("dataset"), F.min(faulty).alias("fault"), _first_stop()]
         is_kept = F.col("fault.records_before") < F.col("records_kept")
+        failed = F.col("stop_reason").isin(*FAULT_REASONS)
+        said = {name: F.when(failed, F.col("stop")[name]) for name in ("status", "message")}
         runs = summarise_runs(self.judged, self.rules, *more)
-        return runs.withColumn("fault", F.when(is_kept, F.col("fault.fault")))
+        return runs.withColumns(
+            {"fault": F.when(is_kept, F.col("fault.fault")), **said}
+        ).drop("stop")
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
         """The kept records of all `runs`, or of some. `seq` is a record's place in its run."""
         kept = kept_pages(self.judged, self.runs() if runs is None else runs)
         page_key = ["run_id", "response_id"]
         # Records take far more room than their files suggest, so they must not be broadcast.
-        pages = self.parsed.hint("merge").join(kept.select(*page_key, "records_before"), page_key)
+        strategy = "broadcast" if is_small(self.judged) else "merge"
+        pages = self.parsed.join(kept.select(*page_key, "records_before").hint(strategy), page_key)
         return (
             unnest_records(pages, "run_id", "page_offset", "dataset", "records_before")
             .withColumn("seq", F.col("records_before") + F.col("record_no"))
@@ -72,6 +84,12 @@ class Extract:
         )
 
 
+def _first_stop() -> Column:
+    """An aggregate over a run's judged pages: the one that stops it."""
+    page = F.struct("page_offset", "dataset", "reason", "status", "message", "records_before")
+    return F.min(F.when(F.col("reason").isNotNull(), page)).alias("stop")
+
+
 def extract(
     pages: DataFrame, rules: PagingRules = DEFAULT_RULES, sample_rate: float = 1.0
 ) -> Extract:
@@ -80,16 +98,22 @@ def extract(
     A page rejects its run if a checked record lacks a required key or its total is not an integer.
     With a `sample_rate` below 1, only that share of each page's records is checked.
     """
-    rejection = first_match(
-        {"missing_keys": count_incomplete(sample_rate) > 0, "bad_total": F.col("bad_total")}
-    )
-    checks = [rejection.alias("rejection"), page_fault().alias("fault")]
+    checks = [
+        page_rejection(sample_rate),
+        page_fault().alias("fault"),
+        failure_message().alias("message"),
+    ]
     parsed = parse_pages(pages).select(*OUTLINE_COLUMNS, "dataset", "records", *checks)
     parsed = materialize(parsed, "parsed-pages")
     judged = materialize(judge_pages(parsed.drop("records"), rules), "judged-pages")
     return Extract(parsed, judged, rules)
 
 
+def report_troubled_runs(warehouse: Warehouse, runs: DataFrame) -> None:
+    troubled = runs.where(~F.col("stop_reason").isin(*COMPLETE_REASONS))
+    warehouse.report(TROUBLED_RUNS).overwrite(troubled)
+
+
 def extract_bronze_records(
     spark: SparkSession, data_dir: str, target: str | None = None
 ) -> DataFrame:
@@ -98,11 +122,28 @@ def extract_bronze_records(
     Runs that were discarded or cut short go to the report `troubled_runs`, with the reason.
     """
     extracted = extract(Landed(spark, data_dir).pages())
-    troubled = extracted.runs().where(~F.col("stop_reason").isin(*COMPLETE_REASONS))
-    Warehouse(spark, target).report(TROUBLED_RUNS).overwrite(troubled)
+    report_troubled_runs(Warehouse(spark, target), extracted.runs())
     return extracted.records().select("run_id", "page_offset", "record_no", "dataset", *RECORD_KEYS)
 
 
+def refresh_failure_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each run that a fault stopped: the page, what was wrong, and what the service said."""
+    checks = [page_rejection(), failure_message().alias("message")]
+    pages = parse_pages(Landed(spark, data_dir).pages()).select(
+        *OUTLINE_COLUMNS, "dataset", *checks
+    )
+    stops = judge_pages(materialize(pages, "page-outlines")).groupBy("run_id").agg(_first_stop())
+    reason, status = F.col("reason"), F.col("status")
+    error = first_match(
+        {"timeout": status.isNull(), "http_error": status != OK, "corrupt": F.lit(True)}
+    )
+    failures = stops.select("run_id", "stop.*").where(reason.isin(*FAULT_REASONS))
+    named = failures.withColumn("reason", F.when(reason == "error", error).otherwise(reason))
+    return named.select(
+        "run_id", "dataset", "page_offset", reason, status, "message", "records_before"
+    )
+
+
 def page_cutoff_capped(
     spark: SparkSession, data_dir: str, max_rows: int | None = SAFETY_BRAKE_ROWS
 ) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starload.datasets import (
+    API_PAGES,
     DATASETS,
     FACILITY,
     GENERATOR,
@@ -18,29 +19,39 @@ from starload.datasets import (
 )
 from starload.functions.values import first_match
 from starload.operators.joins import spread_join
-from starload.operators.merging import latest, stack
-from starload.operators.modelling import build_dimension, build_fact, with_plant_names
+from starload.operators.merging import stack
+from starload.operators.modelling import build_dimension, build_fact, conform, with_plant_names
 from starload.operators.ordering import max_before, sorted_blocks, with_running
-from starload.operators.paging import DEFAULT_RULES, PagingRules
-from starload.plans.extract.fetching import triggered_runs
+from starload.operators.paging import PagingRules
+from starload.plans.extract.fetching import configured_service, fetch_and_land, triggered_runs
 from starload.plans.extract.runs import Extract, extract
 from starload.plans.load.silver import write_silver
 from starload.session import concurrently
 from starload.sources.landed import Landed
+from starload.sources.service import Service
 from starload.storage.publishing import replace_facts
-from starload.storage.scratch import scratch_scope
+from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.warehouse import Warehouse
 
 LOADED = "loaded"
 REFUSED = "refused"
 EMPTY = "empty"
 
+REFRESH_RULES = PagingRules(checks_empty_pages=True)
+
 
 def run_report(dataset: DatasetSpec) -> TableSpec:
     """The report that says what the dataset's last refresh did with each run, and why."""
     return TableSpec(
         f"runs-{dataset.name}",
-        {"run_id": "bigint", "outcome": "string", "reason": "string", "records_kept": "bigint"},
+        {
+            "run_id": "bigint",
+            "outcome": "string",
+            "reason": "string",
+            "records_kept": "bigint",
+            "status": "int",
+            "message": "string",
+        },
     )
 
 
@@ -48,7 +59,8 @@ def run_outcomes(extracted: Extract, datasets: Sequence[DatasetSpec]) -> DataFra
     """The `outcome` of each extracted run, its `reason`, and its `records_kept`.
 
     A run is 'rejected' by the paging rules, 'empty', 'refused' because the gold tables cannot take
-    one of its records, or 'loaded'.
+    one of its records, or 'loaded'. If a page failed, `status` and `message` tell what the service
+    answered.
     """
     runs, fault = extracted.runs(), F.col("fault")
     strict = [dataset for dataset in datasets if dataset.refuses_repeats]
@@ -65,6 +77,8 @@ def run_outcomes(extracted: Extract, datasets: Sequence[DatasetSpec]) -> DataFra
         F.coalesce(outcome, F.lit(LOADED)).alias("outcome"),
         F.coalesce(fault, "stop_reason").alias("reason"),
         records,
+        "status",
+        "message",
     )
 
 
@@ -78,24 +92,30 @@ def refresh_dataset(
     warehouse: Warehouse,
     dataset: DatasetSpec,
     pages: DataFrame,
-    rules: PagingRules = DEFAULT_RULES,
+    rules: PagingRules = REFRESH_RULES,
     sample_rate: float = 1.0,
     fact_key: Sequence[str] | None = None,
 ) -> DataFrame:
     """Refresh one dataset from the raw answers of any number of runs; return its run report.
 
     The sound runs together replace the silver table and the fact, later runs winning over earlier
-    ones. If there is no sound run, only the report changes. A `fact_key` shorter than the primary
-    key keeps one reading for each of its values.
+    ones. If there is no sound run, only the report changes. It is published last, so it never shows
+    a load that failed. A `fact_key` shorter than the primary key keeps one reading for each of its
+    values.
     """
     extracted = extract(pages.where(F.col("dataset") == dataset.name), rules, sample_rate)
     report = warehouse.report(run_report(dataset))
-    report.overwrite(run_outcomes(extracted, [dataset]))
-    sound = report.read().where(F.col("outcome") == LOADED)
-    if write_silver(warehouse, dataset, extracted.records(sound)):
-        silver = warehouse.silver(dataset).read()
-        plants = build_dimension(silver) if dataset.has_plants else None
-        replace_facts(warehouse, {dataset.fact: build_fact(silver, dataset, fact_key)}, plants)
+    outcomes = report.stage(run_outcomes(extracted, [dataset]))
+    try:
+        sound = report.preview(outcomes).where(F.col("outcome") == LOADED)
+        if write_silver(warehouse, dataset, extracted.records(sound)):
+            silver = warehouse.silver(dataset).read()
+            plants = build_dimension(silver) if dataset.has_plants else None
+            replace_facts(warehouse, {dataset.fact: build_fact(silver, dataset, fact_key)}, plants)
+    except Exception:
+        outcomes.discard()
+        raise
+    report.publish(outcomes)
     return report.read()
 
 
@@ -142,12 +162,16 @@ def refresh_run_outcomes(
     """Work off the triggered refreshes as if one ran after the other.
 
     Returns each run's outcome and the run whose data is served once it is over. The runs are judged
-    all at once, and only the state that the last of them leaves is written.
+    all at once, and only the state that the last of them leaves is written. A run without pages in
+    `data_dir` takes those that `extract_live_api` has landed in `target`.
     """
-    landed = Landed(spark, data_dir)
-    runs = triggered_runs(landed)
+    landed, warehouse = Landed(spark, data_dir), Warehouse(spark, target).initialise()
+    runs, pages = triggered_runs(landed), landed.pages()
+    if (bronze := warehouse.table("bronze", API_PAGES)).exists():
+        given = pages.select("run_id").distinct()
+        pages = pages.unionByName(spread_join(bronze.read(), given, ["run_id"], "left_anti"))
     allowed = runs.where(F.col("barred").isNull()).select("run_id", "dataset")
-    extracted = extract(spread_join(landed.pages().drop("dataset"), allowed, ["run_id"]))
+    extracted = extract(spread_join(pages.drop("dataset"), allowed, ["run_id"]), REFRESH_RULES)
     outcomes = runs.join(run_outcomes(extracted, DATASETS), "run_id", "left").select(
         "run_id",
         "dataset",
@@ -156,7 +180,8 @@ def refresh_run_outcomes(
     )
     history = sorted_blocks(outcomes, ["dataset", "run_id"])
     is_loaded = F.col("outcome") == LOADED
-    _publish_last_runs(Warehouse(spark, target).initialise(), extracted, history.where(is_loaded))
+    _write_last_silver(warehouse, extracted, history.where(is_loaded))
+    _publish_last_runs(warehouse, extracted, history.where(is_loaded))
 
     loaded_id = F.when(is_loaded, F.col("run_id"))
     history = with_running(history, ["dataset"], ["run_id"], earlier_id=max_before(loaded_id))
@@ -165,18 +190,52 @@ def refresh_run_outcomes(
     return report.withColumnRenamed("records_kept", "records")
 
 
-def _publish_last_runs(warehouse: Warehouse, extracted: Extract, loaded: DataFrame) -> None:
-    """Each fact takes its last loaded run, while the dimension gathers plants from all of them."""
-    last_runs = latest(loaded.select("dataset", "run_id", "records_kept"), ["dataset"], ["run_id"])
+def fetch_and_load_runs(
+    spark: SparkSession, data_dir: str, target: str | None = None, service: Service | None = None
+) -> DataFrame:
+    """Carry out the triggered refreshes in one job: fetch, land the answers, load silver and gold.
+
+    Each silver table takes its dataset's last run that kept records, and each fact the last that
+    gold can take. Only then does this return, for every run, its number of `answers`, whether it
+    was `loaded`, and the `fact_rows` and `outage_sum` that it makes if so.
+    """
+    landed, warehouse = Landed(spark, data_dir), Warehouse(spark, target).initialise()
+    service = service or configured_service(landed)
+    extracted, fetched = fetch_and_land(service, triggered_runs(landed), warehouse)
+    outcomes = run_outcomes(extracted, DATASETS).select("run_id", "outcome")
+    runs = materialize(fetched.join(outcomes, "run_id", "left"), "runs")
+    is_loaded = F.col("outcome").eqNullSafe(LOADED)
+    _write_last_silver(warehouse, extracted, runs.where(F.col("records_kept") > 0))
+    _publish_last_runs(warehouse, extracted, runs.where(is_loaded))
+
+    def winners(dataset: DatasetSpec) -> DataFrame:
+        silver = conform(extracted.of(dataset).records(runs.where(is_loaded)))
+        return build_fact(silver, dataset, ["run_id", *dataset.fact.key])
+
+    facts = stack(map(winners, DATASETS)).groupBy("run_id")
+    sizes = facts.agg(F.count("*").alias("fact_rows"), F.sum("outage").alias("outage_sum"))
+    answers = (F.col("pages") + F.col("retries")).alias("answers")
+    report = runs.select("run_id", answers, is_loaded.alias("loaded"))
+    return report.join(sizes, "run_id", "left").fillna(0, ["fact_rows", "outage_sum"])
 
-    def refresh_silver(dataset: DatasetSpec) -> bool:
-        return write_silver(warehouse, dataset, extracted.of(dataset).records(last_runs))
 
-    refreshed = concurrently(warehouse.spark, refresh_silver, DATASETS)
+def _last_run_records(extracted: Extract, runs: DataFrame, dataset: DatasetSpec) -> DataFrame:
+    last = runs.where(F.col("dataset") == dataset.name).orderBy(F.desc("run_id")).limit(1)
+    return extracted.of(dataset).records(last)
+
+
+def _write_last_silver(warehouse: Warehouse, extracted: Extract, runs: DataFrame) -> None:
+    def write(dataset: DatasetSpec) -> None:
+        write_silver(warehouse, dataset, _last_run_records(extracted, runs, dataset))
+
+    concurrently(warehouse.spark, write, DATASETS)
+
+
+def _publish_last_runs(warehouse: Warehouse, extracted: Extract, loaded: DataFrame) -> None:
+    """Each fact takes its last loaded run, while the dimension gathers plants from all of them."""
     facts = {
-        dataset.fact: build_fact(warehouse.silver(dataset).read(), dataset)
-        for dataset, has_rows in zip(DATASETS, refreshed)
-        if has_rows
+        dataset.fact: build_fact(conform(_last_run_records(extracted, loaded, dataset)), dataset)
+        for dataset in DATASETS
     }
     with_plants = [dataset.name for dataset in DATASETS if dataset.has_plants]
     plants = build_dimension(extracted.records(loaded).where(F.col("dataset").isin(with_plants)))

@@ -1,4 +1,5 @@
-WITH runs AS (
+WITH rules AS (SELECT true AS checks_empty_pages),
+runs AS (
     SELECT run_id, has_key, coalesce(dataset, 'facility-nuclear-outages') AS dataset
     FROM refresh_runs
 ), pages_of_runs AS (

@@ -1,5 +1,6 @@
 -- Per dataset and key, the last record of the sound runs, under its plant's last name.
-WITH kept AS @kept_records,
+WITH rules AS (SELECT true AS checks_empty_pages),
+kept AS @kept_records,
 sound AS (
     SELECT *, row_number() OVER (ORDER BY run_id, page_offset, record_no) AS place
     FROM kept WHERE run_id NOT IN @refused_runs

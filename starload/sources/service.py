@@ -1,17 +1,19 @@
 """The paged remote service, live or recorded, as a source of answers.
 
-A service takes a DataFrame of requests (`run_id`, `dataset`, `page_offset`, `page_length`) and
-returns one row per attempt in the shape of `api_pages`, plus `attempt`. A failure is a row like any
-other, so that the paging rules, not the order of fetching, decide what it means.
+A service returns one row per attempt in the shape of `api_pages`, plus `attempt`. A failure is a
+row like any other, so that the paging rules, not the order of fetching, decide what it means.
 """
 
 from __future__ import annotations
 
+import json
 import time
+import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
-from typing import Protocol
+from functools import partial
+from typing import ClassVar, Protocol
 
 import pandas as pd
 import requests
@@ -19,7 +21,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, dataset_named
+from starload.operators.joins import spread_join
 from starload.operators.ordering import top_rows
+from starload.operators.paging import OUTLINE_COLUMNS, pages_reached
+from starload.operators.validation import page_rejection
+from starload.sources.pages import OK, parse_pages
+from starload.storage.scratch import materialize
 
 # A request is tried again, once, after a timeout or one of these statuses.
 RETRY_STATUSES = (500, 502, 503, 504)
@@ -27,6 +34,7 @@ MAX_ATTEMPTS = 2
 
 DEFAULT_FREQUENCY = "daily"
 DEFAULT_CONNECTIONS = 8
+DEFAULT_PAGE_LENGTH = 1000
 
 REQUEST_KEY = ("run_id", "page_offset")
 REQUEST_COLUMNS = ("run_id", "dataset", "page_offset", "page_length")
@@ -39,7 +47,13 @@ _ATTEMPT_TYPES = {
 
 
 class Service(Protocol):
-    def fetch(self, page_requests: DataFrame) -> DataFrame: ...
+    is_live: ClassVar[bool]
+
+    def fetch(self, page_requests: DataFrame) -> DataFrame:
+        """Answer requests (`run_id`, `dataset`, `page_offset`, `page_length`), in any order."""
+
+    def page_through(self, runs: DataFrame) -> DataFrame:
+        """Read each run (`run_id`, `dataset`) from offset 0, asking for no page after its last."""
 
 
 @dataclass(frozen=True)
@@ -56,28 +70,55 @@ class HttpService:
     retry_pause_seconds: float = 1.0
     connections: int = DEFAULT_CONNECTIONS
     open_session: Callable[[], requests.Session] = requests.Session
+    page_length: int = DEFAULT_PAGE_LENGTH
+
+    is_live: ClassVar[bool] = True
 
     def __post_init__(self) -> None:
         if not self.url:
             raise ValueError("the service needs an address")
         if not self.access_key:
             raise ValueError("the service needs an access key")
+        if self.page_length < 1:
+            raise ValueError(f"the page length must be at least 1, not {self.page_length}")
 
     def fetch(self, page_requests: DataFrame) -> DataFrame:
+        return self._call(page_requests, self._attempts)
+
+    def page_through(self, runs: DataFrame) -> DataFrame:
+        return self._call(self.first_requests(runs), self._whole_run)
+
+    def first_requests(self, runs: DataFrame, offset: int = 0) -> DataFrame:
+        first = {
+            "page_offset": F.lit(offset).cast("bigint"), "page_length": F.lit(self.page_length)
+        }
+        return runs.withColumns(first)
+
+    def _call(self, page_requests: DataFrame, answer: Callable) -> DataFrame:
         schema = ", ".join(f"{name} {kind}" for name, kind in _ATTEMPT_TYPES.items())
         return (
             page_requests.select(*REQUEST_COLUMNS)
             .repartition(self.connections, *REQUEST_KEY)
-            .mapInPandas(self._answer_all, schema)
+            .mapInPandas(partial(self._answer_all, answer), schema)
             .withColumn("response_id", _new_response_id())
             .select(*ANSWER_COLUMNS)
         )
 
-    def _answer_all(self, batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def _answer_all(
+        self, answer: Callable, batches: Iterator[pd.DataFrame]
+    ) -> Iterator[pd.DataFrame]:
         with self.open_session() as session:
             for batch in batches:
                 for request in batch.to_dict("records"):
-                    yield pd.DataFrame(self._attempts(session, request))
+                    yield from (pd.DataFrame([row]) for row in answer(session, request))
+
+    def _whole_run(self, session: requests.Session, request: dict) -> Iterator[dict]:
+        received = 0
+        while received is not None:
+            attempts = list(self._attempts(session, request))
+            yield from attempts
+            received = _received_if_more_is_due(attempts[-1], received)
+            request = {**request, "page_offset": request["page_offset"] + self.page_length}
 
     def _attempts(self, session: requests.Session, request: dict) -> Iterator[dict]:
         for attempt in range(1, MAX_ATTEMPTS + 1):
@@ -112,36 +153,56 @@ class HttpService:
 class RecordedService:
     """Answers from a table in the shape of `api_pages`, in the order in which they were recorded.
 
-    A request that was never recorded gets no answer, which looks like a timeout.
+    A request that was never recorded gets no row, and a page has the length that was recorded.
     """
 
     recording: DataFrame
 
+    is_live: ClassVar[bool] = False
+
     def fetch(self, page_requests: DataFrame) -> DataFrame:
-        asked = page_requests.select(*REQUEST_KEY, "dataset", F.col("page_length").alias("asked"))
+        # Bodies take far more room than their files suggest, so they must not be broadcast.
+        answers = self._attempts().hint("merge")
+        asked = page_requests.select(*REQUEST_KEY, "dataset")
+        return asked.join(answers, list(REQUEST_KEY)).select(*ANSWER_COLUMNS)
+
+    def page_through(self, runs: DataFrame) -> DataFrame:
+        recorded = self.recording.select(*REQUEST_KEY).distinct()
+        answers = self.fetch(spread_join(recorded, runs.select("run_id", "dataset"), ["run_id"]))
+        checked = parse_pages(answers).select("*", page_rejection())
+        checked = materialize(checked.drop("records"), "recorded-answers")
+        reached = pages_reached(checked.select(*OUTLINE_COLUMNS, "rejection"))
+        return checked.join(reached, list(REQUEST_KEY), "left_semi").select(*ANSWER_COLUMNS)
+
+    def _attempts(self) -> DataFrame:
         in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")
         passing_fault = F.col("status").isNull() | F.col("status").isin(*RETRY_STATUSES)
-        answers = (
+        return (
             top_rows(self.recording, REQUEST_KEY, ["response_id"], MAX_ATTEMPTS, "attempt")
             .withColumn("tried", F.lag(passing_fault, default=True).over(in_order))
             .where("tried")
-        )
-        # Bodies take far more room than their files suggest, so they must not be broadcast.
-        return (
-            asked.join(answers.drop("dataset").hint("merge"), list(REQUEST_KEY), "left")
-            .fillna({"attempt": 1})
-            .withColumn("response_id", F.coalesce("response_id", _new_response_id()))
-            .withColumn("page_length", F.coalesce("page_length", "asked"))
-            .withColumn("fetched_at", F.coalesce("fetched_at", _utc_now()))
-            .select(*ANSWER_COLUMNS)
+            .drop("tried", "dataset")
         )
 
 
-def _new_response_id() -> Column:
-    """An id that survives the re-run of a task and is higher for the retry."""
-    request_hash = F.shiftrightunsigned(F.xxhash64(*REQUEST_KEY), 3)
-    return F.shiftleft(request_hash, 2) + F.col("attempt")
+def _received_if_more_is_due(answer: dict, received: int) -> int | None:
+    """The run's records so far, if `answer` is a sound, full page short of its total.
+
+    This only decides whether to ask again. What a page means is left to the paging rules.
+    """
+    try:
+        response = json.loads(answer["body"])["response"]
+        records, total = response["data"], str(response["total"])
+        required = set(dataset_named(answer["dataset"]).required_keys)
+        is_sound = answer["status"] == OK and all(record.keys() >= required for record in records)
+        is_due = total.isascii() and total.isdigit() and received + len(records) < int(total)
+    except (AttributeError, LookupError, RecursionError, TypeError, ValueError):
+        return None
+    is_full = len(records) >= answer["page_length"]
+    return received + len(records) if is_sound and is_full and is_due else None
 
 
-def _utc_now() -> Column:
-    return F.convert_timezone(None, F.lit("UTC"), F.localtimestamp())
+def _new_response_id() -> Column:
+    """An id that is new in each call, survives the re-run of a task and is higher for the retry."""
+    request_hash = F.shiftrightunsigned(F.xxhash64(F.lit(uuid.uuid4().hex), *REQUEST_KEY), 3)
+    return F.shiftleft(request_hash, 2) + F.col("attempt")

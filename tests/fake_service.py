@@ -25,10 +25,14 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
 class FakeSession:
-    """Serves `total` records. `faults` lists, per offset, how its first attempts fail."""
+    """Serves `total` records. `faults` lists, per offset, how its first attempts fail.
 
-    def __init__(self, total: int, faults: Mapping[int, Sequence[int | None]]):
+    The record numbered `incomplete`, if any, lacks a required key.
+    """
+
+    def __init__(self, total: int, faults: Mapping[int, Sequence[int | None]], incomplete: int):
         self.total, self.faults, self.attempts = total, faults, Counter()
+        self.incomplete = incomplete
 
     def __enter__(self) -> FakeSession:
         return self
@@ -43,7 +47,8 @@ class FakeSession:
         if status is None:
             raise requests.Timeout(f"{address}?api_key={params['api_key']}")
         records = [
-            {"period": "2025-03-01", "facility": str(number), "outage": number}
+            {"period": "2025-03-01", "facility": str(number)}
+            | ({} if number == self.incomplete else {"outage": number})
             for number in range(offset, min(offset + params["length"], self.total))
         ]
         body = {"request": {"address": address, "timeout": timeout, **params}}
@@ -52,6 +57,9 @@ class FakeSession:
         return SimpleNamespace(status_code=status, content=json.dumps(body).encode())
 
 
-def fake_service(total: int, faults: Mapping | None = None) -> HttpService:
-    session = partial(FakeSession, total, faults or {})
-    return HttpService(URL, ACCESS_KEY, retry_pause_seconds=0, connections=2, open_session=session)
+def fake_service(
+    total: int, faults: Mapping | None = None, page_length: int = 10, incomplete: int = -1
+) -> HttpService:
+    session = partial(FakeSession, total, faults or {}, incomplete)
+    settings = {"retry_pause_seconds": 0, "connections": 2, "page_length": page_length}
+    return HttpService(URL, ACCESS_KEY, open_session=session, **settings)

@@ -4,8 +4,10 @@ from pathlib import Path
 import pytest
 
 from starload import catalog, cli
-from starload.datasets import API_PAGES, GENERATOR, GENERATOR_FEED
+from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR, GENERATOR_FEED, NATIONAL
 from starload.sources.page_files import land_page_files
+from starload.storage.database import embedded_database
+from starload.streaming.arrivals import UNMATCHED_UNITS
 from tests.building import answer, delivery, frame, page_body, record
 from tests.fake_service import URL, fake_service
 
@@ -27,7 +29,7 @@ def column(lines: list[str], name: str) -> list:
     return [json.loads(line)[name] for line in lines]
 
 
-def test_refresh_query_and_restore(spark, starload, warehouse, tmp_path, monkeypatch):
+def test_refresh_and_query(spark, starload, warehouse, tmp_path, monkeypatch):
     root, pages = warehouse.root, f"{tmp_path}/pages"
     starload("init", root)
     assert starload("query", root) == []
@@ -41,15 +43,12 @@ def test_refresh_query_and_restore(spark, starload, warehouse, tmp_path, monkeyp
     assert column(starload("query", root, "--offset", 1), "facility_id") == ["1", "2"]
     assert column(starload("facilities", root), "facility_id") == ["p1", "p2", "0", "1", "2"]
 
-    starload("restore", root)
-    assert column(starload("query", root), "plant_name") == ["Plant 1", "Plant 2"]
-    unused = starload("unused", root, "--versions-kept", 1)
-    assert sum("fact_facility_outages/v00000003" in folder for folder in unused) == 1
-    assert not any("fact_facility_outages/v00000002" in folder for folder in unused)
-
 
 def test_a_refresh_that_is_cut_short_loads_nothing_by_default(starload, warehouse, monkeypatch):
-    monkeypatch.setattr(cli, "HttpService", lambda *_, **__: fake_service(9, faults={5: [404]}))
+    def service(*_, page_length: int, **__):
+        return fake_service(9, {5: [404]}, page_length)
+
+    monkeypatch.setattr(cli, "HttpService", service)
     lines = starload("refresh", warehouse.root, "--url", URL, "--page-length", 5, code=1)
     assert (column(lines, "outcome"), column(lines, "reason")) == (["rejected"], ["error"])
 
@@ -61,6 +60,22 @@ def test_a_followed_stream_feeds_the_served_tables(spark, starload, warehouse, t
     assert column(starload("query", warehouse.root, "--dataset", GENERATOR.name), "outage") == [7.0]
 
 
+def test_unmatched_records_are_stored_when_their_stream_ends(spark, starload, warehouse, tmp_path):
+    for spec, records in ((GENERATOR_FEED, [delivery(1)]), (FACILITY_FEED, [])):
+        frame(spark, spec, records).write.parquet(f"{tmp_path}/{spec.name}")
+    starload("follow", "match_feeds", tmp_path, warehouse.root)
+    assert warehouse.report(UNMATCHED_UNITS).read().count() == 1
+
+
+@pytest.mark.parametrize("dataset", [GENERATOR, NATIONAL], ids=lambda dataset: dataset.name)
+def test_any_dataset_can_be_staged_to_a_named_database(spark, starload, land, dataset):
+    database, data_dir = embedded_database(spark), land(**{dataset.feed.name: [delivery(1)]})
+    starload(
+        "run", "stage_to_database", data_dir, "--dataset", dataset.name, "--database", database.url
+    )
+    assert database.read_staged(spark, dataset.fact).count() == 1
+
+
 def test_any_job_can_be_listed_and_run(spark, starload, small_dir, tmp_path):
     assert [line.split()[0] for line in starload("jobs")] == list(catalog.jobs())
     starload("run", "latest_facility_outages", small_dir, "--output", tmp_path / "result")

@@ -2,10 +2,12 @@ import json
 
 import pytest
 
-from starload.datasets import API_PAGES, FACILITY, REFRESH_RUNS
+from starload.datasets import API_PAGES, FACILITY, PLANT_FACT, REFRESH_RUNS
 from starload.operators.paging import PagingRules
 from starload.plans.extract import fetching
 from starload.plans.extract.fetching import configured_service, extract_live_api, fetch_runs
+from starload.plans.extract.runs import TROUBLED_RUNS
+from starload.plans.load.refresh import fetch_and_load_runs, refresh_run_outcomes
 from starload.sources.landed import Landed
 from starload.sources.service import HttpService
 from tests.building import NOON, answer, frame, page_body, record
@@ -15,7 +17,7 @@ from tests.fake_service import ACCESS_KEY, URL, fake_service
 
 def fetch(spark, service: HttpService, **rules):
     run = frame(spark, REFRESH_RUNS, [(1, FACILITY.name)])
-    answers, runs = fetch_runs(service, run, PagingRules(**rules), page_length=10)
+    answers, runs = fetch_runs(service, run, PagingRules(**rules))
     (summary,) = rows_of(runs.select("stop_reason", "pages", "retries", "records_kept"))
     return answers.sort("page_offset", "response_id").collect(), summary
 
@@ -71,7 +73,7 @@ def test_a_session_that_names_the_live_service_uses_it(spark, empty_dir, monkeyp
 def test_a_recorded_page_length_of_zero_does_not_stall_the_run(spark, land):
     page = answer(page_body([record()], 3), page_length=0)
     report = extract_live_api(spark, land(refresh_runs=[(1, None, NOON, True)], api_pages=[page]))
-    assert rows_of(report.select("stop_reason", "records_kept")) == [("error", 1)]
+    assert rows_of(report.select("stop_reason", "records_kept")) == [("unanswered", 1)]
 
 
 def test_only_runs_with_a_key_and_a_known_dataset_are_fetched(spark, land, warehouse):
@@ -80,9 +82,62 @@ def test_only_runs_with_a_key_and_a_known_dataset_are_fetched(spark, land, wareh
     pages = [answer(body, offset, run_id=run[0]) for run in runs for offset in (0, 2, 4)]
     report = extract_live_api(spark, land(refresh_runs=runs, api_pages=pages), warehouse.root)
     assert rows_of(report.drop("dataset")) == [
-        (1, "total", 2, 0, 4),
-        (2, "no_key", 0, 0, 0),
-        (3, "unknown_dataset", 0, 0, 0),
+        (1, "total", 2, 0, 4, False),
+        (2, "no_key", 0, 0, 0, False),
+        (3, "unknown_dataset", 0, 0, 0, False),
     ]
     stored = warehouse.table("bronze", API_PAGES).read()
     assert rows_of(stored.select("run_id", "page_offset", "body")) == [(1, 0, body), (1, 2, body)]
+
+
+def test_no_wave_follows_a_page_that_fails_its_check(spark):
+    answers, summary = fetch(spark, fake_service(total=999, incomplete=4))
+    assert (len(answers), summary) == (1, ("missing_keys", 1, 0, 0))
+
+
+@pytest.mark.parametrize(
+    ("service", "offsets"),
+    [
+        (fake_service(30), [0, 10, 20]),
+        (fake_service(99, incomplete=14), [0, 10]),
+        (fake_service(99, {0: [None], 20: [500, 500]}), [0, 0, 10, 20, 20]),
+    ],
+)
+def test_paging_through_asks_for_nothing_after_the_last_page(spark, service, offsets):
+    answers = service.page_through(frame(spark, REFRESH_RUNS, [(1, FACILITY.name)]))
+    assert sorted(row.page_offset for row in answers.collect()) == offsets
+
+
+def test_only_recorded_answers_on_the_way_are_landed_and_earlier_ones_stay(spark, land, warehouse):
+    body = page_body([record(), record()], 99)
+    pages = [answer(body, offset) for offset in (0, 2, 4, 1, -2, 8)] + [answer(body, run_id=2)]
+    for run_ids in ([1, 3], [1, 2, 3]):
+        runs = [(run_id, None, NOON, True) for run_id in run_ids]
+        report = extract_live_api(spark, land(refresh_runs=runs, api_pages=pages), warehouse.root)
+    assert rows_of(report.select("stop_reason", "pages")) == [("unanswered", n) for n in (0, 1, 3)]
+    expected = frame(spark, API_PAGES, [*pages[:3], pages[-1]])
+    assert rows_of(warehouse.table("bronze", API_PAGES).read()) == rows_of(expected)
+
+
+def test_what_was_fetched_live_can_be_loaded_later(spark, land, warehouse):
+    data_dir = land(refresh_runs=[(1, None, NOON, True)])
+    report = extract_live_api(spark, data_dir, warehouse.root, fake_service(12))
+    assert rows_of(report.select("stop_reason", "live")) == [("total", True)]
+    outcomes = refresh_run_outcomes(spark, data_dir, warehouse.root)
+    assert rows_of(outcomes.select("outcome", "records")) == [("loaded", 12)]
+    assert warehouse.read(PLANT_FACT).count() == 12
+
+
+def test_one_job_fetches_loads_and_reports(spark, land, warehouse):
+    pages = [
+        answer(page_body([record(3), record(3, outage="4")], 9), run_id=1),
+        answer("slow down", 2, status=429, run_id=1),
+        answer(page_body([record(5, period="soon")], 1), run_id=2),
+    ]
+    data_dir = land(refresh_runs=[(run, None, NOON, True) for run in (1, 2)], api_pages=pages)
+    report = fetch_and_load_runs(spark, data_dir, warehouse.root)
+    assert rows_of(report) == [(1, 2, True, 1, 4.0), (2, 1, False, 0, 0.0)]
+    assert rows_of(warehouse.silver(FACILITY).read().select("run_id")) == [(2,)]
+    assert rows_of(warehouse.read(PLANT_FACT)) == [(NOON.date(), "p3", 4.0)]
+    troubled = warehouse.report(TROUBLED_RUNS).read().select("run_id", "status", "message")
+    assert rows_of(troubled) == [(1, 429, "slow down")]

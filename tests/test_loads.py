@@ -4,6 +4,7 @@ from datetime import date
 from pathlib import Path
 
 import pytest
+from py4j.protocol import Py4JJavaError
 
 from starload.datasets import (
     API_PAGES,
@@ -18,6 +19,7 @@ from starload.datasets import (
     UNIT_FACT,
 )
 from starload.operators.constraints import ConstraintError
+from starload.plans.load import refresh
 from starload.plans.load.gold import SKIPPED_ROWS, LoadStopped, load_gold_star
 from starload.plans.load.incremental import (
     backfill_period_range,
@@ -31,8 +33,10 @@ from starload.plans.load.refresh import (
     refresh_run_outcomes,
 )
 from starload.plans.load.silver import load_silver_tables
+from starload.plans.load.staging import load_table, publish_star_to_database
 from starload.storage.database import embedded_database
 from starload.storage.publishing import replace_facts, resume_load
+from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
 from tests.building import NOON, answer, delivery, frame, page_body, record
 from tests.comparing import assert_same_rows, rows_of
@@ -89,19 +93,48 @@ def test_a_stopped_load_shows_the_old_fact_until_it_is_resumed(spark, star):
     assert plant_tables(reopened) == (plants, [(DAY, "p3", 3.0)])
 
 
+@pytest.mark.parametrize("published", [True, False], ids=["after the dimension", "before it"])
+def test_a_crash_around_the_dimension_never_leaves_orphans(star, monkeypatch, published):
+    publish = Table.publish
+
+    def crash(table, draft):
+        if published:
+            publish(table, draft)
+        raise LoadStopped
+
+    with monkeypatch.context() as patch, pytest.raises(LoadStopped):
+        patch.setattr(Table, "publish", crash)
+        offer(star, [(DAY, "p3", 3.0)], [("p3", "Cedar")])
+    offer(star, [], [("p4", "Dogwood")])
+    resume_load(star)
+    assert rows_of(star.read(PLANT_FACT)) == ([(DAY, "p3", 3.0)] if published else OLD_READINGS)
+
+
+def test_no_run_is_reported_as_loaded_if_the_load_fails(spark, star, monkeypatch):
+    def fail(*_):
+        raise LoadStopped
+
+    monkeypatch.setattr(refresh, "replace_facts", fail)
+    with pytest.raises(LoadStopped):
+        refresh_dataset(star, FACILITY, frame(spark, API_PAGES, [answer(page_body([record()], 1))]))
+    assert not star.report(refresh.run_report(FACILITY)).exists()
+
+
 def test_a_refresh_without_a_sound_run_changes_only_its_report(spark, star):
     pages = [
         answer(page_body([], 0), run_id=1),
         answer(page_body([{"outage": 100}], 1), run_id=2),
         answer(page_body([record(facility=None)], 1), run_id=3),
         answer(page_body([record(period="2025-02-30")], 1), run_id=4),
+        answer('{"error": {"message": "expired"}}', status=403, run_id=5),
     ]
     report = refresh_dataset(star, FACILITY, frame(spark, API_PAGES, pages))
     assert rows_of(report) == [
-        (1, "empty", "empty", 0),
-        (2, "rejected", "missing_keys", 0),
-        (3, "refused", "null_key", 1),
-        (4, "refused", "bad_period", 1),
+        (1, "empty", "empty", 0, None, None),
+        (2, "rejected", "missing_keys", 0, 200, None),
+        (3, "refused", "null_key", 1, None, None),
+        (4, "refused", "bad_period", 1, None, None),
+        (5, "rejected", "auth", 0, 403, "expired"),
     ]
     assert plant_tables(star) == (OLD_PLANTS, OLD_READINGS)
     assert not star.silver(FACILITY).exists()
@@ -227,3 +260,21 @@ def test_staging_fails_on_a_day_that_the_database_would_shift(spark):
     reading = frame(spark, PLANT_FACT, [(date(1582, 10, 10), "p", 1.0)])
     with pytest.raises(Exception, match="October 1582"):
         embedded_database(spark).stage(reading, PLANT_FACT)
+
+
+def test_the_serving_database_takes_one_dataset_and_refuses_broken_keys(spark, land):
+    database = embedded_database(spark)
+    publish_star_to_database(spark, land(facility_feed=[delivery(1, outage="1")]), database)
+    renamed = [delivery(2, facility_name="Renamed  "), delivery(3, facility="p ")]
+    later = land(facility_feed=renamed, generator_feed=renamed)
+    assert rows_of(publish_star_to_database(spark, later, database, GENERATOR)) == [
+        (PLANTS.name, None, "p", None, "Renamed  ", None),
+        (PLANT_FACT.name, DAY, "p", None, None, 1.0),
+        (UNIT_FACT.name, DAY, "p", "1", None, 0.0),
+    ]
+    assert not any(database.has_table(spark, f"stg_{spec.name}") for spec in GOLD_TABLES)
+
+    for broken in ([(DAY, "stranger", 2.0)], [(OLD_DAY, "p", 2.0)] * 2):
+        with pytest.raises(Py4JJavaError, match="constraint"):
+            load_table(database, PLANT_FACT, frame(spark, PLANT_FACT, broken))
+        assert rows_of(database.read(spark, PLANT_FACT)) == [(DAY, "p", 1.0)]

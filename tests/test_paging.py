@@ -4,7 +4,12 @@ import pytest
 
 from starload.datasets import API_PAGES
 from starload.operators.paging import PagingRules
-from starload.plans.extract.runs import TROUBLED_RUNS, extract, extract_bronze_records
+from starload.plans.extract.runs import (
+    TROUBLED_RUNS,
+    extract,
+    extract_bronze_records,
+    refresh_failure_report,
+)
 from tests.building import answer, frame, page_body, record
 from tests.comparing import rows_of
 
@@ -28,6 +33,7 @@ CASES = {
     "blank total": ([page(total=""), page()], "total", 10),
     "shrinking total": ([page(), page(total=15), page()], "total", 20),
     "non-integer total": ([page(), page(total="many")], "bad_total", 0),
+    "empty page with such a total": ([page(), page(0, total="many")], "empty", 10),
     "brake": ([page()] * 7, "cap", 50),
     "brake on whole pages": ([page(30, page_length=30)] * 3, "cap", 60),
     "server error": ([page(), page(), OUTAGE, page()], "error", 20),
@@ -105,4 +111,25 @@ def test_troubled_runs_are_reported_with_their_reason(spark, land, warehouse):
     rows = run_of([page(3)], 1) + run_of([page(), OUTAGE], 2) + run_of([page(), REFUSAL], 3)
     assert extract_bronze_records(spark, land(api_pages=rows), warehouse.root).count() == 13
     report = warehouse.report(TROUBLED_RUNS).read().drop("dataset")
-    assert rows_of(report) == [(2, "error", 10, False, 10), (3, "auth", 10, True, 0)]
+    assert rows_of(report) == [
+        (2, "error", 10, False, 10, 500, "<html>down</html>"),
+        (3, "auth", 10, True, 0, 403, "key revoked"),
+    ]
+
+
+def test_the_total_of_an_empty_page_can_be_checked_too(spark):
+    rows = run_of([page(), page(0, total="many")])
+    assert endings(spark, rows, PagingRules(checks_empty_pages=True)) == [("bad_total", 0)]
+
+
+def test_failures_are_told_apart_and_quoted(spark, land):
+    report = refresh_failure_report(spark, land(api_pages=all_runs())).drop("dataset")
+    assert {list(CASES)[run_id]: rest for run_id, *rest in rows_of(report)} == {
+        "non-integer total": [10, "bad_total", 200, None, 10],
+        "server error": [20, "http_error", 500, "<html>down</html>", 20],
+        "timeout": [10, "timeout", None, None, 10],
+        "cut-off body": [10, "corrupt", 200, '{"response": {"data": [{', 10],
+        "refused key": [20, "auth", 403, "key revoked", 20],
+        "refusal by a proxy": [10, "http_error", 403, "<html>down</html>", 10],
+        "missing key": [10, "missing_keys", 200, None, 10],
+    }

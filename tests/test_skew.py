@@ -31,14 +31,24 @@ def test_no_task_gets_all_copies_of_a_hot_key(skewed, large_tables):
     assert joined.query("key == 0").task.value_counts(normalize=True).max() < 0.5
 
 
+def test_a_hot_key_that_arrives_in_one_partition_is_split(spark, large_tables):
+    rows = spark.range(8000, numPartitions=2).where("id < 4000").withColumn("key", F.col("id") * 0)
+    joined = spread_join(rows, rows.groupBy("key").count(), ["key"])
+    tasks = joined.select("id", F.spark_partition_id().alias("task")).toPandas().task
+    assert tasks.value_counts(normalize=True).max() <= 0.5
+
+
 @pytest.mark.parametrize(
     "name",
     [
+        "audit_data_requests",
         "check_foreign_keys",
         "classify_outage_causes",
         "load_with_quarantine",
         "outage_revisions",
         "outage_state_outlook",
+        "outage_unit_audit",
+        "request_staleness",
         "stream_feed_match",
     ],
 )
@@ -56,6 +66,7 @@ def test_hot_plants_and_keys_do_not_change_results(spark, request, awkward_dir,
     [
         "build_fact_one_unit_per_plant",
         "extract_bronze_records",
+        "fetch_and_load_runs",
         "overlapping_unit_outages",
         "plant_identity_groups",
         "refresh_run_outcomes",
