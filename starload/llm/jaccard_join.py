@@ -8,14 +8,17 @@
 4. Only nodes with a surviving pair fetch their text, and those pairs are verified exactly.
 
 Candidate pairs exist only inside a task. For classes, a tile hands on one row per linked node.
+Where links need not be counted, tiles that cannot join two classes are left out, so that a huge
+group of near copies takes linear work.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.frames import Store, map_values, one_row_each, row_key, text_of, workspace
@@ -50,12 +53,12 @@ class JaccardJoin:
 
         A class is a connected group of links, and its id the smallest `doc_id` in it.
         """
-        members = self._members(docs)
+        members = self._members(docs, self._all_links)
         return members.select("row_key.doc_id", F.col("leader.doc_id").alias("class_id"), "n_links")
 
     def drop_duplicates(self, docs: DataFrame) -> DataFrame:
         """One row of each class with all its columns: that of the smallest `doc_id`, nulls last."""
-        members = self._members(docs)
+        members = self._members(docs, self._connecting_links)
         return one_row_each(docs, members.where(F.col("row_key") == F.col("leader")))
 
     def pairs(self, docs: DataFrame) -> DataFrame:
@@ -65,7 +68,8 @@ class JaccardJoin:
         """
         with workspace(docs.sparkSession) as store:
             signed, nodes = self._nodes(docs, store)
-            tiles = self._tiles_to_verify(docs, nodes, store)
+            members, _ = self._bucket_members(nodes, store)
+            tiles = self._tiles_to_verify(docs, nodes, members, _up_to(F.col("blocks")), store)
             links = tiles.mapInArrow(
                 self._tiles.list_links, "node long, other long, jaccard double"
             )
@@ -86,19 +90,15 @@ class JaccardJoin:
     def _tiles(self) -> Tiles:
         return Tiles(MinHash(self.threshold, self.tolerance), self.shingle_words)
 
-    def _members(self, docs: DataFrame) -> DataFrame:
-        """For each row: its `row_key`, that of the `leader` of its class, and `n_links`."""
+    def _members(self, docs: DataFrame, find_links: Callable[..., DataFrame]) -> DataFrame:
+        """For each row: its `row_key`, that of its class's `leader`, and the `n_links` found."""
         with workspace(docs.sparkSession) as store:
             signed, nodes = self._nodes(docs, store)
-            tiles = self._tiles_to_verify(docs, nodes, store)
-            linked = store(
-                tiles.mapInArrow(self._tiles.sum_links, "node long, parent long, links long")
-            )
             with scratch_scope():
-                roots = component_roots(linked.where(F.col("parent") < F.col("node")))
+                linked = find_links(docs, nodes, store)
                 links = linked.groupBy("node").agg(F.sum("links").alias("links"))
                 placed = store(
-                    nodes.join(roots, "node", "left")
+                    nodes.join(_roots(linked), "node", "left")
                     .join(links, "node", "left")
                     .select(
                         "words_digest",
@@ -129,18 +129,64 @@ class JaccardJoin:
         )
         return signed, store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
-    def _tiles_to_verify(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
-        """The nodes of each tile that have a surviving pair in it, with their texts."""
+    def _bucket_members(self, nodes: DataFrame, store: Store) -> tuple[DataFrame, DataFrame]:
+        """The nodes of buckets with several, each in a `block`; and these buckets' `blocks`."""
         banded = nodes.select("node", "weight", F.posexplode("signature").alias(*BUCKET))
-        blocks = F.ceil(F.sum("weight") / self.block_size).cast("int").alias("blocks")
+        blocks = self._blocks_for(F.sum("weight")).alias("blocks")
         buckets = banded.groupBy(*BUCKET).agg(blocks, F.count("*").alias("members"))
         shared = store(buckets.where(F.col("members") > 1).drop("members"))
+        return banded.join(shared, BUCKET).withColumn("block", _one_of(F.col("blocks"))), shared
+
+    def _blocks_for(self, weight: Column) -> Column:
+        return F.ceil(weight / self.block_size).cast("int")
+
+    def _all_links(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+        members, _ = self._bucket_members(nodes, store)
+        return self._links(docs, nodes, members, _up_to(F.col("blocks")), store)
+
+    def _connecting_links(self, docs: DataFrame, nodes: DataFrame, store: Store) -> DataFrame:
+        """Enough of the links to give the same classes as all of them.
+
+        First each block meets only itself and its neighbours in a ring, which is all that a bucket
+        of three blocks needs. In a larger one, the nodes outside its main class then meet all
+        others.
+        """
+        members, buckets = self._bucket_members(nodes, store)
+        ring = F.array(*[F.pmod(F.col("block") + step, "blocks") for step in (-1, 0, 1)])
+        linked = self._links(docs, nodes, members, F.array_distinct(ring), store)
+        is_large = F.col("blocks") > 3
+        if buckets.where(is_large).isEmpty():
+            return linked
+
+        rooted = members.where(is_large).join(_roots(linked), "node", "left")
+        rooted = store(
+            rooted.select(*BUCKET, "node", "weight", F.coalesce("parent", "node").alias("root"))
+        )
+        classes = rooted.groupBy(*BUCKET, "root").agg(F.sum("weight").alias("weight"))
+        layout = classes.groupBy(*BUCKET).agg(
+            F.max(F.struct("weight", "root")).root.alias("main"),
+            self._blocks_for(F.max("weight")).alias("inner"),
+            self._blocks_for(F.sum("weight") - F.max("weight")).alias("outer"),
+        )
+        is_main, inner, outer = F.col("root") == F.col("main"), F.col("inner"), F.col("outer")
+        block = F.when(is_main, outer + _one_of(inner)).otherwise(_one_of(outer))
+        mixed = rooted.join(store(layout.where(outer > 0)), BUCKET).withColumn("block", block)
+        partners = _up_to(F.when(is_main, outer).otherwise(outer + inner))
+        return linked.union(self._links(docs, nodes, mixed, partners, store))
+
+    def _links(
+        self, docs: DataFrame, nodes: DataFrame, members: DataFrame, partners: Column, store: Store
+    ) -> DataFrame:
+        tiles = self._tiles_to_verify(docs, nodes, members, partners, store)
+        return store(tiles.mapInArrow(self._tiles.sum_links, "node long, parent long, links long"))
+
+    def _tiles_to_verify(
+        self, docs: DataFrame, nodes: DataFrame, members: DataFrame, partners: Column, store: Store
+    ) -> DataFrame:
+        """The members, with texts, that have a surviving pair in one of the `partners` blocks."""
         tiled = (
-            banded.drop("weight")
-            .join(shared, BUCKET)
-            .join(nodes.select("node", "signature"), "node")
-            .withColumn("block", F.pmod(F.hash("node"), "blocks"))
-            .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+            members.join(nodes.select("node", "signature"), "node")
+            .withColumn("partner", F.explode(partners))
             .withColumn("low_block", F.least("block", "partner"))
             .withColumn("high_block", F.greatest("block", "partner"))
             .select(*TILE, "block", "node", "signature")
@@ -155,5 +201,17 @@ class JaccardJoin:
         return _by_tile(found.drop("row_key", "place"))
 
 
+def _one_of(blocks: Column) -> Column:
+    return F.pmod(F.hash("node"), blocks)
+
+
+def _up_to(blocks: Column) -> Column:
+    return F.sequence(F.lit(0), blocks - 1)
+
+
+def _roots(linked: DataFrame) -> DataFrame:
+    return component_roots(linked.where(F.col("parent") < F.col("node")))
+
+
 def _by_tile(rows: DataFrame) -> DataFrame:
     return rows.repartition(*TILE).sortWithinPartitions(*TILE, "block")

@@ -6,6 +6,7 @@ from itertools import combinations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starload.llm.jaccard_join import JaccardJoin
 from starload.llm.jobs import near_duplicate_classes
@@ -85,6 +86,28 @@ def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
     )
 
 
+def test_leaving_out_tiles_within_a_class_joins_the_same_classes(spark):
+    texts, join = drifting_copies(4), JaccardJoin(block_size=1)
+    leaders = {leader for _, leader, _ in brute_force(dict(enumerate(texts)), join)}
+    assert {
+        row.doc_id for row in join.drop_duplicates(documents(spark, texts)).collect()
+    } == leaders
+
+
+def test_a_huge_group_of_near_copies_is_dropped_with_linear_work(spark, monkeypatch):
+    links, meetings = JaccardJoin._links, []
+
+    def counted(join, docs, nodes, members, partners, store):
+        meetings.append(members.select(F.explode(partners)).count())
+        return links(join, docs, nodes, members, partners, store)
+
+    monkeypatch.setattr(JaccardJoin, "_links", counted)
+    shared = " ".join(prose(random.Random(5), 100))
+    docs = documents(spark, [f"{shared} {number}" for number in range(1000)])
+    assert JaccardJoin(block_size=25).drop_duplicates(docs).count() == 1
+    assert sum(meetings) <= 3 * 1000 * MinHash(0.8, 1e-7).bands
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert JaccardJoin().classes(documents(spark, [])).count() == 0
 
