@@ -14,6 +14,7 @@ The result is that of a suffix array of all bytes, unless two 54-bit hashes coll
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -51,7 +52,7 @@ class RepeatedPassages:
         """For each row: `doc_id`, `n_bytes`, the maximal repeated `spans` as byte offsets from
         `start` to before `end`, and the `kept` bytes outside them. Other columns are ignored."""
         marked = self._with_spans(docs, F.col("doc_id"))
-        kept = _outside(F.col("bytes"), F.col("spans")).cast("binary")
+        kept = _with_bytes(lambda data: _outside(data, F.col("spans"))).cast("binary")
         size = F.length("bytes").cast("long")
         return marked.select("doc_id", size.alias("n_bytes"), "spans", kept.alias("kept"))
 
@@ -61,11 +62,12 @@ class RepeatedPassages:
         A character goes if any of its bytes does. Documents of which nothing is left are dropped;
         those without a repeat, null and empty ones too, are unchanged.
         """
-        marked, data = self._with_spans(docs, F.struct("*").alias("row")), F.col("bytes")
-        spans = F.transform("spans", lambda span: _whole_characters(data, span))
-        cut = marked.withColumn("spans", spans).select(
-            "row", F.when(F.size("spans") > 0, _outside(data, F.col("spans"))).alias("rest")
-        )
+
+        def rest(data: Column) -> Column:
+            return _held(_whole_characters(data), lambda spans: _outside(data, spans))
+
+        marked = self._with_spans(docs, F.struct("*").alias("row"))
+        cut = marked.select("row", F.when(F.size("spans") > 0, _with_bytes(rest)).alias("rest"))
         changed = F.col("row").withField("text", F.coalesce("rest", "row.text"))
         left = cut.where(~F.col("rest").eqNullSafe(""))
         return left.select(changed.alias("row")).select("row.*")
@@ -134,12 +136,8 @@ class RepeatedPassages:
             .agg(F.collect_list(wanted).alias("wanted"))
             .join(strings.select("string", "digest"), "string")
         )
-        first, size = F.col("context_start") + 1, F.col("context_end") - F.col("context_start")
-        contexts = store(
-            by_text.join(texts.dropDuplicates(["digest"]), "digest")
-            .select("string", "bytes", F.inline("wanted"))
-            .withColumn("bytes", F.substring("bytes", first, size))
-        )
+        with_text = by_text.join(texts.dropDuplicates(["digest"]), "digest")
+        contexts = store(with_text.select("string", F.inline(_with_bytes(_contexts))))
         grouped = contexts.where(~F.col("hot")).repartition("gram").sortWithinPartitions("gram")
         matched = grouped.mapInArrow(Prefixes(self._winnowing).match_bytes, f"string long, {SPAN}")
         return matched.union(self._match_windows(contexts.where("hot"), store))
@@ -172,6 +170,26 @@ def _merged(spans: DataFrame) -> DataFrame:
     return runs.groupBy("string").agg(listed.alias("spans"))
 
 
+def _held(value: Column, use: Callable[[Column], Column]) -> Column:
+    """`use(value)`, with the value computed once for each row however often `use` refers to it."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _with_bytes(use: Callable[[Column], Column]) -> Column:
+    """Spark copies a binary column whenever it is read, so many cuts would take quadratic time."""
+    return _held(F.col("bytes"), use)
+
+
+def _contexts(data: Column) -> Column:
+    """Each of the `wanted` anchors with the `bytes` of its context."""
+
+    def cut(anchor: Column) -> Column:
+        size = anchor.context_end - anchor.context_start
+        return anchor.withField("bytes", F.substring(data, anchor.context_start + 1, size))
+
+    return F.transform("wanted", cut)
+
+
 def _outside(data: Column, spans: Column) -> Column:
     """The bytes between the sorted `spans`, joined. Casting them to a string changes none."""
 
@@ -183,14 +201,15 @@ def _outside(data: Column, spans: Column) -> Column:
     return F.array_join(F.transform(F.sequence(F.lit(0), F.size(spans)), gap), "")
 
 
-def _whole_characters(data: Column, span: Column) -> Column:
-    """A span widened until neither end is inside a character."""
+def _whole_characters(data: Column) -> Column:
+    """The `spans`, widened until no end is inside a character."""
 
     def moved(offset: Column, step: int) -> Column:
-        tried = [offset + step * count for count in range(3)]
+        *tried, last = [offset + step * count for count in range(4)]
         inside = [F.substring(data, place + 1, 1).between(b"\x80", b"\xbf") for place in tried]
-        return F.coalesce(
-            *[F.when(~no, place) for no, place in zip(inside, tried)], offset + step * 3
-        )
+        return F.coalesce(*[F.when(~no, place) for no, place in zip(inside, tried)], last)
+
+    def widened(span: Column) -> Column:
+        return F.struct(moved(span.start, -1).alias("start"), moved(span.end, 1).alias("end"))
 
-    return F.struct(moved(span.start, -1).alias("start"), moved(span.end, 1).alias("end"))
+    return F.transform("spans", widened)

@@ -78,6 +78,13 @@ def test_a_repeat_must_fill_a_window_inside_one_document(spark):
     assert_exact(spark, [*texts, "x" * 400, "y" * 401, "z" * 500_000], RepeatedPassages())
 
 
+def test_very_long_texts_with_very_many_repeats(spark):
+    draw = random.Random(4)
+    passages = [draw.randbytes(200).hex() for _ in range(12_000)]
+    left = RepeatedPassages().remove(documents(spark, ["<".join(passages), ">".join(passages)]))
+    assert sorted(row.text for row in left.collect()) == ["<" * 11_999, ">" * 11_999]
+
+
 def test_removal_keeps_columns_and_whole_characters(spark):
     shared = " ".join(prose(random.Random(2), 20))
     # "ä" and "Ĥ" end in the same byte, and "é" and "è" begin with the same.
