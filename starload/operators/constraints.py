@@ -82,7 +82,7 @@ def conforming(rows: DataFrame, spec: TableSpec, plants: DataFrame) -> DataFrame
     """The rows that break no constraint of the fact `spec`."""
     sound = _judge_keys(rows, spec).where(F.col("violation").isNull())
     if "facility_id" in spec.columns:
-        sound = sound.join(plants, "facility_id", "left_semi")
+        sound = spread_join(sound, plants.select("facility_id"), ["facility_id"], "left_semi", rows)
     return sound.select(*spec.columns)
 
 

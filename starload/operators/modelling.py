@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starload.datasets import GOLD_NAMES, PLANTS, RECORD_KEYS, DatasetSpec
 from starload.functions.casts import is_period, parse_outage, parse_period
 from starload.functions.values import any_of
+from starload.operators.joins import spread_join
 from starload.operators.merging import latest
 from starload.operators.validation import record_faults
 
@@ -71,7 +72,7 @@ def build_dimension(records: DataFrame) -> DataFrame:
 
 def with_plant_names(rows: DataFrame, plants: DataFrame) -> DataFrame:
     """Add `plant_name`, which is null for a plant that the dimension lacks."""
-    return rows.join(plants.select(*PLANTS.columns), "facility_id", "left")
+    return spread_join(rows, plants.select(*PLANTS.columns), PLANTS.key, "left")
 
 
 def _supersession(records: DataFrame) -> list[str]:

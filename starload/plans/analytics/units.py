@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import finite, first_match, ratio
+from starload.operators.joins import spread_join
 from starload.operators.modelling import with_plant_names
 from starload.operators.series import by_day, known_readings, outage_next_door
 from starload.sources.landed import Landed
@@ -37,7 +38,7 @@ def unit_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
     best_first = Window.partitionBy("period_year").orderBy(F.desc("availability"))
     rank = F.sum("count").over(best_first) - F.col("count") + 1
     ranks = scores.groupBy(*standing).count().select(*standing, rank.alias("fleet_rank"))
-    return scores.join(ranks, standing).select(*scores.columns, "fleet_rank")
+    return spread_join(scores, ranks, standing).select(*scores.columns, "fleet_rank")
 
 
 def unit_status_board(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import API_PAGES, DATASET_NAMES, DEFAULT_DATASET, REFRESH_RUNS
 from starload.functions.values import first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.paging import (
     DEFAULT_RULES,
@@ -24,7 +25,13 @@ from starload.operators.validation import page_rejection
 from starload.plans.extract.runs import Extract, extract, report_troubled_runs
 from starload.sources.landed import Landed
 from starload.sources.pages import auth_message, is_refusal, outline_pages, parse_pages
-from starload.sources.service import REQUEST_KEY, HttpService, RecordedService, Service
+from starload.sources.service import (
+    REQUEST_COLUMNS,
+    REQUEST_KEY,
+    HttpService,
+    RecordedService,
+    Service,
+)
 from starload.storage.scratch import materialize
 from starload.storage.warehouse import Warehouse
 
@@ -162,8 +169,9 @@ def paged_source_fetch(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = Landed(spark, data_dir)
     recording = landed.read(API_PAGES)
+    with_key = landed.read(REFRESH_RUNS).where("has_key").select("run_id")
     wanted = (
-        recording.join(landed.read(REFRESH_RUNS).where("has_key"), "run_id", "left_semi")
+        spread_join(recording.select(*REQUEST_COLUMNS), with_key, ["run_id"], "left_semi")
         .groupBy(*REQUEST_KEY)
         .agg(F.min("dataset").alias("dataset"), F.min("page_length").alias("page_length"))
     )

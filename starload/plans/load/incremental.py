@@ -10,8 +10,9 @@ from pyspark.sql import functions as F
 
 from starload.datasets import BY_DAY, BY_MONTH, FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT
 from starload.functions.values import date_literal, first_match
+from starload.operators.joins import spread_join
 from starload.operators.merging import latest, stack
-from starload.operators.modelling import build_dimension, build_fact, conform, keyed
+from starload.operators.modelling import build_dimension, build_fact, conform, keyed, typed
 from starload.sources.landed import Landed
 from starload.storage.publishing import stage_plants
 from starload.storage.scratch import materialize, scratch_scope
@@ -119,7 +120,8 @@ def backfill_period_range(
         F.col("period").between(first_day.isoformat(), last_day.isoformat())
     )
     fresh = build_fact(conform(delivered), GENERATOR).drop("seq")
-    fresh = materialize(fresh.join(warehouse.read(PLANTS), "facility_id", "left_semi"), "backfill")
+    known = spread_join(fresh, warehouse.read(PLANTS), PLANTS.key, "left_semi", typed(delivered))
+    fresh = materialize(known, "backfill")
     if not fresh.isEmpty():
         months = _months_between(first_day, last_day)
         in_range = F.col("period").between(date_literal(first_day), date_literal(last_day))
