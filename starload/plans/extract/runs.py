@@ -66,9 +66,8 @@ class Extract:
         failed = F.col("stop_reason").isin(*FAULT_REASONS)
         said = {name: F.when(failed, F.col("stop")[name]) for name in ("status", "message")}
         runs = summarise_runs(self.judged, self.rules, *more)
-        return runs.withColumns(
-            {"fault": F.when(is_kept, F.col("fault.fault")), **said}
-        ).drop("stop")
+        fault = F.when(is_kept, F.col("fault.fault"))
+        return runs.withColumns({"fault": fault, **said}).drop("stop")
 
     def records(self, runs: DataFrame | None = None) -> DataFrame:
         """The kept records of all `runs`, or of some. `seq` is a record's place in its run."""

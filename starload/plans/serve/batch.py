@@ -163,22 +163,17 @@ def _number_whole_days(rows: DataFrame) -> DataFrame:
 
 def _selection(*values: Column) -> Column:
     """A dataset and its filters as one key, in which nulls are equal."""
-    return F.struct(
-        *[value.alias(name) for name, value in zip(_SELECTION, values)]
-    ).alias("selection")
+    named = [value.alias(name) for name, value in zip(_SELECTION, values)]
+    return F.struct(*named).alias("selection")
 
 
 def _with_results(requests: DataFrame, results: DataFrame) -> DataFrame:
     """Join each request to the result of its dataset and filters, and work out its `page_rows`."""
     selection, matching = _selection(*map(F.col, _SELECTION)), F.col("matching_rows")
     skipped = F.least(F.greatest("row_offset", F.lit(0)), matching)
+    sizes = results.select(selection, matching)
     return (
-        spread_join(
-            requests.select("*", selection),
-            results.select(selection, matching),
-            ["selection"],
-            "left",
-        )
+        spread_join(requests.select("*", selection), sizes, ["selection"], "left")
         .fillna({"matching_rows": 0})
         .withColumn("page_rows", F.least(matching - skipped, "row_limit"))
     )

@@ -26,9 +26,8 @@ def test_only_records_that_are_loaded_distort_the_totals(spark, land):
 def test_the_bridge_covers_a_day_on_which_no_unit_is_known(spark, land):
     readings = series(["p", "1"], date(2025, 1, 1), [100.0, None, 40.0])
     bridge = daily_outage_bridge(spark, land(fact_generator_outages=readings))
-    assert rows_of(
-        bridge.select("period", "opening_mw", "joined_mw", "dropped_mw", "closing_mw")
-    ) == [
+    steps = bridge.select("period", "opening_mw", "joined_mw", "dropped_mw", "closing_mw")
+    assert rows_of(steps) == [
         (date(2025, 1, 1), 0, 100, 0, 100),
         (date(2025, 1, 2), 100, 0, -100, 0),
         (date(2025, 1, 3), 0, 40, 0, 40),

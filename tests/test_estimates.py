@@ -64,9 +64,7 @@ def test_no_frequent_request_is_missed_and_no_rare_one_listed(spark, data_dir):
 
 
 def test_frequent_requests_stand_out_among_more_kinds_than_there_are_counters(spark, land):
-    plants = [
-        str(number) for number in range(98_500)
-    ] + ["hot"] * 600 + ["just"] * 510 + ["not"] * 390
+    plants = [*map(str, range(98_500))] + ["hot"] * 600 + ["just"] * 510 + ["not"] * 390
     np.random.default_rng(0).shuffle(plants)
     requests = [(number, NOON, None, None, plant) for number, plant in enumerate(plants)]
     found = approx_hot_requests(spark, land(data_requests=requests)).select(
