@@ -25,6 +25,7 @@ from starload.llm.anchors import ANCHOR, SPAN, Winnowing
 from starload.llm.frames import Store, bytes_of, map_values, shuffle_partitions, workspace
 from starload.llm.prefixes import COMPARED, Prefixes
 from starload.llm.suffix_array import map_suffix_array
+from starload.operators.merging import stack
 from starload.storage.scratch import materialize
 
 # A gram's contexts are compared in one task, unless there are more than a task's even share of
@@ -99,7 +100,7 @@ class RepeatedPassages:
                 compared.where(F.col("start") < F.col("end")).select("string", "start", "end"),
                 self._settle(compared.where("unsettled"), strings, texts, store),
             ]
-            spans = _merged(found[0].union(found[1]).union(found[2]))
+            spans = _merged(stack(found))
             named = spans.join(strings.select("string", "digest"), "string")
             return materialize(named.select("digest", "spans"), "repeats")
 

@@ -89,9 +89,8 @@ def test_one_row_of_each_class_stays_even_with_repeated_and_null_ids(spark):
 def test_leaving_out_tiles_within_a_class_joins_the_same_classes(spark):
     texts, join = drifting_copies(4), JaccardJoin(block_size=1)
     leaders = {leader for _, leader, _ in brute_force(dict(enumerate(texts)), join)}
-    assert {
-        row.doc_id for row in join.drop_duplicates(documents(spark, texts)).collect()
-    } == leaders
+    left = join.drop_duplicates(documents(spark, texts)).collect()
+    assert {row.doc_id for row in left} == leaders
 
 
 def test_a_huge_group_of_near_copies_is_dropped_with_linear_work(spark, monkeypatch):

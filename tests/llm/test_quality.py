@@ -24,9 +24,8 @@ def degraded(seed: int, share: float) -> str:
 def graded(spark):
     """100 documents, each a little worse than the one before, and weights learnt from even ones."""
     docs = documents(spark, [degraded(key, key / 100) for key in range(100)])
-    pairs = [
-        (key, key + step) for key in range(0, 80, 2) for step in (4, 18)
-    ] + [(None, 1), (1, 999)]
+    pairs = [(key, key + step) for key in range(0, 80, 2) for step in (4, 18)]
+    pairs += [(None, 1), (1, 999)]
     return docs, fit_weights(docs, spark.createDataFrame(pairs, "winner_id long, loser_id long"))
 
 

@@ -136,6 +136,5 @@ def test_the_report_covers_the_sample(spark, small_dir):
         )
         for (key, text), (spans, kept) in zip(texts.items(), brute_force(list(texts.values()), 400))
     ]
-    assert sorted(
-        map(tuple, repeated_passage_report(spark, small_dir).collect())
-    ) == sorted(expected)
+    found = repeated_passage_report(spark, small_dir).collect()
+    assert sorted(map(tuple, found)) == sorted(expected)
