@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starload.llm.frames import text_of
+from starload.storage.scratch import materialize
 
 SIDES = ("chosen", "rejected")
 
@@ -80,22 +81,10 @@ def format_preferences(
         rows.select("conv_id", part, turn, F.lit(side).alias("side"))
         for side, rows in zip(SIDES, (chosen, rejected))
     )
-    gathered = [
-        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
-        for side in SIDES
-    ]
-    parts = one.union(other).dropna(subset="conv_id").groupBy("conv_id", "part").agg(*gathered)
-    alike = F.zip_with(*SIDES, lambda a, b: a.role.eqNullSafe(b.role) & a.text.eqNullSafe(b.text))
-    parts = parts.withColumn("fork", F.array_position(alike, False).cast("int"))
-
-    # This window sees one narrow row per part, and leaves none of a pair that has a single part.
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    forked_earlier = F.max("fork").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > 0
-    parted = parts.select("conv_id", "part", forked_earlier.alias("parted")).where("parted")
+    turns = one.union(other).dropna(subset="conv_id")
     shared = F.when(F.col("fork") > 0, F.col("fork") - 1).otherwise(F.size("chosen"))
-    split = parts.join(parted, ["conv_id", "part"], "left").withColumn(
-        "prompt_turns", F.when(F.col("parted"), 0).otherwise(shared)
-    )
+    parts = _parts(turns).join(_parts_after_fork(turns), ["conv_id", "part"], "left")
+    split = parts.withColumn("prompt_turns", F.when(F.col("parted"), 0).otherwise(shared))
 
     rests = {side: F.slice(side, F.col("prompt_turns") + 1, F.size(side)) for side in SIDES}
     return split.select(
@@ -106,3 +95,23 @@ def format_preferences(
         *[template.render(turns).alias(side) for side, turns in rests.items()],
         *[template.mask(turns).alias(f"{side}_mask") for side, turns in rests.items()],
     )
+
+
+def _parts(turns: DataFrame) -> DataFrame:
+    """Each part's turns on both sides, and the `fork`: where they first differ, from 1, or 0."""
+    gathered = [
+        F.sort_array(F.collect_set(F.when(F.col("side") == side, F.col("turn")))).alias(side)
+        for side in SIDES
+    ]
+    alike = F.zip_with(*SIDES, lambda a, b: a.role.eqNullSafe(b.role) & a.text.eqNullSafe(b.text))
+    parts = turns.groupBy("conv_id", "part").agg(*gathered)
+    return parts.withColumn("fork", F.array_position(alike, False).cast("int"))
+
+
+def _parts_after_fork(turns: DataFrame) -> DataFrame:
+    """The parts before which the sides have `parted`. Only pairs of several parts are compared."""
+    long = materialize(turns.where(F.col("part") > 0).select("conv_id").distinct(), "long-pairs")
+    in_order = Window.partitionBy("conv_id").orderBy("part")
+    forked_earlier = F.max("fork").over(in_order.rowsBetween(Window.unboundedPreceding, -1)) > 0
+    parts = _parts(turns.join(long, "conv_id", "left_semi"))
+    return parts.select("conv_id", "part", forked_earlier.alias("parted")).where("parted")
