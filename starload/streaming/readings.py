@@ -36,7 +36,7 @@ from starload.storage.warehouse import Warehouse
 from starload.streaming.batches import append_once
 from starload.streaming.replay import replay
 
-# A day's units are totalled in so many cells.
+# A day's units are totalled in so many cells, one for each bit of a long.
 UNIT_BUCKETS = 64
 
 _CELL = ("period", "unit_bucket")
@@ -59,7 +59,13 @@ FLEET_TOTALS = TableSpec(
     key=("period",),
 )
 
-CELL_TOTALS = TableSpec("cell_totals", {**FLEET_TOTALS.columns, "unit_bucket": "int"}, _CELL)
+# The same table, seen with the totals of each day's cells.
+_FLEET_CELLS = replace(
+    FLEET_TOTALS,
+    columns={
+        **FLEET_TOTALS.columns, "cells": f"array<struct<unit_bucket int, {FLEET_TOTALS.ddl}>>"
+    },
+)
 
 OUTAGE_ALERTS = TableSpec(
     "outage_alerts",
@@ -98,19 +104,20 @@ def total_fleet(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     totals its own cells anew; a cell is one day of a small share of the units. The calendar bounds
     the number of cells, and the days are added up from them.
     """
-    log, cells = (warehouse.table("silver", spec) for spec in (UNIT_LOG, CELL_TOTALS))
-    totals = warehouse.report(FLEET_TOTALS)
+    log, totals = warehouse.table("silver", UNIT_LOG), warehouse.report(_FLEET_CELLS)
+    bit = F.expr("shiftleft(1L, unit_bucket)")
+    is_touched = F.zeroifnull("buckets").bitwiseAND(bit) != 0
 
     def store(records: DataFrame, batch_id: int) -> None:
-        touched = records.select(*_CELL).distinct().toArrow()
-        if days := touched["period"].unique().to_pylist():
+        summary = records.groupBy("period").agg(F.bit_or(bit).alias("buckets")).toArrow()
+        if days := summary["period"].to_pylist():
             append_once({log: records}, batch_id)
             months = {day.replace(day=1).isoformat() for day in days}
-            wanted = F.broadcast(warehouse.spark.createDataFrame(touched))
-            logged = log.read(months).where(period_among(days)).join(wanted, [*_CELL], "left_semi")
-            fresh = _cell_totals(latest(logged, UNIT_FACT.key, ["seq"]))
-            cells.overwrite(cells.read().join(wanted, [*_CELL], "left_anti").unionByName(fresh))
-            totals.overwrite(_day_totals(cells.read()))
+            touched = F.broadcast(warehouse.spark.createDataFrame(summary))
+            logged = log.read(months).where(period_among(days)).join(touched, "period")
+            fresh = _cell_totals(latest(logged.where(is_touched), UNIT_FACT.key, ["seq"]))
+            stored = totals.read().select(F.inline("cells")).join(touched, "period", "left")
+            totals.overwrite(_day_totals(stack([stored.where(~is_touched), fresh])))
 
     bucket = F.pmod(F.hash(*UNIT), F.lit(UNIT_BUCKETS))
     records = keyed(conform(feed), GENERATOR).withColumn("unit_bucket", bucket)
@@ -132,7 +139,8 @@ def _day_totals(cells: DataFrame) -> DataFrame:
     sums = [
         F.sum(name).alias(name) for name in ("units", "units_out", "units_unknown", "outage_sum")
     ]
-    return cells.groupBy("period").agg(*sums, F.max("peak_outage").alias("peak_outage"))
+    listed = F.collect_list(F.struct("unit_bucket", *FLEET_TOTALS.columns)).alias("cells")
+    return cells.groupBy("period").agg(*sums, F.max("peak_outage").alias("peak_outage"), listed)
 
 
 def raise_alerts(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
