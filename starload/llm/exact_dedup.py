@@ -58,7 +58,9 @@ def drop_copies(
     docs: DataFrame, keep: Keep = "smallest", fan_in: int = 4, run_entries: int = 500_000
 ) -> DataFrame:
     """Exactly one row, with all its columns, of each group of `find_copies`, even after a tie."""
-    kept = _judge(docs, keep, fan_in, run_entries).where("kept")
+    judged = _judge(docs, keep, fan_in, run_entries)
+    # Spark splits a join's hot key only if no grouping by that key follows in the same plan.
+    kept = materialize(judged.where("kept").select("key", "row_key"), "kept")
     return one_row_each(docs, kept.groupBy("key").agg(F.min("row_key").alias("row_key")))
 
 
