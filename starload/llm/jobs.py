@@ -9,7 +9,7 @@ from starload.llm.bpe import Codec, decode, encode
 from starload.llm.exact_dedup import find_copies
 from starload.llm.frames import map_values, text_of
 from starload.llm.jaccard_join import JaccardJoin
-from starload.llm.nearest_neighbours import build_index, search
+from starload.llm.nearest_neighbours import build_index, search, tune_relaxation
 from starload.llm.packing import BestFit
 from starload.llm.quality import (
     PASS_SCORE,
@@ -26,7 +26,6 @@ from starload.session import estimated_bytes
 TOKEN_LIMIT = 1024
 NEIGHBOURS = 5
 QUERY_EVERY = 50
-RELAXATION = 4.0
 FOLDS = 5
 
 # Spark cuts files into splits no smaller than this.
@@ -61,10 +60,14 @@ def _held_out() -> Column:
 
 
 def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five nearest of all embeddings, for each whose `vec_id` is divisible by 50."""
+    """The five nearest of all embeddings, for each whose `vec_id` is divisible by 50.
+
+    The trees prune as much as leaves a recall of 0.98 on a sample of these queries.
+    """
     vectors = read_table(spark, data_dir, "embeddings")
     queries = vectors.where(F.col("vec_id") % QUERY_EVERY == 0)
-    return search(build_index(vectors), queries, NEIGHBOURS, RELAXATION)
+    index = build_index(vectors)
+    return search(index, queries, NEIGHBOURS, tune_relaxation(index, queries, NEIGHBOURS))
 
 
 def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -2,9 +2,10 @@
 
 Vectors are dealt to shards and queries to blocks by the hash of their id, so neither grows with the
 data, however many vectors are equal. Each block searches each shard's tree, and the best of the
-shards' answers are kept.
+shards' answers are kept. How much pruning a search can afford depends on the shape of the vectors,
+so `tune_relaxation` measures it on the index itself.
 
-Both functions read `vec_id` and `embedding` and ignore other columns. A row takes no part if its id
+All functions read `vec_id` and `embedding` and ignore other columns. A row takes no part if its id
 is null, or its vector is null, empty or zero, or has a null or non-finite component. Of rows with
 the same id, that with the smallest vector counts. Vectors of different lengths are never compared.
 Empty tables give no rows.
@@ -13,7 +14,7 @@ Empty tables give no rows.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -23,13 +24,20 @@ from pyspark.sql import functions as F
 from starload.llm.batches import list_array, matrix
 from starload.llm.vantage_tree import VantageTree
 from starload.operators.ordering import top_rows
-from starload.storage.scratch import materialize
+from starload.storage.scratch import materialize, scratch_scope
+
+RELAXATIONS = (1.5, 2.0, 3.0, 4.0, 6.0)
+
+# With this relaxation a tree prunes nothing, so a query is compared with every row.
+_BRUTE_FORCE = 0.0
 
 _INDEX = (
     "shard int, width int, "
     "ids array<long>, vectors array<double>, vantage_rows array<long>, radii array<double>"
 )
 _BLOCKS = "block int, width int, query_ids array<long>, queries array<double>"
+_FOUND = "relaxation double, query_id long, vec_id long, score double"
+_BLOCK_VALUES = 1 << 18
 
 
 def build_index(vectors: DataFrame, shard_values: int = 1 << 19) -> DataFrame:
@@ -43,7 +51,7 @@ def search(
     queries: DataFrame,
     count: int,
     relaxation: float = 1.0,
-    block_values: int = 1 << 18,
+    block_values: int = _BLOCK_VALUES,
 ) -> DataFrame:
     """Each query's `count` nearest rows other than that of its own id, or all if there are fewer.
 
@@ -53,6 +61,47 @@ def search(
     """
     if count < 1 or relaxation < 1:
         raise ValueError("count and relaxation must be at least 1")
+    return _neighbours(index, queries, count, [relaxation], block_values).drop("relaxation")
+
+
+@scratch_scope()
+def measure_recall(
+    index: DataFrame,
+    queries: DataFrame,
+    count: int,
+    relaxations: Sequence[float] = RELAXATIONS,
+    max_queries: int = 200,
+) -> dict[float, float]:
+    """For each relaxation, the share of the true `count` nearest rows that `search` finds.
+
+    At most `max_queries` of the queries, drawn by hash, are also answered by brute force over the
+    whole index. Where there is nothing to find, the recall is 1.
+    """
+    drawn = _one_per_id(_usable(queries)).orderBy(F.xxhash64("id"), "id").limit(max_queries)
+    sample = materialize(drawn.toDF("vec_id", "embedding"), "sample")
+    answers = {relaxation: set() for relaxation in (_BRUTE_FORCE, *relaxations)}
+    for row in _neighbours(index, sample, count, list(answers), _BLOCK_VALUES).collect():
+        answers[row.relaxation].add((row.query_id, row.vec_id))
+    true = answers[_BRUTE_FORCE]
+    return {each: len(answers[each] & true) / len(true) if true else 1.0 for each in relaxations}
+
+
+def tune_relaxation(
+    index: DataFrame, queries: DataFrame, count: int, recall: float = 0.98, max_queries: int = 200
+) -> float:
+    """The largest of `RELAXATIONS` whose measured recall reaches `recall`, or else the exact 1."""
+    measured = measure_recall(index, queries, count, max_queries=max_queries)
+    return max((each for each, reached in measured.items() if reached >= recall), default=1.0)
+
+
+def _neighbours(
+    index: DataFrame,
+    queries: DataFrame,
+    count: int,
+    relaxations: Sequence[float],
+    block_values: int,
+) -> DataFrame:
+    """The result of `search` for each `relaxation`, from one pass over the index."""
     dealt, blocks = _dealt(queries, "block", block_values)
     last_shard = index.agg(F.zeroifnull(F.max("shard"))).first()[0]
     packed = dealt.groupBy("block", "width").applyInArrow(_block_row, _BLOCKS)
@@ -63,26 +112,33 @@ def search(
     def answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in range(batch.num_rows):
-                yield _search_tile(batch.slice(row, 1), count, relaxation)
+                for relaxation in relaxations:
+                    yield _search_tile(batch.slice(row, 1), count, relaxation)
 
-    found = tiles.mapInArrow(answer, "query_id long, vec_id long, score double")
-    ranked = top_rows(found, ["query_id"], [F.desc("score"), "vec_id"], count, "rank")
-    return ranked.select("query_id", "rank", "vec_id", "score")
+    found = tiles.mapInArrow(answer, _FOUND)
+    ranked = top_rows(found, ["relaxation", "query_id"], [F.desc("score"), "vec_id"], count, "rank")
+    return ranked.select("relaxation", "query_id", "rank", "vec_id", "score")
 
 
-def _dealt(rows: DataFrame, part: str, values_each: int) -> tuple[DataFrame, int]:
-    """The usable vectors with their `width` and the number of their `part`, and how many parts."""
+def _usable(rows: DataFrame) -> DataFrame:
     vector = F.col("embedding").cast("array<double>")
     finite = F.forall(vector, lambda value: F.abs(value) < math.inf)
-    usable = rows.where(
-        F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
-    )
-    values = usable.agg(F.zeroifnull(F.sum(F.size(vector)))).first()[0]
+    usable = F.col("vec_id").isNotNull() & finite & F.exists(vector, lambda value: value != 0)
+    key = F.col("vec_id").cast("long")
+    return rows.where(usable).select(key.alias("id"), vector.alias("vector"))
+
+
+def _one_per_id(usable: DataFrame) -> DataFrame:
+    return usable.groupBy("id").agg(F.min("vector").alias("vector"))
+
+
+def _dealt(rows: DataFrame, part: str, values_each: int) -> tuple[DataFrame, int]:
+    """The usable vectors with their `width` and the number of their `part`, and how many parts."""
+    usable = _usable(rows)
+    values = usable.agg(F.zeroifnull(F.sum(F.size("vector")))).first()[0]
     parts = max(math.ceil(values / values_each), 1)
-    key = F.col("vec_id").cast("long").alias("id")
-    single = usable.groupBy(key).agg(F.min(vector).alias("vector"))
     placed = {part: F.pmod(F.xxhash64("id"), F.lit(parts)).cast("int"), "width": F.size("vector")}
-    return single.withColumns(placed), parts
+    return _one_per_id(usable).withColumns(placed), parts
 
 
 def _tree_row(shard: pa.Table) -> pa.Table:
@@ -111,5 +167,10 @@ def _search_tile(tile: pa.RecordBatch, count: int, relaxation: float) -> pa.Reco
         flat("ids"), flat("vectors").reshape(shape), flat("vantage_rows"), flat("radii")
     )
     ids, scores = tree.search(query_ids, flat("queries").reshape(shape), count, relaxation)
-    found = {"query_id": query_ids.repeat(count), "vec_id": ids.ravel(), "score": scores.ravel()}
+    found = {
+        "relaxation": np.full(ids.size, float(relaxation)),
+        "query_id": query_ids.repeat(count),
+        "vec_id": ids.ravel(),
+        "score": scores.ravel(),
+    }
     return pa.record_batch(found).filter(np.isfinite(found["score"]))

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from starload.llm.jobs import nearest_embeddings
-from starload.llm.nearest_neighbours import build_index, search
+from starload.llm.nearest_neighbours import build_index, measure_recall, search, tune_relaxation
 from starload.llm.vantage_tree import VantageTree
 from starload.plain_sql import statement
 from tests.comparing import rows_of, run_sql
@@ -54,6 +54,32 @@ def test_a_larger_relaxation_prunes_more_but_keeps_its_bound():
     assert 1 > recalls[0] > recalls[1] > recalls[2]
 
 
+def flat_rows(count: int) -> list[tuple]:
+    """Vectors of 64 components that span only eight dimensions."""
+    draw = np.random.default_rng(2)
+    return list(enumerate((draw.normal(size=(count, 8)) @ draw.normal(size=(8, 64))).tolist()))
+
+
+def recall_of(found, rows, queries) -> float:
+    true = {(query_id, key) for query_id, _, key, _ in brute_force(rows, queries, 5)}
+    return len(true & {(row.query_id, row.vec_id) for row in found.collect()}) / len(true)
+
+
+def test_the_measured_recall_is_that_against_brute_force(spark):
+    rows = flat_rows(1500)
+    index = build_index(embeddings(spark, rows), shard_values=64 * 750)
+    queries = embeddings(spark, rows[::50] + [rows[0]] * 300 + [(None, None)])
+    reached = recall_of(search(index, queries, 5, 6), rows, rows[::50])
+    assert reached < 0.9
+    assert measure_recall(index, queries, 5, [1, 6]) == {1: 1.0, 6: reached}
+
+
+def test_the_job_keeps_its_recall_on_vectors_that_are_easily_pruned(spark, tmp_path):
+    rows = flat_rows(3000)
+    embeddings(spark, rows).write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert recall_of(nearest_embeddings(spark, str(tmp_path)), rows, rows[::50]) >= 0.98
+
+
 def test_unusable_vectors_take_no_part(spark):
     usable = [(1, [1.0, 0.0]), (2, [1e200, 1e199]), (3, [-1e-200, 3e-200])]
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [-math.inf, 1.0], [1.0] * 3]
@@ -66,6 +92,7 @@ def test_empty_tables_give_no_neighbours(spark):
     none, one = embeddings(spark, []), embeddings(spark, [(1, [1.0])])
     assert search(build_index(none), one, 5).count() == 0
     assert search(build_index(one), none, 5).count() == 0
+    assert tune_relaxation(build_index(none), none, 5) >= 1
 
 
 def test_the_job_finds_nine_in_ten_of_the_true_neighbours(spark, large_dir):
