@@ -25,6 +25,9 @@ _SELECTION = ("dataset", *_FILTERS)
 # Spark trims a group to its first rows in every task, before the shuffle, up to this many.
 _BLOCK_ROWS = 1000
 
+# One task may number a whole day of up to this many rows.
+_SMALL_DAY_ROWS = 50_000
+
 
 def with_defaults(requests: DataFrame) -> DataFrame:
     """Fill in what a request leaves out, and make every way of saying "no filter" a null."""
@@ -65,22 +68,18 @@ def serve_requests(star: Star, requests: DataFrame) -> DataFrame:
 
     A *listing* is a whole dataset, or one requested plant of it. The number of rows on each of its
     days tells on which days a page falls, and where. Only the rows of those days are numbered, and
-    a request meets only the blocks of a thousand rows that its page overlaps.
+    a request meets only the blocks of a thousand rows that its page overlaps. Requests that
+    crowd on one page are spread over tasks.
     """
     valid = judge_requests(requests).where(F.col("verdict") == VALID)
     listed = _listings(star, valid)
     shares = materialize(_page_shares(valid, listed), "page-shares")
 
-    days = shares.groupBy("day").agg((F.max("block") > 0).alias("is_deep"))
-    numbered = top_rows(
-        _on_days(listed, days.where("NOT is_deep")), ["day"], UNIT, _BLOCK_ROWS, "place"
-    )
-    if not shares.where(F.col("block") > 0).isEmpty():
-        numbered = stack([numbered, _number_whole_days(_on_days(listed, days.where("is_deep")))])
-
+    numbered = _number_days(listed, shares)
     blocks = numbered.withColumn("block", F.floor((F.col("place") - 1) / _BLOCK_ROWS))
     row_no = F.col("place") - F.col("skipped")
-    served = shares.join(blocks, ["day", "block"]).where(row_no.between(1, F.col("row_limit")))
+    on_page = row_no.between(1, F.col("row_limit"))
+    served = spread_join(shares, blocks, ["day", "block"]).where(on_page)
     return served.select("request_id", row_no.cast("int").alias("row_no"), *SERVED_COLUMNS)
 
 
@@ -119,7 +118,7 @@ def _listings(star: Star, valid: DataFrame) -> DataFrame:
 
 def _page_shares(valid: DataFrame, listed: DataFrame) -> DataFrame:
     """Each `block` of a `day` that a request's page overlaps, and the rows of that day that it has
-    `skipped`: a negative number if the page began on a later day."""
+    `skipped`: a negative number if the page began on a later day. The day has `count` rows."""
     day, rows, skipped = F.col("day"), F.col("count"), F.col("skipped")
     newest_first = Window.partitionBy(day.dataset, day.listing).orderBy(day.period.desc())
 
@@ -141,16 +140,39 @@ def _page_shares(valid: DataFrame, listed: DataFrame) -> DataFrame:
     first, end = F.greatest(skipped, F.lit(0)), F.least(rows, skipped + F.col("row_limit"))
     blocks = F.sequence(F.floor(first / _BLOCK_ROWS), F.floor((end - 1) / _BLOCK_ROWS))
     return (
-        valid.select("*", _selection(*map(F.col, _SELECTION)))
-        .join(days, "selection")
+        spread_join(valid.select("*", _selection(*map(F.col, _SELECTION))), days, ["selection"])
         .withColumn("skipped", F.least(F.col("row_offset") - F.col("rows_before"), rows))
         .where(first < end)
-        .select("request_id", "row_limit", "day", "skipped", F.explode(blocks).alias("block"))
+        .select("request_id", "row_limit", day, rows, skipped, F.explode(blocks).alias("block"))
     )
 
 
-def _on_days(listed: DataFrame, days: DataFrame) -> DataFrame:
-    return spread_join(listed, days.select("day"), ["day"], "left_semi")
+def _number_days(listed: DataFrame, shares: DataFrame) -> DataFrame:
+    """The rows of the days in `shares`, as deep as pages reach, each with its `place` in its day.
+
+    A small day is numbered by one task. A large one is trimmed to its first block before the
+    shuffle or, if a page lies deeper, sorted by many tasks.
+    """
+    kind = first_match(
+        {
+            "small": F.max("count") <= _SMALL_DAY_ROWS,
+            "shallow": F.max("block") == 0,
+            "deep": F.lit(True),
+        }
+    )
+    days = shares.groupBy("day").agg(kind.alias("kind"))
+
+    def rows_on(kind: str) -> DataFrame:
+        chosen = days.where(F.col("kind") == kind).select("day")
+        return spread_join(listed, chosen, ["day"], "left_semi")
+
+    numbered = [top_rows(rows_on("small"), ["day"], UNIT, _SMALL_DAY_ROWS, "place")]
+    on_large_days = shares.where(F.col("count") > _SMALL_DAY_ROWS)
+    if not on_large_days.isEmpty():
+        numbered.append(top_rows(rows_on("shallow"), ["day"], UNIT, _BLOCK_ROWS, "place"))
+        if not on_large_days.where(F.col("block") > 0).isEmpty():
+            numbered.append(_number_whole_days(rows_on("deep")))
+    return stack(numbered)
 
 
 def _number_whole_days(rows: DataFrame) -> DataFrame:

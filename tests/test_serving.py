@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pyarrow.dataset
 import pytest
+from pyspark.sql import functions as F
 
 from starload.datasets import DATA_REQUESTS, FACILITY, GENERATOR, NATIONAL, PLANT_FACT, PLANTS
 from starload.plain_sql import statement
@@ -93,12 +94,24 @@ def test_requests_too_many_to_broadcast_get_the_same_pages(spark, awkward_dir, l
     assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
 
 
-def test_pages_deep_inside_a_day_are_the_same(spark, awkward_dir, monkeypatch):
+@pytest.mark.parametrize("small_day_rows", [0, 4, 50_000])
+def test_pages_deep_inside_a_day_are_the_same(spark, awkward_dir, monkeypatch, small_day_rows):
     monkeypatch.setattr(batch, "_BLOCK_ROWS", 3)
+    monkeypatch.setattr(batch, "_SMALL_DAY_ROWS", small_day_rows)
     expected = run_sql(statement("serve_data_requests"), awkward_dir)
     assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
 
 
+def test_a_crowd_of_equal_requests_is_served_by_several_tasks(spark, land, large_tables):
+    readings = series(["p"], date(2025, 1, 1), [0.0])
+    star = Landed(spark, land(dim_facilities=[("p", "")], fact_facility_outages=readings))
+    requests = frame(spark, DATA_REQUESTS, [(number, NOON) for number in range(2000)])
+    served = batch.serve_requests(star, requests).withColumn("task", F.spark_partition_id())
+    found = served.select("request_id", "task").toPandas()
+    assert sorted(found.request_id) == list(range(2000))
+    assert found.task.value_counts(normalize=True).max() < 0.6
+
+
 def test_only_the_days_that_pages_fall_on_are_numbered(spark, land, monkeypatch):
     top_rows, numbered = batch.top_rows, []
     monkeypatch.setattr(
