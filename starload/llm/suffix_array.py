@@ -9,6 +9,9 @@ The method is that of Kärkkäinen, Sanders and Burkhardt, "Linear Work Suffix A
    most two, so two symbols and one rank decide every comparison.
 
 Names keep the place of their triple. At level `k`, a string is thus every `3 ** k`th place.
+
+The merge deals the suffixes out in rounds, so that no process holds the splitters of a whole large
+corpus. One round serves 800 million suffixes, and two serve three trillion.
 """
 
 from __future__ import annotations
@@ -29,6 +32,9 @@ Visit = Callable[[pa.Table], pa.Table]
 
 SLICE_ROWS = 200_000
 
+# One round of dealing cuts a slice into at most so many, which bounds the sample that it needs.
+FAN_OUT = 4096
+
 _SAMPLES_PER_SLICE = 16
 _PLACE = ["string", "place"]
 _COMPARED = ["phase", "prefix", "ranks", "salt"]
@@ -70,7 +76,7 @@ def _sort(
     keyed = suffixes.join(ranks, _PLACE, "left").withColumns(
         {"ranks": _onwards("rank", stride, 3), "salt": F.hash(*_PLACE)}
     )
-    return _merge(store(keyed.drop("rank")), visit, schema)
+    return _merge(store(keyed.drop("rank")), visit, schema, store)
 
 
 def _ranks(suffixes: pa.Table) -> pa.Table:
@@ -88,27 +94,66 @@ def _onwards(column: str, stride: int, count: int) -> Column:
     return F.array(*[F.zeroifnull(value) for value in (F.col(column), *following)])
 
 
-def _merge(suffixes: DataFrame, visit: Visit, schema: str) -> DataFrame:
+def _merge(suffixes: DataFrame, visit: Visit, schema: str, store: Store) -> DataFrame:
     """Deal the suffixes of all three phases out between splitters, and merge each slice."""
     count = suffixes.count()
     wanted = max(math.ceil(count / SLICE_ROWS), shuffle_partitions(suffixes.sparkSession))
-    one_in = max(count // (wanted * _SAMPLES_PER_SLICE), 1)
-    drawn = suffixes.where(F.pmod("salt", F.lit(one_in)) == 0).select(*_COMPARED)
-    drawn = drawn.withColumn("prefix", F.slice("prefix", 1, 2)).toArrow()
-    splitters = _Merged(drawn.take(_order(drawn)[_SAMPLES_PER_SLICE::_SAMPLES_PER_SLICE]))
-
-    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield batch.append_column("slice", pa.array(splitters.count_before(batch)))
+    slices = min(wanted, FAN_OUT)
+    dealt = _deal(suffixes, _sample(suffixes, count // slices), slices)
+    while slices < wanted:
+        dealt, shares = store(dealt), math.ceil(wanted / slices)
+        parts = min(shares, FAN_OUT)
+        slices *= parts
+        dealt = _deal_again(dealt, store(_sample(dealt, count // slices, "slice")), parts, shares)
 
     def merge(rows: pa.Table) -> pa.Table:
         ranks = (rows["slice"][0].as_py() << 32) + np.arange(rows.num_rows) + 1
         return visit(rows.take(_order(rows)).append_column("rank", pa.array(ranks)))
 
-    dealt = suffixes.mapInArrow(deal, suffixes.withColumn("slice", F.lit(0).cast("long")).schema)
     return dealt.groupBy("slice").applyInArrow(merge, schema)
 
 
+def _sample(suffixes: DataFrame, slice_rows: int, *carried: str) -> DataFrame:
+    """Enough suffixes to choose splitters for slices of `slice_rows`, with what orders them."""
+    one_in = max(slice_rows // _SAMPLES_PER_SLICE, 1)
+    drawn = suffixes.where(F.pmod("salt", F.lit(one_in)) == 0).select(*_COMPARED, *carried)
+    return drawn.withColumn("prefix", F.slice("prefix", 1, 2))
+
+
+def _splitters(sample: pa.Table, parts: int) -> _Merged:
+    """Fewer than `parts` of the sampled suffixes, evenly spaced in their order."""
+    step = max(math.ceil(sample.num_rows / parts), 1)
+    return _Merged(sample.take(_order(sample)[step::step]))
+
+
+def _deal(suffixes: DataFrame, sample: DataFrame, parts: int) -> DataFrame:
+    """Add each suffix's `slice`, one of `parts`. Every task gets the same splitters."""
+    splitters = _splitters(sample.toArrow(), parts)
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield batch.append_column("slice", pa.array(splitters.count_before(batch)))
+
+    return suffixes.mapInArrow(deal, suffixes.withColumn("slice", F.lit(0).cast("long")).schema)
+
+
+def _deal_again(dealt: DataFrame, sample: DataFrame, parts: int, shares: int) -> DataFrame:
+    """Cut every slice into `parts`. Each of its `shares` meets that slice's sample in a task."""
+
+    def deal(rows: pa.Table, drawn: pa.Table) -> pa.Table:
+        # All shares of a slice must find the same splitters, in whatever order their rows arrive.
+        splitters = _splitters(drawn.sort_by("draw"), parts)
+        finer = np.asarray(rows["slice"]) * parts + splitters.count_before(rows)
+        return rows.drop_columns(["slice", "share"]).append_column("slice", pa.array(finer))
+
+    shared = dealt.withColumn("share", F.pmod(F.xxhash64(*_PLACE), F.lit(shares)).cast("int"))
+    repeated = sample.withColumn("draw", F.xxhash64(*_COMPARED)).withColumn(
+        "share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))
+    )
+    met = shared.groupBy("slice", "share").cogroup(repeated.groupBy("slice", "share"))
+    return met.applyInArrow(deal, dealt.schema)
+
+
 def _order(suffixes: pa.Table) -> np.ndarray:
     """A suffix's place in the merge is the number of suffixes before it in the three phases."""
     return np.argsort(_Merged(suffixes).count_before(suffixes), kind="stable")

@@ -66,6 +66,7 @@ def test_spans_are_those_of_counting_every_window(spark, window, depth):
 def test_frequent_grams_and_small_slices_change_nothing(spark, large_tables, monkeypatch):
     monkeypatch.setattr(repeated_passages, "_GROUP_LIMITS", (3, 3))
     monkeypatch.setattr(suffix_array, "SLICE_ROWS", 10)
+    monkeypatch.setattr(suffix_array, "FAN_OUT", 8)
     assert_exact(spark, patchwork(5, 50), RepeatedPassages(50))
 
 
@@ -107,21 +108,48 @@ def test_a_long_pattern_leaves_few_anchors():
     assert sum(span["end"] - span["start"] for span in spans[0].as_py()) > 299_990
 
 
-def test_the_suffix_array_is_that_of_sorting_all_suffixes(spark):
-    draw = random.Random(3)
-    strings = [draw.choices([1, 2], k=draw.randint(1, 25)) for _ in range(40)] + [[1] * 25] * 2
+def sorted_suffixes(spark, strings: list[list[int]], depth: int) -> list[tuple[int, list[int]]]:
+    """The suffix array as each suffix's slice and its first `depth` symbols."""
     rows = [(key, *item) for key, string in enumerate(strings) for item in enumerate(string)]
     symbols = spark.createDataFrame(rows, "string long, place int, symbol long")
     with workspace(spark) as store:
         ranked = map_suffix_array(
             symbols,
-            25,
-            lambda suffixes: suffixes.select(["rank", "string", "place"]),
-            "rank long, string long, place int",
+            depth,
+            lambda suffixes: suffixes.select(["rank", "slice", "string", "place"]),
+            "rank long, slice long, string long, place int",
             store,
         ).collect()
-    found = [strings[key][place:] for _, key, place in sorted(ranked)]
-    assert found == sorted(strings[key][place:] for key, place, _ in rows)
+    return [(row.slice, strings[row.string][row.place :][:depth]) for row in sorted(ranked)]
+
+
+def all_suffixes(strings: list[list[int]], depth: int) -> list[list[int]]:
+    return [string[place:][:depth] for string in strings for place in range(len(string))]
+
+
+def test_the_suffix_array_is_that_of_sorting_all_suffixes(spark):
+    draw = random.Random(3)
+    strings = [draw.choices([1, 2], k=draw.randint(1, 25)) for _ in range(40)] + [[1] * 25] * 2
+    found = [suffix for _, suffix in sorted_suffixes(spark, strings, 25)]
+    assert found == sorted(all_suffixes(strings, 25))
+
+
+def test_rounds_of_dealing_keep_both_the_sample_and_the_slices_small(spark, monkeypatch):
+    monkeypatch.setattr(suffix_array, "SLICE_ROWS", 300)
+    monkeypatch.setattr(suffix_array, "FAN_OUT", 4)
+    collected, deal = [], suffix_array._deal
+
+    def watched(suffixes, sample, parts):
+        collected.append(sample.count())
+        return deal(suffixes, sample, parts)
+
+    monkeypatch.setattr(suffix_array, "_deal", watched)
+    draw = random.Random(6)
+    strings = [draw.choices(range(1, 9), k=100) for _ in range(100)] + [[5] * 100] * 50
+    slices, found = zip(*sorted_suffixes(spark, strings, 3))
+    assert list(found) == sorted(all_suffixes(strings, 3))
+    assert max(collected) < 130
+    assert max(Counter(slices).values()) < 900
 
 
 def test_the_report_covers_the_sample(spark, small_dir):
