@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import re
 from collections import Counter
-from dataclasses import dataclass
-from html import unescape
+from collections.abc import Iterable
+
+from starload.llm.html_markup import FURNITURE_TAGS, HEADER_WORDS, Block, Element, Page
 
 FEATURES = (
     "words",
@@ -26,225 +27,210 @@ FEATURES = (
     "in_core",
 )
 
-# Elements that end a block; that have no end tag; whose content is not markup; that show no text;
-# and that end when another of their group starts.
-BLOCK_TAGS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset "
-    "figcaption figure footer form h1 h2 h3 h4 h5 h6 header hgroup hr html legend li main menu nav "
-    "ol p pre section summary table tbody td tfoot th thead tr ul".split()
-)
-VOID_TAGS = frozenset(
-    "area base br col embed hr img input link meta param source track wbr".split()
-)
-RAW_TAGS = ("iframe", "noembed", "noframes", "noscript", "script", "style", "textarea", "title")
-UNSEEN_TAGS = frozenset("audio button canvas datalist object select svg template video".split())
-SIBLING_TAGS = ({"li"}, {"dd", "dt"}, {"td", "th"})
-
-# Tags, and words in a class, id or role, that mark a page's furniture and its content.
-FURNITURE_TAGS = frozenset("aside dialog footer form header menu nav".split())
-FURNITURE_WORDS = frozenset(
-    "ad ads adsbygoogle advert advertisement advertising alert banner breadcrumb breadcrumbs "
-    "comment comments complementary consent contentinfo cookie cookies copyright dialog disclaimer "
-    "discussion disqus foot footer gdpr header legal login masthead menu modal nav navbar "
-    "navigation newsletter notice pager pagination popup promo recommended related replies reply "
-    "respond share sharing side sidebar signup social sponsor sponsored subscribe topbar "
-    "widget".split()
-)
-CONTENT_TAGS = frozenset({"article", "main"})
-
-# A word counts once for its container. It counts more in a content element or beside the title,
-# decisively in a content element with the title, and less for the container's parent.
-_HINT_CREDIT, _LEAD_CREDIT, _INDIRECT_CREDIT = 4, 1000, 0.7
-
-# Class names that describe the layout or the topic of a page, and not the element's role.
-_DESCRIPTIVE = re.compile(r"(?<![\w-])(?:has|with|no|tag|category)[-_]\S*")
-
-_MARKUP = re.compile(
-    r"""<(?: !--(?: -?> | .*?(?:--!?>|\Z) )
-          | (/?)([a-zA-Z][^\s/>]*+) ((?: [^>=]++ | =\s*+(?:"[^"]*+"|'[^']*+')? )*+) (?:>|\Z)
-          | [!?/][^>]*+(?:>|\Z) )""",
-    re.DOTALL | re.VERBOSE,
+# Headings of readers' comments and of teasers, and the link under a comment, in English, German,
+# French and Spanish.
+FURNITURE_HEADING = re.compile(
+    r"(?:\d+ )?(?:(?:readers?'? |user )?comments?|replies|responses|leave a (?:comment|reply)"
+    r"|related(?: articles| posts| stories)?|you (?:may|might) also like|most (?:read|popular)"
+    r"|share this|(?:leser)?kommentare?|commentaires?|comentarios?)(?: ?\(\d+\))?:?",
+    re.IGNORECASE,
 )
-_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+(?:"([^"]*+)"|'([^']*+)'|(\S*+)))?""")
-_RAW_ENDS = {tag: re.compile(rf"</{tag}(?![^\s/>])[^>]*>?|\Z", re.IGNORECASE) for tag in RAW_TAGS}
-_HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-# Eight digits show that a character reference is out of range; thousands would not convert.
-_SURPLUS_DIGITS = re.compile(r"(?<=&#)0*([0-9]{8})[0-9]*")
-_NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
-
+REPLY_LINKS = ("Reply", "Antworten", "Répondre", "Responder")
 
-@dataclass(eq=False)
-class _Element:
-    """`block` is the nearest element that ends blocks, unless this is one itself."""
+_HEADINGS = ("h1", "h2", "h3", "h4", "h5", "h6")
 
-    tag: str
-    parent: _Element | None
-    block: _Element | None = None
-    unseen: bool = False
-    linked: bool = False
-    furniture: bool = False
-    in_content: bool = False
-    in_core: bool = False
-    holds_lead: bool = False
-    words: int = 0
+# A word counts once for its container, and less for the next larger one. It counts more in an
+# article or beside the title, much more in the main region, and most in a region with the title.
+_INDIRECT_CREDIT, _HINT_CREDIT, _MAIN_CREDIT, _TITLE_CREDIT = 0.7, 4, 100, 250
 
-    def marks(self) -> list[int]:
-        return list(map(int, (self.tag == "h1", self.furniture, self.in_content, self.in_core)))
-
-
-@dataclass
-class _Block:
-    text: str
-    words: int
-    link_density: float
-    element: _Element
-
-    @property
-    def plain_words(self) -> int:
-        return round(self.words * (1 - self.link_density))
+# An article within another is a reply to it, once the outer one has said so many words.
+_WORDS_BEFORE_REPLY = 40
 
 
 def text_blocks(html: str) -> list[tuple]:
     """Each block's text, then its `FEATURES`, in page order. Any markup is accepted.
 
     Character references are decoded, and each run of white space becomes one space. `in_furniture`
-    and `in_content` say that an element around the block is marked as such. `in_core` says that it
-    lies in the article, or else the container, with the most text outside links and furniture.
+    and `in_content` say that an element around the block, or a heading above it, marks it as such.
+    `in_core` says that it lies in the article, or else the container, with the most text outside
+    links and furniture.
     """
-    page = _Page(html)
-    page.mark_furniture()
-    page.mark_core()
+    page = Page(html)
+    furniture = _in_furniture(page)
+    clear = {at: block for at, block in enumerate(page.blocks) if not furniture[at]}
+    core = _inside(page, _core(page, list(clear.values())))
+    title = _title(clear, core)
     shapes = [(0, 0.0), *((block.words, block.link_density) for block in page.blocks), (0, 0.0)]
-    holders = enumerate(block.element for block in page.blocks)
-    title = next((at for at, holder in holders if holder.tag == "h1" and not holder.furniture), 0)
-    return [
-        (
-            block.text,
-            *shapes[at + 1],
-            *shapes[at],
-            *shapes[at + 2],
-            int(at < title),
-            *block.element.marks(),
-        )
+
+    def described(at: int, block: Block) -> tuple:
+        holder = block.element
+        marks = at < title, at == title, furniture[at], holder.in_content, holder in core
+        return block.text, *shapes[at + 1], *shapes[at], *shapes[at + 2], *map(int, marks)
+
+    return [described(at, block) for at, block in enumerate(page.blocks)]
+
+
+def _in_furniture(page: Page) -> list[bool]:
+    """For each block, whether it lies in a marked element, a reply or an announced section, or is
+    the copyright line that ends the page."""
+    marked = {element for element in page.elements if element.marks}
+    furniture = _inside(page, marked - _wrappers(page, marked))
+    furniture |= _inside(page, _inner_articles(page, furniture) | _answerable(page))
+    announced = _announced(page)
+    found = [block.element in furniture or at in announced for at, block in enumerate(page.blocks)]
+    for last in page.blocks[-1:]:
+        found[-1] |= last.text.startswith("©") and not last.element.in_content
+    return found
+
+
+def _wrappers(page: Page, marked: set[Element]) -> set[Element]:
+    """The marked elements that hold the page's content, such as one form around everything."""
+    root, words, clear_words = page.elements[0], Counter(), Counter()
+    for block in page.blocks:
+        words[block.element] += block.plain_words
+    clear_words.update(words)
+    for element in reversed(page.elements):
+        words[element.parent] += words[element]
+        clear_words[element.parent] += 0 if element.marks else clear_words[element]
+    with_lead = _around(filter(_leads, page.elements))
+    with_content = _around(each for each in page.elements if each.content)
+    with_marks = _around(each.parent for each in marked)
+    ends = [_around([block.element]) for block in (*page.blocks[:1], *page.blocks[-1:])]
+
+    def wraps(element: Element) -> bool:
+        if element in with_marks and all(element in holders for holders in ends):
+            return element.tag == "form" or element in with_lead
+        is_logo = element.marks & HEADER_WORDS and element not in with_content
+        if element not in with_lead or is_logo:
+            return False
+        outweighs = element.tag not in FURNITURE_TAGS and clear_words[element] > clear_words[root]
+        return bool(element.content) or outweighs or 2 * words[element] > words[root]
+
+    return set(filter(wraps, marked))
+
+
+def _inner_articles(page: Page, furniture: set[Element]) -> set[Element]:
+    """The articles that follow the text of an article around them, as HTML has it for comments."""
+    article_of: dict[Element | None, Element | None] = {None: None}
+    for element in page.elements:
+        article_of[element] = element if element.tag == "article" else article_of[element.parent]
+    said, replies = Counter(), set()
+    for block in page.blocks:
+        if (article := article_of[block.element]) and block.element not in furniture:
+            said[article] += block.plain_words
+            if said[article_of[article.parent]] >= _WORDS_BEFORE_REPLY:
+                replies.add(article)
+    return replies
+
+
+def _answerable(page: Page) -> set[Element]:
+    """The containers that each have a reply link, if there are several to form a thread."""
+    links = [block for block in page.blocks if block.link_density and block.text in REPLY_LINKS]
+    if len(links) < 2:
+        return set()
+    containers = _containers(page)
+    with_lead = _around(filter(_leads, page.elements))
+    return {containers[link.element] for link in links} - with_lead - {page.elements[0]}
+
+
+def _announced(page: Page) -> set[int]:
+    """The blocks from a `FURNITURE_HEADING` on, to an equal heading or its container's end."""
+    headings = {
+        at
         for at, block in enumerate(page.blocks)
+        if block.element.tag in _HEADINGS[1:] and FURNITURE_HEADING.fullmatch(block.text)
+    }
+    if not headings:
+        return headings
+    last_block = Counter({block.element: at for at, block in enumerate(page.blocks)})
+    for element in reversed(page.elements):
+        last_block[element.parent] = max(last_block[element.parent], last_block[element])
+
+    announced, end, level = set(), -1, ""
+    for at, block in enumerate(page.blocks):
+        holder = block.element
+        if holder.tag in _HEADINGS and holder.tag <= level:
+            end = -1
+        if at in headings and at > end:
+            end, level = last_block[holder.parent], holder.tag
+        if at <= end:
+            announced.add(at)
+    return announced
+
+
+def _core(page: Page, blocks: list[Block]) -> set[Element]:
+    """The element, if any, that gets most credit for the words of `blocks` outside links."""
+    regions: dict[Element | None, Element | None] = {None: None}
+    weights = {None: 1}
+    for element in page.elements:
+        regions[element] = outer = regions[element.parent]
+        if element.content and (outer is None or outer.content == "main"):
+            own = _MAIN_CREDIT if element.content == "main" else _HINT_CREDIT
+            regions[element], weights[element] = element, weights[outer] * own
+    tops = {at: block.element for at, block in enumerate(blocks) if block.element.tag == "h1"}
+    titled, first_top = {regions[top] or top.parent for top in tops.values()}, min(tops, default=0)
+    containers = _containers(page)
+
+    credit = Counter()
+    for at, block in enumerate(blocks):
+        holder, words = block.element, block.plain_words / (_HINT_CREDIT if at < first_top else 1)
+        if region := regions[holder]:
+            credit[region] += words * weights[region] * (_TITLE_CREDIT if region in titled else 1)
+            continue
+        if holder.tag not in ("", "body", "div", "section", "td"):
+            holder = holder.parent
+        under_title = holder in titled and block.element.tag == "p"
+        credit[holder] += words * (_HINT_CREDIT if under_title else 1)
+        credit[containers[holder.parent or holder]] += words * _INDIRECT_CREDIT
+    return {core for core, _ in credit.most_common(1)}
+
+
+def _containers(page: Page) -> dict[Element, Element]:
+    """For each element the nearest, from itself out to the page, with text in several parts."""
+    root, *others = page.elements
+    parts = Counter(block.element for block in page.blocks)
+    parts.update(holder.parent for holder in _around(parts))
+    containers = {root: root}
+    for element in others:
+        containers[element] = element if parts[element] > 1 else containers[element.parent]
+    return containers
+
+
+def _title(blocks: dict[int, Block], core: set[Element]) -> int:
+    """The place of the title, or -1: a top heading in the core, one above it, or the core's first
+    heading if no prose precedes it. A linked heading comes last, as it may be the site's logo."""
+    inside = [at for at, block in blocks.items() if block.element in core]
+    if not inside:
+        return -1
+    tops = [at for at, block in blocks.items() if block.element.tag == "h1" and block.plain_words]
+    prose = next((at for at in inside if blocks[at].plain_words), inside[-1])
+    choices = [
+        *(at for at in tops if blocks[at].element in core),
+        *(at for at in inside if blocks[at].element.tag == "h1"),
+        *(at for at in reversed(tops) if at < inside[0]),
+        *(at for at in reversed(inside) if at <= prose and blocks[at].element.tag in _HEADINGS),
     ]
+    return choices[0] if choices else -1
+
+
+def _leads(element: Element) -> bool:
+    return element.tag == "h1" or element.content == "main"
+
+
+def _inside(page: Page, outer: set[Element]) -> set[Element]:
+    """The `outer` elements and all within them."""
+    found = set(outer)
+    for element in page.elements if found else ():
+        if element.parent in found:
+            found.add(element)
+    return found
 
 
-class _Page:
-    """The blocks and elements of a page, read in one pass. A parent comes before its children."""
-
-    def __init__(self, html: str):
-        self.blocks: list[_Block] = []
-        self.elements = [_Element("", None)]
-        self._open, self._open_tags = self.elements[0], Counter()
-        self._parts: list[str] = []
-        self._linked_size = 0
-
-        position = 0
-        while markup := _MARKUP.search(html, position):
-            self._add_text(html[position : markup.start()])
-            closing, name, attributes = markup.groups("")
-            position, tag = markup.end(), name.lower()
-            empty = tag in VOID_TAGS or attributes == "/" or attributes.endswith((" /", '"/', "'/"))
-            if tag in BLOCK_TAGS:
-                self._end_block()
-            if tag == "br":
-                self._add_text(" ")
-            elif closing:
-                self._close(tag)
-            elif tag in _RAW_ENDS and not empty:
-                position = _RAW_ENDS[tag].search(html, position).end()
-            elif tag and not empty:
-                self._enter(tag, attributes)
-        self._add_text(html[position:])
-        self._end_block()
-
-    def mark_furniture(self) -> None:
-        """Pass the marks inwards, except from what wraps the page's lead and its content."""
-        for block in self.blocks:
-            block.element.words += block.plain_words
-        for element in reversed(self.elements[1:]):
-            element.parent.words += element.words
-            element.parent.holds_lead |= element.holds_lead
-        for element in self.elements[1:]:
-            is_large = 2 * element.words > self.elements[0].words
-            wrapper = element.holds_lead and (is_large or element.tag in CONTENT_TAGS)
-            element.furniture = element.parent.furniture or (element.furniture and not wrapper)
-
-    def mark_core(self) -> None:
-        """Mark the element that gets most credit for the words outside links and furniture."""
-        regions: dict[_Element, _Element | None] = {self.elements[0]: None}
-        for element in self.elements[1:]:
-            outer = regions[element.parent]
-            opens = element.tag in CONTENT_TAGS and (outer is None or outer.tag == "main")
-            regions[element] = element if opens else outer
-
-        credit, titled = Counter(), {each.parent for each in self.elements if each.tag == "h1"}
-        for block in self.blocks:
-            holder, words = block.element, 0 if block.element.furniture else block.plain_words
-            if region := regions[holder]:
-                credit[region] += words * (_LEAD_CREDIT if region.holds_lead else _HINT_CREDIT)
-                continue
-            if holder.tag not in ("", "body", "div", "section", "td"):
-                holder = holder.parent
-            under_title = holder in titled and block.element.tag == "p"
-            credit[holder] += words * (_HINT_CREDIT if under_title else 1)
-            credit[holder.parent or holder] += words * _INDIRECT_CREDIT
-        for core, _ in credit.most_common(1):
-            for element in self.elements:
-                element.in_core = element is core or bool(element.parent and element.parent.in_core)
-
-    def _enter(self, tag: str, attribute_text: str) -> None:
-        if tag in BLOCK_TAGS or tag == "a":
-            self._close("a" if tag == "a" else "p")
-        if any(tag in group and self._open.tag in group for group in SIBLING_TAGS):
-            self._close(self._open.tag)
-
-        found = _ATTRIBUTE.findall(attribute_text)
-        attributes = {name.lower(): "".join(values) for name, *values in found}
-        hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", ""))
-        names = _DESCRIPTIVE.sub(
-            "", " ".join(attributes.get(name, "") for name in ("class", "id", "role"))
-        )
-        marks = FURNITURE_WORDS.intersection(map(str.lower, _NAME_WORD.findall(names)))
-        marks |= FURNITURE_TAGS & {tag}
-        parent, frames_page = self._open, tag in ("html", "body")
-        self._open = _Element(
-            tag,
-            parent,
-            block=None if tag in BLOCK_TAGS else parent.block or parent,
-            unseen=parent.unseen or tag in UNSEEN_TAGS or (bool(hidden) and not frames_page),
-            linked=parent.linked or (tag == "a" and "href" in attributes),
-            # The header of an article holds its title.
-            furniture=bool(marks - {"header"} if parent.in_content else marks) and not frames_page,
-            in_content=parent.in_content or tag in CONTENT_TAGS,
-            holds_lead=tag in ("h1", "main"),
-        )
-        self.elements.append(self._open)
-        self._open_tags[tag] += 1
-
-    def _close(self, tag: str) -> None:
-        """Leave the innermost element of that name, if one is open, and all inside it."""
-        remaining = self._open_tags[tag] - 1
-        while self._open_tags[tag] > remaining >= 0:
-            if self._open.tag in BLOCK_TAGS:
-                self._end_block()
-            self._open_tags[self._open.tag] -= 1
-            self._open = self._open.parent
-
-    def _add_text(self, raw: str) -> None:
-        if not raw or self._open.unseen:
-            return
-        text = unescape(_SURPLUS_DIGITS.sub(r"\1", raw) if "&#" in raw else raw)
-        if self._parts or text.strip():
-            self._parts.append(text)
-            if self._open.linked:
-                self._linked_size += len("".join(text.split()))
-
-    def _end_block(self) -> None:
-        if self._parts:
-            words = "".join(self._parts).split()
-            text = " ".join(words)
-            density = self._linked_size / (len(text) - len(words) + 1)
-            self.blocks.append(_Block(text, len(words), density, self._open.block or self._open))
-        self._parts, self._linked_size = [], 0
+def _around(inner: Iterable[Element | None]) -> set[Element]:
+    """The `inner` elements and all that hold one of them."""
+    found = set()
+    for element in inner:
+        while element and element not in found:
+            found.add(element)
+            element = element.parent
+    return found

@@ -76,6 +76,58 @@ def test_a_titled_text_outweighs_a_longer_one_and_a_teaser_does_not():
     assert not feature(f"<article>teaser</article>{long}", "in_core")["teaser"]
 
 
+def kept_by_markup(html: str) -> list[str]:
+    core, furniture = feature(html, "in_core"), feature(html, "in_furniture")
+    return [text for text in core if core[text] and not furniture[text]]
+
+
+@pytest.mark.parametrize(
+    "layout",
+    [
+        '<div role="main">{story}</div><div>{other} {other} {other}</div>',
+        "<main><article>{story}</article><div>{other}</div></main>",
+        "<article>{story}<h2>3 Comments</h2><p>{other}</p></article>",
+        "<article>{story}<article>{other}</article></article>",
+        '<div>{story}<div><p>{other}</p><a href="#">Reply</a></div>'
+        '<div><p>so true</p><p><a href="#">Reply</a></div></div>',
+        '<main>{story}<ol class="commentlist"><li>{other}</ol></main>',
+        '<article>{story}<ins class="adsbygoogle">{other}</ins></article>',
+        '<article>{story}<div aria-label="Advertisement">{other}</div></article>',
+        "<article>{story}<cookie-banner>{other}</cookie-banner></article>",
+        '<div class="sidebar-right">{story}</div><div id="comments">{other}</div>',
+        "<table><tr><td>{story}<tr><td>small print</table>",
+        "<div>{other} {other} {other}</div><div>{story}</div>",
+        "{story}<p>&copy; someone",
+    ],
+)
+def test_markup_tells_a_story_from_longer_texts_around_it(layout):
+    text, other = " ".join(["word"] * 40), " ".join(["other"] * 90)
+    html = layout.format(story=f"<h1>title</h1><p>{text}</p>", other=other)
+    assert kept_by_markup(html) == ["title", text]
+
+
+def test_parts_of_an_article_that_resemble_furniture_stay():
+    html = (
+        '<article><h1>title</h1><h2 id="legal-issues">Legal issues</h2><p class="commentary">a '
+        '<span class="comment"># b</span><span class="ad">buy</span> c<h2>Related</h2><p>teaser'
+        "<h2>Outlook</h2><p>d</article>"
+    )
+    assert kept_by_markup(html) == ["title", "Legal issues", "a # b c", "Outlook", "d"]
+
+
+@pytest.mark.parametrize(
+    "html",
+    [
+        '<h1><a href="/">logo</a></h1><h1>title</h1><p>some more words',
+        '<div><h1><a href="/">logo</a></h1></div><div><h2>title</h2><p>some more words</div>',
+        '<h1>logo</h1><article><h1><a href="/a">title</a></h1><p>some more words</article>',
+        "<h1>title</h1><article><h2>first part</h2><p>some more words</article>",
+    ],
+)
+def test_a_page_has_one_title(html):
+    assert [text for text, is_title in feature(html, "is_title").items() if is_title] == ["title"]
+
+
 @settings(deadline=None)
 @given(st.lists(st.sampled_from([*"<>/=\"' &;#!-ap", "<a href>", "<li>", "</p>", "<script"])))
 def test_any_tag_soup_gives_trimmed_blocks(parts):
@@ -85,7 +137,11 @@ def test_any_tag_soup_gives_trimmed_blocks(parts):
 
 
 @pytest.mark.parametrize(
-    "part", ["<div>x", "<b>x</p>", "<a b='", "<", "</", "<p a=", "<h1 class=no-"]
+    "part",
+    [
+        "<div>x", "<b>x</p>", "<a b='", "<", "</", "<p a=", "<h1 class=no-", "<article>x",
+        "<nav><h1>x", "<div><h2>Comments", "<div><a href>Reply",
+    ],
 )
 def test_hostile_pages_take_linear_time(part):
     assert len(text_blocks(part * 50_000)) <= 50_000
