@@ -102,6 +102,23 @@ def test_pages_deep_inside_a_day_are_the_same(spark, awkward_dir, monkeypatch, s
     assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
 
 
+def test_pages_across_any_depths_of_a_listing_have_each_row_once(spark, land):
+    plants, first_day = [f"p{number:03}" for number in range(130)], date(2025, 1, 1)
+    readings = [row for plant in plants for row in series([plant], first_day, [0.0] * 8)]
+    named = [(plant, "") for plant in plants]
+    star = Landed(spark, land(dim_facilities=named, fact_facility_outages=readings))
+    pages = [(100, 0), (2, 99), (1, 100), (1000, 0), (402, 299), (50, 1030), (1000, 2**63 - 1)]
+    requests = [(key, NOON, None, None, None, *page) for key, page in enumerate(pages)]
+    served = batch.serve_requests(star, frame(spark, DATA_REQUESTS, requests))
+    listing = [(date(2025, 1, day), plant) for day in range(8, 0, -1) for plant in plants]
+    found = served.select("request_id", "row_no", "period", "facility_id").collect()
+    assert sorted(map(tuple, found)) == [
+        (key, number, *row)
+        for key, (limit, offset) in enumerate(pages)
+        for number, row in enumerate(listing[offset : offset + limit], 1)
+    ]
+
+
 def test_a_crowd_of_equal_requests_is_served_by_several_tasks(spark, land, large_tables):
     readings = series(["p"], date(2025, 1, 1), [0.0])
     star = Landed(spark, land(dim_facilities=[("p", "")], fact_facility_outages=readings))
