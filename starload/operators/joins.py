@@ -28,17 +28,23 @@ def spread_join(
     key: Sequence[str],
     how: str = "inner",
     counted_in: DataFrame | None = None,
+    may_broadcast: bool = True,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for a `lookup` with few rows per key: inner or any left join.
 
     Unless Spark is going to broadcast the lookup, the rows of hot keys are salted and their lookup
     rows repeated for every salt. Hot keys are found in a sample of `rows`, or of `counted_in` if
-    that has about the same keys and is cheaper to read.
+    that has about the same keys and is cheaper to read. Turn `may_broadcast` off for a lookup that
+    takes far more room than its files suggest.
     """
-    key = list(key)
-    hot = None if is_small(lookup) else _hot_keys(rows if counted_in is None else counted_in, key)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return left.join(right if may_broadcast else right.hint("merge"), on, how)
+
+    key, is_broadcast = list(key), may_broadcast and is_small(lookup)
+    hot = None if is_broadcast else _hot_keys(rows if counted_in is None else counted_in, key)
     if hot is None:
-        return rows.join(lookup, key, how)
+        return join(rows, lookup, key)
 
     def with_parts(side: DataFrame) -> DataFrame:
         hashed = side.withColumn("_hash", F.xxhash64(*key))
@@ -50,7 +56,7 @@ def spread_join(
     all_salts = F.sequence(F.lit(1), "_parts")
     salted = with_parts(rows).withColumn("_salt", salt).drop("_parts")
     repeated = with_parts(lookup).withColumn("_salt", F.explode(all_salts)).drop("_parts")
-    return salted.join(repeated, [*key, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*key, "_salt"]).drop("_salt")
 
 
 def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:

@@ -64,7 +64,9 @@ def _compared(landed: Landed, dataset: DatasetSpec, requests: DataFrame) -> Data
     records = keyed(conform(landed.read(dataset.feed)), dataset).where(received <= last)
     records = records.select(*key, "seq", "outage", F.greatest(received, first).alias("moment"))
     served = landed.read(dataset.fact).select(*key, F.struct("outage").alias("served"))
-    both = spread_join(latest(records, [*key, "moment"], ["seq"]), served, key, "left", records)
+    newest = latest(records, [*key, "moment"], ["seq"])
+    # Millions of readings fit into a few megabytes of files, which Spark would broadcast.
+    both = spread_join(newest, served, key, "left", records, may_broadcast=False)
 
     ids = [
         (F.col(name) if name in key else F.lit(None).cast("string")).alias(name) for name in UNIT

@@ -9,6 +9,7 @@ from starload.session import build_session
 from starload.storage.warehouse import Warehouse
 from tests.awkward_tables import awkward_tables
 from tests.building import write_tables
+from tests.watching import Writes
 
 
 @pytest.fixture(scope="session")
@@ -88,3 +89,8 @@ def land(tmp_path_factory):
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"))
+
+
+@pytest.fixture
+def writes(monkeypatch) -> Writes:
+    return Writes(monkeypatch)
