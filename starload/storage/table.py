@@ -71,10 +71,11 @@ class Draft:
 class Table:
     """The table of `spec` under `path`. A part is named by its value, a month by its first day."""
 
-    def __init__(self, spark: SparkSession, path: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, path: str, spec: TableSpec, takes_ranges: bool = False):
         self.spark = spark
         self.path = path
         self.spec = spec
+        self._takes_ranges = takes_ranges
         self._files = Files(spark, path)
         self._versions = f"{path}/_versions"
 
@@ -82,6 +83,10 @@ class Table:
         """The same table, read and written in other parts. Days and months may be mixed."""
         return Table(self.spark, self.path, replace(self.spec, split=split))
 
+    def taking_ranges(self) -> Table:
+        """The same table, for rows of which each task holds few parts: they are not shuffled."""
+        return Table(self.spark, self.path, self.spec, takes_ranges=self.spec.split is not None)
+
     def version(self) -> Version:
         """The published version; number 0 if the table does not exist."""
         # Numbers have no gaps, so the last one is found without listing a long history.
@@ -105,9 +110,13 @@ class Table:
         months = {_month_of(folder) for folder in self.version().folders}
         return [] if None in months else sorted(months)
 
+    def part(self) -> Column:
+        """The name of the part that a row falls into."""
+        return F.expr(self.spec.split.expression).cast("string")
+
     def parts_in(self, rows: DataFrame) -> list[str]:
         """The parts that `rows` fall into. The calendar or the number of buckets bounds them."""
-        return sorted(part for (part,) in rows.select(self._part()).distinct().collect())
+        return sorted(part for (part,) in rows.select(self.part()).distinct().collect())
 
     def read(self, parts: Collection[str] | None = None) -> DataFrame:
         """The rows published at this moment, of all parts or only the given ones."""
@@ -148,8 +157,7 @@ class Table:
             return self._write(rows, base, base.folders)
         inside, across = self._holding(parts, base.folders)
         if across:
-            others = self._scan(across).where(~self._among(parts))
-            rows = others.unionByName(rows.select(*self.spec.columns))
+            rows = self._with_stored(rows, self._scan(across).where(~self._among(parts)))
         return self._write(rows, base, inside + across)
 
     def stage_append(self, rows: DataFrame) -> Draft:
@@ -162,7 +170,7 @@ class Table:
             span *= _APPENDS_PER_MERGE
         oldest, own = _prefix(base.number + 2 - span), _prefix(base.number + 1)
         if merged := [folder for folder in base.folders if oldest < folder < own]:
-            rows = self._scan(merged).unionByName(rows.select(*self.spec.columns))
+            rows = self._with_stored(rows, self._scan(merged))
         return self._write(rows, base, merged)
 
     def preview(self, draft: Draft) -> DataFrame:
@@ -224,18 +232,26 @@ class Table:
         return Draft(folder, replace(base, number=base.number + 1, folders=folders))
 
     def _write_parts(self, rows: DataFrame, folder: NewFolder) -> list[str]:
-        # Rebalancing merges small parts and splits large ones over many tasks. Sorting by key lets
-        # readers skip row groups.
+        # Sorting by key lets readers skip row groups.
         split = self.spec.split
-        laid_out = (
-            rows.withColumn(split.name, F.expr(split.expression))
-            .hint("rebalance", split.name)
-            .sortWithinPartitions(split.name, *self.spec.key)
-        )
+        dealt = self._with_part(rows) if self._takes_ranges else self._rebalanced(rows)
+        laid_out = dealt.sortWithinPartitions(split.name, *self.spec.key)
         laid_out.write.parquet(folder.path, "append", split.name)
         parts = [name for name in folder.names(folder.path) if name.startswith(split.name)]
         return [f"{folder.name}/{name}" for name in parts]
 
+    def _with_part(self, rows: DataFrame) -> DataFrame:
+        return rows.withColumn(self.spec.split.name, F.expr(self.spec.split.expression))
+
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        """The rows with small parts merged, and large ones split over many tasks."""
+        return self._with_part(rows).hint("rebalance", self.spec.split.name)
+
+    def _with_stored(self, rows: DataFrame, stored: DataFrame) -> DataFrame:
+        """New `rows` together with the `stored` ones that are written again beside them."""
+        stored = self._rebalanced(stored) if self._takes_ranges else stored
+        return stored.select(*self.spec.columns).unionByName(rows.select(*self.spec.columns))
+
     def _holding(self, parts: Collection[str], folders: list[str]) -> tuple[list[str], list[str]]:
         """The folders that are one of `parts`, and those cut differently that may overlap one."""
         own_kind = f"{self.spec.split.name}="
@@ -252,11 +268,8 @@ class Table:
             return self.spark.range(0).select(*nulls).limit(0)
         return self.spark.read.schema(self.spec.ddl).parquet(*map(self._locate, folders))
 
-    def _part(self) -> Column:
-        return F.expr(self.spec.split.expression).cast("string")
-
     def _among(self, parts: Collection[str]) -> Column:
-        return self._part().isin(*parts)
+        return self.part().isin(*parts)
 
     def _locate(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.path}/{folder}"

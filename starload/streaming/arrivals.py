@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from dataclasses import replace
 from datetime import timedelta
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -16,6 +17,7 @@ from starload.datasets import (
     GENERATOR,
     PLANT_FACT,
     RECORD_KEYS,
+    Split,
     TableSpec,
 )
 from starload.operators.joins import spread_join
@@ -23,8 +25,9 @@ from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
 from starload.sources.landed import Landed
 from starload.storage.scratch import materialize, scratch_scope
+from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
-from starload.streaming.batches import append_once, first_sightings, overwrite_once
+from starload.streaming.batches import append_once, mark_new, overwrite_once
 from starload.streaming.replay import replay
 
 MATCH_WINDOW = timedelta(hours=24)
@@ -60,6 +63,13 @@ FEED_MATCHES = TableSpec(
 
 UNMATCHED_UNITS = replace(FEED_MATCHES.without("plant_seq", "plant_outage"), name="unmatched_units")
 
+SEEN_DELIVERIES = TableSpec(
+    "seen_deliveries",
+    {"received_at": "timestamp_ntz", "seq": "bigint", "facility_id": "string"},
+    key=("received_at", "seq", "facility_id"),
+    split=Split("arrival_month", "trunc(CAST(received_at AS date), 'month')"),
+)
+
 DELIVERY_SESSIONS = TableSpec(
     "delivery_sessions",
     {
@@ -73,9 +83,13 @@ DELIVERY_SESSIONS = TableSpec(
 )
 
 UNIT_REPORTS = TableSpec(
-    "unit_reports", dict.fromkeys(["period", "facility", "generator", "outage"], "string")
+    "unit_reports",
+    dict.fromkeys(["period", "facility", "generator", "outage"], "string"),
+    split=Split("month", "coalesce(regexp_substr(period, '^[0-9]{4}-(0[1-9]|1[0-2])'), 'none')"),
 )
 
+_ARRIVAL_DAY = "unix_date(CAST(received_at AS date))"
+
 
 def _slot(moment: Column, width: timedelta) -> Column:
     """The number of the stretch of `width`, counted from the year 1, in which `moment` falls."""
@@ -83,6 +97,18 @@ def _slot(moment: Column, width: timedelta) -> Column:
     return F.floor(elapsed.cast("bigint") / width.total_seconds())
 
 
+def _arrived_near(seen: Table, arrived: DataFrame, days_apart: int = 0) -> DataFrame:
+    """The rows in a batch's parts of `seen` that came on its days, or up to `days_apart` from one.
+
+    The calendar bounds both lists.
+    """
+    lists = arrived.agg(F.collect_set(seen.part()), F.collect_set(F.expr(_ARRIVAL_DAY)))
+    parts, days = lists.first()
+    near = sorted({day + step for day in days for step in range(-days_apart, days_apart + 1)})
+    is_near = F.expr(f"{_ARRIVAL_DAY} IN ({', '.join(map(str, near))})") if near else F.lit(False)
+    return seen.read(parts).where(is_near | F.col("received_at").isNull())
+
+
 def match_feeds(
     unit_feed: DataFrame, plant_feed: DataFrame, warehouse: Warehouse
 ) -> DataStreamWriter:
@@ -148,12 +174,16 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     New records are first folded into one span per 48 hours, so that the calendar, not a plant's
     number of records, bounds what has to be put in order. Only their plants' buckets are rewritten.
+    Copies are told by a table of the records seen, of which a batch takes only its own days.
     """
+    seen = warehouse.table("silver", SEEN_DELIVERIES).taking_ranges()
     sessions = warehouse.report(DELIVERY_SESSIONS)
     received = F.col("received_at")
 
     @scratch_scope()
-    def store(new: DataFrame, batch_id: int) -> None:
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        new = mark_new(arrived, _arrived_near(seen, arrived)).where("is_new")
+        new = materialize(new, "records")
         slots = new.groupBy("facility_id", _slot(received, SESSION_GAP))
         spans = slots.agg(
             F.min(received).alias("first_received"),
@@ -163,10 +193,12 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
         spans = materialize(spans.select(*DELIVERY_SESSIONS.columns), "spans")
         buckets = sessions.parts_in(spans)
         joined = _join_spans(stack([sessions.read(buckets), spans]))
+        # In this order, a repeated batch still finds its records new if the sessions lack them.
         overwrite_once(sessions, joined, batch_id, buckets)
+        append_once({seen: new}, batch_id)
 
-    records = feed.select(F.col("facility").alias("facility_id"), "seq", received).dropna()
-    return first_sightings(records).writeStream.outputMode("update").foreachBatch(store)
+    records = feed.select(received, "seq", F.col("facility").alias("facility_id")).dropna()
+    return records.writeStream.foreachBatch(store)
 
 
 def _join_spans(spans: DataFrame) -> DataFrame:
@@ -204,16 +236,17 @@ def stream_delivery_sessions(
 
 
 def drop_repeats(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Append each distinct report of the unit feed once, as raw text, when it is first seen."""
-    reports = warehouse.table("bronze", UNIT_REPORTS)
+    """Append each distinct report of the unit feed once, as raw text, when it is first seen.
 
-    def store(new: DataFrame, batch_id: int) -> None:
-        if not append_once({reports: new}, batch_id):
-            # Spark updates its state only as a batch is computed, so a repeat is computed too.
-            new.write.format("noop").mode("append").save()
+    The table itself tells what has been seen, and a batch reads only its own months of it.
+    """
+    reports = warehouse.table("bronze", UNIT_REPORTS).taking_ranges()
+
+    def store(arrived: DataFrame, batch_id: int) -> None:
+        marked = mark_new(arrived, reports.read(reports.parts_in(arrived)))
+        append_once({reports: marked.where("is_new")}, batch_id)
 
-    distinct = first_sightings(feed.select(*UNIT_REPORTS.columns))
-    return distinct.writeStream.outputMode("update").foreachBatch(store)
+    return feed.select(*UNIT_REPORTS.columns).writeStream.foreachBatch(store)
 
 
 def stream_drop_repeats(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -6,12 +6,14 @@ in the same step that publishes its rows, and does not take it twice.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.dealing import merge_groups
+from starload.operators.merging import stack
 from starload.session import concurrently
 from starload.storage.table import Draft, Table
 
@@ -33,15 +35,18 @@ def overwrite_once(
         _publish_batch(table, table.stage(rows, parts), batch_id)
 
 
-def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row of a stream, in the batch in which it first appears. Needs update mode.
+def mark_new(arrived: DataFrame, earlier: DataFrame, join_key: Sequence[str] = ()) -> DataFrame:
+    """Each distinct row of a batch and of `earlier` ones; it `is_new` if only the batch has it.
 
-    A streaming `dropDuplicates` sends every copy of a row to one task. As an aggregation, copies
-    are merged before the shuffle. A row is new if all its sightings carry one batch's timestamp.
+    Null equals null. Each task of the result holds one range of the batch's leading columns,
+    unless the rows are dealt out ready for a join by `join_key`.
     """
-    sightings = stream.withColumn("_batch_time", F.current_timestamp()).groupBy(*stream.columns)
-    is_new = F.min("_batch_time") == F.max("_batch_time")
-    return sightings.agg(is_new.alias("_is_new")).where("_is_new").drop("_is_new")
+
+    def merge(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*arrived.columns).agg((F.count("_seen") == 0).alias("is_new"))
+
+    sightings = stack([arrived, earlier.withColumn("_seen", F.lit(True))])
+    return merge_groups(sightings, join_key or arrived.columns, merge, in_ranges=not join_key)
 
 
 def _is_new_batch(table: Table, batch_id: int) -> bool:

@@ -1,8 +1,13 @@
 """What keeps memory, shuffles and time in bounds as the tables grow."""
 
+from datetime import timedelta
+
+import pytest
+
 from starload.catalog import jobs
+from starload.plain_sql import statement
 from tests.building import NOON, delivery
-from tests.comparing import rows_of
+from tests.comparing import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
 
@@ -15,3 +20,12 @@ def test_staleness_broadcasts_no_fact_however_small_its_files(spark, land, write
     )
     assert rows_of(JOBS["request_staleness"](spark, data_dir)) == [(1, 1, 1, NOON.date())]
     assert "Broadcast" not in writes.last("starload-compared").plan
+
+
+@pytest.mark.parametrize("name", ["stream_delivery_sessions", "stream_drop_repeats"])
+def test_records_are_not_kept_in_stream_state(spark, land, tmp_path, name):
+    feed = [delivery(at, outage=str(at % 4), received_at=NOON + timedelta(at)) for at in range(9)]
+    data_dir = land(generator_feed=feed * 2)
+    assert_same_rows(JOBS[name](spark, data_dir, str(tmp_path)), run_sql(statement(name), data_dir))
+    (checkpoint,) = tmp_path.glob("_replays/*/checkpoint")
+    assert not list(checkpoint.glob("state/*"))
