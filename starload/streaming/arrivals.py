@@ -20,6 +20,7 @@ from starload.datasets import (
     Split,
     TableSpec,
 )
+from starload.operators.dealing import merge_groups
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
@@ -63,6 +64,9 @@ FEED_MATCHES = TableSpec(
 
 UNMATCHED_UNITS = replace(FEED_MATCHES.without("plant_seq", "plant_outage"), name="unmatched_units")
 
+# Every unit record that found no partner when it came is here, beside a few that did.
+WAITING_UNITS = replace(UNMATCHED_UNITS, name="waiting_units")
+
 SEEN_DELIVERIES = TableSpec(
     "seen_deliveries",
     {"received_at": "timestamp_ntz", "seq": "bigint", "facility_id": "string"},
@@ -116,20 +120,19 @@ def match_feeds(
 
     A pair is appended by the batch that brings the later of its two records. Without a watermark,
     a join of the two streams would hold both feeds in its state. The earlier records are kept in a
-    table instead, of which a batch reads only its own months.
+    table instead. A batch reads only its own months of it, and shuffles only what came within a day
+    of its own records, since nothing else can be their copy or their partner.
     """
-    seen, matches = warehouse.table("silver", SEEN_RECORDS), warehouse.report(FEED_MATCHES)
-    plant_day = list(PLANT_FACT.key)
+    seen = warehouse.table("silver", SEEN_RECORDS).taking_ranges()
+    matches, waiting = warehouse.report(FEED_MATCHES), warehouse.table("silver", WAITING_UNITS)
 
     @scratch_scope()
     def store(arrived: DataFrame, batch_id: int) -> None:
-        touched = arrived.select(*plant_day).distinct()
-        earlier = spread_join(seen.read(seen.parts_in(arrived)), touched, plant_day, "left_semi")
-        sightings = stack([arrived, earlier.withColumn("seen", F.lit(True))])
-        records = sightings.groupBy(*arrived.columns).agg((F.count("seen") == 0).alias("is_new"))
-        records = materialize(records, "records")
+        earlier = _arrived_near(seen, arrived, ceil(MATCH_WINDOW / timedelta(days=1)))
+        met, is_pair = materialize(_new_meetings(arrived, earlier), "meetings"), F.col("is_pair")
         # In this order, a repeated batch still finds its records new if the pairs are missing.
-        append_once({matches: _new_pairs(records), seen: records.where("is_new")}, batch_id)
+        additions = {matches: met.where(is_pair), waiting: met.where(~is_pair), seen: arrived}
+        append_once(additions, batch_id)
 
     both_feeds = stack(
         keyed(conform(feed), FACILITY).withColumn("is_unit", F.lit(is_unit))
@@ -140,8 +143,12 @@ def match_feeds(
 
 def publish_unmatched(warehouse: Warehouse) -> None:
     """When `match_feeds` has ended, publish the unit records that have found no partner so far."""
-    matched = warehouse.report(FEED_MATCHES).read().select("unit_seq").distinct()
-    units = _side(warehouse.table("silver", SEEN_RECORDS).read(), "unit")
+
+    def distinct(rows: DataFrame) -> DataFrame:
+        return merge_groups(rows, ["unit_seq"], lambda dealt: dealt.distinct())
+
+    matched = distinct(warehouse.report(FEED_MATCHES).read().select("unit_seq"))
+    units = distinct(warehouse.table("silver", WAITING_UNITS).read())
     warehouse.report(UNMATCHED_UNITS).overwrite(units.join(matched, "unit_seq", "left_anti"))
 
 
@@ -155,17 +162,28 @@ def _side(records: DataFrame, side: str) -> DataFrame:
     return records.where(F.col("is_unit") == (side == "unit")).withColumnsRenamed(own)
 
 
-def _new_pairs(records: DataFrame) -> DataFrame:
-    # With the slot in the key, records are compared only if they arrived close together.
-    unit_time, plant_time = F.col("unit_received_at"), F.col("plant_received_at")
-    plant_slot = _slot(plant_time, MATCH_WINDOW)
-    units = _side(records, "unit").withColumn("slot", _slot(unit_time, MATCH_WINDOW))
-    plants = _side(records, "plant").drop("generator")
-    plants = plants.withColumn("slot", F.explode(F.sequence(plant_slot - 1, plant_slot + 1)))
+def _in_slots(records: DataFrame) -> DataFrame:
+    """A unit record in its `slot` of two windows, a plant record in the two of its partners."""
+    window = _slot(F.col("received_at"), MATCH_WINDOW)
+    reached = F.when(F.col("is_unit"), F.array(window)).otherwise(F.array(window - 1, window + 1))
+    placed = records.withColumn("slot", F.explode(reached))
+    return placed.withColumn("slot", F.floor(F.col("slot") / 2))
+
+
+def _new_meetings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
+    """A batch's new pairs (`is_pair`), and its new unit records that may have no partner."""
+    # With the slot in the key, records are compared only if they arrived close together. One
+    # shuffle serves both the removal of copies and the join.
+    key, arrived, earlier = [*PLANT_FACT.key, "slot"], _in_slots(arrived), _in_slots(earlier)
+    records = mark_new(arrived, earlier, key)
+    units, plants = _side(records, "unit"), _side(records, "plant").drop("generator", "is_unit")
+    sighted = stack([arrived, earlier]).where("is_unit")
+    apart = F.abs(F.col("unit_received_at") - F.col("plant_received_at"))
     return (
-        spread_join(units, plants, [*PLANT_FACT.key, "slot"])
-        .where(F.col("unit_is_new") | F.col("plant_is_new"))
-        .where(F.abs(unit_time - plant_time) <= MATCH_WINDOW)
+        spread_join(units, plants, key, "left", sighted, may_broadcast=False)
+        .withColumn("is_pair", (apart <= MATCH_WINDOW).eqNullSafe(True))
+        .where(F.col("unit_is_new") | (F.col("is_pair") & F.col("plant_is_new")))
+        .select(*FEED_MATCHES.columns, "is_pair")
     )
 
 

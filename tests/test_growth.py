@@ -29,3 +29,13 @@ def test_records_are_not_kept_in_stream_state(spark, land, tmp_path, name):
     assert_same_rows(JOBS[name](spark, data_dir, str(tmp_path)), run_sql(statement(name), data_dir))
     (checkpoint,) = tmp_path.glob("_replays/*/checkpoint")
     assert not list(checkpoint.glob("state/*"))
+
+
+def test_matching_shuffles_each_feed_once_and_only_waiting_units_at_the_end(spark, land, writes):
+    """One plant day is reported every twelve hours; the plant's own feed stops early."""
+    feed = [delivery(at, received_at=NOON + timedelta(hours=12 * at)) for at in range(60)]
+    data_dir, name = land(generator_feed=feed * 2, facility_feed=feed[:45]), "stream_feed_match"
+    assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))
+    assert "Exchange" not in writes.last("seen_records").plan
+    assert writes.last("starload-meetings").plan.count("Exchange") == 2
+    assert "is_unit" not in writes.last("unmatched_units").plan
