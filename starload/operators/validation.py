@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starload.datasets import DATASETS, DatasetSpec
@@ -10,11 +10,17 @@ from starload.functions.casts import is_period
 from starload.functions.text import exceeds
 from starload.functions.values import any_of, first_match
 from starload.operators.sampling import draw_positions
-from starload.sources.pages import record_texts
+from starload.sources.pages import failure_message, parse_pages, record_texts
 
 _CHECKED_KEYS = sorted({key for dataset in DATASETS for key in dataset.required_keys})
 
 
+def check_pages(pages: DataFrame, sample_rate: float = 1.0) -> DataFrame:
+    """`parse_pages`, with each page's `rejection`, `fault` and failure `message`."""
+    fault, message = page_fault().alias("fault"), failure_message().alias("message")
+    return parse_pages(pages).select("*", page_rejection(sample_rate), fault, message)
+
+
 def incomplete_records() -> Column:
     """For a row of `parse_pages`: its records that lack a required key; null or empty if none does.
 

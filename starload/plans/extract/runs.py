@@ -19,7 +19,7 @@ from starload.operators.paging import (
     kept_pages,
     summarise_runs,
 )
-from starload.operators.validation import page_fault, page_rejection
+from starload.operators.validation import check_pages, page_rejection
 from starload.session import is_small
 from starload.sources.landed import Landed
 from starload.sources.pages import OK, failure_message, outline_pages, parse_pages, unnest_records
@@ -28,6 +28,8 @@ from starload.storage.warehouse import Warehouse
 
 SAFETY_BRAKE_ROWS = 5000
 
+_JUDGED_COLUMNS = (*OUTLINE_COLUMNS, "dataset", "rejection", "fault", "message")
+
 TROUBLED_RUNS = TableSpec(
     "troubled_runs",
     {
@@ -52,7 +54,13 @@ class Extract:
     rules: PagingRules
 
     def of(self, dataset: DatasetSpec) -> Extract:
-        chosen = F.col("dataset") == dataset.name
+        return self._where(F.col("dataset") == dataset.name)
+
+    def of_run(self, run_id: int | None) -> Extract:
+        """The pages of one run; none without an id."""
+        return self._where(F.col("run_id") == F.lit(run_id))
+
+    def _where(self, chosen: Column) -> Extract:
         return Extract(self.parsed.where(chosen), self.judged.where(chosen), self.rules)
 
     def runs(self) -> DataFrame:
@@ -97,15 +105,17 @@ def extract(
     A page rejects its run if a checked record lacks a required key or its total is not an integer.
     With a `sample_rate` below 1, only that share of each page's records is checked.
     """
-    checks = [
-        page_rejection(sample_rate),
-        page_fault().alias("fault"),
-        failure_message().alias("message"),
-    ]
-    parsed = parse_pages(pages).select(*OUTLINE_COLUMNS, "dataset", "records", *checks)
+    parsed = check_pages(pages, sample_rate).select(*_JUDGED_COLUMNS, "records")
     parsed = materialize(parsed, "parsed-pages")
-    judged = materialize(judge_pages(parsed.drop("records"), rules), "judged-pages")
-    return Extract(parsed, judged, rules)
+    return extract_checked(parsed, parsed, rules)
+
+
+def extract_checked(
+    answers: DataFrame, stored: DataFrame, rules: PagingRules = DEFAULT_RULES
+) -> Extract:
+    """`extract` for `answers` of `check_pages`, which are some or all rows of a `stored` table."""
+    judged = materialize(judge_pages(answers.select(*_JUDGED_COLUMNS), rules), "judged-pages")
+    return Extract(stored.select(*_JUDGED_COLUMNS, "records"), judged, rules)
 
 
 def report_troubled_runs(warehouse: Warehouse, runs: DataFrame) -> None:

@@ -220,8 +220,11 @@ def fetch_and_load_runs(
 
 
 def _last_run_records(extracted: Extract, runs: DataFrame, dataset: DatasetSpec) -> DataFrame:
-    last = runs.where(F.col("dataset") == dataset.name).orderBy(F.desc("run_id")).limit(1)
-    return extracted.of(dataset).records(last)
+    # The id is looked up first, so that the other runs' records are dropped before any shuffle.
+    runs = runs.where(F.col("dataset") == dataset.name)
+    (last_id,) = runs.agg(F.max("run_id")).first()
+    last = runs.where(F.col("run_id") == F.lit(last_id)).limit(1)
+    return extracted.of(dataset).of_run(last_id).records(last)
 
 
 def _write_last_silver(warehouse: Warehouse, extracted: Extract, runs: DataFrame) -> None:

@@ -24,8 +24,8 @@ from starload.datasets import API_PAGES, dataset_named
 from starload.operators.joins import spread_join
 from starload.operators.ordering import top_rows
 from starload.operators.paging import OUTLINE_COLUMNS, pages_reached
-from starload.operators.validation import page_rejection
-from starload.sources.pages import OK, parse_pages
+from starload.operators.validation import check_pages
+from starload.sources.pages import OK
 from starload.storage.scratch import materialize
 
 # A request is tried again, once, after a timeout or one of these statuses.
@@ -55,6 +55,9 @@ class Service(Protocol):
     def page_through(self, runs: DataFrame) -> DataFrame:
         """Read each run (`run_id`, `dataset`) from offset 0, asking for no page after its last."""
 
+    def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`check_pages` of `page_through`, and a stored table that holds at least those rows."""
+
 
 @dataclass(frozen=True)
 class HttpService:
@@ -88,6 +91,11 @@ class HttpService:
     def page_through(self, runs: DataFrame) -> DataFrame:
         return self._call(self.first_requests(runs), self._whole_run)
 
+    def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        answers = materialize(self.page_through(runs), "answers")
+        checked = materialize(check_pages(answers), "parsed-pages")
+        return checked, checked
+
     def first_requests(self, runs: DataFrame, offset: int = 0) -> DataFrame:
         first = {
             "page_offset": F.lit(offset).cast("bigint"), "page_length": F.lit(self.page_length)
@@ -167,12 +175,15 @@ class RecordedService:
         return asked.join(answers, list(REQUEST_KEY)).select(*ANSWER_COLUMNS)
 
     def page_through(self, runs: DataFrame) -> DataFrame:
+        answers, _ = self.read_through(runs)
+        return answers.select(*ANSWER_COLUMNS)
+
+    def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
         recorded = self.recording.select(*REQUEST_KEY).distinct()
         answers = self.fetch(spread_join(recorded, runs.select("run_id", "dataset"), ["run_id"]))
-        checked = parse_pages(answers).select("*", page_rejection())
-        checked = materialize(checked.drop("records"), "recorded-answers")
+        checked = materialize(check_pages(answers), "recorded-answers")
         reached = pages_reached(checked.select(*OUTLINE_COLUMNS, "rejection"))
-        return checked.join(reached, list(REQUEST_KEY), "left_semi").select(*ANSWER_COLUMNS)
+        return checked.join(reached, list(REQUEST_KEY), "left_semi"), checked
 
     def _attempts(self) -> DataFrame:
         in_order = Window.partitionBy(*REQUEST_KEY).orderBy("response_id")

@@ -6,7 +6,7 @@ import pytest
 
 from starload.catalog import jobs
 from starload.plain_sql import statement
-from tests.building import NOON, delivery
+from tests.building import NOON, answer, delivery, page_body, record
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
@@ -39,3 +39,16 @@ def test_matching_shuffles_each_feed_once_and_only_waiting_units_at_the_end(spar
     assert "Exchange" not in writes.last("seen_records").plan
     assert writes.last("starload-meetings").plan.count("Exchange") == 2
     assert "is_unit" not in writes.last("unmatched_units").plan
+
+
+def test_a_fetch_parses_once_and_reads_only_the_last_run_for_silver(spark, land, writes, configure):
+    configure("spark.sql.maxMetadataStringLength", 1000)
+    data_dir = land(
+        refresh_runs=[(run, None, NOON, True) for run in (1, 2)],
+        api_pages=[answer(page_body([record(run)], 1), run_id=run) for run in (1, 2)],
+    )
+    report = JOBS["fetch_and_load_runs"](spark, data_dir)
+    assert rows_of(report) == [(1, 1, True, 1, 1.0), (2, 1, True, 1, 2.0)]
+    assert sum("from_json" in write.plan for write in writes) == 1
+    scans = [line for line in writes.last("silver/facility").plan.split("\n") if "FileScan" in line]
+    assert scans and all("EqualTo(run_id,2)" in scan for scan in scans)
