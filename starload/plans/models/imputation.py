@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import PLANT_FACT, PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import finite
+from starload.operators.dealing import deal
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.series import by_day, known_readings, next_known
@@ -36,7 +37,7 @@ def impute_unit_outage(
         .withColumn("actual_outage", finite(F.col("outage")))
         .withColumn("seen", F.when(~F.dayofmonth("period").eqNullSafe(hidden_day), actual))
     )
-    blanks = materialize(_interpolate_blanks(units), "blanks")
+    blanks = materialize(_interpolate_blanks(deal(units, UNIT)), "blanks")
 
     plants = known_readings(landed.read(PLANT_FACT))
     parts = [
@@ -44,9 +45,10 @@ def impute_unit_outage(
         units.select(*plant_day, seen.alias("explained")),
         blanks.select(*plant_day, F.col("on_the_line").alias("explained"), doubt),
     ]
-    days = stack(parts).groupBy(*plant_day)
-    remainder = F.max("plant") - F.sum("explained")
-    shares = _shares(days.agg(remainder.alias("remainder"), F.sum(doubt).alias("doubt")))
+    figures, remainder = stack(parts), F.max("plant") - F.sum("explained")
+    days = deal(figures, plant_day).groupBy(*plant_day)
+    days = days.agg(remainder.alias("remainder"), F.sum(doubt).alias("doubt"))
+    shares = _shares(deal(days, PLANTS.key, counted_in=figures))
 
     corrected = finite(F.col("on_the_line") + doubt * F.col("share"))
     estimate = F.greatest(F.round(F.coalesce(corrected, "on_the_line"), 6), F.lit(0.0))

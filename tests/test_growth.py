@@ -1,12 +1,13 @@
 """What keeps memory, shuffles and time in bounds as the tables grow."""
 
-from datetime import timedelta
+from datetime import date, timedelta
 
 import pytest
 
 from starload.catalog import jobs
+from starload.operators import dealing
 from starload.plain_sql import statement
-from tests.building import NOON, answer, delivery, page_body, record
+from tests.building import NOON, answer, delivery, page_body, record, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
@@ -52,3 +53,16 @@ def test_a_fetch_parses_once_and_reads_only_the_last_run_for_silver(spark, land,
     assert sum("from_json" in write.plan for write in writes) == 1
     scans = [line for line in writes.last("silver/facility").plan.split("\n") if "FileScan" in line]
     assert scans and all("EqualTo(run_id,2)" in scan for scan in scans)
+
+
+@pytest.fixture
+def fleet_dir(land, monkeypatch) -> str:
+    """3,000 readings of 300 units, every other one an outage, of which a task may take 300."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", 300)
+    units = [series((str(plant), "1"), date(2024, 6, 10), [0.0, 5.0] * 5) for plant in range(300)]
+    return land(fact_generator_outages=[reading for unit in units for reading in unit])
+
+
+def test_blanks_are_interpolated_in_tasks_of_bounded_size(spark, fleet_dir, writes):
+    assert JOBS["impute_unit_outage"](spark, fleet_dir).count() == 300
+    assert max(writes.last("starload-blanks").file_rows) <= 60
