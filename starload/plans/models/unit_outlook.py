@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from starload.datasets import PLANTS, UNIT, UNIT_FACT
 from starload.functions.seasons import waves
 from starload.functions.values import array_literal, band, date_literal
+from starload.operators.dealing import deal
 from starload.operators.joins import spread_join
 from starload.operators.regression import fit_linear
 from starload.operators.series import (
@@ -106,7 +107,7 @@ def _unit_histories(landed: Landed) -> DataFrame:
     """
     unit, outage, before = by_day(UNIT), F.col("outage"), F.col("before")
     return (
-        known_readings(landed.read(UNIT_FACT))
+        deal(known_readings(landed.read(UNIT_FACT)), UNIT)
         .withColumn("before", F.lag(outage, 1, 0.0).over(unit))
         .withColumn("is_start", (outage > 0) & (before <= 0))
         .withColumns(

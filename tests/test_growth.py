@@ -66,3 +66,9 @@ def fleet_dir(land, monkeypatch) -> str:
 def test_blanks_are_interpolated_in_tasks_of_bounded_size(spark, fleet_dir, writes):
     assert JOBS["impute_unit_outage"](spark, fleet_dir).count() == 300
     assert max(writes.last("starload-blanks").file_rows) <= 60
+
+
+def test_outage_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes):
+    JOBS["predict_return_to_service"](spark, fleet_dir)
+    tasks = writes.last("starload-outage-days").file_rows
+    assert sum(tasks) == 1500 and max(tasks) <= 300
