@@ -24,7 +24,7 @@ from starload.datasets import (
     TableSpec,
 )
 from starload.functions.values import period_among
-from starload.operators.merging import latest, stack
+from starload.operators.merging import latest, latest_of_few, stack
 from starload.operators.modelling import build_dimension, conform, keyed, loadable
 from starload.operators.series import by_day
 from starload.plans.load.incremental import stage_merge, touched_parts
@@ -115,7 +115,7 @@ def total_fleet(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
             months = {day.replace(day=1).isoformat() for day in days}
             touched = F.broadcast(warehouse.spark.createDataFrame(summary))
             logged = log.read(months).where(period_among(days)).join(touched, "period")
-            fresh = _cell_totals(latest(logged.where(is_touched), UNIT_FACT.key, ["seq"]))
+            fresh = _cell_totals(latest_of_few(logged.where(is_touched), UNIT_FACT.key, ["seq"]))
             stored = totals.read().select(F.inline("cells")).join(touched, "period", "left")
             totals.overwrite(_day_totals(stack([stored.where(~is_touched), fresh])))
 

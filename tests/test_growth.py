@@ -72,3 +72,13 @@ def test_outage_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes
     JOBS["predict_return_to_service"](spark, fleet_dir)
     tasks = writes.last("starload-outage-days").file_rows
     assert sum(tasks) == 1500 and max(tasks) <= 300
+
+
+def test_fleet_totals_hold_no_file_split_in_memory(spark, land, writes):
+    feed = [
+        delivery(at, generator=str(at % 6), received_at=NOON + timedelta(at)) for at in range(9)
+    ]
+    totals = JOBS["stream_fleet_totals"](spark, land(generator_feed=feed))
+    assert rows_of(totals.select("units")) == [(6,)]
+    assert "partial_max_by" not in writes.last("reports/fleet_totals").plan.split("REPARTITION")[-1]
+    assert sum(sum(writes.last(f"delivery={number}").file_rows) for number in range(3)) == 9
