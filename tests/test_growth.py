@@ -82,3 +82,9 @@ def test_fleet_totals_hold_no_file_split_in_memory(spark, land, writes):
     assert rows_of(totals.select("units")) == [(6,)]
     assert "partial_max_by" not in writes.last("reports/fleet_totals").plan.split("REPARTITION")[-1]
     assert sum(sum(writes.last(f"delivery={number}").file_rows) for number in range(3)) == 9
+
+
+def test_clear_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes):
+    JOBS["predict_outage_start"](spark, fleet_dir)
+    tasks = writes.last("starload-clear-days").file_rows
+    assert sum(tasks) == 1500 and max(tasks) <= 300
