@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starload.datasets import BY_DAY, BY_MONTH, FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT
 from starload.functions.values import date_literal, first_match
 from starload.operators.joins import spread_join
-from starload.operators.merging import latest, stack
+from starload.operators.merging import latest, latest_of_few, stack
 from starload.operators.modelling import build_dimension, build_fact, conform, keyed, typed
 from starload.sources.landed import Landed
 from starload.storage.publishing import stage_plants
@@ -48,7 +48,11 @@ def stage_merge(table: Table, records: DataFrame, parts: Collection[str] | None
     incoming = records.withColumnRenamed("seq", "source_seq").select(*table.spec.columns)
     rivals = table.read(parts).unionByName(incoming)
     rivals = rivals.withColumn("rank", F.coalesce("source_seq", F.lit(_LOWEST_SEQ)))
-    return table.stage(latest(rivals, table.spec.key, ["rank"]), parts)
+    if table.spec.split not in (BY_DAY, BY_MONTH):
+        return table.stage(latest(rivals, table.spec.key, ["rank"]), parts)
+    # The key of a reading begins with its day, so one shuffle both merges and lays out the rows.
+    merged = latest_of_few(rivals, table.spec.key, ["rank"], in_ranges=True)
+    return table.taking_ranges().stage(merged, parts)
 
 
 def upsert_dimension(spark: SparkSession, data_dir: str, target: str | None = None) -> DataFrame:

@@ -5,9 +5,11 @@ from datetime import date, timedelta
 import pytest
 
 from starload.catalog import jobs
+from starload.datasets import UNIT_FACT
 from starload.operators import dealing
 from starload.plain_sql import statement
-from tests.building import NOON, answer, delivery, page_body, record, series
+from starload.plans.load.incremental import stage_merge
+from tests.building import NOON, answer, delivery, frame, page_body, record, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
 
 JOBS = jobs()
@@ -88,3 +90,13 @@ def test_clear_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes)
     JOBS["predict_outage_start"](spark, fleet_dir)
     tasks = writes.last("starload-clear-days").file_rows
     assert sum(tasks) == 1500 and max(tasks) <= 300
+
+
+def test_a_merge_shuffles_its_months_once(spark, warehouse, writes):
+    fact = warehouse.gold(UNIT_FACT.with_source_seq())
+    days = [date(2025, month, 1) for month in (1, 2, 3)]
+    fact.overwrite(frame(spark, fact.spec, [(day, "p", "1", 1.0, 5) for day in days]))
+    records = frame(spark, fact.spec, [(days[0], "p", "1", 2.0, 4), (days[1], "p", "1", None, 6)])
+    fact.publish(stage_merge(fact, records, fact.parts_in(records)))
+    assert rows_of(fact.read().select("period", "outage")) == list(zip(days, [1.0, None, 1.0]))
+    assert writes.last(UNIT_FACT.name).plan.count("Exchange") == 1
