@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import GENERATOR, UNIT_FACT
 from starload.functions.values import quantile_place
+from starload.operators.dealing import merge_groups
 from starload.operators.joins import spread_join
 from starload.operators.modelling import conform, keyed
 from starload.operators.ordering import max_before, sorted_blocks, sum_before, with_running
@@ -79,7 +80,9 @@ def fleet_total_vintages(
                 F.sum(f"outage_{lag}").alias("outage_sum"),
             )
         )
-    units = _unit_records(spark, data_dir).groupBy(*UNIT_FACT.key).agg(*per_unit)
+    key = UNIT_FACT.key
+    records = _unit_records(spark, data_dir).select(*key, "seq", "outage", "delay")
+    units = merge_groups(records, key, lambda dealt: dealt.groupBy(*key).agg(*per_unit))
     days = units.groupBy("period").agg(F.array(*per_day).alias("vintages"))
     return days.select("period", F.inline("vintages"))
 

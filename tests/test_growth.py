@@ -11,6 +11,7 @@ from starload.plain_sql import statement
 from starload.plans.load.incremental import stage_merge
 from tests.building import NOON, answer, delivery, frame, page_body, record, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.test_plans import plan_of
 
 JOBS = jobs()
 
@@ -100,3 +101,15 @@ def test_a_merge_shuffles_its_months_once(spark, warehouse, writes):
     fact.publish(stage_merge(fact, records, fact.parts_in(records)))
     assert rows_of(fact.read().select("period", "outage")) == list(zip(days, [1.0, None, 1.0]))
     assert writes.last(UNIT_FACT.name).plan.count("Exchange") == 1
+
+
+@pytest.mark.parametrize(("units", "merges_first"), [(90, False), (1, True)])
+def test_vintages_merge_before_the_shuffle_only_for_a_hot_key(
+    spark, land, monkeypatch, units, merges_first
+):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 30)
+    feed = [delivery(at, generator=str(at % units), outage=str(at)) for at in range(90)]
+    data_dir, name = land(generator_feed=feed), "fleet_total_vintages"
+    vintages = JOBS[name](spark, data_dir)
+    assert ("Aggregate" in plan_of(vintages).split("Exchange")[-1]) == merges_first
+    assert_same_rows(vintages, run_sql(statement(name), data_dir))
