@@ -55,9 +55,6 @@ class Service(Protocol):
     def page_through(self, runs: DataFrame) -> DataFrame:
         """Read each run (`run_id`, `dataset`) from offset 0, asking for no page after its last."""
 
-    def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        """`check_pages` of `page_through`, and a stored table that holds at least those rows."""
-
 
 @dataclass(frozen=True)
 class HttpService:
@@ -91,11 +88,6 @@ class HttpService:
     def page_through(self, runs: DataFrame) -> DataFrame:
         return self._call(self.first_requests(runs), self._whole_run)
 
-    def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
-        answers = materialize(self.page_through(runs), "answers")
-        checked = materialize(check_pages(answers), "parsed-pages")
-        return checked, checked
-
     def first_requests(self, runs: DataFrame, offset: int = 0) -> DataFrame:
         first = {
             "page_offset": F.lit(offset).cast("bigint"), "page_length": F.lit(self.page_length)
@@ -179,6 +171,7 @@ class RecordedService:
         return answers.select(*ANSWER_COLUMNS)
 
     def read_through(self, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """`checked_answers`, from the one parse that also tells where each run stops."""
         recorded = self.recording.select(*REQUEST_KEY).distinct()
         answers = self.fetch(spread_join(recorded, runs.select("run_id", "dataset"), ["run_id"]))
         checked = materialize(check_pages(answers), "recorded-answers")
@@ -196,6 +189,15 @@ class RecordedService:
         )
 
 
+def checked_answers(service: Service, runs: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """`check_pages` of `page_through`, and a stored table that holds at least those rows."""
+    if isinstance(service, RecordedService):
+        return service.read_through(runs)
+    answers = materialize(service.page_through(runs), "answers")
+    checked = materialize(check_pages(answers), "parsed-pages")
+    return checked, checked
+
+
 def _received_if_more_is_due(answer: dict, received: int) -> int | None:
     """The run's records so far, if `answer` is a sound, full page short of its total.
 
