@@ -35,8 +35,11 @@ def test_records_are_not_kept_in_stream_state(spark, land, tmp_path, name):
     assert not list(checkpoint.glob("state/*"))
 
 
-def test_matching_shuffles_each_feed_once_and_only_waiting_units_at_the_end(spark, land, writes):
+def test_matching_shuffles_each_feed_once_and_only_waiting_units_at_the_end(
+    spark, land, writes, monkeypatch
+):
     """One plant day is reported every twelve hours; the plant's own feed stops early."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", 20)
     feed = [delivery(at, received_at=NOON + timedelta(hours=12 * at)) for at in range(60)]
     data_dir, name = land(generator_feed=feed * 2, facility_feed=feed[:45]), "stream_feed_match"
     assert_same_rows(JOBS[name](spark, data_dir), run_sql(statement(name), data_dir))
@@ -77,7 +80,8 @@ def test_outage_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes
     assert sum(tasks) == 1500 and max(tasks) <= 300
 
 
-def test_fleet_totals_hold_no_file_split_in_memory(spark, land, writes):
+def test_fleet_totals_hold_no_file_split_in_memory(spark, land, writes, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 2)
     feed = [
         delivery(at, generator=str(at % 6), received_at=NOON + timedelta(at)) for at in range(9)
     ]
@@ -113,3 +117,8 @@ def test_vintages_merge_before_the_shuffle_only_for_a_hot_key(
     vintages = JOBS[name](spark, data_dir)
     assert ("Aggregate" in plan_of(vintages).split("Exchange")[-1]) == merges_first
     assert_same_rows(vintages, run_sql(statement(name), data_dir))
+
+
+def test_rows_that_fit_one_task_are_not_dealt_out(spark, land):
+    vintages = JOBS["fleet_total_vintages"](spark, land(generator_feed=[delivery(1)]))
+    assert "REPARTITION" not in plan_of(vintages)
