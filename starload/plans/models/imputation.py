@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import PLANT_FACT, PLANTS, UNIT, UNIT_FACT
 from starload.functions.values import finite
-from starload.operators.dealing import deal
+from starload.operators.dealing import deal, short_scans
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.series import by_day, known_readings, next_known
@@ -37,7 +37,8 @@ def impute_unit_outage(
         .withColumn("actual_outage", finite(F.col("outage")))
         .withColumn("seen", F.when(~F.dayofmonth("period").eqNullSafe(hidden_day), actual))
     )
-    blanks = materialize(_interpolate_blanks(deal(units, UNIT)), "blanks")
+    with short_scans(units):
+        blanks = materialize(_interpolate_blanks(deal(units, UNIT)), "blanks")
 
     plants = known_readings(landed.read(PLANT_FACT))
     parts = [
@@ -48,11 +49,12 @@ def impute_unit_outage(
     figures, remainder = stack(parts), F.max("plant") - F.sum("explained")
     days = deal(figures, plant_day).groupBy(*plant_day)
     days = days.agg(remainder.alias("remainder"), F.sum(doubt).alias("doubt"))
-    shares = _shares(deal(days, PLANTS.key, counted_in=figures))
+    with short_scans(units):
+        shares = materialize(_shares(deal(days, PLANTS.key, counted_in=figures)), "shares")
 
     corrected = finite(F.col("on_the_line") + doubt * F.col("share"))
     estimate = F.greatest(F.round(F.coalesce(corrected, "on_the_line"), 6), F.lit(0.0))
-    return spread_join(blanks, shares, plant_day, "left").select(
+    return spread_join(blanks, shares, plant_day, "left", may_broadcast=False).select(
         *UNIT, "period", estimate.alias("estimated_outage"), actual
     )
 

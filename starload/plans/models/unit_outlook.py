@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starload.datasets import PLANTS, UNIT, UNIT_FACT
 from starload.functions.seasons import waves
 from starload.functions.values import array_literal, band, date_literal
-from starload.operators.dealing import deal
+from starload.operators.dealing import deal, short_scans
 from starload.operators.joins import spread_join
 from starload.operators.regression import fit_linear
 from starload.operators.series import (
@@ -99,7 +99,7 @@ def outage_state_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _unit_histories(landed: Landed) -> DataFrame:
+def _unit_histories(fact: DataFrame) -> DataFrame:
     """Known unit readings, with what each knows of its past.
 
     `before` is the previous reading, `episode_age` the days since an outage last began, and
@@ -107,7 +107,7 @@ def _unit_histories(landed: Landed) -> DataFrame:
     """
     unit, outage, before = by_day(UNIT), F.col("outage"), F.col("before")
     return (
-        deal(known_readings(landed.read(UNIT_FACT)), UNIT)
+        deal(known_readings(fact), UNIT)
         .withColumn("before", F.lag(outage, 1, 0.0).over(unit))
         .withColumn("is_start", (outage > 0) & (before <= 0))
         .withColumns(
@@ -130,12 +130,13 @@ def predict_outage_start(
     The risk is a linear probability model of the season, of how often the unit has tripped so far,
     and of whether its refuelling is due.
     """
+    fact = Landed(spark, data_dir).read(UNIT_FACT)
     unit, outage, period = by_day(UNIT), F.col("outage"), F.col("period")
     is_refuelling = (F.col("episode_age") >= _REFUELLING_DAYS) & (outage > 0.9 * F.col("highest"))
     observed_for = F.datediff(period, F.first(period).over(unit))
     starts = F.count_if("is_start").over(unit) + _PRIOR_STARTS
     clear_days = F.count_if(outage <= 0).over(unit) + _PRIOR_CLEAR_DAYS
-    clear = _unit_histories(Landed(spark, data_dir)).withColumns(
+    clear = _unit_histories(fact).withColumns(
         {
             "start_rate": starts / clear_days,
             "fuel_age": F.coalesce(days_since(is_refuelling, UNIT), observed_for),
@@ -143,7 +144,8 @@ def predict_outage_start(
         }
     )
     clear = clear.where(outage <= 0).select(*UNIT_FACT.key, "start_rate", "fuel_age", "went_out")
-    clear = materialize(clear, "clear-days")
+    with short_scans(fact):
+        clear = materialize(clear, "clear-days")
 
     is_due = (F.col("fuel_age") > _FUEL_CYCLE_DAYS).cast("double")
     features = [F.lit(1.0), F.log("start_rate"), *waves(1, 2, 4), is_due]
@@ -164,15 +166,17 @@ def predict_return_to_service(
     The prediction is the median wait of past readings in the same situation: the month of the
     half-year, the depth and direction of the outage, and how it built up and has lasted.
     """
+    fact = Landed(spark, data_dir).read(UNIT_FACT)
     outage, period, before, age = map(F.col, ("outage", "period", "before", "level_age"))
-    out = _unit_histories(Landed(spark, data_dir)).withColumns(
+    out = _unit_histories(fact).withColumns(
         {
             "level_age": days_since(F.col("is_start") | (outage > 2.5 * before), UNIT),
             "earlier": F.lag(outage, 3, 0.0).over(by_day(UNIT)),
             "actual_days": days_until(outage <= 0, UNIT),
         }
     )
-    out = materialize(out.where(outage > 0), "outage-days")
+    with short_scans(fact):
+        out = materialize(out.where(outage > 0), "outage-days")
 
     depth = outage / F.greatest("highest", outage)
     is_creeping_up = (outage >= before) & (outage > 1.15 * F.col("earlier")) & (age > 0)

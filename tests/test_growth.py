@@ -1,8 +1,12 @@
 """What keeps memory, shuffles and time in bounds as the tables grow."""
 
+import os
 from datetime import date, timedelta
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from starload.catalog import jobs
 from starload.datasets import UNIT_FACT
@@ -97,6 +101,44 @@ def test_clear_days_are_found_in_tasks_of_bounded_size(spark, fleet_dir, writes)
     assert sum(tasks) == 1500 and max(tasks) <= 300
 
 
+@pytest.mark.parametrize(
+    "name", ["predict_outage_start", "predict_return_to_service", "impute_unit_outage"]
+)
+def test_readings_are_dealt_from_splits_of_bounded_size(spark, fleet_dir, monkeypatch, name):
+    """Cut by bytes, a split would hold a whole core's share of the 3,000 readings."""
+    monkeypatch.setattr(dealing, "TASK_ROWS", 25)
+    path = f"{fleet_dir}/{UNIT_FACT.name}.parquet"
+    readings = pq.read_table(path)
+    os.remove(path)
+    pq.write_to_dataset(readings, path, max_rows_per_file=20, row_group_size=20)
+    parquet, largest_splits = DataFrameWriter.parquet, []
+
+    def note_and_write(writer, target):
+        splits = spark.read.parquet(path).groupBy(F.spark_partition_id()).count()
+        largest_splits.append(splits.agg(F.max("count")).first()[0])
+        parquet(writer, target)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    result = JOBS[name](spark, fleet_dir)
+    assert max(largest_splits) <= 120
+    assert not any(UNIT_FACT.name in file for file in result.inputFiles())
+
+
+@pytest.mark.parametrize(("before", "inside"), [(None, "1000"), ("3", "1000"), ("5000", "5000")])
+def test_short_scans_only_add_splits_and_restore_the_session(
+    spark, request, monkeypatch, before, inside
+):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 1)
+    setting = "spark.sql.files.minPartitionNum"
+    request.addfinalizer(lambda: spark.conf.unset(setting))
+    if before:
+        spark.conf.set(setting, before)
+    with pytest.raises(OSError), dealing.short_scans(spark.range(4000)):
+        assert spark.conf.get(setting) == inside
+        raise OSError
+    assert spark.conf.get(setting, None) == before
+
+
 def test_a_merge_shuffles_its_months_once(spark, warehouse, writes):
     fact = warehouse.gold(UNIT_FACT.with_source_seq())
     days = [date(2025, month, 1) for month in (1, 2, 3)]
