@@ -79,6 +79,16 @@ def test_a_repeat_must_fill_a_window_inside_one_document(spark):
     assert_exact(spark, [*texts, "x" * 400, "y" * 401, "z" * 500_000], RepeatedPassages())
 
 
+def test_a_match_shorter_than_a_window_does_not_lengthen_the_repeat_it_overlaps(spark):
+    draw, texts = random.Random(7), []
+    for _ in range(300):
+        whole, before, after = (draw.randbytes(400).hex() for _ in range(3))
+        texts += [whole, whole[:600], f"{before}<{whole[280:679]}>{after}"]
+    rows = sorted(RepeatedPassages().find(documents(spark, texts)).collect())
+    spans = [[tuple(span) for span in row.spans] for row in rows]
+    assert spans == [[(0, 600)], [(0, 600)], []] * 300
+
+
 def test_very_long_texts_with_very_many_repeats(spark):
     draw = random.Random(4)
     passages = [draw.randbytes(200).hex() for _ in range(12_000)]
