stream_feed_match: parse each batch once and reuse it

Symptom: Every batch read and parsed both feeds six times, and scanned all stored records of its months to find the last day's.
Evidence: On 0.10 GB (7.5 million records) the job read 120,123,752 rows in 64 stages, 39 of them scans; a batch takes no filter or column pruning, two samples were drawn of the same keys, and the arrival filter did not reach Parquet.
Fix: Write the batch to seen_records first (still published last), note its months and days during that write, and match from the written files with one shared sample; a stored arrival_day lets scans skip old row groups, and files without it still match.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1873 -> 1614 s, shuffle 3.29 -> 3.38 GB, spill 0.00 -> 0.00 GB, read 14.94 -> 9.22 GB, longest task 11 -> 13 s, peak JVM execution memory of a task 470 -> 503 MB; at 6 GB of input CPU 9732 -> 7150 s, shuffle 19.99 -> 20.71 GB, spill 10.90 -> 12.03 GB, read 93.19 -> 60.69 GB, longest task 30 -> 39 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1967 -> 1371 s, shuffle 3.23 -> 3.31 GB, spill 0.00 -> 0.00 GB, read 14.81 -> 9.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 436 -> 470 MB.

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from dataclasses import dataclass
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,25 +28,47 @@ _TASKS_PER_SPLIT = 4
 _LEAST_SPLITS = "spark.sql.files.minPartitionNum"
 
 
+@dataclass(frozen=True)
+class GroupSizes:
+    """How many rows there are, in all and in the largest group, counted in steps of `step`."""
+
+    total: float
+    largest: float
+    step: float = 1
+
+    def may_exceed(self, rows: int) -> bool:
+        """Whether a group may have more than `rows`."""
+        return self.largest + self.step > rows
+
+
+def sample_sizes(rows: DataFrame, key: Sequence[str]) -> GroupSizes:
+    """Estimate the sizes of the groups of `key`. The sample is small, but drawing it reads all."""
+    rate = min(_SAMPLED_ROWS_PER_TASK / TASK_ROWS, 1.0)
+    counts = rows.select(*key).sample(rate, seed=0).groupBy(F.xxhash64(*key)).count()
+    sampled = counts.agg(F.sum("count"), F.max("count")).first()
+    total, largest = ((count or 0) / rate for count in sampled)
+    return GroupSizes(total, largest, 1 / rate)
+
+
 def merge_groups(
     rows: DataFrame,
     key: Sequence[str],
     merge: Callable[[DataFrame], DataFrame],
     in_ranges: bool = False,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """`merge(rows)`, for an aggregation by a `key` that few rows share.
 
     Merging such rows before the shuffle would hold a whole file split in memory to save little, so
     it is done only if a sample shows that all rows fit one task, or that a key would fill one
-    alone. With `in_ranges`, each task of the result holds one range of the key.
+    alone. With `in_ranges`, each task of the result holds one range of the key. A caller that
+    knows the `sizes` spares the sample.
     """
-    rate = min(_SAMPLED_ROWS_PER_TASK / TASK_ROWS, 1.0)
-    counts = rows.select(*key).sample(rate, seed=0).groupBy(F.xxhash64(*key)).count()
-    sampled = counts.agg(F.sum("count"), F.max("count")).first()
-    total, largest = ((count or 0) / rate for count in sampled)
-    tasks, has_hot_key = _tasks_for(rows.sparkSession, total), largest > TASK_ROWS
+    sizes = sizes or sample_sizes(rows, key)
+    tasks, has_hot_key = _tasks_for(rows.sparkSession, sizes.total), sizes.largest > TASK_ROWS
     if not in_ranges:
-        return merge(rows if has_hot_key or total <= TASK_ROWS else rows.repartition(tasks, *key))
+        merges_first = has_hot_key or sizes.total <= TASK_ROWS
+        return merge(rows if merges_first else rows.repartition(tasks, *key))
     if has_hot_key:
         return merge(rows).repartitionByRange(tasks, *key)
     return merge(rows.repartitionByRange(tasks, *key))

@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starload.operators.dealing import GroupSizes
 from starload.session import is_small
 
 # A hot key is cut into parts of about this many rows.
@@ -29,20 +30,23 @@ def spread_join(
     how: str = "inner",
     counted_in: DataFrame | None = None,
     may_broadcast: bool = True,
+    sizes: GroupSizes | None = None,
 ) -> DataFrame:
     """`rows.join(lookup, key, how)` for a `lookup` with few rows per key: inner or any left join.
 
     Unless Spark is going to broadcast the lookup, the rows of hot keys are salted and their lookup
     rows repeated for every salt. Hot keys are found in a sample of `rows`, or of `counted_in` if
     that has about the same keys and is cheaper to read. Turn `may_broadcast` off for a lookup that
-    takes far more room than its files suggest.
+    takes far more room than its files suggest. No sample is drawn if the known `sizes` of the
+    groups rule out a hot key.
     """
 
     def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
         return left.join(right if may_broadcast else right.hint("merge"), on, how)
 
     key, is_broadcast = list(key), may_broadcast and is_small(lookup)
-    hot = None if is_broadcast else _hot_keys(rows if counted_in is None else counted_in, key)
+    counted = rows if counted_in is None else counted_in
+    hot = None if is_broadcast else _hot_keys(counted, key, sizes)
     if hot is None:
         return join(rows, lookup, key)
 
@@ -59,8 +63,10 @@ def spread_join(
     return join(salted, repeated, [*key, "_salt"]).drop("_salt")
 
 
-def _hot_keys(rows: DataFrame, key: list[str]) -> DataFrame | None:
+def _hot_keys(rows: DataFrame, key: list[str], known: GroupSizes | None) -> DataFrame | None:
     """The `_hash` of each hot key and the number of `_parts` to cut it into, if any is hot."""
+    if known and not known.may_exceed(PART_ROWS):
+        return None
     spark = rows.sparkSession
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     parts = F.least(F.ceil(F.col("count") / _SAMPLED_ROWS_PER_PART), F.lit(partitions))

@@ -177,6 +177,11 @@ class Table:
         """The table as it would read once `draft` is published."""
         return self._scan(draft.version.folders)
 
+    def added_rows(self, draft: Draft) -> DataFrame | None:
+        """The rows that an unpublished `draft` adds; None if it also rewrites stored ones."""
+        stored, drafted = set(self.version().folders), set(draft.version.folders)
+        return self._scan(sorted(drafted - stored)) if stored <= drafted else None
+
     def publish(self, draft: Draft) -> None:
         """Show `draft` to readers. Raises `FileExistsError` if another writer came first."""
         until_now = self.version().folders

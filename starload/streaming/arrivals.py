@@ -6,7 +6,7 @@ from dataclasses import replace
 from datetime import timedelta
 from math import ceil
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -20,7 +20,7 @@ from starload.datasets import (
     Split,
     TableSpec,
 )
-from starload.operators.dealing import merge_groups
+from starload.operators.dealing import merge_groups, sample_sizes
 from starload.operators.joins import spread_join
 from starload.operators.merging import stack
 from starload.operators.modelling import conform, keyed
@@ -28,7 +28,7 @@ from starload.sources.landed import Landed
 from starload.storage.scratch import materialize, scratch_scope
 from starload.storage.table import Table
 from starload.storage.warehouse import Warehouse
-from starload.streaming.batches import append_once, mark_new, overwrite_once
+from starload.streaming.batches import append_once, mark_new, overwrite_once, stage_once
 from starload.streaming.replay import replay
 
 MATCH_WINDOW = timedelta(hours=24)
@@ -49,6 +49,10 @@ SEEN_RECORDS = TableSpec(
     split=BY_MONTH,
 )
 
+# The same table, seen with the day of `received_at`: Spark skips no row group by a timestamp_ntz.
+# Rows stored without that column read it as null.
+_SEEN_BY_ARRIVAL = replace(SEEN_RECORDS, columns={**SEEN_RECORDS.columns, "arrival_day": "int"})
+
 FEED_MATCHES = TableSpec(
     "feed_matches",
     {
@@ -101,16 +105,20 @@ def _slot(moment: Column, width: timedelta) -> Column:
     return F.floor(elapsed.cast("bigint") / width.total_seconds())
 
 
-def _arrived_near(seen: Table, arrived: DataFrame, days_apart: int = 0) -> DataFrame:
-    """The rows in a batch's parts of `seen` that came on its days, or up to `days_apart` from one.
+def _parts_and_days(seen: Table) -> list[Column]:
+    """Aggregates of a batch's `parts` of `seen` and arrival `days`. The calendar bounds both."""
+    parts = F.collect_set(F.expr(seen.spec.split.expression)).cast("array<string>")
+    return [parts.alias("parts"), F.collect_set(F.expr(_ARRIVAL_DAY)).alias("days")]
 
-    The calendar bounds both lists.
-    """
-    lists = arrived.agg(F.collect_set(seen.part()), F.collect_set(F.expr(_ARRIVAL_DAY)))
-    parts, days = lists.first()
+
+def _arrived_near(seen: Table, parts: list[str], days: list[int], days_apart: int = 0) -> DataFrame:
+    """The rows in `parts` of `seen` that came on one of `days`, or up to `days_apart` from one."""
     near = sorted({day + step for day in days for step in range(-days_apart, days_apart + 1)})
     is_near = F.expr(f"{_ARRIVAL_DAY} IN ({', '.join(map(str, near))})") if near else F.lit(False)
-    return seen.read(parts).where(is_near | F.col("received_at").isNull())
+    rows, day = seen.read(parts), F.col("arrival_day")
+    if near and "arrival_day" in rows.columns:
+        rows = rows.where(day.between(near[0], near[-1]) | day.isNull())
+    return rows.where(is_near | F.col("received_at").isNull()).drop("arrival_day")
 
 
 def match_feeds(
@@ -122,16 +130,29 @@ def match_feeds(
     a join of the two streams would hold both feeds in its state. The earlier records are kept in a
     table instead. A batch reads only its own months of it, and shuffles only what came within a day
     of its own records, since nothing else can be their copy or their partner.
+
+    Every use of a batch would read and parse both feeds whole. So it is written to that table
+    first, and each later step reads only its own columns and feed from there.
     """
-    seen = warehouse.table("silver", SEEN_RECORDS).taking_ranges()
+    seen = warehouse.table("silver", _SEEN_BY_ARRIVAL).taking_ranges()
     matches, waiting = warehouse.report(FEED_MATCHES), warehouse.table("silver", WAITING_UNITS)
+    days_apart = ceil(MATCH_WINDOW / timedelta(days=1))
 
     @scratch_scope()
     def store(arrived: DataFrame, batch_id: int) -> None:
-        earlier = _arrived_near(seen, arrived, ceil(MATCH_WINDOW / timedelta(days=1)))
+        observed, dated = Observation(), arrived.withColumn("arrival_day", F.expr(_ARRIVAL_DAY))
+        draft = stage_once(seen, dated.observe(observed, *_parts_and_days(seen)), batch_id)
+        if draft is None:
+            return
+        if (written := seen.added_rows(draft)) is not None:
+            arrived, lists = written.select(*arrived.columns), observed.get
+        else:
+            # A write that takes in older folders runs in the table's session, and is not observed.
+            lists = arrived.agg(*_parts_and_days(seen)).first()
+        earlier = _arrived_near(seen, lists["parts"], lists["days"], days_apart)
         met, is_pair = materialize(_new_meetings(arrived, earlier), "meetings"), F.col("is_pair")
         # In this order, a repeated batch still finds its records new if the pairs are missing.
-        additions = {matches: met.where(is_pair), waiting: met.where(~is_pair), seen: arrived}
+        additions = {matches: met.where(is_pair), waiting: met.where(~is_pair), seen: draft}
         append_once(additions, batch_id)
 
     both_feeds = stack(
@@ -173,14 +194,16 @@ def _in_slots(records: DataFrame) -> DataFrame:
 def _new_meetings(arrived: DataFrame, earlier: DataFrame) -> DataFrame:
     """A batch's new pairs (`is_pair`), and its new unit records that may have no partner."""
     # With the slot in the key, records are compared only if they arrived close together. One
-    # shuffle serves both the removal of copies and the join.
+    # sample and one shuffle serve both the removal of copies and the join.
     key, arrived, earlier = [*PLANT_FACT.key, "slot"], _in_slots(arrived), _in_slots(earlier)
-    records = mark_new(arrived, earlier, key)
+    sighted = stack([arrived, earlier])
+    sizes = sample_sizes(sighted, key)
+    records = mark_new(arrived, earlier, key, sizes)
     units, plants = _side(records, "unit"), _side(records, "plant").drop("generator", "is_unit")
-    sighted = stack([arrived, earlier]).where("is_unit")
+    sighted_units = sighted.where("is_unit")
     apart = F.abs(F.col("unit_received_at") - F.col("plant_received_at"))
     return (
-        spread_join(units, plants, key, "left", sighted, may_broadcast=False)
+        spread_join(units, plants, key, "left", sighted_units, may_broadcast=False, sizes=sizes)
         .withColumn("is_pair", (apart <= MATCH_WINDOW).eqNullSafe(True))
         .where(F.col("unit_is_new") | (F.col("is_pair") & F.col("plant_is_new")))
         .select(*FEED_MATCHES.columns, "is_pair")
@@ -200,7 +223,8 @@ def follow_sessions(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
 
     @scratch_scope()
     def store(arrived: DataFrame, batch_id: int) -> None:
-        new = mark_new(arrived, _arrived_near(seen, arrived)).where("is_new")
+        parts, days = arrived.agg(*_parts_and_days(seen)).first()
+        new = mark_new(arrived, _arrived_near(seen, parts, days)).where("is_new")
         new = materialize(new, "records")
         slots = new.groupBy("facility_id", _slot(received, SESSION_GAP))
         spans = slots.agg(

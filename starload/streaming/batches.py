@@ -12,17 +12,27 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starload.operators.dealing import merge_groups
+from starload.operators.dealing import GroupSizes, merge_groups
 from starload.operators.merging import stack
 from starload.session import concurrently
 from starload.storage.table import Draft, Table
 
 
-def append_once(additions: Mapping[Table, DataFrame], batch_id: int) -> bool:
+def stage_once(table: Table, rows: DataFrame, batch_id: int) -> Draft | None:
+    """Write `rows` ahead of the `append_once` that publishes them. None if it had the batch."""
+    return table.stage_append(rows) if _is_new_batch(table, batch_id) else None
+
+
+def append_once(additions: Mapping[Table, DataFrame | Draft], batch_id: int) -> bool:
     """Write to the tables at once and publish in the given order. False if all had the batch."""
+
+    def stage(table: Table) -> Draft:
+        addition = additions[table]
+        return addition if isinstance(addition, Draft) else table.stage_append(addition)
+
     tables = [table for table in additions if _is_new_batch(table, batch_id)]
     if tables:
-        drafts = concurrently(tables[0].spark, lambda to: to.stage_append(additions[to]), tables)
+        drafts = concurrently(tables[0].spark, stage, tables)
         for table, draft in zip(tables, drafts):
             _publish_batch(table, draft, batch_id)
     return bool(tables)
@@ -35,18 +45,24 @@ def overwrite_once(
         _publish_batch(table, table.stage(rows, parts), batch_id)
 
 
-def mark_new(arrived: DataFrame, earlier: DataFrame, join_key: Sequence[str] = ()) -> DataFrame:
+def mark_new(
+    arrived: DataFrame,
+    earlier: DataFrame,
+    join_key: Sequence[str] = (),
+    sizes: GroupSizes | None = None,
+) -> DataFrame:
     """Each distinct row of a batch and of `earlier` ones; it `is_new` if only the batch has it.
 
     Null equals null. Each task of the result holds one range of the batch's leading columns,
-    unless the rows are dealt out ready for a join by `join_key`.
+    unless the rows are dealt out ready for a join by `join_key`. For `sizes`, see `merge_groups`.
     """
 
     def merge(rows: DataFrame) -> DataFrame:
         return rows.groupBy(*arrived.columns).agg((F.count("_seen") == 0).alias("is_new"))
 
     sightings = stack([arrived, earlier.withColumn("_seen", F.lit(True))])
-    return merge_groups(sightings, join_key or arrived.columns, merge, in_ranges=not join_key)
+    key = join_key or arrived.columns
+    return merge_groups(sightings, key, merge, in_ranges=not join_key, sizes=sizes)
 
 
 def _is_new_batch(table: Table, batch_id: int) -> bool:

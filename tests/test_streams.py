@@ -12,11 +12,13 @@ from pyspark.sql import functions as F
 from starload.catalog import jobs, stream_writer
 from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR_FEED, PLANTS, UNIT_FACT, TableSpec
 from starload.plain_sql import statement
+from starload.storage import table as tables
 from starload.storage.publishing import replace_facts
 from starload.storage.table import Table
-from starload.streaming import replay
+from starload.streaming import arrivals, replay
 from starload.streaming.arrivals import (
     DELIVERY_SESSIONS,
+    SEEN_RECORDS,
     UNIT_REPORTS,
     matches_with_leftovers,
     publish_unmatched,
@@ -26,6 +28,7 @@ from starload.streaming.readings import FLEET_TOTALS, OUTAGE_ALERTS, PLANT_READI
 from starload.streaming.replay import catch_up
 from tests.building import NOON, answer, delivery, frame, page_body, record
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.watching import rows_scanned, rows_taken
 
 REPLAYS = {name: job for name, job in jobs().items() if name.startswith("stream_")}
 
@@ -42,6 +45,25 @@ def deliver(spark, warehouse, tmp_path):
     return arrive
 
 
+@pytest.fixture
+def samples(spark, monkeypatch) -> list:
+    """The frames that are sampled from now on."""
+    kind, sampled = type(spark.range(0)), []
+    sample = kind.sample
+
+    def note_and_sample(rows, *arguments, **options):
+        sampled.append(rows)
+        return sample(rows, *arguments, **options)
+
+    monkeypatch.setattr(kind, "sample", note_and_sample)
+    return sampled
+
+
+def final_matches(warehouse) -> list[tuple]:
+    publish_unmatched(warehouse)
+    return rows_of(matches_with_leftovers(warehouse).select("unit_seq", "plant_seq"))
+
+
 @pytest.mark.parametrize("name", REPLAYS)
 def test_disorder_and_crashes_do_not_change_the_result(spark, awkward_dir, monkeypatch, name):
     """Rows arrive in random order, and the second batch fails after each table that it changes."""
@@ -205,6 +227,51 @@ def test_a_unit_record_is_unmatched_until_its_partner_arrives(spark, deliver, wa
     assert set(shared.iterdir()) == scratch_before
 
 
+def test_matching_reads_its_inbox_once_and_samples_once(spark, warehouse, tmp_path, samples):
+    records = [delivery(seq, facility=str(seq)) for seq in range(5)]
+    for spec in (GENERATOR_FEED, FACILITY_FEED):
+        frame(spark, spec, records).write.parquet(f"{tmp_path}/{spec.name}")
+    writer = stream_writer("match_feeds", str(tmp_path), warehouse)
+    assert rows_taken(writer, f"{tmp_path}/checkpoint") == 10
+    assert len(samples) == 1
+    assert final_matches(warehouse) == [(seq, seq) for seq in range(5)]
+
+
+def test_matching_skips_the_files_of_records_that_came_long_before(deliver, monkeypatch):
+    new_meetings, scanned = arrivals._new_meetings, []
+
+    def count_and_meet(arrived, earlier):
+        scanned.append(rows_scanned(earlier))
+        return new_meetings(arrived, earlier)
+
+    deliver("match_feeds", [delivery(seq) for seq in range(20)])
+    deliver("match_feeds", [delivery(20, received_at=NOON + timedelta(9))])
+    monkeypatch.setattr(arrivals, "_new_meetings", count_and_meet)
+    deliver("match_feeds", plants=[delivery(1, received_at=NOON + timedelta(10))])
+    assert scanned == [1]
+
+
+def test_records_stored_without_their_arrival_day_still_match(spark, deliver, warehouse):
+    stored = frame(spark, SEEN_RECORDS, [(False, 7, NOON.date(), "p", None, 0.0, NOON)])
+    warehouse.table("silver", SEEN_RECORDS).append(stored)
+    deliver("match_feeds", [delivery(1)], [delivery(7)])
+    assert final_matches(warehouse) == [(1, 7)]
+
+
+def test_odd_records_and_copies_match_once_while_folders_are_merged(
+    deliver, warehouse, monkeypatch
+):
+    monkeypatch.setattr(tables, "_APPENDS_PER_MERGE", 2)
+    # The faults in these records are made up for the test.
+    unusable = [delivery(8, facility=None), delivery(9, period="2025-02-30")]
+    units = [delivery(1, generator=None, outage=None), delivery(2, received_at=None), *unusable]
+    deliver("match_feeds", units * 2, [delivery(5), *unusable])
+    deliver("match_feeds", [delivery(3)], [delivery(6, received_at=None)])
+    deliver("match_feeds", unusable)
+    deliver("match_feeds", units, [delivery(5)])
+    assert final_matches(warehouse) == [(1, 5), (2, None), (3, 5)]
+
+
 def test_a_stream_goes_on_after_its_table_is_compacted(deliver, warehouse):
     reports = warehouse.table("bronze", UNIT_REPORTS)
     deliver("drop_repeats", [delivery(1, outage="5")])

@@ -1,4 +1,4 @@
-"""Watching how a job writes its tables: by which plan, and how many rows in each task."""
+"""Watching a job: the rows it reads, the plans by which it writes, and the rows in each task."""
 
 from __future__ import annotations
 
@@ -7,7 +7,8 @@ from pathlib import Path
 from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql.streaming import DataStreamWriter
 
 
 @dataclass(frozen=True)
@@ -33,3 +34,17 @@ class Writes(list):
 
     def last(self, label: str) -> Write:
         return [write for write in self if label in write.path][-1]
+
+
+def rows_scanned(rows: DataFrame) -> int:
+    """Compute `rows`, which must need no shuffle, and count what its scans did not skip."""
+    rows.collect()
+    scans = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    return sum(scans.apply(at).longMetric("numOutputRows").value() for at in range(scans.size()))
+
+
+def rows_taken(writer: DataStreamWriter, checkpoint: str) -> int:
+    """Let a stream catch up, and count its inbox's rows as often as they are read."""
+    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+    query.awaitTermination()
+    return sum(batch.numInputRows for batch in query.recentProgress)
