@@ -14,6 +14,7 @@ from starload.plans.serve.single import ALL_PLANTS, DataRequest, query_dataset
 from starload.sources.landed import Landed
 from tests.building import NOON, frame, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.test_plans import plan_of
 
 
 @pytest.mark.parametrize(
@@ -143,6 +144,62 @@ def test_only_the_days_that_pages_fall_on_are_numbered(spark, land, monkeypatch)
     assert [day.day for (day,) in rows_of(numbered[0].select("period"))] == [5, 5, 19, 19, 20, 20]
 
 
+@pytest.mark.parametrize(("small_day_rows", "plant_days"), [(50_000, 31), (50, 1)])
+def test_only_the_stretches_that_pages_fall_on_are_shuffled(
+    spark, land, configure, monkeypatch, small_day_rows, plant_days
+):
+    """The pages need a day of 32 of the plants, and one plant's month or, if it is large, day."""
+    monkeypatch.setattr(batch, "_SMALL_DAY_ROWS", small_day_rows)
+    configure("spark.sql.autoBroadcastJoinThreshold", -1)
+    number_days, shuffled = batch._number_days, []
+    monkeypatch.setattr(
+        batch, "_number_days", lambda rows, *more: shuffled.append(rows) or number_days(rows, *more)
+    )
+    plants = [f"p{number:03}" for number in range(320)]
+    readings = [row for plant in plants for row in series([plant], date(2025, 1, 1), [0.0] * 60)]
+    named = [(plant, "") for plant in plants]
+    star = Landed(spark, land(dim_facilities=named, fact_facility_outages=readings))
+    requests = [(1, NOON, None, None, None, 1, 100), (2, NOON, None, None, "p007", 1, 59)]
+    served = batch.serve_requests(star, frame(spark, DATA_REQUESTS, requests))
+    assert rows_of(served.select("request_id", "period", "facility_id")) == [
+        (1, date(2025, 3, 1), "p100"),
+        (2, date(2025, 1, 1), "p007"),
+    ]
+    assert shuffled[0].count() == 32 + plant_days
+    below_window = plan_of(served).partition("Window")[2]
+    assert below_window.index("SortMergeJoin") < below_window.index("Exchange")
+
+
+def test_pages_across_many_bands_are_the_same(spark, awkward_dir, monkeypatch):
+    monkeypatch.setattr(batch, "_SAMPLED_PLANTS_PER_BAND", 1)
+    expected = run_sql(statement("serve_data_requests"), awkward_dir)
+    assert_same_rows(batch.serve_data_requests(spark, awkward_dir), expected)
+
+
+def test_null_keys_and_repeated_ids_keep_their_places(spark, land, monkeypatch):
+    monkeypatch.setattr(batch, "_SAMPLED_PLANTS_PER_BAND", 1, raising=False)
+    # The broken keys in these tables are made up for the test.
+    day, plants = NOON.date(), [("a", None), ("b", "Birch"), ("b", "Birch"), (None, "Alder")]
+    units = [(day, "a", None), (day, "b", "1"), (day, "b", "2"), (day, None, "1"), (day, "c", "1")]
+    star = Landed(spark, land(dim_facilities=plants, fact_generator_outages=units))
+    requests = [
+        (1, NOON, GENERATOR.name),
+        (2, NOON, GENERATOR.name, None, "b", 2, 1),
+        *[(3, NOON, GENERATOR.name, day.isoformat(), "a")] * 2,
+        (4, NOON, PLANTS.name, None, "b"),
+    ]
+    pages = {
+        1: [("a", None), ("b", "1"), ("b", "1"), ("b", "2"), ("b", "2")],
+        2: [("b", "1"), ("b", "2")],
+        3: [("a", None)],
+        4: [("b", None)] * 4,
+    }
+    served = batch.serve_requests(star, frame(spark, DATA_REQUESTS, requests))
+    assert rows_of(served.select("request_id", "row_no", "facility_id", "generator")) == [
+        (key, number, *row) for key, *_ in requests for number, row in enumerate(pages[key], 1)
+    ]
+
+
 @pytest.mark.parametrize("job", [single.latest_facility_outages, dashboard_report, monitor_report])
 def test_reading_a_large_fact_writes_nothing(spark, awkward_dir, large_tables, job):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
