@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Collection
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.datasets import BY_DAY, BY_MONTH, FACILITY, GENERATOR, PLANT_FACT, PLANTS, UNIT_FACT
 from starload.functions.values import date_literal, first_match
+from starload.operators.dealing import GroupSizes
 from starload.operators.joins import spread_join
 from starload.operators.merging import latest, latest_of_few, stack
 from starload.operators.modelling import build_dimension, build_fact, conform, keyed, typed
@@ -39,19 +41,28 @@ def touched_parts(table: Table, rows: DataFrame) -> tuple[Table, list[str]]:
     return table.split_by(BY_DAY), days
 
 
-def stage_merge(table: Table, records: DataFrame, parts: Collection[str] | None = None) -> Draft:
+def stage_merge(
+    table: Table,
+    records: DataFrame,
+    parts: Collection[str] | None = None,
+    sizes: GroupSizes | None = None,
+) -> Draft:
     """Draft a merge of typed `records` into a table with `source_seq`: the highest seq wins a key.
 
     Rows without a `source_seq` lose to any record, and merging the same records again changes
-    nothing. If `parts` are given, which must cover the records, only those are rewritten.
+    nothing. If `parts` are given, which must cover the records, only those are rewritten. With the
+    `sizes` of the records' keys, stored rows are counted and not sampled: their keys are unique.
     """
     incoming = records.withColumnRenamed("seq", "source_seq").select(*table.spec.columns)
-    rivals = table.read(parts).unionByName(incoming)
+    stored = table.read(parts)
+    rivals = stored.unionByName(incoming)
     rivals = rivals.withColumn("rank", F.coalesce("source_seq", F.lit(_LOWEST_SEQ)))
     if table.spec.split not in (BY_DAY, BY_MONTH):
         return table.stage(latest(rivals, table.spec.key, ["rank"]), parts)
+    if sizes:
+        sizes = replace(sizes, total=sizes.total + stored.count())
     # The key of a reading begins with its day, so one shuffle both merges and lays out the rows.
-    merged = latest_of_few(rivals, table.spec.key, ["rank"], in_ranges=True)
+    merged = latest_of_few(rivals, table.spec.key, ["rank"], in_ranges=True, sizes=sizes)
     return table.taking_ranges().stage(merged, parts)
 
 

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import json
 import logging
+import re
 import time
 from collections.abc import Collection
 from dataclasses import asdict, dataclass, field, replace
@@ -35,6 +36,9 @@ GRACE_SECONDS = 6 * 3600
 # Every 8th append takes in the 7 before it, every 64th the 63 before it, and so on.
 _APPENDS_PER_MERGE = 8
 
+# More ranges of dates than these would cost each row more than they save in a scan.
+_MOST_RANGES = 32
+
 _SEAL = "_version.json"
 
 # Per table and folder that this application published: its write, and when it was last current.
@@ -274,7 +278,12 @@ class Table:
         return self.spark.read.schema(self.spec.ddl).parquet(*map(self._locate, folders))
 
     def _among(self, parts: Collection[str]) -> Column:
-        return self.part().isin(*parts)
+        # Parquet skips row groups by ranges of the stored date, but not by the name of its month.
+        runs = _month_runs(parts) if self.spec.split == BY_MONTH else []
+        if not 0 < len(runs) <= _MOST_RANGES:
+            return self.part().isin(*parts)
+        in_run = "period >= DATE '{}' AND period <= last_day(DATE '{}')"
+        return F.expr(" OR ".join(in_run.format(*run) for run in runs))
 
     def _locate(self, folder: str) -> str:
         return folder if urlparse(folder).scheme else f"{self.path}/{folder}"
@@ -296,6 +305,16 @@ def _prefix(number: int) -> str:
     return f"v{number:08d}"
 
 
+def _month_runs(parts: Collection[str]) -> list[tuple[str, str]]:
+    """The first and last of each run of consecutive months; none if a part names no month."""
+    if not all(re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])-01", part) for part in parts):
+        return []
+    months = {int(part[:4]) * 12 + int(part[5:7]): part for part in sorted(parts)}
+    firsts = [part for number, part in months.items() if number - 1 not in months]
+    lasts = [part for number, part in months.items() if number + 1 not in months]
+    return list(zip(firsts, lasts))
+
+
 def _month_of(folder: str) -> str | None:
     name, _, day = folder.rpartition("/")[2].partition("=")
     return f"{day[:-2]}01" if name in (BY_MONTH.name, BY_DAY.name) else None

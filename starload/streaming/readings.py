@@ -24,6 +24,7 @@ from starload.datasets import (
     TableSpec,
 )
 from starload.functions.values import period_among
+from starload.operators.dealing import tallied_sizes
 from starload.operators.merging import latest, latest_of_few, stack
 from starload.operators.modelling import build_dimension, conform, keyed, loadable
 from starload.operators.series import by_day
@@ -82,14 +83,22 @@ OUTAGE_ALERTS = TableSpec(
 
 
 def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
-    """Merge arriving unit records into the gold star: the dimension first, then the unit fact."""
+    """Merge arriving unit records into the gold star: the dimension first, then the unit fact.
+
+    Every use of a batch reads and parses all of it, so one summary gives its days, its size and
+    its plants' names.
+    """
     plants = warehouse.gold(PLANTS.with_source_seq())
     fact = warehouse.gold(UNIT_FACT.with_source_seq())
 
+    @scratch_scope()
     def store(records: DataFrame, _batch_id: int) -> None:
-        table, parts = touched_parts(fact, records)
+        summary = materialize(_days_and_names(records), "summary")
+        days = summary.dropna(subset="period")
+        table, parts = touched_parts(fact, days)
         if parts:
-            merges = [(plants, build_dimension(records)), (table, records, parts)]
+            sizes = tallied_sizes(records, UNIT_FACT.key, days)
+            merges = [(plants, build_dimension(summary)), (table, records, parts, sizes)]
             names, readings = concurrently(warehouse.spark, lambda each: stage_merge(*each), merges)
             plants.publish(names)
             fact.publish(readings)
@@ -97,6 +106,12 @@ def upsert_star(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     return keyed(loadable(conform(feed), GENERATOR), GENERATOR).writeStream.foreachBatch(store)
 
 
+def _days_and_names(records: DataFrame) -> DataFrame:
+    """The `count` and highest `seq` of the records of each day, and of each plant and name."""
+    groups = records.groupingSets([["period"], list(PLANTS.columns)], "period", *PLANTS.columns)
+    return groups.agg(F.count("*").alias("count"), F.max("seq").alias("seq"))
+
+
 def total_fleet(feed: DataFrame, warehouse: Warehouse) -> DataStreamWriter:
     """Keep the fleet's daily totals current. A correction replaces its figure, also in the peak.
 

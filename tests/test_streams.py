@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starload.catalog import jobs, stream_writer
 from starload.datasets import API_PAGES, FACILITY_FEED, GENERATOR_FEED, PLANTS, UNIT_FACT, TableSpec
+from starload.operators import dealing
 from starload.plain_sql import statement
 from starload.storage import table as tables
 from starload.storage.publishing import replace_facts
@@ -26,7 +27,7 @@ from starload.streaming.arrivals import (
 from starload.streaming.pages import RUN_STATUS
 from starload.streaming.readings import FLEET_TOTALS, OUTAGE_ALERTS, PLANT_READINGS, UNIT_LOG
 from starload.streaming.replay import catch_up
-from tests.building import NOON, answer, delivery, frame, page_body, record
+from tests.building import NOON, answer, delivery, frame, page_body, record, series
 from tests.comparing import assert_same_rows, rows_of, run_sql
 from tests.watching import rows_scanned, rows_taken
 
@@ -166,6 +167,45 @@ def test_a_backlog_is_worked_off_whole_in_bounded_batches(spark, deliver, wareho
     assert rows_of(warehouse.report(FLEET_TOTALS).read().select("units")) == [(3,)]
 
 
+def test_the_star_takes_days_size_and_names_from_one_pass(spark, warehouse, tmp_path, samples):
+    """The merge itself is the second pass."""
+    records = [delivery(seq, generator=str(seq)) for seq in range(5)]
+    frame(spark, GENERATOR_FEED, records).write.parquet(f"{tmp_path}/{GENERATOR_FEED.name}")
+    writer = stream_writer("upsert_star", str(tmp_path), warehouse)
+    assert rows_taken(writer, f"{tmp_path}/checkpoint") == 2 * 5
+    assert not samples
+    assert warehouse.read(UNIT_FACT).count() == 5
+
+
+def test_months_of_an_adopted_fact_are_read_without_the_others(spark, warehouse, tmp_path):
+    for first_day in (date(2024, 12, 1), date(2025, 1, 1), date(2025, 3, 1), date(2025, 5, 1)):
+        month = frame(spark, UNIT_FACT, series(["p", "1"], first_day, [0.0] * 31))
+        month.write.parquet(f"{tmp_path}/landed", "append")
+    fact = warehouse.gold(UNIT_FACT)
+    fact.adopt(f"{tmp_path}/landed")
+    rows = fact.read(["2025-05-01", "2024-12-01", "2025-01-01"])
+    assert rows_scanned(rows) == rows.count() == 3 * 31
+    assert fact.read([f"{year}-03-01" for year in range(1980, 2030)]).count() == 31
+
+
+def test_a_hot_reading_is_merged_before_the_shuffle(deliver, warehouse, writes, monkeypatch):
+    monkeypatch.setattr(dealing, "TASK_ROWS", 30)
+    deliver("upsert_star", [delivery(seq, outage=str(seq)) for seq in range(90)])
+    assert "partial_max_by" in writes.last(UNIT_FACT.name).plan.split("Exchange")[-1]
+    assert rows_of(warehouse.read(UNIT_FACT).select("outage")) == [(89.0,)]
+
+
+def test_odd_records_and_copies_change_the_star_once(deliver, warehouse):
+    # The faults in these records are made up for the test.
+    unusable = [delivery(7, facility=None), delivery(8, generator=None), delivery(9, period=None)]
+    blank = delivery(3, facility_name=None, outage=None)
+    deliver("upsert_star", unusable)
+    assert not warehouse.gold(PLANTS).exists()
+    deliver("upsert_star", [delivery(1), blank, blank, delivery(2, facility="q"), *unusable])
+    assert rows_of(warehouse.read(PLANTS)) == [("p", None), ("q", "Plant")]
+    assert rows_of(warehouse.read(UNIT_FACT).drop("period")) == [("p", "1", None), ("q", "1", 0.0)]
+
+
 def test_a_batch_load_does_not_let_a_stale_name_win(spark, deliver, warehouse):
     deliver("upsert_star", [delivery(9, facility_name="New")])
     replace_facts(warehouse, {}, frame(spark, PLANTS, [("other", "Birch")]))
